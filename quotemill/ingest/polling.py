@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quotemill.functions.symbols import add_suffix
 from quotemill.ingest.feeds import DIVIDEND_FEED, FEEDS, INDICATOR_FEED, QUOTE_FEED, SYMBOL_FEED, Feed
@@ -42,11 +43,11 @@ def poll_feeds(stock: DataFrame, services: Services, log_dir: str) -> int:
         numbered = assign_ids(answers, ["key"], _greatest(spark, log_dir, feed, "response_id"))
         responses = numbered.withColumns(
             {"response_id": F.col("id"), "run_id": F.lit(run_id), feed.asked_by or "page": F.col("key")}
-        ).to(local_frame(spark, [], INPUT_SCHEMAS[feed.log]).schema)
+        ).to(StructType.fromDDL(INPUT_SCHEMAS[feed.log]))
         write_files(responses, input_path(log_dir, feed.log), "parquet", "append")
         return responses
 
-    pages = services.listing_pages or local_frame(spark, [("",)], "page string")
+    pages = local_frame(spark, [("",)], "page string") if services.listing_pages is None else services.listing_pages
     listed = SYMBOL_FEED.valid(SYMBOL_FEED.check(poll(SYMBOL_FEED, pages, services.listing)))
     symbols = materialize(stock.select("symbol").union(insertable(listed, stock, STOCK.key, ARRIVAL).select("symbol")))
     tickers = symbols.select(add_suffix(F.col("symbol")))

@@ -19,8 +19,10 @@ NEW_LOAD = "responses"
 
 def staging_copy(spark: SparkSession, data_dir: str, *specs: TableSpec) -> Staging:
     """A new staging area that starts with the given stored tables, repeated rows once."""
-    tables = {spec: read_input(spark, data_dir, spec.name).dropDuplicates(["id"]) for spec in specs}
-    return Staging(spark, scratch_folder(spark, "staging")).start_from(tables)
+    staging = Staging(spark, scratch_folder(spark, "staging"))
+    staging.start_from({spec: read_input(spark, data_dir, spec.name).dropDuplicates(["id"]) for spec in specs})
+    staging.ensure_tables()
+    return staging
 
 
 def checked_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:

@@ -43,15 +43,13 @@ class Staging:
             if self.table(spec).create(spec.staging_schema + ("" if spec.snapshot else f", {LOAD} string"))
         ]
 
-    def start_from(self, tables: Mapping[TableSpec, DataFrame]) -> "Staging":
+    def start_from(self, tables: Mapping[TableSpec, DataFrame]) -> None:
         """Replace the given tables with rows that already have their ids, such as a copy of another database."""
 
         def take_over(spec: TableSpec, rows: DataFrame) -> None:
             self.table(spec).overwrite(rows if spec.snapshot else rows.withColumn(LOAD, F.lit(INITIAL_LOAD)))
 
         run_together(self.spark, [partial(take_over, spec, rows) for spec, rows in tables.items()])
-        self.ensure_tables()
-        return self
 
     def read(self, spec: TableSpec, load: str | None = None) -> DataFrame:
         """The rows of a table, or only those that one load appended."""

@@ -11,7 +11,7 @@ from quotemill.tables import STORED_TABLES
 
 DEFINITIONS = f"file:{files('quotemill.plans') / 'definitions'}"
 
-QUOTES_BY_CURRENCY_SQL = """
+_CURRENCY_STATEMENT = """
     SELECT currency, count(*) AS quotes, count(DISTINCT symbol) AS symbols, max(regularMarketPrice) AS highest_price
     FROM stock_quotes
     GROUP BY currency
@@ -24,7 +24,7 @@ def _views(data_dir: str, *names: str) -> dict[str, str]:
 
 def quotes_by_currency(spark: SparkSession, data_dir: str) -> DataFrame:
     """An ad-hoc SQL query: the quotes, symbols and highest price in each currency."""
-    return query_views(spark, _views(data_dir, "stock_quotes"), QUOTES_BY_CURRENCY_SQL)
+    return query_views(spark, _views(data_dir, "stock_quotes"), _CURRENCY_STATEMENT)
 
 
 def view_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,7 +34,7 @@ def view_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
         return union_all(spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}") for name in views)
 
 
-def materialize_sql(spark: SparkSession, data_dir: str) -> DataFrame:
+def dividend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's dividend record, as the table that the SQL file ``dividend_summary`` defines and publishes."""
     views = _views(data_dir, "stock", "stock_dividends")
     return build_sql_table(spark, views, DEFINITIONS, scratch_folder(spark, "gold"), "dividend_summary", f"gold_{new_label()}")

@@ -1,5 +1,6 @@
 """Adding a lake table by writing a SQL file over named views."""
 
+import threading
 from collections.abc import Iterator, Mapping
 from contextlib import ExitStack, contextmanager
 
@@ -8,6 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from quotemill.sources.folders import Folder
 from quotemill.sources.lake import open_table
 
+# View names are shared by all threads of a session, and steps run side by side.
+_view_names = threading.RLock()
+
 
 @contextmanager
 def bound_views(spark: SparkSession, views: Mapping[str, str]) -> Iterator[None]:
@@ -15,7 +19,7 @@ def bound_views(spark: SparkSession, views: Mapping[str, str]) -> Iterator[None]
 
     A view that the session already had under one of the names is back afterwards.
     """
-    with ExitStack() as cleanup:
+    with _view_names, ExitStack() as cleanup:
         for name, path in views.items():
             if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
                 cleanup.callback(spark.table(name).createTempView, name)

@@ -62,7 +62,8 @@ def call_each(keys: DataFrame, service: Service, answer: str = DOCUMENT) -> Data
         try:
             returned = transport(f"{url}?token={token}" if token else url, **hints)
             values = returned if len(answer_fields) > 1 else [returned]
-            return row | {f.name: pa.scalar(value, f.type) for f, value in zip(answer_fields, values, strict=True)}
+            # Converting here makes an answer of the wrong type fail its own request rather than the task.
+            return row | {f.name: pa.scalar(v, f.type).as_py() for f, v in zip(answer_fields, values, strict=True)}
         except Exception as error:
             return row | {"fetch_error": _without(f"{type(error).__name__}: {error}", token)}
 

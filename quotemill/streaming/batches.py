@@ -10,7 +10,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.runtime import new_label, scratch_folder
+from quotemill.runtime import scratch_folder
+from quotemill.sources.files import read_files, write_files
 from quotemill.sources.inputs import input_path, read_input
 from quotemill.sources.lake import LakeTable
 
@@ -45,22 +46,15 @@ def start_batches(
 ) -> StreamingQuery:
     """Call ``handle`` with each batch and its number; after a failure, with the same batch again.
 
-    Spark turns adaptive execution off inside a stateful stream. Each batch is therefore handed over to the caller's
-    session, where joins are planned by actual sizes and hot keys are split.
+    Spark turns adaptive execution off inside a stateful stream. Each batch is therefore written to the shared folder
+    and read by the caller's session, where it can be used twice, joins go by actual sizes and hot keys are split.
     """
     spark = stream.sparkSession
-    view = f"batch_{new_label()}"
+    current_batch = scratch_folder(spark, "batch")
 
     def hand_over(batch: DataFrame, number: int) -> None:
-        batch.createOrReplaceGlobalTempView(view)
-        rows = spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{view}").persist()
-        try:
-            # Every partition has to be read to its end, or its state is not committed.
-            rows.count()
-            handle(rows, number)
-        finally:
-            rows.unpersist()
-            spark.catalog.dropGlobalTempView(view)
+        write_files(batch, current_batch, "parquet")
+        handle(read_files(spark, current_batch, "parquet", batch.schema), number)
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(hand_over).trigger(**trigger)
