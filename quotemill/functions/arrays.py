@@ -11,6 +11,11 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def once(value: Column) -> Column:
+    """A costly column to filter on. Spark would push the filter below a plain one and compute it for each mention."""
+    return F.explode(F.array(value))
+
+
 def value_named(names: Column, values: Column, name: Column) -> Column:
     """The value that stands where ``name`` first occurs in ``names``; null if there is none."""
     return F.get(values, (F.array_position(names, name) - 1).cast("int"))

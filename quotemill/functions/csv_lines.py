@@ -9,7 +9,7 @@ _COMMA_AND_CELL = rf",({_QUOTED}(?=,|\z)|[^,]*+)"
 
 def split_lines(text: Column) -> Column:
     """The lines of a text that ends them with LF or CRLF, empty ones included."""
-    return F.split(F.replace(text, F.lit("\r\n"), F.lit("\n")), "\n")
+    return F.when(text.contains("\r"), F.split(text, r"\r?\n")).otherwise(F.split(text, "\n"))
 
 
 def split_cells(line: Column) -> Column:

@@ -1,30 +1,40 @@
 """Strict JSON decoding that keeps the JSON type of every value.
 
 Asked for a string, ``from_json`` returns any value as text, so ``false`` and ``"false"`` look alike; variants keep the
-type but refuse a whole document over one repeated key. Validation has to see both. Before parsing, every string
-value is therefore given a leading apostrophe. A *JSON value* in this module is the text that then comes out:
-null for ``null``, an apostrophe and the decoded content for a string, and JSON text for everything else.
+type but refuse a whole document over one repeated key. Validation has to see both. Before parsing, a space is therefore
+put after every quote: it is white space after a closing one and marks the string after an opening one.
+
+A *JSON value* in this module is the text that then comes out: null for ``null``, a space and the decoded content for a
+string, and JSON text for everything else. The keys of an object are marked like strings.
 """
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import let
-from quotemill.functions.values import read_double
+from quotemill.functions.values import finite_or_null, read_double
 
-_MARK = "'"
-_REST_OF_STRING = r'(?:[^"\\]++|\\.)*+"'
-_UP_TO_STRING_VALUE = rf'\G((?:[^"]++|"{_REST_OF_STRING}\s*+:)*+")'
+MEMBERS = "map<string, string>"
+
+_MARK = " "
+_MARKED_STRING = rf'"{_MARK}?((?:[^"\\]++|\\.)*+")'
+_FALSY = rf"^(?:false|-?0(?:\.0+)?(?:[eE].+)?|{_MARK}|\[\s*\]|\{{\s*\}})\z"
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "corrupt"}
 
 
-def parse_document(body: Column, schema: str) -> Column:
-    """The document in ``body``, with JSON values wherever ``schema`` says ``string``.
+def parse_object(body: Column, fields: Mapping[str, str]) -> Column:
+    """Chosen keys of the object in ``body`` as a struct, with JSON values wherever their type says ``string``.
 
-    Null unless the body is exactly one well-formed document of that shape.
+    Null unless the body is exactly one well-formed object of that shape.
     """
-    return _documents(body, schema)[0]
+
+    def struct(prefix: str) -> str:
+        return f"struct<{', '.join(f'`{prefix}{key}`: {data_type}' for key, data_type in fields.items())}>"
+
+    return _documents(body, struct(_MARK))[0].cast(struct(""))
 
 
 def is_json(body: Column) -> Column:
@@ -34,7 +44,7 @@ def is_json(body: Column) -> Column:
 
 def is_json_object(body: Column) -> Column:
     """Whether the body is exactly one well-formed object."""
-    return parse_document(body, "struct<>").isNotNull()
+    return parse_object(body, {}).isNotNull()
 
 
 def _documents(body: Column, schema: str) -> Column:
@@ -43,8 +53,10 @@ def _documents(body: Column, schema: str) -> Column:
     Spark stops reading after the first value, so the body is embedded in front of a seal that is only reached
     when nothing trails the document.
     """
+    # Escaped backslashes and quotes are respelt first, so that every quote left is a delimiter.
+    respelt = F.replace(F.replace(body, F.lit(r"\\"), F.lit(r"\u005c")), F.lit(r'\"'), F.lit(r"\u0022"))
+    marked = F.regexp_replace(F.when(body.contains(r'\"'), respelt).otherwise(body), '"', f'"{_MARK}')
     seal = F.xxhash64(body)
-    marked = F.regexp_replace(body, rf"{_UP_TO_STRING_VALUE}({_REST_OF_STRING})", f"$1{_MARK}$2")
     sealed = F.concat(F.lit('{"documents":['), marked, F.lit('],"seal":'), seal.cast("string"), F.lit("}"))
 
     def if_whole(parsed: Column) -> Column:
@@ -56,7 +68,12 @@ def _documents(body: Column, schema: str) -> Column:
 
 def members(value: Column) -> Column:
     """The keys and JSON values of an object in document order, repeated keys included; null for other values."""
-    return F.from_json(F.when(value.startswith("{"), value), "map<string,string>")
+    return F.from_json(F.when(value.startswith("{"), value), MEMBERS)
+
+
+def content(string: Column) -> Column:
+    """The text of a key, or of a value that is known to be a string."""
+    return F.substr(string, F.lit(len(_MARK) + 1))
 
 
 def json_type(value: Column) -> Column:
@@ -73,18 +90,17 @@ def json_type(value: Column) -> Column:
 
 def is_truthy(value: Column) -> Column:
     """False for null, false, zero, empty text, ``[]`` and ``{}``; true for everything else."""
-    falsy = rf"^(?:false|-?0(?:\.0+)?(?:[eE].+)?|{_MARK}|\[\s*\]|\{{\s*\}})\z"
-    return F.coalesce(~value.rlike(falsy), F.lit(False))
+    return F.coalesce(~value.rlike(_FALSY), F.lit(False))
 
 
 def read_json_as(value: Column, data_type: str) -> Column:
     """The value as a string, double or int; null if it is not one. Numbers may come in quotes."""
-    content = F.when(value.startswith(_MARK), F.substr(value, F.lit(len(_MARK) + 1)))
+    is_string = value.startswith(_MARK)
     match data_type:
         case "string":
-            return content
+            return F.when(is_string, content(value))
         case "double":
-            return let(F.coalesce(content, value), read_double)
+            return F.when(is_string, read_double(content(value))).otherwise(finite_or_null(value.try_cast("double")))
         case "int":
             return let(read_json_as(value, "double"), lambda number: F.when(number % 1 == 0, number.try_cast("int")))
     raise ValueError(f"JSON cannot be read as {data_type}")
@@ -92,9 +108,8 @@ def read_json_as(value: Column, data_type: str) -> Column:
 
 def json_text(value: Column) -> Column:
     """The value as ordinary JSON again, for people to read."""
-    in_array = F.to_json(F.array(read_json_as(value, "string")))
     return (
         F.when(value.isNull(), "null")
-        .when(value.startswith(_MARK), F.regexp_replace(in_array, r"^\[|\]\z", ""))
-        .otherwise(F.regexp_replace(value, rf"{_UP_TO_STRING_VALUE}{_MARK}?({_REST_OF_STRING})", "$1$2"))
+        .when(value.startswith(_MARK), F.regexp_replace(F.to_json(F.array(content(value))), r"^\[|\]\z", ""))
+        .otherwise(F.regexp_replace(value, _MARKED_STRING, '"$1'))
     )

@@ -11,9 +11,9 @@ _NUMBER = r"^[+-]?\d++(?:\.\d++)?(?:[eE][+-]?\d++)?\z"
 _INTEGER = r"^[+-]?\d++\z"
 
 
-def is_finite(number: Column) -> Column:
-    """False for infinities and for NaN, which Spark sorts above them."""
-    return F.abs(number) < math.inf
+def finite_or_null(number: Column) -> Column:
+    """The number if it is finite. Taking it modulo infinity turns the others into NaN and evaluates it only once."""
+    return F.nanvl(number % math.inf, F.lit(None))
 
 
 def is_positive(number: Column) -> Column:
@@ -28,8 +28,7 @@ def if_positive(number: Column) -> Column:
 
 def read_double(text: Column) -> Column:
     """The value of plain or exponent notation. Padded text, decimal commas, NaN and infinities give null."""
-    number = text.try_cast("double")
-    return F.when(text.rlike(_NUMBER) & is_finite(number), number)
+    return F.when(text.rlike(_NUMBER), finite_or_null(text.try_cast("double")))
 
 
 def read_as(text: Column, data_type: str) -> Column:

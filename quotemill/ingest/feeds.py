@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import value_named, zip_shortest
-from quotemill.functions.json_values import is_truthy, json_text, members, parse_document, read_json_as
+from quotemill.functions.json_values import content, is_truthy, json_text, members, parse_object, read_json_as
 from quotemill.functions.symbols import add_suffix, is_fractional
 from quotemill.functions.times import written_date
 from quotemill.ingest.responses import (
@@ -24,6 +24,7 @@ from quotemill.ingest.responses import (
     response_reject,
     transport_reject,
 )
+from quotemill.operators.keys import without_copies
 from quotemill.operators.records import conform, repeats_a_name, text_array, unknown_names, violations
 from quotemill.runtime import materialize
 from quotemill.tables import DIVIDENDS, INDICATORS, QUOTES, STOCK, TableSpec
@@ -56,12 +57,12 @@ def check_listings(responses: DataFrame) -> DataFrame:
 def quote_items(responses: DataFrame) -> DataFrame:
     """The elements of the quote responses, each object with its lower-cased ``names`` and its ``values``."""
     items = list_elements(responses, "results").withColumn("_members", members(F.col("element")))
-    record = {"names": F.transform(F.map_keys("_members"), F.lower), "values": F.map_values("_members")}
-    return items.withColumns(record).drop("_members")
+    names = F.transform(F.map_keys("_members"), lambda key: F.lower(content(key)))
+    return items.withColumns({"names": names, "values": F.map_values("_members")}).drop("_members")
 
 
 def item_member(name: str) -> Column:
-    """The JSON value of one key of a quote item; of a repeated key the last."""
+    """The JSON value of one key of a quote item; of a repeated key the last, as is usual for JSON."""
     return value_named(F.reverse("names"), F.reverse("values"), F.lit(name))
 
 
@@ -92,10 +93,10 @@ def check_quotes(responses: DataFrame, ignore_unknown_keys: bool = False) -> Dat
 
 def check_indicators(responses: DataFrame) -> DataFrame:
     """One row per lookup. A ``blank`` one succeeded but holds none of the attributes, and is neither kept nor rejected."""
-    keys = ", ".join(f"{key}: string" for key in PROVIDER_KEYS.values())
+    keys = dict.fromkeys(PROVIDER_KEYS.values(), "string")
     document = F.col("document")
     failure = transport_reject().when(document.isNull(), response_reject(F.lit("the body is no JSON object")))
-    records = responses.withColumn("document", parse_document(F.col("body"), f"struct<{keys}>")).select(
+    records = responses.withColumn("document", parse_object(F.col("body"), keys)).select(
         *RESPONSE_COLUMNS,
         "body",
         F.col("ticker").alias("symbol"),
@@ -149,7 +150,7 @@ class Feed:
         if stock is not None and self.asked_by:
             listed = stock.select("symbol", add_suffix(F.col("symbol")).alias("ticker")).select(self.asked_by)
             responses = responses.join(listed, self.asked_by, "left_semi")
-        return responses.dropDuplicates(["response_id"])
+        return without_copies(responses, "response_id")
 
     def check_all(self, responses: DataFrame, stock: DataFrame | None = None) -> DataFrame:
         """The checked rows of the taken responses, materialized so that each body is parsed once."""

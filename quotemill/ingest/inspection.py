@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.json_values import is_json, json_type, parse_document, read_json_as
+from quotemill.functions.json_values import is_json, json_type, parse_object, read_json_as
 from quotemill.ingest.feeds import (
     DIVIDEND_FEED,
     INDICATOR_FEED,
@@ -44,7 +44,7 @@ def _valid_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
 def decoded_responses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each quote response's body is well-formed JSON, and how long its list of results is."""
     body = F.col("body")
-    results = parse_document(body, "struct<results: array<string>>").results
+    results = parse_object(body, {"results": "array<string>"}).results
     return _responses(spark, data_dir, QUOTE_FEED).select(
         "response_id", is_json(body).alias("is_json"), F.array_size(results).alias("results")
     )

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import let
-from quotemill.functions.json_values import json_text, parse_document
+from quotemill.functions.json_values import json_text, parse_object
 from quotemill.functions.urls import hide_tokens
 
 RESPONSE_COLUMNS = ("response_id", "run_id", "fetched_at")
@@ -52,7 +52,7 @@ def open_envelopes(responses: DataFrame, list_key: str) -> DataFrame:
     )
     sound = F.col("fetch_error").isNull() & document.error.isNull()
     return (
-        responses.withColumn("_document", parse_document(F.col("body"), _envelope(list_key)))
+        responses.withColumn("_document", parse_object(F.col("body"), _envelope(list_key)))
         .withColumns({"elements": F.when(sound, document[list_key]), "reject": failure})
         .drop("_document")
     )
@@ -60,7 +60,7 @@ def open_envelopes(responses: DataFrame, list_key: str) -> DataFrame:
 
 def sound_elements(list_key: str) -> Column:
     """The ``elements`` alone, for jobs that need no reasons; null for a failed response."""
-    document = parse_document(F.col("body"), _envelope(list_key))
+    document = parse_object(F.col("body"), _envelope(list_key))
     return F.when(F.col("fetch_error").isNull(), let(document, lambda d: F.when(d.error.isNull(), d[list_key])))
 
 
@@ -89,5 +89,5 @@ def rejects_of(checked: DataFrame, target: str) -> DataFrame:
     )
 
 
-def _envelope(list_key: str) -> str:
-    return f"struct<error: string, {list_key}: array<string>>"
+def _envelope(list_key: str) -> dict[str, str]:
+    return {"error": "string", list_key: "array<string>"}

@@ -45,6 +45,10 @@ def _bound(fields: list[Field] | tuple[Field, ...]) -> str:
         coalesce({too_long}, false) AS too_long"""
 
 
+def _last_text(key: str) -> str:
+    return f"last(if(m.type = 'VARCHAR', m.value ->> '$', NULL) ORDER BY place) FILTER (lower(m.key) = '{key}')"
+
+
 def _appended(valid: str, stored: str, time: str) -> str:
     """The valid records that neither a stored nor an earlier one keeps out."""
     return f"""
@@ -87,7 +91,7 @@ QUOTE_ITEMS = f"""
             END AS stage
         FROM (
             SELECT e.response_id, e.run_id, e.fetched_at, e.position, {_RAW_MEMBERS},
-                any_value(m.value ->> '$') FILTER (lower(m.key) = 'message' AND m.type = 'VARCHAR') AS message,
+                {_last_text("symbol")} AS last_symbol, {_last_text("message")} AS message,
                 list(DISTINCT lower(m.key)) FILTER (lower(m.key) NOT IN {KNOWN_QUOTE_KEYS}) AS unknown_keys,
                 count(m.key) > count(DISTINCT lower(m.key)) AS repeats,
                 count(*) FILTER (
@@ -233,7 +237,7 @@ WITH {LISTINGS} SELECT response_id, position, {type_name("json_type(element)")}
 
 WHOLE_LOT_SYMBOLS_SQL = f"WITH {LISTINGS} SELECT response_id, position, symbol FROM listing WHERE symbol NOT LIKE '%F'"
 
-ITEM_VERDICTS_SQL = f"WITH {QUOTE_ITEMS} SELECT response_id, position, marked AS failed, symbol, message FROM quote_item"
+ITEM_VERDICTS_SQL = f"WITH {QUOTE_ITEMS} SELECT response_id, position, marked AS failed, last_symbol AS symbol, message FROM quote_item"
 
 CONFORMED_QUOTES_SQL = f"""
 WITH {QUOTE_ITEMS}

@@ -11,7 +11,7 @@ from quotemill.maintenance import versions
 from quotemill.maintenance.merges import apply_dividend_revisions, merge_export, one_per_date
 from quotemill.maintenance.quote_history import DailyQuoteHistory, compact
 from quotemill.medallion.bronze import with_lake_types
-from quotemill.operators.keys import insertable
+from quotemill.operators.keys import insertable, without_copies
 from quotemill.runtime import run_together, scratch_folder, spread
 from quotemill.sources.inputs import read_input, read_inputs
 from quotemill.sources.lake import scratch_table
@@ -21,7 +21,7 @@ from quotemill.tables import QUOTES
 def merge_export_into_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze quotes after the partial CSV export is upserted into them, with what happened to each id."""
     quotes, files = read_inputs(spark, data_dir, "stock_quotes", "export_files")
-    bronze = scratch_table(spark, "bronze_quotes").overwrite(with_lake_types(quotes.dropDuplicates(["id"]), QUOTES))
+    bronze = scratch_table(spark, "bronze_quotes").overwrite(with_lake_types(without_copies(quotes, "id"), QUOTES))
     merged = merge_export(bronze, QUOTES, files, quarantine=scratch_table(spark, "quarantine"))
     return merged.select("id", "symbol", "regularMarketPrice", "marketCap", "regularMarketTime", "action")
 

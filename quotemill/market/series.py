@@ -7,6 +7,7 @@ closes by an aggregate first; after that a window per symbol is bounded by the c
 from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from quotemill.functions.arrays import once
 from quotemill.functions.symbols import has_suffix, strip_suffix
 from quotemill.functions.times import market_day, read_date, read_time
 from quotemill.functions.values import is_positive
@@ -27,12 +28,9 @@ def so_far() -> WindowSpec:
 
 
 def dated(quotes: DataFrame) -> DataFrame:
-    """The quotes with a readable time, with that ``quote_time`` and their ``market_day``.
-
-    The time is exploded rather than filtered, because a pushed-down filter would parse each text a second time.
-    """
-    readable = F.array_compact(F.array(read_time(F.col("regularMarketTime"))))
-    return quotes.withColumn("quote_time", F.explode(readable)).withColumn("market_day", market_day(F.col("quote_time")))
+    """The quotes with a readable time, with that ``quote_time`` and their ``market_day``."""
+    timed = quotes.withColumn("quote_time", once(read_time(F.col("regularMarketTime"))))
+    return timed.where("quote_time IS NOT NULL").withColumn("market_day", market_day(F.col("quote_time")))
 
 
 def priced(quotes: DataFrame) -> DataFrame:
@@ -67,7 +65,7 @@ def paid_dividends(dividends: DataFrame) -> DataFrame:
     """The distinct, dated dividends with a positive amount. ``symbol`` is null unless the ``ticker`` has its suffix."""
     ticker = F.col("ticker")
     paid = dividends.where(is_positive(F.col("amount"))).select(
-        "id", F.col("symbol").alias("ticker"), read_date(F.col("paymentDate")).alias("paymentDate"), "amount"
+        "id", F.col("symbol").alias("ticker"), once(read_date(F.col("paymentDate"))).alias("paymentDate"), "amount"
     )
     return paid.where("paymentDate IS NOT NULL").distinct().withColumn("symbol", F.when(has_suffix(ticker), strip_suffix(ticker)))
 

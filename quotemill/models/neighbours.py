@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quotemill.models.vectors import as_matrix, return_vectors
 from quotemill.operators.ordered import with_position
-from quotemill.runtime import materialize
+from quotemill.runtime import materialize, materialize_as_table
 
 BLOCK_SIZE = 1024
 SIGNATURE_BITS = 40
@@ -50,13 +50,13 @@ def nearest_vectors(vectors: DataFrame, count: int, block_size: int = BLOCK_SIZE
         return search(vectors.withColumns({"block": F.lit("all"), "member": F.lit(True)}))
 
     # Alphabetical order brings a company's share classes together.
-    found = materialize(search(members_by(vectors.select("symbol")).join(vectors, "symbol")))
+    found = materialize_as_table(search(members_by(vectors.select("symbol")).join(vectors, "symbol")))
     quality = _mean_similarity(found)
     for seed in itertools.count():
         members = members_by(vectors.select(_signature(seed).alias("signature"), "symbol"))
         guests = members.join(found, "symbol").select("neighbour", "block", F.lit(False))
         seats = members.union(guests).groupBy("symbol", "block").agg(F.max("member").alias("member"))
-        found = materialize(search(seats.join(vectors, "symbol")))
+        found = materialize_as_table(search(seats.join(vectors, "symbol")))
         before, quality = quality, _mean_similarity(found)
         if quality - before < MIN_GAIN:
             return found

@@ -1,14 +1,15 @@
-"""Connected components by randomised contraction (Bögeholz, Brand and Todor, ICDE 2020).
+"""Connected components by randomised contraction (after Bögeholz, Brand and Todor, ICDE 2020).
 
-In each pass every node picks the member of its neighbourhood with the lowest hash, and nodes with the same pick
-merge. The graph shrinks by a constant factor whatever its shape, so long chains take logarithmically many passes and
-the total work is a small multiple of the first pass.
+In each pass every node draws a lot and points to its neighbour with the lowest one. It then takes the name of that
+neighbour or of the node this one points to, whichever has the lower lot, and nodes with one name merge. A star
+collapses at once and a chain about halves, so passes are logarithmic and their total work is a small multiple of the
+first one's.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.runtime import materialize
+from quotemill.runtime import materialize, materialize_as_table
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -19,10 +20,10 @@ def connected_components(links: DataFrame) -> DataFrame:
     edges = _simple_graph(links)
     contractions = []
     while not edges.isEmpty():
-        contractions.append(_pick_representatives(edges, seed=len(contractions)))
+        contractions.append(_contraction(edges, seed=len(contractions)))
         edges = _simple_graph(_relabel(_relabel(edges, "a", contractions[-1]), "b", contractions[-1]))
 
-    labels = edges.select(F.col("a").alias("node"), F.col("b").alias("component"))
+    labels = edges.toDF("node", "component")
     for contraction in reversed(contractions):
         labels = _relabel(contraction, "component", labels)
     return labels
@@ -30,14 +31,19 @@ def connected_components(links: DataFrame) -> DataFrame:
 
 def _simple_graph(links: DataFrame) -> DataFrame:
     proper = links.where("a <> b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b"))
-    return materialize(proper.distinct())
+    return materialize_as_table(proper.distinct())
 
 
-def _pick_representatives(edges: DataFrame, seed: int) -> DataFrame:
-    """Materialized, so that joins with it are plain shuffle joins whose hub keys adaptive execution can split."""
-    lower_end = F.least(*[F.struct(F.xxhash64(F.lit(seed), end).alias("lot"), F.col(end).alias("pick")) for end in "ab"])
-    offers = edges.select(F.explode(F.array("a", "b")).alias("node"), lower_end.alias("offer"))
-    return materialize(offers.groupBy("node").agg(F.min("offer")["pick"].alias("component")))
+def _contraction(edges: DataFrame, seed: int) -> DataFrame:
+    """Each node's new name. Joined tables are materialized, which lets adaptive execution split a hub's key."""
+
+    def drawn(node: str) -> Column:
+        return F.struct(F.xxhash64(F.lit(seed), node).alias("lot"), F.col(node).alias("node"))
+
+    neighbours = edges.select(F.expr("stack(2, a, b, b, a) AS (node, neighbour)"))
+    pointers = materialize(neighbours.groupBy("node").agg(F.min(drawn("neighbour"))["node"].alias("next")))
+    two_steps = pointers.join(pointers.toDF("next", "after_next"), "next")
+    return materialize(two_steps.select("node", F.least(drawn("next"), drawn("after_next"))["node"].alias("component")))
 
 
 def _relabel(rows: DataFrame, column: str, labels: DataFrame) -> DataFrame:

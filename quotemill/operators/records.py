@@ -4,7 +4,7 @@ A record is a pair of array columns, ``names`` and ``values``: the keys and valu
 cells of a CSV line.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -21,32 +21,35 @@ def conform(records: DataFrame, fields: Sequence[Field], read: Reader) -> DataFr
     ``names`` must be in lower case. A field that the record lacks is null. Fields of one type are converted together
     as an array, which keeps the plan small however wide the table is.
     """
-    by_type: dict[str, list[str]] = {}
-    for field in fields:
-        by_type.setdefault(field.type, []).append(field.name)
-
-    def given(data_type: str) -> Column:
-        wanted = text_array([name.lower() for name in by_type[data_type]])
-        return F.transform(wanted, lambda name: value_named(F.col("names"), F.col("values"), name))
+    aligned = values_in_order(text_array([field.name.lower() for field in fields]))
+    places: dict[str, list[int]] = {}
+    picks = []
+    for place, field in enumerate(fields):
+        same_type = places.setdefault(field.type, [])
+        picks.append(F.expr(f"_as_{field.type}[{len(same_type)}] AS {quoted(field.name)}"))
+        same_type.append(place)
 
     def converted(data_type: str) -> Column:
-        return F.transform(f"_given_{data_type}", lambda value: read(value, data_type))
+        given = F.expr(f"array({', '.join(f'get(_aligned, {place})' for place in places[data_type])})")
+        return F.transform(given, lambda value: read(value, data_type))
 
-    def misfits(data_type: str) -> Column:
-        before, after = F.col(f"_given_{data_type}"), F.col(f"_as_{data_type}")
-        return F.filter(text_array(by_type[data_type]), lambda _, at: before[at].isNotNull() & after[at].isNull())
-
-    raw = {f"_given_{data_type}": given(data_type) for data_type in by_type}
-    typed = {f"_as_{data_type}": converted(data_type) for data_type in by_type}
-    picks = [f"_as_{field.type}[{by_type[field.type].index(field.name)}] AS {quoted(field.name)}" for field in fields]
+    typed = {f"_as_{data_type}": converted(data_type) for data_type in places}
+    lost = {field.name: f"{quoted(field.name)} IS NULL AND get(_aligned, {place}) IS NOT NULL" for place, field in enumerate(fields)}
     return (
-        records.withColumns(raw)
+        records.withColumn("_aligned", aligned)
         .withColumns(typed)
-        .select("*", *map(F.expr, picks), F.concat(*map(misfits, by_type)).alias("misfits"))
-        .drop(*raw, *typed)
+        .select("*", *picks)
+        .withColumn("misfits", _texts_where(lost))
+        .drop("_aligned", *typed)
     )
 
 
+def values_in_order(wanted: Column) -> Column:
+    """A record's value for each ``wanted`` name. Most records already have that order and need no search."""
+    names, values = F.col("names"), F.col("values")
+    return F.when(names == wanted, values).otherwise(F.transform(wanted, lambda name: value_named(names, values, name)))
+
+
 def unknown_names(fields: Sequence[Field]) -> Column:
     """The distinct names of a record that are no field's."""
     return F.array_except("names", text_array([field.name.lower() for field in fields]))
@@ -61,17 +64,16 @@ def repeats_a_name(fields: Sequence[Field]) -> Column:
 
 def violations(fields: Sequence[Field]) -> Column:
     """A message for each broken rule of a typed row: required values, text lengths and finite numbers."""
-    rules = []
+    rules = {}
     for field in fields:
         column = quoted(field.name)
         if field.required:
-            rules.append((f"{column} IS NULL", f"{field.name} is required"))
+            rules[f"{field.name} is required"] = f"{column} IS NULL"
         if field.max_length is not None:
-            rules.append((f"length({column}) > {field.max_length}", f"{field.name} is over {field.max_length} long"))
+            rules[f"{field.name} is over {field.max_length} long"] = f"length({column}) > {field.max_length}"
         if field.type == "double":
-            rules.append((f"abs({column}) >= double('inf')", f"{field.name} is not finite"))
-    checks = ", ".join(f"if({broken}, {_text(message)}, NULL)" for broken, message in rules)
-    return F.array_compact(F.expr(f"array({checks})").cast("array<string>"))
+            rules[f"{field.name} is not finite"] = f"abs({column}) >= double('inf')"
+    return _texts_where(rules)
 
 
 def quoted(name: str) -> str:
@@ -84,5 +86,11 @@ def text_array(texts: Sequence[str]) -> Column:
     return F.expr(f"array({', '.join(map(_text, texts))})")
 
 
+def _texts_where(conditions: Mapping[str, str]) -> Column:
+    """The array of those texts whose SQL condition is true."""
+    choices = ", ".join(f"if({condition}, {_text(text)}, NULL)" for text, condition in conditions.items())
+    return F.expr(f"array_compact(CAST(array({choices}) AS array<string>))")
+
+
 def _text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

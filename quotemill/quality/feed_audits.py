@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import let
-from quotemill.functions.json_values import json_type, members
+from quotemill.functions.json_values import content, json_type, members
 from quotemill.ingest.feeds import QUOTE_FEED
 from quotemill.ingest.responses import ARRIVAL, sound_elements
 from quotemill.operators.joins import look_up
@@ -30,7 +30,7 @@ def field_drift(responses: DataFrame) -> DataFrame:
 
 def _shape(item: Column) -> Column:
     """An item's keys and types. Few shapes exist, so counting them first saves exploding every item."""
-    return F.transform(F.map_entries(item), lambda entry: F.struct(entry.key.alias("field"), json_type(entry.value).alias("json_type")))
+    return F.transform(F.map_entries(item), lambda entry: F.struct(content(entry.key).alias("field"), json_type(entry.value).alias("json_type")))
 
 
 def _last_of_each_field(shape: Column) -> Column:

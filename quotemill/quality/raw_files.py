@@ -1,89 +1,84 @@
 """Audits of the CSV files in the raw zone."""
 
-from functools import reduce
-from operator import add
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from quotemill.functions.arrays import once
 from quotemill.functions.values import read_as
 from quotemill.medallion.bronze import with_lake_types
-from quotemill.operators.records import text_array
+from quotemill.operators.keys import without_copies
+from quotemill.operators.records import text_array, values_in_order
 from quotemill.sources.raw_zone import file_lines, file_records, of_stored_tables, raw_folder, typed_records
 from quotemill.tables import STORED_TABLES, TableSpec
 
-# From the narrowest to the widest; a column that fits none is text.
-INFERABLE_TYPES = ("int", "bigint", "double", "date", "timestamp", "boolean")
+# Each number type includes the ones before it; no text fits two of the others.
+NUMBER_TYPES = ("int", "bigint", "double")
+INFERABLE_TYPES = (*NUMBER_TYPES, "date", "timestamp", "boolean", "string")
 
 
 def inferred_columns(files: DataFrame) -> DataFrame:
-    """The columns of each folder, with the narrowest type that all their non-empty cells fit.
-
-    A cell's types are a bit set, so a column's are the AND of them and combine before the shuffle.
-    """
-    is_header = F.col("line_no") == 1
-    cell = F.col("cell")
-    fits = reduce(add, [F.isnotnull(read_as(cell, name)).cast("int") * (1 << bit) for bit, name in enumerate(INFERABLE_TYPES)])
-    narrowest = F.coalesce(*[F.when(F.getbit("types", F.lit(bit)) == 1, name) for bit, name in enumerate(INFERABLE_TYPES)])
+    """The columns of each folder, with the narrowest type that all their non-empty cells fit."""
+    is_header = F.col("is_header")
+    narrowest, widest = F.min("rank"), F.max("rank")
+    common_type = F.when((narrowest == widest) | (widest < len(NUMBER_TYPES)), text_array(INFERABLE_TYPES)[widest])
     return (
         file_lines(files)
-        .select("folder", is_header.alias("is_header"), F.inline(_named_cells()))
-        .where("column_name <> '' AND (is_header OR cell <> '')")
+        .select("folder", (F.col("line_no") == 1).alias("is_header"), _first_mentions().alias("names"), "values")
+        .select("folder", is_header, F.inline(F.arrays_zip("names", "values")).alias("column_name", "cell"))
+        .where("column_name <> '' AND cell <> ''")
+        .withColumn("rank", F.when(~is_header, _narrowest_type(F.col("cell"))))
+        .groupBy("folder", "column_name", "rank", is_header)
+        .count()
         .groupBy("folder", "column_name")
         .agg(
-            F.bit_and(F.when(~F.col("is_header"), fits)).alias("types"),
-            F.count_if("is_header").alias("files"),
-            F.count_if(~F.col("is_header")).alias("filled"),
+            F.coalesce(common_type, F.lit("string")).alias("inferred_type"),
+            F.sum(F.when(is_header, F.col("count")).otherwise(0)).alias("files"),
+            F.sum(F.when(is_header, 0).otherwise(F.col("count"))).alias("filled"),
         )
-        .select("folder", "column_name", F.coalesce(narrowest, F.lit("string")).alias("inferred_type"), "files", "filled")
     )
 
 
-def _named_cells() -> Column:
-    """Each header name with its cell; a repeated name counts at its first place only."""
+def _first_mentions() -> Column:
+    """The header names, with null in place of a repeated one."""
+    blanked = F.transform("names", lambda name, at: F.when(F.array_position("names", name) == at + 1, name))
+    return F.when(F.size(F.array_distinct("names")) < F.size("names"), blanked).otherwise(F.col("names"))
 
-    def named(name: Column, at: Column) -> Column:
-        first = F.array_position("names", name) == at + 1
-        return F.struct(F.when(first, name).alias("column_name"), F.get("values", at).alias("cell"))
 
-    return F.transform("names", named)
+def _narrowest_type(cell: Column) -> Column:
+    """The place in ``INFERABLE_TYPES`` of the first type that a cell fits."""
+    beyond_32_bits = ~F.shiftright(read_as(cell, "bigint"), 31).isin(-1, 0)
+    wider = [F.when(F.isnotnull(read_as(cell, name)), rank) for rank, name in enumerate(INFERABLE_TYPES) if rank > 1]
+    return F.coalesce(beyond_32_bits.cast("int"), *wider)
 
 
 def faulty_lines(files: DataFrame) -> DataFrame:
     """The lines that the bronze load would turn into nulls, each with its file and its list of ``faults``."""
-    names, declared = F.col("names"), F.col("declared")
+    names, values, declared = F.col("names"), F.col("values"), F.col("declared")
 
-    def each(fault: str, columns: Column) -> Column:
-        return F.transform(columns, lambda name: F.struct(F.lit(fault).alias("fault"), name.alias("column_name")))
+    def fault(name: str | Column, column: str | Column = "") -> Column:
+        return F.struct(F.lit(name).alias("fault"), F.lit(column).alias("column_name"))
 
-    def cell(field: Column) -> Column:
-        return F.get("values", (F.array_position(names, field["column"]) - 1).cast("int"))
-
-    def unreadable(field: Column) -> Column:
+    def cell_fault(field: Column, cell: Column) -> Column:
         types = sorted({declared_field.type for spec in STORED_TABLES for declared_field in spec.fields})
-        as_its_type = [F.when(field["type"] == name, F.isnull(read_as(cell(field), name))) for name in types]
-        return (cell(field) != "") & F.coalesce(*as_its_type)
+        unreadable = F.coalesce(*[F.when(field["type"] == name, F.isnull(read_as(cell, name))) for name in types])
+        name = F.when(cell == "", F.when(field["required"], "required")).when(cell.isNotNull() & unreadable, "bad_value")
+        return fault(name, field["column"])
 
-    whole_line = text_array([""])
     header_faults = F.concat(
-        each("unknown_column", F.array_except(names, declared["column"])),
-        each("missing_column", F.array_except(declared["column"], names)),
-    )
-    cell_faults = F.concat(
-        each("required", F.filter(declared, lambda field: field["required"] & (cell(field) == ""))["column"]),
-        each("bad_value", F.filter(declared, unreadable)["column"]),
+        F.transform(F.array_except(names, declared["column"]), lambda name: fault("unknown_column", name)),
+        F.transform(F.array_except(declared["column"], names), lambda name: fault("missing_column", name)),
     )
+    cell_faults = F.zip_with(declared, values_in_order(declared["column"]), cell_fault)
     faults = (
-        F.when(F.col("is_empty"), each("empty_file", whole_line))
+        F.when(F.col("is_empty"), F.array(fault("empty_file")))
         .when(F.col("line_no") == 1, header_faults)
-        .when(F.size("values") != F.size(names), each("cell_count", whole_line))
-        .otherwise(cell_faults)
+        .when(F.size(values) != F.size(names), F.array(fault("cell_count")))
+        .otherwise(F.filter(cell_faults, lambda found: found["fault"].isNotNull()))
     )
-    # Exploding an array of at most one list drops sound lines without a filter, which would look for faults twice.
-    if_any = F.explode(F.filter(F.array(faults), lambda found: F.size(found) > 0))
     line_no = F.when(F.col("is_empty"), 0).otherwise(F.col("line_no"))
     lines = file_lines(of_stored_tables(files)).withColumn("declared", _declared_columns())
-    return lines.select("file_id", "folder", "file_name", line_no.alias("line_no"), "line", if_any.alias("faults"))
+    checked = lines.select("file_id", "folder", "file_name", line_no.alias("line_no"), "line", once(faults).alias("faults"))
+    return checked.where(F.size("faults") > 0)
 
 
 def _declared_columns() -> Column:
@@ -109,7 +104,7 @@ def export_statuses(files: DataFrame, stored: DataFrame, spec: TableSpec) -> Dat
         .agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
     )
     texts = [field.name for field in spec.fields if field.type == "string"]
-    typed = with_lake_types(stored.dropDuplicates(["id"]), spec).replace("", None, texts)
+    typed = with_lake_types(without_copies(stored, "id"), spec).replace("", None, texts)
     status = (
         F.when(F.isnull("least"), "stored_only")
         .when(F.isnull("stored"), "export_only")

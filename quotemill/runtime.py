@@ -48,6 +48,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_as_table(rows: DataFrame) -> DataFrame:
+    """Like :func:`materialize`, but Spark then plans with the real size. Loops need this.
+
+    A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so over repeated passes the number
+    gains digits exponentially until planning stalls.
+    """
+    folder = scratch_folder(rows.sparkSession, "pass")
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a file scan with fewer splits than there are cores out to all of them; larger inputs are not shuffled."""
     cores = scan.sparkSession.sparkContext.defaultParallelism

@@ -1,6 +1,7 @@
 """Listings and small marker files on any file system that Spark can reach. Nothing here deletes."""
 
 import uuid
+from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
@@ -20,10 +21,15 @@ class Folder:
 
     def names(self, subfolder: str = "") -> list[str]:
         """The sorted names of the entries directly inside."""
-        path = self._child(subfolder)
-        if not self._files.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
+        return sorted(entry.getPath().getName() for entry in self._entries(subfolder))
+
+    def empty_files(self) -> list[tuple[str, datetime]]:
+        """The name and modification time of each file of zero bytes, which Spark's readers pass over."""
+        return [
+            (entry.getPath().getName(), datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC))
+            for entry in self._entries("")
+            if entry.getLen() == 0 and entry.isFile()
+        ]
 
     def read_text(self, name: str) -> str:
         stream = self._files.open(self._child(name))
@@ -46,5 +52,9 @@ class Folder:
         if not self._files.rename(draft, target):
             raise OSError(f"Could not create {target.toString()}")
 
+    def _entries(self, subfolder: str):
+        path = self._child(subfolder)
+        return self._files.listStatus(path) if self._files.exists(path) else []
+
     def _child(self, name: str):
         return self._path.suffix(f"/{name}") if name else self._path

@@ -14,8 +14,9 @@ from quotemill.functions.arrays import value_named
 from quotemill.functions.csv_lines import header_names, split_cells, split_lines
 from quotemill.functions.values import read_as
 from quotemill.operators.records import conform
-from quotemill.runtime import materialize, union_all
+from quotemill.runtime import local_frame, materialize, union_all
 from quotemill.sources.files import CSV_DIALECT
+from quotemill.sources.folders import Folder
 from quotemill.tables import STORED_TABLES, TableSpec
 
 LINES_PER_BLOCK = 512
@@ -118,13 +119,12 @@ def folders_as_export_log(spark: SparkSession, root: str) -> DataFrame:
     """The files of the four raw folders as an export log, for the jobs that report on files and lines."""
 
     def files_of(spec: TableSpec) -> DataFrame:
-        return spark.read.text(f"{root}/{raw_folder(spec)}", wholetext=True).select(
-            F.xxhash64("_metadata.file_path").alias("file_id"),
-            F.lit(raw_folder(spec)).alias("folder"),
-            F.col("_metadata.file_name").alias("file_name"),
-            F.col("_metadata.file_modification_time").alias("written_at"),
-            F.col("value").alias("csv_text"),
-        )
+        path = f"{root}/{raw_folder(spec)}"
+        filled = spark.read.text(path, wholetext=True).select("_metadata.file_name", "_metadata.file_modification_time", "value")
+        empty = [(name, at, "") for name, at in Folder(spark, path).empty_files() if not name.startswith(("_", "."))]
+        files = local_frame(spark, empty, "file_name string, written_at timestamp, csv_text string").union(filled)
+        folder = F.lit(raw_folder(spec))
+        return files.select(F.xxhash64(folder, "file_name").alias("file_id"), folder.alias("folder"), "*")
 
     return union_all(map(files_of, STORED_TABLES))
 
