@@ -131,7 +131,9 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, *locations: str, **layout) -> argparse.ArgumentParser:
-        options = commands.add_parser(run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__, **layout)
+        options = commands.add_parser(
+            run.__name__.replace("_", "-"), help=run.__doc__, description=run.__doc__, **layout
+        )
         options.set_defaults(run=run)
         for name in locations:
             options.add_argument(f"--{name}", required=True, help=_LOCATIONS[name])
@@ -141,7 +143,9 @@ def build_parser() -> argparse.ArgumentParser:
         source = options.add_mutually_exclusive_group(required=True)
         source.add_argument("--raw", help=_LOCATIONS["raw"])
         source.add_argument("--export-log", help="Parquet table with one CSV file per row")
-        options.add_argument("--single-line", action="store_true", help="no cell holds a line break, so files can be split")
+        options.add_argument(
+            "--single-line", action="store_true", help="no cell holds a line break, so files can be split"
+        )
 
     def add_publishing(options: argparse.ArgumentParser) -> None:
         options.add_argument("--database", default="gold", help="catalog database of the gold tables")
@@ -179,7 +183,9 @@ def build_parser() -> argparse.ArgumentParser:
 
     queries = catalogue()
     listing = "\n".join(f"  {name:28}{function.__doc__.splitlines()[0]}" for name, function in queries.items())
-    options = command(query, "data", epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter)
+    options = command(
+        query, "data", epilog=f"queries:\n{listing}", formatter_class=argparse.RawDescriptionHelpFormatter
+    )
     options.add_argument("name", choices=queries, metavar="name")
     options.add_argument("--to", help="new folder for the result as Parquet")
     return parser

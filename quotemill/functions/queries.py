@@ -19,7 +19,9 @@ def stock_tickers(spark: SparkSession, data_dir: str) -> DataFrame:
 def dividend_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbol that each dividend's ticker stands for."""
     ticker = F.col("symbol")
-    return read_input(spark, data_dir, "stock_dividends").select("id", ticker.alias("ticker"), strip_suffix(ticker).alias("symbol"))
+    return read_input(spark, data_dir, "stock_dividends").select(
+        "id", ticker.alias("ticker"), strip_suffix(ticker).alias("symbol")
+    )
 
 
 def quote_urls(spark: SparkSession, data_dir: str, endpoint: str = EXAMPLE_QUOTE_ENDPOINT) -> DataFrame:

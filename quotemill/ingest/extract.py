@@ -43,7 +43,9 @@ def extract_by_run(log_dir: str, staging: Staging, journal: Journal | None = Non
 
     outcomes = {}
     for run_id in sorted({run_id for run_id, _ in polls}):
-        of_run = {feed: log.where(F.col("run_id") == run_id) for feed, log in logs.items() if (run_id, feed.log) in polls}
+        of_run = {
+            feed: log.where(F.col("run_id") == run_id) for feed, log in logs.items() if (run_id, feed.log) in polls
+        }
         load = f"run{run_id}"
         outcomes[run_id] = run_stages(spark, _load_stages(staging, of_run, load, prefix=load), journal)
     return outcomes

@@ -48,7 +48,9 @@ PROVIDER_KEYS = {
 def check_listings(responses: DataFrame) -> DataFrame:
     """The symbols on the pages of the symbol list. Fractional lots are left out without a reject."""
     element, symbol = F.col("element"), F.col("symbol")
-    problems = F.when(symbol.isNull(), text_array(["the element is no string"])).otherwise(violations(STOCK.record_fields))
+    problems = F.when(symbol.isNull(), text_array(["the element is no string"])).otherwise(
+        violations(STOCK.record_fields)
+    )
     listed = list_elements(responses, "stocks").withColumn("symbol", read_json_as(element, "string"))
     whole_lots = listed.where(symbol.isNull() | ~is_fractional(symbol))
     return _checked(whole_lots, STOCK, constraint_reject(problems, json_text(element)))
@@ -76,7 +78,9 @@ def check_quotes(responses: DataFrame, ignore_unknown_keys: bool = False) -> Dat
     fields = QUOTES.record_fields
     payload = json_text(F.col("element"))
     unknown = F.col("unknown")
-    message = F.concat_ws(": ", F.lit("the feed marks the item as failed"), read_json_as(item_member("message"), "string"))
+    message = F.concat_ws(
+        ": ", F.lit("the feed marks the item as failed"), read_json_as(item_member("message"), "string")
+    )
     verdict = (
         F.when(F.col("names").isNull(), reject("constraint", F.lit("the item is no object"), payload))
         .when(item_failed(), reject("item_error", message, payload))
@@ -123,7 +127,9 @@ def dividend_pairs(responses: DataFrame) -> DataFrame:
 def check_dividends(responses: DataFrame) -> DataFrame:
     """The dividends in the series. An unreadable date becomes null; an amount that is not finite is rejected."""
     payload = F.to_json(F.struct("symbol", F.col("element.dates").alias("date"), "amount"))
-    return _checked(dividend_pairs(responses), DIVIDENDS, constraint_reject(violations(DIVIDENDS.record_fields), payload))
+    return _checked(
+        dividend_pairs(responses), DIVIDENDS, constraint_reject(violations(DIVIDENDS.record_fields), payload)
+    )
 
 
 def _checked(rows: DataFrame, spec: TableSpec, record_reject: Column, *keep: str) -> DataFrame:

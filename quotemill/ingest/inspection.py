@@ -60,7 +60,9 @@ def listing_elements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every element of the accepted symbol lists, in order, with its JSON type."""
     element = F.col("element")
     elements = list_elements(_responses(spark, data_dir, SYMBOL_FEED), "stocks").where("position > 0")
-    return elements.select(*_ORIGIN, json_type(element).alias("json_type"), read_json_as(element, "string").alias("symbol"))
+    return elements.select(
+        *_ORIGIN, json_type(element).alias("json_type"), read_json_as(element, "string").alias("symbol")
+    )
 
 
 def whole_lot_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -119,7 +121,9 @@ def unstored_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def numbered_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unstored dividends with unique ids above the stored ones."""
-    return assign_ids(unstored_dividends(spark, data_dir), _ORIGIN, greatest_id(read_input(spark, data_dir, DIVIDENDS.name)))
+    return assign_ids(
+        unstored_dividends(spark, data_dir), _ORIGIN, greatest_id(read_input(spark, data_dir, DIVIDENDS.name))
+    )
 
 
 def ensured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -128,7 +132,11 @@ def ensured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     staging.start_from({spec: read_input(spark, data_dir, spec.name) for spec in (STOCK, QUOTES)})
     created = staging.ensure_tables()
     return union_all(
-        staging.read(spec).agg(F.lit(spec.name).alias("table_name"), F.lit(spec.name in created).alias("created"), F.count("*").alias("row_count"))
+        staging.read(spec).agg(
+            F.lit(spec.name).alias("table_name"),
+            F.lit(spec.name in created).alias("created"),
+            F.count("*").alias("row_count"),
+        )
         for spec in STORED_TABLES
     )
 

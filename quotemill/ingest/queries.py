@@ -1,4 +1,4 @@
-"""Ingestion jobs run over a folder of input tables. Each works on a copy in the shared folder and shows its effect."""
+"""Ingestion jobs run over a folder of input tables. Each writes to the shared folder and shows its effect."""
 
 from functools import partial
 
@@ -30,17 +30,25 @@ def checked_feed(spark: SparkSession, data_dir: str, feed: Feed) -> DataFrame:
     return feed.check(read_input(spark, data_dir, feed.log), read_input(spark, data_dir, STOCK.name))
 
 
+def staging_on_top(spark: SparkSession, data_dir: str) -> Staging:
+    """A new staging area that continues the stored stocks, quotes and dividends without copying or changing them."""
+    archives = {spec: read_input(spark, data_dir, spec.name) for spec in STORED_TABLES if not spec.snapshot}
+    staging = Staging(spark, scratch_folder(spark, "staging"), archives)
+    staging.ensure_tables()
+    return staging
+
+
 def _loaded(spark: SparkSession, data_dir: str, feed: Feed) -> Staging:
-    staging, checked = run_together(
-        spark, [partial(staging_copy, spark, data_dir, feed.target), partial(checked_feed, spark, data_dir, feed)]
-    )
-    staging.store(feed, checked, NEW_LOAD)
+    staging = staging_on_top(spark, data_dir)
+    if feed.target.snapshot:
+        staging.start_from({feed.target: read_input(spark, data_dir, feed.target.name)})
+    staging.load(feed, read_input(spark, data_dir, feed.log), NEW_LOAD)
     return staging
 
 
 def ingest_symbols(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stock table after the feed's symbol list is loaded, with the appended symbols marked."""
-    stock = _loaded(spark, data_dir, SYMBOL_FEED).table(STOCK).read()
+    stock = _loaded(spark, data_dir, SYMBOL_FEED).with_loads(STOCK)
     return stock.select("id", "symbol", (F.col(LOAD) == NEW_LOAD).alias("is_new"))
 
 
@@ -70,6 +78,12 @@ def collect_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging.read_rejects()
 
 
+def reject_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many records and responses each run lost at each stage, to see at a glance when a feed went wrong."""
+    by_stage = collect_rejects(spark, data_dir).groupBy("target", "run_id", "stage")
+    return by_stage.agg(F.count("*").alias("rejects"), F.count_distinct("response_id").alias("responses"))
+
+
 def run_extract(spark: SparkSession, data_dir: str) -> DataFrame:
     """The whole ingestion, summed up as the size of each staging table before and after."""
     staging = staging_copy(spark, data_dir, *STORED_TABLES)

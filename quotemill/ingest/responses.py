@@ -20,7 +20,9 @@ def reject(stage: str, reason: Column, payload: Column) -> Column:
 
 def constraint_reject(problems: Column, payload: Column) -> Column:
     """A reject that lists an array of broken rules; null if there are none."""
-    return let(problems, lambda found: F.when(F.size(found) > 0, reject("constraint", F.concat_ws("; ", found), payload)))
+    return let(
+        problems, lambda found: F.when(F.size(found) > 0, reject("constraint", F.concat_ws("; ", found), payload))
+    )
 
 
 def misfit_messages() -> Column:
@@ -76,7 +78,7 @@ def numbered_elements(opened: DataFrame, *keep: str) -> DataFrame:
     return numbered.where("position > 0 OR reject IS NOT NULL")
 
 
-def rejects_of(checked: DataFrame, target: str) -> DataFrame:
+def rejects_of(checked: DataFrame, target: str, *further: Column) -> DataFrame:
     """The rejected rows of a checked feed in the shape of the rejects table, free of access tokens."""
     return checked.where("reject IS NOT NULL").select(
         F.lit(target).alias("target"),
@@ -86,6 +88,7 @@ def rejects_of(checked: DataFrame, target: str) -> DataFrame:
         "reject.stage",
         hide_tokens(F.col("reject.reason")).alias("reason"),
         hide_tokens(F.col("reject.payload")).alias("payload"),
+        *further,
     )
 
 

@@ -2,7 +2,7 @@
 
 from quotemill.functions.sql import date, folded, number
 from quotemill.ingest.feeds import PROVIDER_KEYS
-from quotemill.tables import INDICATORS, QUOTES, Field
+from quotemill.tables import INDICATORS, QUOTES, STORED_TABLES, Field
 
 
 def _responses(log: str) -> str:
@@ -102,7 +102,9 @@ QUOTE_ITEMS = f"""
         )
     )"""
 
-_RAW_ATTRIBUTES = ", ".join(f"json_extract(document, '$.{key}') AS raw_{column}" for column, key in PROVIDER_KEYS.items())
+_RAW_ATTRIBUTES = ", ".join(
+    f"json_extract(document, '$.{key}') AS raw_{column}" for column, key in PROVIDER_KEYS.items()
+)
 _ALL_NULL = " AND ".join(f"coalesce(json_type(raw_{column}), 'NULL') = 'NULL'" for column in PROVIDER_KEYS)
 
 LOOKUPS = f"""
@@ -186,6 +188,12 @@ UNION ALL {_failed("stock_indicators", "indicator_response")}
 UNION ALL {_failed("stock_dividends", "dividend_response")}
 """
 
+REJECT_SUMMARY_SQL = f"""
+SELECT target, run_id, stage, count(*) AS rejects, count(DISTINCT response_id) AS responses
+FROM ({REJECT_STAGES_SQL})
+GROUP BY ALL
+"""
+
 RUN_EXTRACT_SQL = f"""
 WITH {WHOLE_EXTRACT},
 stored AS (
@@ -202,8 +210,8 @@ afterwards AS (
     UNION ALL SELECT 'stock_dividends', symbol, paymentDate IS NULL FROM new_dividend
 )
 SELECT table_name, (SELECT count(*) FROM stored s WHERE s.table_name = a.table_name) AS rows_before,
-    count(*) AS rows_after, count(DISTINCT symbol) AS symbols_after, count(*) FILTER (null_key) AS null_keys_after
-FROM afterwards a
+    count(symbol) AS rows_after, count(DISTINCT symbol) AS symbols_after, count(*) FILTER (null_key) AS null_keys_after
+FROM unnest({[spec.name for spec in STORED_TABLES]}) a (table_name) LEFT JOIN afterwards USING (table_name)
 GROUP BY table_name
 """
 

@@ -9,14 +9,16 @@ from pyspark.sql import functions as F
 from quotemill.ingest.feeds import Feed, succeeded_lookups
 from quotemill.ingest.responses import ARRIVAL, rejects_of
 from quotemill.operators.keys import assign_ids, greatest_id, insertable, keep_first
-from quotemill.runtime import run_together
+from quotemill.runtime import run_together, union_all
 from quotemill.sources.lake import LakeTable, open_table
 from quotemill.tables import STOCK, STORED_TABLES, TableSpec
 
 LOAD = "load"
 INITIAL_LOAD = "initial"
 
-REJECTS_SCHEMA = "target string, response_id bigint, position int, run_id bigint, stage string, reason string, payload string"
+REJECTS_SCHEMA = (
+    "target string, response_id bigint, position int, run_id bigint, stage string, reason string, payload string"
+)
 
 
 class Staging:
@@ -24,19 +26,28 @@ class Staging:
 
     Every load has a label and writes its rows to a partition of that name. It takes no notice of that partition's
     earlier content, so repeating a load under the same label is safe wherever it had stopped.
+
+    ``archives`` may give the older rows of tables that only grow. They count as stored but stay where they are, so a
+    long history need not be copied before loads can be added to it.
     """
 
-    def __init__(self, spark: SparkSession, root: str) -> None:
+    def __init__(self, spark: SparkSession, root: str, archives: Mapping[TableSpec, DataFrame] | None = None) -> None:
         self.spark = spark
         self.root = root
-        self._rejects = open_table(spark, f"{root}/rejects", ["target", LOAD])
+        self.archives = dict(archives or {})
+        if any(spec.snapshot for spec in self.archives):
+            raise ValueError("A snapshot is replaced as a whole and cannot have an archive")
+        self.rejects = open_table(spark, f"{root}/rejects", ["target", LOAD])
+        self._tables = {
+            spec: open_table(spark, f"{root}/{spec.name}", [] if spec.snapshot else [LOAD]) for spec in STORED_TABLES
+        }
 
     def table(self, spec: TableSpec) -> LakeTable:
-        return open_table(self.spark, f"{self.root}/{spec.name}", [] if spec.snapshot else [LOAD])
+        return self._tables[spec]
 
     def ensure_tables(self) -> list[str]:
         """Create the tables that are missing, leave the others alone, and name the stored tables created."""
-        self._rejects.create(f"{REJECTS_SCHEMA}, {LOAD} string")
+        self.rejects.create(f"{REJECTS_SCHEMA}, {LOAD} string")
         return [
             spec.name
             for spec in STORED_TABLES
@@ -51,34 +62,39 @@ class Staging:
 
         run_together(self.spark, [partial(take_over, spec, rows) for spec, rows in tables.items()])
 
+    def with_loads(self, spec: TableSpec) -> DataFrame:
+        """All rows of a table with their bookkeeping columns, such as the ``load`` that appended them."""
+        rows = self.table(spec).read()
+        if spec in self.archives:
+            return union_all([rows, self.archives[spec].withColumn(LOAD, F.lit(INITIAL_LOAD))])
+        return rows
+
     def read(self, spec: TableSpec, load: str | None = None) -> DataFrame:
         """The rows of a table, or only those that one load appended."""
-        rows = self.table(spec).read()
+        rows = self.with_loads(spec)
         return (rows if load is None else rows.where(F.col(LOAD) == load)).selectExpr(spec.columns)
 
     def read_rejects(self) -> DataFrame:
-        return self._rejects.read().select("target", "response_id", "position", "run_id", "stage", "reason", "payload")
+        return self.rejects.read().select("target", "response_id", "position", "run_id", "stage", "reason", "payload")
 
     def load(self, feed: Feed, responses: DataFrame, load: str) -> None:
         """Check the responses about listed stocks, store their valid records and keep the rest as rejects."""
-        self.store(feed, feed.check(responses, self.read(STOCK)), load)
-
-    def store(self, feed: Feed, checked: DataFrame, load: str) -> None:
-        """Store checked rows: valid ones in the feed's table, the others as rejects."""
+        if load == INITIAL_LOAD:
+            raise ValueError(f"The label {INITIAL_LOAD} belongs to the rows that the tables started with")
+        checked = feed.check(responses, self.read(STOCK))
         keep_valid = self._replace_snapshot if feed.target.snapshot else partial(self._append_new, load=load)
         run_together(self.spark, [partial(keep_valid, feed, checked), partial(self.keep_rejects, feed, checked, load)])
 
     def keep_rejects(self, feed: Feed, checked: DataFrame, load: str) -> None:
         """Write the rejects of one load. They are few, so they are gathered into few files."""
         rejects = rejects_of(checked, feed.target.name).hint("rebalance")
-        self._rejects.replace_partitions(rejects.withColumn(LOAD, F.lit(load)))
+        self.rejects.replace_partitions(rejects.withColumn(LOAD, F.lit(load)))
 
     def _append_new(self, feed: Feed, checked: DataFrame, load: str) -> None:
         spec = feed.target
-        table = self.table(spec)
-        stored = table.read().where(F.col(LOAD) != load)
+        stored = self.with_loads(spec).where(F.col(LOAD) != load)
         new = assign_ids(insertable(feed.valid(checked), stored, spec.key, ARRIVAL), ARRIVAL, greatest_id(stored))
-        table.replace_partitions(new.selectExpr(spec.columns).withColumn(LOAD, F.lit(load)))
+        self.table(spec).replace_partitions(new.selectExpr(spec.columns).withColumn(LOAD, F.lit(load)))
 
     def _replace_snapshot(self, feed: Feed, checked: DataFrame) -> None:
         """An outage must not empty the table, so the old snapshot stays unless some lookup succeeded."""

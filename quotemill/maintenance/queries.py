@@ -1,4 +1,4 @@
-"""Maintenance jobs run over a folder of input tables. Each works on a copy in the shared folder and shows its effect."""
+"""Maintenance jobs run over a folder of input tables. Each works on a copy and shows its effect."""
 
 from functools import partial
 
@@ -12,7 +12,7 @@ from quotemill.maintenance.merges import apply_dividend_revisions, merge_export,
 from quotemill.maintenance.quote_history import DailyQuoteHistory, compact
 from quotemill.medallion.bronze import with_lake_types
 from quotemill.operators.keys import insertable, without_copies
-from quotemill.runtime import run_together, scratch_folder, spread
+from quotemill.runtime import run_together, scratch_folder
 from quotemill.sources.inputs import read_input, read_inputs
 from quotemill.sources.lake import scratch_table
 from quotemill.tables import QUOTES
@@ -21,7 +21,7 @@ from quotemill.tables import QUOTES
 def merge_export_into_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze quotes after the partial CSV export is upserted into them, with what happened to each id."""
     quotes, files = read_inputs(spark, data_dir, "stock_quotes", "export_files")
-    bronze = scratch_table(spark, "bronze_quotes").overwrite(with_lake_types(without_copies(quotes, "id"), QUOTES))
+    bronze = scratch_table(spark, "bronze_quotes", copy_of=with_lake_types(without_copies(quotes, "id"), QUOTES))
     merged = merge_export(bronze, QUOTES, files, quarantine=scratch_table(spark, "quarantine"))
     return merged.select("id", "symbol", "regularMarketPrice", "marketCap", "regularMarketTime", "action")
 
@@ -29,7 +29,7 @@ def merge_export_into_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 def upsert_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """The corrected dividend table, in which the provider's revised amounts replace the stored ones."""
     dividends, responses, stock = read_inputs(spark, data_dir, "stock_dividends", "dividend_responses", "stock")
-    corrected = scratch_table(spark, "corrected_dividends").overwrite(one_per_date(dividends))
+    corrected = scratch_table(spark, "corrected_dividends", copy_of=one_per_date(dividends))
     return apply_dividend_revisions(corrected, responses, stock)
 
 
@@ -37,14 +37,16 @@ def refresh_gold_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each day of the gold history before and after the newly ingested quotes are added to it."""
     stored = read_input(spark, data_dir, "stock_quotes")
     history = DailyQuoteHistory(spark, scratch_folder(spark, "gold_quotes"))
-    _, checked = run_together(spark, [partial(history.rebuild, stored), partial(checked_feed, spark, data_dir, QUOTE_FEED)])
+    _, checked = run_together(
+        spark, [partial(history.rebuild, stored), partial(checked_feed, spark, data_dir, QUOTE_FEED)]
+    )
     history.add(insertable(QUOTE_FEED.valid(checked), stored, QUOTES.key, ARRIVAL), NEW_LOAD)
     return history.effect_of(NEW_LOAD)
 
 
 def compact_quote_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that survive compaction, with how many rows each stands for."""
-    history = scratch_table(spark, "quote_history").overwrite(spread(read_input(spark, data_dir, "stock_quotes")))
+    history = scratch_table(spark, "quote_history", copy_of=read_input(spark, data_dir, "stock_quotes"))
     return compact(history).select("id", "symbol", "quote_time", "regularMarketPrice", "copies")
 
 

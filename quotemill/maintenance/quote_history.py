@@ -31,9 +31,15 @@ class DailyQuoteHistory:
     def effect_of(self, load: str) -> DataFrame:
         """Each day's size without and with a load."""
         added = F.col(LOAD) == load
-        per_symbol = self.table.read().groupBy("day", "symbol").agg(F.count_if(~added).alias("old"), F.count("*").alias("all"))
+        per_symbol = (
+            self.table.read()
+            .groupBy("day", "symbol")
+            .agg(F.count_if(~added).alias("old"), F.count("*").alias("all"))
+        )
         days = per_symbol.groupBy("day").agg(
-            F.sum("old").alias("rows_before"), F.sum("all").alias("rows_after"), F.count("symbol").alias("symbols_after")
+            F.sum("old").alias("rows_before"),
+            F.sum("all").alias("rows_after"),
+            F.count("symbol").alias("symbols_after"),
         )
         return days.withColumn("touched", F.col("rows_after") > F.col("rows_before"))
 

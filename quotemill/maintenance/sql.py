@@ -93,7 +93,9 @@ FROM (SELECT *, sum(starts::int) OVER (PARTITION BY symbol ORDER BY run_id) AS v
 GROUP BY symbol, version, {_ATTRIBUTES}
 """
 
-_DIFFERING = ", ".join(f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in INDICATORS.attribute_columns)
+_DIFFERING = ", ".join(
+    f"if(o.{name} IS DISTINCT FROM n.{name}, '{name}', NULL)" for name in INDICATORS.attribute_columns
+)
 
 INDICATOR_SNAPSHOT_DIFF_SQL = f"""
 WITH {SINGLE_LOADS}

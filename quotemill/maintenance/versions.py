@@ -14,7 +14,16 @@ from quotemill.ingest.responses import ARRIVAL, sound_elements
 from quotemill.market.series import dated
 from quotemill.medallion.models import PROFILE_COLUMNS
 from quotemill.operators.keys import first_per_group, keep_first
-from quotemill.operators.ordered import SLICE, in_slices, ordinals, over_earlier, over_later, running_max, running_min, running_sum
+from quotemill.operators.ordered import (
+    SLICE,
+    in_slices,
+    ordinals,
+    over_earlier,
+    over_later,
+    running_max,
+    running_min,
+    running_sum,
+)
 from quotemill.runtime import materialize, union_all
 from quotemill.tables import INDICATORS, SYMBOL
 
@@ -26,7 +35,9 @@ def profile_versions(quotes: DataFrame) -> DataFrame:
     """
     order = ["quote_time", "id"]
     sliced = in_slices(dated(quotes).select("symbol", *order, *PROFILE_COLUMNS).distinct(), ["symbol"], order)
-    last_known = {f"last_{name}": running_max(F.when(F.isnotnull(name), F.struct(*order, name))) for name in PROFILE_COLUMNS}
+    last_known = {
+        f"last_{name}": running_max(F.when(F.isnotnull(name), F.struct(*order, name))) for name in PROFILE_COLUMNS
+    }
     walked = over_earlier(sliced, ["symbol"], order, quotes_before=running_sum(F.lit(1)), **last_known)
 
     previous = {name: F.col(f"last_{name}")[name] for name in PROFILE_COLUMNS}
@@ -38,7 +49,9 @@ def profile_versions(quotes: DataFrame) -> DataFrame:
     borders = materialize(union_all([starts, ends]))
 
     numbered = over_earlier(borders, ["symbol"], ["quotes_before"], versions_before=running_sum(F.lit(1)))
-    bounded = over_later(numbered, ["symbol"], ["quotes_before"], next=running_min(F.struct("quotes_before", "quote_time")))
+    bounded = over_later(
+        numbered, ["symbol"], ["quotes_before"], next=running_min(F.struct("quotes_before", "quote_time"))
+    )
     return bounded.where("next IS NOT NULL").selectExpr(
         "symbol",
         "CAST(versions_before + 1 AS int) AS version",
@@ -74,7 +87,9 @@ def reload_changes(responses: DataFrame, stock: DataFrame, indicators: DataFrame
     """What reloading the fundamentals from the newest run would add, remove and change. Nothing is written."""
     checked = INDICATOR_FEED.check(responses, stock)
     outage = succeeded_lookups(checked).isEmpty()
-    return snapshot_changes(indicators, indicators if outage else keep_first(INDICATOR_FEED.valid(checked), INDICATORS.key, ARRIVAL))
+    return snapshot_changes(
+        indicators, indicators if outage else keep_first(INDICATOR_FEED.valid(checked), INDICATORS.key, ARRIVAL)
+    )
 
 
 def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
@@ -115,5 +130,10 @@ def listing_spans(responses: DataFrame, stock: DataFrame) -> DataFrame:
     newest_run = sightings.agg(F.max("run_id")).scalar()
     status = F.when(F.isnull("last_run"), "absent").when(F.col("last_run") == newest_run, "listed").otherwise("dropped")
     return stock.join(spans, "symbol", "full").select(
-        "symbol", F.isnotnull("id").alias("stored"), "first_run", "last_run", F.zeroifnull("runs").alias("runs"), status.alias("status")
+        "symbol",
+        F.isnotnull("id").alias("stored"),
+        "first_run",
+        "last_run",
+        F.zeroifnull("runs").alias("runs"),
+        status.alias("status"),
     )

@@ -61,7 +61,11 @@ def breadth(quotes: DataFrame) -> DataFrame:
     days = (
         closes(quotes)
         .withColumns(
-            {"previous": F.lag(close).over(by_day()), "high": F.max(close).over(year_before), "low": F.min(close).over(year_before)}
+            {
+                "previous": F.lag(close).over(by_day()),
+                "high": F.max(close).over(year_before),
+                "low": F.min(close).over(year_before),
+            }
         )
         .groupBy("market_day")
         .agg(

@@ -15,7 +15,13 @@ NEWTON_STEPS = 60
 def yields_at_payment(dividends: DataFrame, quotes: DataFrame) -> DataFrame:
     """Each dividend as a share of the stock's last close before it."""
     return _with_prior_close(paid_dividends(dividends), closes(quotes)).select(
-        "id", "ticker", "paymentDate", "amount", "price_day", "close", (F.col("amount") / F.col("close")).alias("dividend_yield")
+        "id",
+        "ticker",
+        "paymentDate",
+        "amount",
+        "price_day",
+        "close",
+        (F.col("amount") / F.col("close")).alias("dividend_yield"),
     )
 
 
@@ -138,5 +144,7 @@ def _daily_totals(dividends: DataFrame) -> DataFrame:
 
 
 def _with_prior_close(paid: DataFrame, daily_closes: DataFrame) -> DataFrame:
-    history = daily_closes.select(add_suffix(F.col("symbol")).alias("ticker"), F.col("market_day").alias("price_day"), "close")
+    history = daily_closes.select(
+        add_suffix(F.col("symbol")).alias("ticker"), F.col("market_day").alias("price_day"), "close"
+    )
     return latest_before(paid, history, "ticker", "paymentDate", "price_day")

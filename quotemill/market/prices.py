@@ -47,7 +47,10 @@ def prices_without_gaps(quotes: DataFrame) -> DataFrame:
     holds_until = F.coalesce(F.lead("ordinal").over(by_day()) - 1, "ordinal")
     spans = daily.join(calendar, "market_day").withColumn("until", holds_until)
     carried = spans.select(
-        "symbol", "close", F.col("market_day").alias("price_day"), F.explode(F.sequence("ordinal", "until")).alias("ordinal")
+        "symbol",
+        "close",
+        F.col("market_day").alias("price_day"),
+        F.explode(F.sequence("ordinal", "until")).alias("ordinal"),
     )
     return carried.join(calendar, "ordinal").select(
         "symbol", "market_day", "close", "price_day", (F.col("price_day") < F.col("market_day")).alias("is_filled")
@@ -85,7 +88,11 @@ def rolling_statistics(quotes: DataFrame) -> DataFrame:
 
 def trends(quotes: DataFrame) -> DataFrame:
     """The 12- and 26-day exponential moving averages and the 14-day relative strength index at every close."""
-    history = closes(quotes).groupBy("symbol").agg(F.sort_array(F.collect_list(F.struct("market_day", "close"))).alias("days"))
+    history = (
+        closes(quotes)
+        .groupBy("symbol")
+        .agg(F.sort_array(F.collect_list(F.struct("market_day", "close"))).alias("days"))
+    )
     close = F.col("close")
     moves = F.transform(F.slice(close, 2, F.size(close)), lambda price, before: price - close[before])
 

@@ -93,7 +93,9 @@ def approx_change_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stock_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """One wide dashboard row per listed stock."""
-    return dashboards.overview(*read_inputs(spark, data_dir, "stock", "stock_quotes", "stock_indicators", "stock_dividends"))
+    return dashboards.overview(
+        *read_inputs(spark, data_dir, "stock", "stock_quotes", "stock_indicators", "stock_dividends")
+    )
 
 
 def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:

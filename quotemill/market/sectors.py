@@ -23,7 +23,11 @@ def sector_totals(indicators: DataFrame, quotes: DataFrame) -> DataFrame:
 
     everything = F.lit(ALL)
     levels = F.inline(
-        F.array(level("industry", sector, industry), level("sector", sector, everything), level("market", everything, everything))
+        F.array(
+            level("industry", sector, industry),
+            level("sector", sector, everything),
+            level("market", everything, everything),
+        )
     )
     group = ["level", "sector", "industry"]
     valued = _with_latest(indicators, quotes.where(is_positive(F.col("marketCap"))), "marketCap")
@@ -54,7 +58,9 @@ def peer_percentiles(indicators: DataFrame, quotes: DataFrame) -> DataFrame:
     )
     measured = stocks.unpivot(["ticker", "sector"], SCREENER_MEASURES, "measure", "value")
     at_most = F.col("below") + F.col("tied")
-    shares = value_ranks(measured, ["sector", "measure"], "value").withColumn("share", at_most / (at_most + F.col("above")))
+    shares = value_ranks(measured, ["sector", "measure"], "value").withColumn(
+        "share", at_most / (at_most + F.col("above"))
+    )
 
     def of(measure: str, column: str) -> Column:
         return F.max(F.when(F.col("measure") == measure, F.col(column)))
@@ -77,8 +83,13 @@ def sector_indexes(indicators: DataFrame, quotes: DataFrame, base: float = 100.0
         weighted.where(is_positive(weight))
         .join(fundamentals_by_symbol(indicators, "sector").where("sector IS NOT NULL"), "symbol")
         .groupBy("sector", "market_day")
-        .agg(F.count("*").alias("members"), (1 + F.sum(weight * F.col("daily_return")) / F.sum(weight)).alias("day_factor"))
-        .withColumn("index_level", base * F.product("day_factor").over(Window.partitionBy("sector").orderBy("market_day")))
+        .agg(
+            F.count("*").alias("members"),
+            (1 + F.sum(weight * F.col("daily_return")) / F.sum(weight)).alias("day_factor"),
+        )
+        .withColumn(
+            "index_level", base * F.product("day_factor").over(Window.partitionBy("sector").orderBy("market_day"))
+        )
     )
 
 
@@ -90,7 +101,10 @@ def change_quantiles(indicators: DataFrame, quotes: DataFrame, accuracy: int = 1
         dated(quotes.where(F.col(change).isNotNull()))
         .join(fundamentals_by_symbol(indicators, "sector"), "symbol", "left")
         .groupBy(F.coalesce("sector", F.lit(UNKNOWN)).alias("sector"), F.trunc("market_day", "month").alias("month"))
-        .agg(F.count("*").alias("quotes"), F.percentile_approx(change, list(shares.values()), accuracy).alias("estimates"))
+        .agg(
+            F.count("*").alias("quotes"),
+            F.percentile_approx(change, list(shares.values()), accuracy).alias("estimates"),
+        )
         .withColumns({name: F.col("estimates")[at] for at, name in enumerate(shares)})
         .drop("estimates")
     )

@@ -41,7 +41,9 @@ def priced(quotes: DataFrame) -> DataFrame:
 
 def closes(quotes: DataFrame, *columns: str) -> DataFrame:
     """Each symbol's last positive price of each market day as ``close``, with ``columns`` of the same quote."""
-    candidates = priced(quotes).select("symbol", "market_day", "quote_time", "id", F.col("price").alias("close"), *columns)
+    candidates = priced(quotes).select(
+        "symbol", "market_day", "quote_time", "id", F.col("price").alias("close"), *columns
+    )
     return last_per_key(candidates, ["symbol", "market_day"], ["quote_time", "id"]).drop("quote_time", "id")
 
 
@@ -58,7 +60,11 @@ def returns(daily_closes: DataFrame) -> DataFrame:
 
 def with_at_least(daily_rows: DataFrame, count: int) -> DataFrame:
     """The rows of the symbols that have ``count`` of them or more."""
-    return daily_rows.withColumn("_days", F.count("*").over(Window.partitionBy("symbol"))).where(F.col("_days") >= count).drop("_days")
+    return (
+        daily_rows.withColumn("_days", F.count("*").over(Window.partitionBy("symbol")))
+        .where(F.col("_days") >= count)
+        .drop("_days")
+    )
 
 
 def paid_dividends(dividends: DataFrame) -> DataFrame:
@@ -67,7 +73,11 @@ def paid_dividends(dividends: DataFrame) -> DataFrame:
     paid = dividends.where(is_positive(F.col("amount"))).select(
         "id", F.col("symbol").alias("ticker"), once(read_date(F.col("paymentDate"))).alias("paymentDate"), "amount"
     )
-    return paid.where("paymentDate IS NOT NULL").distinct().withColumn("symbol", F.when(has_suffix(ticker), strip_suffix(ticker)))
+    return (
+        paid.where("paymentDate IS NOT NULL")
+        .distinct()
+        .withColumn("symbol", F.when(has_suffix(ticker), strip_suffix(ticker)))
+    )
 
 
 def fundamentals_by_symbol(indicators: DataFrame, *columns: str) -> DataFrame:
@@ -78,4 +88,6 @@ def fundamentals_by_symbol(indicators: DataFrame, *columns: str) -> DataFrame:
 
 def latest_quote(quotes: DataFrame, *columns: str) -> DataFrame:
     """``quote_time`` and ``columns`` of the last of each symbol's dated quotes."""
-    return last_per_key(quotes.select("symbol", "quote_time", "id", *columns), ["symbol"], ["quote_time", "id"]).drop("id")
+    return last_per_key(
+        quotes.select("symbol", "quote_time", "id", *columns), ["symbol"], ["quote_time", "id"]
+    ).drop("id")

@@ -13,7 +13,9 @@ from quotemill.runtime import new_label
 from quotemill.tables import STORED_TABLES, TableSpec
 
 
-def run_chain(log_dir: str, staging: Staging, raw_root: str, lake: Lakehouse, label: str | None = None) -> list[Outcome]:
+def run_chain(
+    log_dir: str, staging: Staging, raw_root: str, lake: Lakehouse, label: str | None = None
+) -> list[Outcome]:
     """Run all nineteen steps, stopping at a failed one. Passing the ``label`` of a stopped chain completes it."""
     label = label or new_label()
 

@@ -37,9 +37,19 @@ def anomaly_scores(quotes: DataFrame) -> DataFrame:
         )
     )
     known = [F.coalesce(f"{name}_deviation", F.lit(0.0)) for name in SIGNALS]
-    whitened = [sum(float(weight) * value for weight, value in zip(row, known, strict=True)) for row in _whitening(deviations, known)]
-    largest = F.greatest(*[F.struct(F.abs(value).alias("size"), F.lit(name).alias("signal")) for name, value in zip(SIGNALS, known, strict=True)])
-    scored = deviations.withColumns({"score": F.round(F.sqrt(sum(part**2 for part in whitened)), 6), "signal": largest["signal"]})
+    whitened = [
+        sum(float(weight) * value for weight, value in zip(row, known, strict=True))
+        for row in _whitening(deviations, known)
+    ]
+    largest = F.greatest(
+        *[
+            F.struct(F.abs(value).alias("size"), F.lit(name).alias("signal"))
+            for name, value in zip(SIGNALS, known, strict=True)
+        ]
+    )
+    scored = deviations.withColumns(
+        {"score": F.round(F.sqrt(sum(part**2 for part in whitened)), 6), "signal": largest["signal"]}
+    )
     return with_position(scored, [F.desc("score"), "id"], "review_rank")
 
 
@@ -70,10 +80,16 @@ def _normals(measured: DataFrame) -> DataFrame:
     def own(name: str) -> list[Column]:
         quartiles = F.percentile_approx(name, QUARTILES)
         spread = (quartiles[2] - quartiles[0]) / INTERQUARTILE_RANGE_OF_NORMAL
-        return [F.count(name).alias(f"{name}_count"), quartiles[1].alias(f"{name}_middle"), spread.alias(f"{name}_spread")]
+        return [
+            F.count(name).alias(f"{name}_count"),
+            quartiles[1].alias(f"{name}_middle"),
+            spread.alias(f"{name}_spread"),
+        ]
 
     stocks = materialize(measured.groupBy("symbol").agg(*[figure for name in SIGNALS for figure in own(name)]))
-    typical = stocks.agg(*[F.percentile_approx(if_positive(F.col(f"{name}_spread")), 0.5).alias(name) for name in SIGNALS]).first()
+    typical = stocks.agg(
+        *[F.percentile_approx(if_positive(F.col(f"{name}_spread")), 0.5).alias(name) for name in SIGNALS]
+    ).first()
 
     def blended(name: str) -> Column:
         count = F.col(f"{name}_count")

@@ -16,7 +16,11 @@ def risk_segments(quotes: DataFrame, segments: int = 5, min_returns: int = 30) -
     stocks = materialize(
         returns(closes(quotes))
         .groupBy("symbol")
-        .agg(F.count("*").alias("returns"), F.avg("daily_return").alias("mean_return"), F.stddev_samp("daily_return").alias("volatility"))
+        .agg(
+            F.count("*").alias("returns"),
+            F.avg("daily_return").alias("mean_return"),
+            F.stddev_samp("daily_return").alias("volatility"),
+        )
         .where(F.col("returns") >= min_returns)
         .drop("returns")
     )

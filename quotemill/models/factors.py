@@ -28,7 +28,9 @@ def common_factors(quotes: DataFrame, count: int = 3) -> DataFrame:
 def leading_directions(vectors: DataFrame, count: int, width: int = BASIS_WIDTH) -> DataFrame:
     """Orthonormal directions over days on which the vectors have the greatest sum of squared projections."""
     vectors = materialize(vectors.select("days", "returns"))
-    calendar = np.array(vectors.select(F.explode("days").alias("day")).agg(F.sort_array(F.collect_set("day"))).first()[0])
+    calendar = np.array(
+        vectors.select(F.explode("days").alias("day")).agg(F.sort_array(F.collect_set("day"))).first()[0]
+    )
     directions = _iterate(vectors, calendar, count, width) if len(calendar) else []
     loadings = [
         (factor, int(day), float(loading))

@@ -34,14 +34,20 @@ def buy_probabilities(indicators: DataFrame) -> DataFrame:
     )
     teaches = F.col("label").isNotNull() & ~F.col("held_out")
     quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in measures]
-    facts = stocks.where(teaches).agg(F.count("*").alias("rated"), F.count_if(F.col("label") == 1).alias("buys"), *quartiles).first()
+    facts = (
+        stocks.where(teaches)
+        .agg(F.count("*").alias("rated"), F.count_if(F.col("label") == 1).alias("buys"), *quartiles)
+        .first()
+    )
     if facts.buys in (0, facts.rated):
         return _scored(stocks, F.lit((facts.buys + 1) / (facts.rated + 2)))
 
     inputs = {name: _standardized(F.col(name), facts[name]) for name in measures}
     inputs |= {f"{name}_missing": F.col(name).isNull().cast("double") for name in measures}
     hasher = FeatureHasher(inputCols=[*CATEGORIES, *inputs], outputCol="features", numFeatures=HASHED_FEATURES)
-    encoded = materialize(hasher.transform(stocks.withColumns(inputs)).select("ticker", "label", "held_out", "features"))
+    encoded = materialize(
+        hasher.transform(stocks.withColumns(inputs)).select("ticker", "label", "held_out", "features")
+    )
     regression = LogisticRegression(regParam=PRIOR_STRENGTH / facts.rated, standardization=False)
     model = regression.fit(encoded.where(teaches))
     return _scored(model.transform(encoded), vector_to_array("probability")[1])
@@ -50,7 +56,12 @@ def buy_probabilities(indicators: DataFrame) -> DataFrame:
 def _measures() -> dict[str, Column]:
     """Sizes span many orders of magnitude and can be negative, hence the inverse hyperbolic sine."""
     sizes = {name: F.asinh(name) for name in ("employes", "pegRatio", "ebitda", "debt")}
-    return {**sizes, "dy": F.col("dy"), "earningsGrowth": F.col("earningsGrowth"), "leverage": F.asinh(F.try_divide("debt", "ebitda"))}
+    return {
+        **sizes,
+        "dy": F.col("dy"),
+        "earningsGrowth": F.col("earningsGrowth"),
+        "leverage": F.asinh(F.try_divide("debt", "ebitda")),
+    }
 
 
 def _standardized(value: Column, quartiles: list[float] | None) -> Column:

@@ -30,7 +30,9 @@ def guess_sectors(indicators: DataFrame, quotes: DataFrame) -> DataFrame:
     # One row per trading day.
     market = F.broadcast(moves.groupBy("market_day").agg(F.avg("move").alias("market")))
     beta = F.try_divide(F.sum(F.col("move") * F.col("market")).over(own), F.sum(F.pow("market", 2)).over(own))
-    residuals = moves.join(market, "market_day").withColumn("move", F.col("move") - F.coalesce(beta, F.lit(0.0)) * F.col("market"))
+    residuals = moves.join(market, "market_day").withColumn(
+        "move", F.col("move") - F.coalesce(beta, F.lit(0.0)) * F.col("market")
+    )
     # Counting one stock more shrinks the days on which few of a sector's stocks traded.
     typical = (
         residuals.where(teaches)
@@ -46,4 +48,6 @@ def guess_sectors(indicators: DataFrame, quotes: DataFrame) -> DataFrame:
         .agg(F.max(F.struct("fit", "candidate"))["candidate"].alias("candidate"))
     )
     commonest = moves.where(teaches).groupBy("sector").count().agg(F.max(F.struct("count", "sector"))["sector"])
-    return best.select("symbol", "sector", "held_out", F.coalesce("candidate", commonest.scalar()).alias("predicted_sector"))
+    return best.select(
+        "symbol", "sector", "held_out", F.coalesce("candidate", commonest.scalar()).alias("predicted_sector")
+    )

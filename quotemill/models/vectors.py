@@ -13,7 +13,9 @@ MIN_RETURNS = 60
 
 def return_vectors(quotes: DataFrame, min_returns: int = MIN_RETURNS) -> DataFrame:
     """For each symbol with enough returns, its ``days`` since 1970 and its ``returns`` on them, in day order."""
-    entries = F.sort_array(F.collect_list(F.struct(F.unix_date("market_day").alias("days"), F.col("daily_return").alias("returns"))))
+    entries = F.sort_array(
+        F.collect_list(F.struct(F.unix_date("market_day").alias("days"), F.col("daily_return").alias("returns")))
+    )
     by_symbol = returns(closes(quotes)).groupBy("symbol").agg(entries.alias("entries"))
     return by_symbol.where(F.size("entries") >= min_returns).select("symbol", "entries.days", "entries.returns")
 

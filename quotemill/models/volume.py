@@ -50,7 +50,15 @@ def _examples(quotes: DataFrame) -> DataFrame:
     def last(count: int) -> Column:
         return F.slice(recent, 1, count)
 
-    signals = [recent[0], recent[1], F.array_max(last(2)), F.array_max(last(3)), median_of(last(5)), median_of(recent), F.col("long_run")]
+    signals = [
+        recent[0],
+        recent[1],
+        F.array_max(last(2)),
+        F.array_max(last(3)),
+        median_of(last(5)),
+        median_of(recent),
+        F.col("long_run"),
+    ]
     return (
         observed.where(is_positive(F.col("volume")))
         .withColumn("log_volume", F.log("volume"))

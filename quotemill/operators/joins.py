@@ -27,7 +27,11 @@ def latest_before(rows: DataFrame, history: DataFrame, key: str, day: str, histo
     columns = [name for name in history.columns if name != key]
     asked = rows.select(key, day).distinct()
     known = history.select(key, F.col(history_day).alias(day), F.struct(*columns).alias("_known"))
-    questions_first = Window.partitionBy(key).orderBy(day, F.isnotnull("_known")).rowsBetween(Window.unboundedPreceding, 0)
+    questions_first = (
+        Window.partitionBy(key)
+        .orderBy(day, F.isnotnull("_known"))
+        .rowsBetween(Window.unboundedPreceding, 0)
+    )
     timeline = union_all([asked, known]).withColumn("_latest", F.last("_known", ignorenulls=True).over(questions_first))
     return rows.join(timeline.where("_known IS NULL").select(key, day, "_latest.*"), [key, day], "left")
 

@@ -31,13 +31,14 @@ def without_copies(rows: DataFrame, *identity: str) -> DataFrame:
     return first_per_group(rows, identity, identity)
 
 
-def keep_first(rows: DataFrame, key: Sequence[str], arrival: Sequence[str]) -> DataFrame:
+def keep_first(rows: DataFrame, key: Sequence[str], arrival: Sequence[str], *among_copies: Column) -> DataFrame:
     """The earliest row of each key, and every row whose key has a null part.
 
-    The ``arrival`` columns order the rows and identify them, so a row delivered twice is kept once.
+    The ``arrival`` columns order the rows and identify them, so a row delivered twice is kept once: the copy that comes
+    first by ``among_copies``.
     """
     on_its_own = F.when(~has_whole_key(key), F.struct(*arrival))
-    return first_per_group(rows, [*folded_key(key).values(), on_its_own], arrival)
+    return first_per_group(rows, [*folded_key(key).values(), on_its_own], [*arrival, *among_copies])
 
 
 def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:

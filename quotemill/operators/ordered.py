@@ -87,7 +87,9 @@ def with_position(rows: DataFrame, order: Sequence[str | Column], name: str = "p
     One range shuffle sorts the rows. Each slice counts its own, and the sizes of the slices before it are added.
     """
     ordered = rows.repartitionByRange(*order).sortWithinPartitions(*order)
-    counted = materialize(ordered.withColumns({SLICE: F.spark_partition_id(), "_tick": F.monotonically_increasing_id()}))
+    counted = materialize(
+        ordered.withColumns({SLICE: F.spark_partition_id(), "_tick": F.monotonically_increasing_id()})
+    )
     sizes = counted.groupBy(SLICE).agg(F.count("*").alias("size"), F.max("_tick").alias("last_tick"))
     shifts = sizes.select(SLICE, (F.sum("size").over(Window.orderBy(SLICE)) - F.col("last_tick")).alias("_shift"))
     # One row per slice.
@@ -112,7 +114,9 @@ def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     below, above = before_and_after("tied", Window.partitionBy(*group, SLICE).orderBy(value))
     sizes = sliced.groupBy(*group, SLICE).agg(F.sum("tied").alias("size"))
     # At most two groups reach out of a slice, which bounds the broadcast by the number of slices.
-    outside = sizes.select(*group, SLICE, earlier.alias("_earlier"), later.alias("_later")).where("_earlier + _later > 0")
+    outside = sizes.select(
+        *group, SLICE, earlier.alias("_earlier"), later.alias("_later")
+    ).where("_earlier + _later > 0")
     return sliced.join(F.broadcast(outside), [*group, SLICE], "left").select(
         *group,
         value,

@@ -11,7 +11,9 @@ from quotemill.sources.inputs import read_input
 
 def _timed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     quotes = read_input(spark, data_dir, "stock_quotes")
-    return quotes.select("symbol", F.col("id").alias("quote_id"), read_time(F.col("regularMarketTime")).alias("quote_time"))
+    return quotes.select(
+        "symbol", F.col("id").alias("quote_id"), read_time(F.col("regularMarketTime")).alias("quote_time")
+    )
 
 
 def _stocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,13 +22,17 @@ def _stocks(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quote_prices(spark: SparkSession, data_dir: str) -> DataFrame:
     """A choice of quote fields under other names."""
-    return select_rows(read_input(spark, data_dir, "stock_quotes"), ["id", "symbol", "longName AS name", "regularMarketPrice AS price"])
+    return select_rows(
+        read_input(spark, data_dir, "stock_quotes"), ["id", "symbol", "longName AS name", "regularMarketPrice AS price"]
+    )
 
 
 def falling_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that pass a SQL predicate: traded, and below the previous close."""
     fields = ["id", "symbol", "regularMarketChange"]
-    return select_rows(read_input(spark, data_dir, "stock_quotes"), fields, "regularMarketChange < 0 AND regularMarketVolume > 0")
+    return select_rows(
+        read_input(spark, data_dir, "stock_quotes"), fields, "regularMarketChange < 0 AND regularMarketVolume > 0"
+    )
 
 
 def dividends_by_amount(spark: SparkSession, data_dir: str) -> DataFrame:

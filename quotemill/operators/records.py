@@ -34,7 +34,10 @@ def conform(records: DataFrame, fields: Sequence[Field], read: Reader) -> DataFr
         return F.transform(given, lambda value: read(value, data_type))
 
     typed = {f"_as_{data_type}": converted(data_type) for data_type in places}
-    lost = {field.name: f"{quoted(field.name)} IS NULL AND get(_aligned, {place}) IS NOT NULL" for place, field in enumerate(fields)}
+    lost = {
+        field.name: f"{quoted(field.name)} IS NULL AND get(_aligned, {place}) IS NOT NULL"
+        for place, field in enumerate(fields)
+    }
     return (
         records.withColumn("_aligned", aligned)
         .withColumns(typed)

@@ -31,10 +31,14 @@ def view_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each stored table shows while it is bound as a view."""
     views = _views(data_dir, *[spec.name for spec in STORED_TABLES])
     with bound_views(spark, views):
-        return union_all(spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}") for name in views)
+        return union_all(
+            spark.sql(f"SELECT '{name}' AS view_name, count(*) AS row_count FROM {name}") for name in views
+        )
 
 
 def dividend_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each stock's dividend record, as the table that the SQL file ``dividend_summary`` defines and publishes."""
     views = _views(data_dir, "stock", "stock_dividends")
-    return build_sql_table(spark, views, DEFINITIONS, scratch_folder(spark, "gold"), "dividend_summary", f"gold_{new_label()}")
+    return build_sql_table(
+        spark, views, DEFINITIONS, scratch_folder(spark, "gold"), "dividend_summary", f"gold_{new_label()}"
+    )

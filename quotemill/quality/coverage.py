@@ -55,7 +55,9 @@ def gaps(stock: DataFrame, quotes: DataFrame) -> DataFrame:
         .where("first <= last")
         .join(day_at("first", "gap_start"), "first")
         .join(day_at("last", "gap_end"), "last")
-        .selectExpr("symbol", "gap_start", "gap_end", "last - first + 1L AS missing_days", "last = last_ordinal AS is_open")
+        .selectExpr(
+            "symbol", "gap_start", "gap_end", "last - first + 1L AS missing_days", "last = last_ordinal AS is_open"
+        )
     )
 
 
@@ -63,7 +65,9 @@ def active_symbols(quotes: DataFrame) -> DataFrame:
     """The estimated number of symbols quoted per day, per month and overall. Only daily sketches are shuffled."""
     sketch = F.hll_sketch_agg(F.xxhash64("symbol"), SKETCH_PRECISION).alias("sketch")
     day = F.col("market_day").cast("string")
-    periods = F.create_map(F.lit("day"), day, F.lit("month"), F.substring_index(day, "-", 2), F.lit("all"), F.lit("all"))
+    periods = F.create_map(
+        F.lit("day"), day, F.lit("month"), F.substring_index(day, "-", 2), F.lit("all"), F.lit("all")
+    )
     return (
         dated(quotes)
         .groupBy("market_day")

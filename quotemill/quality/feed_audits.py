@@ -30,11 +30,16 @@ def field_drift(responses: DataFrame) -> DataFrame:
 
 def _shape(item: Column) -> Column:
     """An item's keys and types. Few shapes exist, so counting them first saves exploding every item."""
-    return F.transform(F.map_entries(item), lambda entry: F.struct(content(entry.key).alias("field"), json_type(entry.value).alias("json_type")))
+    return F.transform(
+        F.map_entries(item),
+        lambda entry: F.struct(content(entry.key).alias("field"), json_type(entry.value).alias("json_type")),
+    )
 
 
 def _last_of_each_field(shape: Column) -> Column:
-    return F.filter(shape, lambda entry, at: ~F.array_contains(F.slice(shape.field, at + 2, F.size(shape)), entry.field))
+    return F.filter(
+        shape, lambda entry, at: ~F.array_contains(F.slice(shape.field, at + 2, F.size(shape)), entry.field)
+    )
 
 
 def ignored_corrections(responses: DataFrame, stock: DataFrame, stored: DataFrame) -> DataFrame:
@@ -69,7 +74,9 @@ def failure_streaks(responses: DataFrame, min_failures: int = 2) -> DataFrame:
     order = ["fetched_at", "response_id"]
     failed = F.col("failed")
     outcomes = responses.select("symbol", *order, F.isnull(sound_elements("results")).alias("failed")).distinct()
-    counted = over_earlier(in_slices(outcomes, ["symbol"], order), ["symbol"], order, successes=running_sum((~failed).cast("int")))
+    counted = over_earlier(
+        in_slices(outcomes, ["symbol"], order), ["symbol"], order, successes=running_sum((~failed).cast("int"))
+    )
     return (
         counted.groupBy("symbol", "successes")
         .agg(
@@ -80,6 +87,11 @@ def failure_streaks(responses: DataFrame, min_failures: int = 2) -> DataFrame:
         )
         .where(F.col("failures") >= min_failures)
         .selectExpr(
-            "first.response_id AS first_response_id", "symbol", "first.fetched_at AS started_at", "ended_at", "failures", "is_open"
+            "first.response_id AS first_response_id",
+            "symbol",
+            "first.fetched_at AS started_at",
+            "ended_at",
+            "failures",
+            "is_open",
         )
     )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.quality import coverage, feed_audits, quote_audits, raw_files
-from quotemill.runtime import union_all
 from quotemill.sources.inputs import read_input, read_inputs
 from quotemill.sources.lake import scratch_table
 from quotemill.tables import STORED_TABLES
@@ -17,16 +16,17 @@ def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fault in the raw CSV files. The faulty lines themselves are kept in a quarantine table."""
-    quarantine = scratch_table(spark, "quarantine").overwrite(raw_files.faulty_lines(read_input(spark, data_dir, "export_files")))
+    quarantine = scratch_table(spark, "quarantine").overwrite(
+        raw_files.faulty_lines(read_input(spark, data_dir, "export_files"))
+    )
     return quarantine.read().select("file_id", "line_no", F.inline("faults"), "folder")
 
 
 def reconcile_export(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many ids the raw export lost, added, altered or kept. The ids are written, one folder per status."""
+    """How many ids the raw export lost, added, altered or kept. The ids that need attention are written out."""
     files = read_input(spark, data_dir, "export_files")
-    statuses = union_all(raw_files.export_statuses(files, read_input(spark, data_dir, spec.name), spec) for spec in STORED_TABLES)
-    written = scratch_table(spark, "reconciliation", ["status"]).overwrite(statuses).read()
-    return written.groupBy("table_name", "status").agg(F.count("*").alias("ids"), F.min("id").alias("min_id"), F.max("id").alias("max_id"))
+    tables = {spec: read_input(spark, data_dir, spec.name) for spec in STORED_TABLES}
+    return raw_files.reconcile(files, tables, mismatches=scratch_table(spark, "mismatches"))
 
 
 def quote_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

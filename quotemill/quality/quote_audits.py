@@ -80,7 +80,9 @@ def column_profile(rows: DataFrame) -> DataFrame:
 
     def of_type(data_type: str) -> DataFrame:
         places = [place for place, (_, own_type) in enumerate(rows.dtypes) if own_type == data_type]
-        cells = rows.select(F.posexplode(F.array(*[quoted(rows.columns[place]) for place in places])).alias("at", "value"))
+        cells = rows.select(
+            F.posexplode(F.array(*[quoted(rows.columns[place]) for place in places])).alias("at", "value")
+        )
         extremes = {
             "double": [F.min("value").alias("min_value"), F.max("value").alias("max_value")],
             "string": [F.max(F.length("value")).alias("max_length")],

@@ -1,5 +1,7 @@
 """Audits of the CSV files in the raw zone."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +10,8 @@ from quotemill.functions.values import read_as
 from quotemill.medallion.bronze import with_lake_types
 from quotemill.operators.keys import without_copies
 from quotemill.operators.records import text_array, values_in_order
+from quotemill.runtime import materialize, union_all
+from quotemill.sources.lake import LakeTable
 from quotemill.sources.raw_zone import file_lines, file_records, of_stored_tables, raw_folder, typed_records
 from quotemill.tables import STORED_TABLES, TableSpec
 
@@ -61,7 +65,9 @@ def faulty_lines(files: DataFrame) -> DataFrame:
     def cell_fault(field: Column, cell: Column) -> Column:
         types = sorted({declared_field.type for spec in STORED_TABLES for declared_field in spec.fields})
         unreadable = F.coalesce(*[F.when(field["type"] == name, F.isnull(read_as(cell, name))) for name in types])
-        name = F.when(cell == "", F.when(field["required"], "required")).when(cell.isNotNull() & unreadable, "bad_value")
+        name = F.when(cell == "", F.when(field["required"], "required")).when(
+            cell.isNotNull() & unreadable, "bad_value"
+        )
         return fault(name, field["column"])
 
     header_faults = F.concat(
@@ -77,7 +83,9 @@ def faulty_lines(files: DataFrame) -> DataFrame:
     )
     line_no = F.when(F.col("is_empty"), 0).otherwise(F.col("line_no"))
     lines = file_lines(of_stored_tables(files)).withColumn("declared", _declared_columns())
-    checked = lines.select("file_id", "folder", "file_name", line_no.alias("line_no"), "line", once(faults).alias("faults"))
+    checked = lines.select(
+        "file_id", "folder", "file_name", line_no.alias("line_no"), "line", once(faults).alias("faults")
+    )
     return checked.where(F.size("faults") > 0)
 
 
@@ -85,12 +93,23 @@ def _declared_columns() -> Column:
     """The name, type and need of each column of the table that a line's folder belongs to."""
 
     def of(spec: TableSpec) -> Column:
-        fields = [f"struct('{f.name.lower()}' AS column, '{f.type}' AS type, {f.required} AS required)" for f in spec.fields]
+        fields = [
+            f"struct('{f.name.lower()}' AS column, '{f.type}' AS type, {f.required} AS required)" for f in spec.fields
+        ]
         return F.when(F.col("folder") == raw_folder(spec), F.expr(f"array({', '.join(fields)})"))
 
     return F.coalesce(*map(of, STORED_TABLES))
 
 
+def reconcile(files: DataFrame, tables: Mapping[TableSpec, DataFrame], mismatches: LakeTable) -> DataFrame:
+    """Compare an export with the stored tables, write every id that is not the same in both, and count all of them."""
+    statuses = materialize(union_all(export_statuses(files, stored, spec) for spec, stored in tables.items()))
+    mismatches.overwrite(statuses.where("status <> 'same'"))
+    return statuses.groupBy("table_name", "status").agg(
+        F.count("*").alias("ids"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
+    )
+
+
 def export_statuses(files: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     """For each id of a table or of its export: stored_only, export_only, same or different.
 

@@ -7,7 +7,8 @@ from quotemill.medallion.sql import BRONZE, CSV_LINES
 from quotemill.tables import QUOTES, STORED_TABLES, Field, TableSpec
 
 _ALL_FIT = " ".join(
-    f"WHEN count({typed('cell', name)}) = count(cell) THEN '{name}'" for name in ("int", "bigint", "double", "date", "timestamp")
+    f"WHEN count({typed('cell', name)}) = count(cell) THEN '{name}'"
+    for name in ("int", "bigint", "double", "date", "timestamp")
 )
 
 INFER_CSV_SCHEMA_SQL = f"""
@@ -26,7 +27,9 @@ FROM filled
 GROUP BY folder, column_name
 """
 
-_DECLARED = ", ".join(f"('stocks/{spec.name}', '{f.name.lower()}', '{f.type}')" for spec in STORED_TABLES for f in spec.fields)
+_DECLARED = ", ".join(
+    f"('stocks/{spec.name}', '{f.name.lower()}', '{f.type}')" for spec in STORED_TABLES for f in spec.fields
+)
 _UNREADABLE = " ".join(
     f"WHEN '{name}' THEN {typed('cell', name)} IS NULL" for name in ("int", "bigint", "double", "date", "timestamp")
 )

@@ -4,7 +4,7 @@ Overwriting a Parquet folder in place empties it first, so a failed job loses th
 replaces. Each overwrite therefore goes to a new subfolder (``v000001``, ``v000002``, ...) and counts once the schema
 file is added to it. No data is moved or deleted, which also suits object stores. A table has one writer at a time.
 
-With ``spark.quotemill.tableFormat`` set to ``delta``, Delta Lake gives these guarantees and the subfolders are not used.
+With ``spark.quotemill.tableFormat`` set to ``delta``, Delta Lake gives these guarantees instead.
 """
 
 import json
@@ -49,9 +49,11 @@ def open_table(spark: SparkSession, path: str, partition_by: Sequence[str] = ())
     return _TABLE_KINDS[table_format](spark, path, partition_by, table_format)
 
 
-def scratch_table(spark: SparkSession, purpose: str, partition_by: Sequence[str] = ()) -> "LakeTable":
-    """A new table in the shared folder."""
-    return open_table(spark, scratch_folder(spark, purpose), partition_by)
+def scratch_table(spark: SparkSession, purpose: str, copy_of: DataFrame | None = None) -> "LakeTable":
+    """A new table in the shared folder. As a ``copy_of`` some rows it reads those until it is first overwritten."""
+    table = open_table(spark, scratch_folder(spark, purpose))
+    table.original = copy_of
+    return table
 
 
 class _Version(NamedTuple):
@@ -68,6 +70,7 @@ class LakeTable:
         self.format = table_format
         self._folder = Folder(spark, path)
         self.path = self._folder.uri
+        self.original: DataFrame | None = None
 
     def exists(self) -> bool:
         return self._current() is not None
@@ -80,8 +83,9 @@ class LakeTable:
     def read(self) -> DataFrame:
         """The current rows. A plain data set that some other tool wrote at the path is read as it is."""
         reader = self.spark.read.format(self.format)
-        current = self._current()
-        return reader.schema(current.schema).load(current.location) if current else reader.load(self.path)
+        if current := self._current():
+            return reader.schema(current.schema).load(current.location)
+        return reader.load(self.path) if self.original is None else self.original
 
     def create(self, schema: str | StructType) -> bool:
         """Create the table without rows unless it exists, and say whether it was created."""

@@ -75,7 +75,9 @@ def added_columns(files: DataFrame) -> dict[str, list[str]]:
     }
 
 
-def typed_records(records: DataFrame, spec: TableSpec, added: Sequence[str] = (), keep: Sequence[str] = ()) -> DataFrame:
+def typed_records(
+    records: DataFrame, spec: TableSpec, added: Sequence[str] = (), keep: Sequence[str] = ()
+) -> DataFrame:
     """The declared columns in their lake types, the ``added`` ones as text, then the ``keep`` columns of ``records``.
 
     Missing, empty and unreadable cells are null. An added column named like a kept one gets the prefix ``csv_``.
@@ -120,7 +122,9 @@ def folders_as_export_log(spark: SparkSession, root: str) -> DataFrame:
 
     def files_of(spec: TableSpec) -> DataFrame:
         path = f"{root}/{raw_folder(spec)}"
-        filled = spark.read.text(path, wholetext=True).select("_metadata.file_name", "_metadata.file_modification_time", "value")
+        filled = spark.read.text(path, wholetext=True).select(
+            "_metadata.file_name", "_metadata.file_modification_time", "value"
+        )
         empty = [(name, at, "") for name, at in Folder(spark, path).empty_files() if not name.startswith(("_", "."))]
         files = local_frame(spark, empty, "file_name string, written_at timestamp, csv_text string").union(filled)
         folder = F.lit(raw_folder(spec))

@@ -80,7 +80,11 @@ def call_each(keys: DataFrame, service: Service, answer: str = DOCUMENT) -> Data
 def fetch_documents(stock: DataFrame, service: Service, landing: str) -> DataFrame:
     """Request one JSON document per symbol; ``status`` tells a failed transport from an undecodable body."""
     answers = _landed(call_each(stock.select("symbol"), service), landing)
-    status = F.when(F.col("fetch_error").isNotNull(), "transport").when(is_json(F.col("body")), "ok").otherwise("decode")
+    status = (
+        F.when(F.col("fetch_error").isNotNull(), "transport")
+        .when(is_json(F.col("body")), "ok")
+        .otherwise("decode")
+    )
     undecodable = F.when(F.col("status") == "decode", "the body is not well-formed JSON")
     return answers.withColumn("status", status).select(
         F.col("key").alias("symbol"),

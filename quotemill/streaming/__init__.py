@@ -1,6 +1,7 @@
 """Continuous forms of the loads and of the live dashboards.
 
-No row is ever too late for these jobs, so none sets a watermark. What they must remember, mostly the ids they have
-seen, is kept in RocksDB rather than on the heap. Every sink can repeat a batch without effect, which together with
-the stream's checkpoint makes a restart exactly-once.
+No row is ever too late for these jobs, so none can set a watermark, and remembering every id in the state store would
+grow without end. They recognise a repeated row in their tables instead: copies fall into the same calendar period, so a
+batch only consults the periods that it touches. Every batch can be repeated without effect, which together with the
+stream's checkpoint makes a restart exactly-once.
 """

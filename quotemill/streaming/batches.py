@@ -1,4 +1,4 @@
-"""Starting a stream whose micro-batches are handled as ordinary DataFrames."""
+"""Starting streams whose micro-batches are handled as ordinary DataFrames, and the sinks that they share."""
 
 import math
 import threading
@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quotemill.operators.keys import without_copies
 from quotemill.runtime import scratch_folder
 from quotemill.sources.files import read_files, write_files
 from quotemill.sources.inputs import input_path, read_input
@@ -18,8 +19,11 @@ from quotemill.sources.lake import LakeTable
 BATCH = "batch"
 PERIOD = "period"
 
+Handler = Callable[[DataFrame, str], None]
+
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 _STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 _starting = threading.Lock()
@@ -29,37 +33,55 @@ _starting = threading.Lock()
 class StreamSettings:
     """Where a stream keeps its progress and how it runs.
 
-    Without an ``interval`` such as ``"1 minute"`` it works off what has arrived and ends. ``grain`` (day, week or month)
-    is the span of a partition in tables that are updated in place: fine for live data, coarse for replaying years.
+    Without an ``interval`` such as ``"1 minute"`` it works off what has arrived and ends. ``grain`` (day, week or
+    month) is the span of one partition of its tables: fine for live data, coarse for replaying years. A table keeps
+    the grain that it started with.
     """
 
     checkpoint: str
     interval: str | None = None
     grain: str = "day"
 
+    def __post_init__(self) -> None:
+        if self.grain not in ("day", "week", "month"):
+            raise ValueError(f"Unknown grain {self.grain!r}; choose from day, week, month")
+
     def period_of(self, day: Column) -> Column:
         return day if self.grain == "day" else F.trunc(day, self.grain)
 
 
 def start_batches(
-    stream: DataFrame, handle: Callable[[DataFrame, int], None], settings: StreamSettings, output_mode: str = "append"
+    stream: DataFrame, handle: Handler, settings: StreamSettings, output_mode: str = "append"
 ) -> StreamingQuery:
-    """Call ``handle`` with each batch and its number; after a failure, with the same batch again.
+    """Call ``handle`` with each batch and its label; after a failure, with the same ones again.
+
+    The label includes the stream's id, so a stream with a new checkpoint never reuses the labels of an old one.
+    """
+
+    def handle_labelled(batch: DataFrame, number: int) -> None:
+        stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle(batch, f"{stream_id}-{number:08d}")
+
+    trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_labelled).trigger(**trigger)
+    return writer.option("checkpointLocation", settings.checkpoint).start()
+
+
+def start_aggregate(aggregate: DataFrame, handle: Handler, settings: StreamSettings, mode: str) -> StreamingQuery:
+    """:func:`start_batches` for a streaming aggregate, whose state goes to RocksDB rather than the heap.
 
     Spark turns adaptive execution off inside a stateful stream. Each batch is therefore written to the shared folder
-    and read by the caller's session, where it can be used twice, joins go by actual sizes and hot keys are split.
+    and read by the caller's session, where it can be used twice and joins go by actual sizes.
     """
-    spark = stream.sparkSession
+    spark = aggregate.sparkSession
     current_batch = scratch_folder(spark, "batch")
 
-    def hand_over(batch: DataFrame, number: int) -> None:
+    def hand_over(batch: DataFrame, label: str) -> None:
         write_files(batch, current_batch, "parquet")
-        handle(read_files(spark, current_batch, "parquet", batch.schema), number)
+        handle(read_files(spark, current_batch, "parquet", batch.schema), label)
 
-    trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(hand_over).trigger(**trigger)
     with _state_on_disk(spark):
-        return writer.option("checkpointLocation", settings.checkpoint).start()
+        return start_batches(aggregate, hand_over, settings, mode)
 
 
 @contextmanager
@@ -76,18 +98,31 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(name)
 
 
-def touched(updates: DataFrame, partition: str) -> Column:
-    """A filter for the partitions that ``updates`` fall into. Partitions are calendar periods, so they are few."""
-    return F.col(partition).isin(updates.agg(F.collect_set(partition)).first()[0])
+def touched(rows: DataFrame, partition: str = PERIOD) -> Column:
+    """A filter for the partitions that ``rows`` fall into. Partitions are calendar periods, so they are few."""
+    periods = [period for (period,) in rows.select(partition).distinct().collect()]
+    return F.col(partition).isin(periods) | (F.isnull(partition) & (None in periods))
+
+
+def append_unseen(table: LakeTable, rows: DataFrame, identity: Sequence[str], label: str, periods: Column) -> None:
+    """Add the rows that the table lacks, once each, as a partition of their batch within each of their ``periods``."""
+    rows = rows.withColumn(BATCH, F.lit(label))
+    table.create(rows.schema)
+    seen = table.read().where(periods & (F.col(BATCH) != label))
+    unseen = without_copies(rows, *identity).join(seen, list(identity), "left_anti")
+    table.replace_partitions(unseen.hint("rebalance", PERIOD))
 
 
 def upsert_periods(table: LakeTable, updates: DataFrame, key: Sequence[str]) -> None:
     """Replace or add rows by key, reading and rewriting only the periods that they belong to."""
-    unchanged = table.read().where(touched(updates, PERIOD)).join(updates, list(key), "left_anti")
+    table.create(updates.schema)
+    unchanged = table.read().where(touched(updates)).join(updates, list(key), "left_anti")
     table.replace_partitions(updates.unionByName(unchanged).hint("rebalance", PERIOD))
 
 
-def replay_input(spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), batches: int = 3) -> DataFrame:
+def replay_input(
+    spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), batches: int = 3
+) -> DataFrame:
     """A stored input table as a stream of about ``batches`` batches.
 
     A file stream delivers whole files, so a table of fewer files than that is first dealt out into more.

@@ -9,51 +9,66 @@ from pyspark.sql.streaming import StreamingQuery
 from quotemill.functions.symbols import fold_key
 from quotemill.functions.times import market_day, written_date
 from quotemill.ingest.feeds import QUOTE_FEED
-from quotemill.ingest.responses import ARRIVAL
+from quotemill.ingest.responses import ARRIVAL, rejects_of
 from quotemill.ingest.staging import LOAD, Staging
 from quotemill.medallion.bronze import with_lake_types
 from quotemill.medallion.lakehouse import Lakehouse
 from quotemill.medallion.models import SILVER_QUOTE_SOURCES, listed_quotes, profile_sightings, stock_directory
-from quotemill.operators.keys import absent_from, assign_ids, greatest_id, keep_first
-from quotemill.runtime import run_together, union_all
+from quotemill.operators.keys import absent_from, assign_ids, greatest_id, keep_first, without_copies
+from quotemill.runtime import materialize, run_together, union_all
 from quotemill.sources.lake import LakeTable, open_table
 from quotemill.sources.raw_zone import added_columns, file_records, of_stored_tables, typed_records
-from quotemill.streaming.batches import BATCH, StreamSettings, start_batches, touched
+from quotemill.streaming.batches import (
+    BATCH,
+    PERIOD,
+    StreamSettings,
+    append_unseen,
+    start_aggregate,
+    start_batches,
+    touched,
+)
 from quotemill.tables import QUOTES, STORED_TABLES, TableSpec
 
 STREAMED = "stream_"
 
 
-def start_quote_ingestion(responses: DataFrame, stock: DataFrame, staging: Staging, settings: StreamSettings) -> StreamingQuery:
+def start_quote_ingestion(
+    responses: DataFrame, stock: DataFrame, staging: Staging, settings: StreamSettings
+) -> StreamingQuery:
     """Load quote responses continuously, by the same rules as the batch load.
 
     Streamed quotes keep the response they came from, because one that was fetched earlier may be delivered later and
     then takes over its key. They lie in partitions by the date in that key, so a batch rewrites only those it hits.
     """
     staging.ensure_tables()
-    table = staging.table(QUOTES)
 
-    def partition(fallback_day: Column) -> Column:
-        time = F.col("regularMarketTime")
-        day = F.when(time.isNull(), fallback_day).otherwise(written_date(fold_key(time)).cast("date"))
+    def partition_of(day: Column) -> Column:
         return F.concat_ws("", F.lit(STREAMED), settings.period_of(day).cast("string"))
 
-    def merge(valid: DataFrame) -> None:
-        offered = valid.drop("run_id").withColumn(LOAD, partition(market_day(F.col("fetched_at"))))
+    time = F.col("regularMarketTime")
+    by_fetch = partition_of(market_day(F.col("fetched_at")))
+    by_key = partition_of(written_date(fold_key(time)).cast("date"))
+
+    def merge_quotes(valid: DataFrame) -> None:
+        offered = valid.drop("run_id").withColumn(LOAD, F.when(time.isNull(), by_fetch).otherwise(by_key))
         hit = touched(offered, LOAD)
-        quotes = table.read()
-        loaded_in_batch = quotes.where(~F.col(LOAD).startswith(STREAMED)).withColumn(LOAD, partition(F.lit(None))).where(hit)
-        rivals = union_all([quotes.where(hit), absent_from(offered, loaded_in_batch, QUOTES.key)])
-        winners = keep_first(rivals, QUOTES.key, ARRIVAL).withColumnRenamed("id", "given_id")
+        quotes = staging.with_loads(QUOTES)
+        settled = quotes.where(~F.col(LOAD).startswith(STREAMED)).withColumn(LOAD, by_key).where(hit)
+        rivals = union_all([quotes.where(hit), absent_from(offered, settled, QUOTES.key)])
+        winners = keep_first(rivals.withColumnRenamed("id", "given_id"), QUOTES.key, ARRIVAL, F.isnull("given_id"))
         numbered = assign_ids(winners, ARRIVAL, greatest_id(quotes)).withColumn("id", F.coalesce("given_id", "id"))
-        table.replace_partitions(numbered.drop("given_id").hint("rebalance", LOAD))
+        staging.table(QUOTES).replace_partitions(numbered.drop("given_id").hint("rebalance", LOAD))
+
+    def merge_rejects(checked: DataFrame) -> None:
+        found = rejects_of(checked, QUOTES.name, by_fetch.alias(LOAD))
+        kept = staging.rejects.read().where((F.col("target") == QUOTES.name) & touched(found, LOAD))
+        staging.rejects.replace_partitions(without_copies(kept.unionByName(found), "response_id", "position"))
 
-    def load(batch: DataFrame, number: int) -> None:
+    def load(batch: DataFrame, _: str) -> None:
         checked = QUOTE_FEED.check(batch, stock)
-        keep_rejects = partial(staging.keep_rejects, QUOTE_FEED, checked, f"{STREAMED}{number}")
-        run_together(staging.spark, [partial(merge, QUOTE_FEED.valid(checked)), keep_rejects])
+        run_together(staging.spark, [partial(merge_quotes, QUOTE_FEED.valid(checked)), partial(merge_rejects, checked)])
 
-    return start_batches(responses.dropDuplicates(["response_id"]), load, settings)
+    return start_batches(responses, load, settings)
 
 
 class StreamedBronze:
@@ -69,17 +84,20 @@ class StreamedBronze:
 
     def start(self, files: DataFrame, settings: StreamSettings) -> StreamingQuery:
         """Append each file's typed records to the table of its folder, once however often it is delivered."""
-        return start_batches(of_stored_tables(files).dropDuplicates(["file_id"]), self._append, settings)
+        self.loaded_files.create(files.drop("csv_text").withColumn(BATCH, F.lit("")).schema)
+        return start_batches(of_stored_tables(files), self._append, settings)
 
-    def _append(self, files: DataFrame, number: int) -> None:
+    def _append(self, delivered: DataFrame, label: str) -> None:
+        loaded = self.loaded_files.read().where(F.col(BATCH) != label)
+        files = materialize(without_copies(delivered, "file_id").join(loaded, "file_id", "left_anti"))
         added = added_columns(files)
 
         def append(spec: TableSpec) -> None:
-            records = file_records(files, spec).withColumn(BATCH, F.lit(number))
+            records = file_records(files, spec).withColumn(BATCH, F.lit(label))
             self.table(spec).replace_partitions(typed_records(records, spec, added[spec.name], keep=["file_id", BATCH]))
 
         run_together(self.spark, [partial(append, spec) for spec in STORED_TABLES])
-        self.loaded_files.replace_partitions(files.drop("csv_text").withColumn(BATCH, F.lit(number)).hint("rebalance"))
+        self.loaded_files.replace_partitions(files.drop("csv_text").withColumn(BATCH, F.lit(label)).hint("rebalance"))
 
     def contents(self) -> DataFrame:
         """What the tables hold from each loaded file."""
@@ -93,12 +111,14 @@ class StreamedBronze:
 
 def start_silver_quotes(quotes: DataFrame, stock: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
     """Append the quotes of listed stocks to the silver table at ``path``, each id once."""
-    table = open_table(quotes.sparkSession, path, [BATCH])
+    table = open_table(quotes.sparkSession, path, [PERIOD, BATCH])
 
-    def append(batch: DataFrame, number: int) -> None:
-        table.replace_partitions(listed_quotes(stock, with_lake_types(batch, QUOTES), "id").withColumn(BATCH, F.lit(number)))
+    def append(batch: DataFrame, label: str) -> None:
+        append_unseen(table, listed_quotes(stock, batch, "id", PERIOD), ["id"], label, touched(batch))
 
-    return start_batches(quotes.select("id", *SILVER_QUOTE_SOURCES.values()).dropDuplicates(["id"]), append, settings)
+    typed = with_lake_types(quotes.select("id", *SILVER_QUOTE_SOURCES.values()), QUOTES)
+    by_period = typed.withColumn(PERIOD, settings.period_of(market_day(F.col("regularMarketTime"))))
+    return start_batches(by_period, append, settings)
 
 
 def start_gold_stock(quotes: DataFrame, stock: DataFrame, lake: Lakehouse, settings: StreamSettings) -> StreamingQuery:
@@ -107,7 +127,7 @@ def start_gold_stock(quotes: DataFrame, stock: DataFrame, lake: Lakehouse, setti
     The state is one time per distinct profile, so the work follows the number of stocks and not the history.
     """
 
-    def publish(sightings: DataFrame, _: int) -> None:
+    def publish(sightings: DataFrame, _: str) -> None:
         lake.write("gold.stock", stock_directory(stock, sightings))
 
-    return start_batches(profile_sightings(with_lake_types(quotes, QUOTES)), publish, settings, "complete")
+    return start_aggregate(profile_sightings(with_lake_types(quotes, QUOTES)), publish, settings, "complete")

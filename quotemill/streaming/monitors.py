@@ -1,19 +1,26 @@
-"""Live tables for dashboards: hourly bars, price alerts and the health of the quote feed.
+"""Live tables for dashboards: hourly bars, price alerts and feed health. A late row corrects its result."""
 
-Each is a streaming aggregate whose changed rows are upserted, so a late row corrects its result instead of being lost.
-"""
+from collections.abc import Callable, Sequence
 
-from collections.abc import Sequence
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.functions.times import market_day
 from quotemill.ingest.responses import sound_elements
 from quotemill.market.series import dated, priced
+from quotemill.runtime import materialize
 from quotemill.sources.lake import open_table
-from quotemill.streaming.batches import PERIOD, StreamSettings, start_batches, upsert_periods
+from quotemill.streaming.batches import (
+    BATCH,
+    PERIOD,
+    StreamSettings,
+    append_unseen,
+    start_aggregate,
+    start_batches,
+    touched,
+    upsert_periods,
+)
 
 ALERT_PERCENT = 5.0
 
@@ -21,26 +28,46 @@ ALERT_PERCENT = 5.0
 def start_hourly_bars(quotes: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
     """Maintain one price bar per symbol and UTC hour."""
     order = F.struct("quote_time", "id")
-    bars = (
-        priced(quotes)
-        .select("id", "symbol", "quote_time", "price")
-        .dropDuplicates(["id"])
-        .groupBy("symbol", F.window("quote_time", "1 hour").start.alias("hour_start"))
-        .agg(
+
+    def bars(ticks: DataFrame) -> DataFrame:
+        return ticks.groupBy("symbol", "hour_start", PERIOD).agg(
             F.min_by("price", order).alias("open"),
             F.max("price").alias("high"),
             F.min("price").alias("low"),
             F.max_by("price", order).alias("close"),
             F.count("*").alias("quotes"),
         )
+
+    hour_start = F.window("quote_time", "1 hour").start.alias("hour_start")
+    ticks = priced(quotes).select("id", "symbol", "quote_time", "price", hour_start)
+    return _start_summary(ticks, ["id"], "hour_start", bars, path, settings)
+
+
+def start_feed_health(responses: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
+    """Maintain the feed's failures over quarter hours that start every five minutes; half or more is an outage."""
+
+    def health(outcomes: DataFrame) -> DataFrame:
+        counts = outcomes.groupBy("period_start", PERIOD).agg(
+            F.count("*").alias("responses"),
+            F.count_if("failed").alias("failed"),
+            F.count_if("unanswered").alias("transport_failed"),
+        )
+        return counts.withColumn("outage", F.col("failed") * 2 >= F.col("responses"))
+
+    judged = responses.withColumns(
+        {"failed": F.isnull(sound_elements("results")), "unanswered": F.isnotnull("fetch_error")}
     )
-    return _maintain(bars, ["symbol", "hour_start"], market_day(F.col("hour_start")), path, settings)
+    period_start = F.window("fetched_at", "15 minutes", "5 minutes").start.alias("period_start")
+    outcomes = judged.select("response_id", "failed", "unanswered", period_start)
+    return _start_summary(outcomes, ["response_id", "period_start"], "period_start", health, path, settings)
 
 
-def start_price_alerts(quotes: DataFrame, path: str, settings: StreamSettings, percent: float = ALERT_PERCENT) -> StreamingQuery:
+def start_price_alerts(
+    quotes: DataFrame, path: str, settings: StreamSettings, percent: float = ALERT_PERCENT
+) -> StreamingQuery:
     """Maintain one alert per symbol, market day and direction in which the price moved by ``percent`` or more.
 
-    An alert consists of extremes only, which a repeated quote cannot change, so no ids need remembering.
+    An alert consists of extremes only, which a repeated quote cannot change, so the alerts are all the state needed.
     """
     change = F.col("regularMarketChangePercent")
     first = F.min(F.struct("quote_time", "id"))
@@ -49,27 +76,34 @@ def start_price_alerts(quotes: DataFrame, path: str, settings: StreamSettings, p
         dated(quotes.where((change >= percent) | (change <= -percent)))
         .withColumn("direction", F.when(change > 0, "up").otherwise("down"))
         .groupBy(key)
-        .agg(first.id.alias("first_id"), first.quote_time.alias("first_time"), F.max_by(change, F.abs(change)).alias("peak_percent"))
+        .agg(
+            first.id.alias("first_id"),
+            first.quote_time.alias("first_time"),
+            F.max_by(change, F.abs(change)).alias("peak_percent"),
+        )
+        .withColumn(PERIOD, settings.period_of(F.col("market_day")))
     )
-    return _maintain(alerts, key, F.col("market_day"), path, settings)
+    table = open_table(quotes.sparkSession, path, [PERIOD])
+    return start_aggregate(alerts, lambda updates, _: upsert_periods(table, updates, key), settings, "update")
 
 
-def start_feed_health(responses: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
-    """Maintain the feed's failures over quarter hours that start every five minutes; half or more is an outage."""
-    outcomes = responses.select(
-        "response_id", "fetched_at", F.isnull(sound_elements("results")).alias("failed"), F.isnotnull("fetch_error").alias("unanswered")
-    )
-    health = (
-        outcomes.dropDuplicates(["response_id"])
-        .groupBy(F.window("fetched_at", "15 minutes", "5 minutes").start.alias("period_start"))
-        .agg(F.count("*").alias("responses"), F.count_if("failed").alias("failed"), F.count_if("unanswered").alias("transport_failed"))
-        .withColumn("outage", F.col("failed") * 2 >= F.col("responses"))
-    )
-    return _maintain(health, ["period_start"], market_day(F.col("period_start")), path, settings)
+def _start_summary(
+    events: DataFrame,
+    identity: Sequence[str],
+    window_start: str,
+    summarize: Callable[[DataFrame], DataFrame],
+    path: str,
+    settings: StreamSettings,
+) -> StreamingQuery:
+    """Keep each event once beside the stream's checkpoint, and summarize anew the periods that a batch touches."""
+    ledger = open_table(events.sparkSession, f"{settings.checkpoint}/events", [PERIOD, BATCH])
+    table = open_table(events.sparkSession, path, [PERIOD])
 
+    def update(batch: DataFrame, label: str) -> None:
+        batch = materialize(batch)
+        periods = touched(batch)
+        append_unseen(ledger, batch, identity, label, periods)
+        table.replace_partitions(summarize(ledger.read().where(periods)).hint("rebalance", PERIOD))
 
-def _maintain(aggregate: DataFrame, key: Sequence[str], day: Column, path: str, settings: StreamSettings) -> StreamingQuery:
-    by_period = aggregate.withColumn(PERIOD, settings.period_of(day))
-    table = open_table(aggregate.sparkSession, path, [PERIOD])
-    table.create(by_period.schema)
-    return start_batches(by_period, lambda updates, _: upsert_periods(table, updates, key), settings, "update")
+    by_period = events.withColumn(PERIOD, settings.period_of(market_day(F.col(window_start))))
+    return start_batches(by_period, update, settings)

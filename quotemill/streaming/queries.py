@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.ingest.queries import staging_copy
+from quotemill.ingest.queries import staging_on_top
 from quotemill.ingest.staging import LOAD
 from quotemill.medallion.models import PROFILE_COLUMNS, SILVER_QUOTE_SOURCES
 from quotemill.medallion.queries import scratch_lakehouse
@@ -32,11 +32,11 @@ def _final_table(start: Callable[..., StreamingQuery], stream: DataFrame, *stati
 
 def stream_ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that continuous ingestion adds to the history, with the response each came from."""
-    staging = staging_copy(spark, data_dir, QUOTES)
+    staging = staging_on_top(spark, data_dir)
     responses = replay_input(spark, data_dir, "quote_responses")
     stock = read_input(spark, data_dir, "stock")
     loads.start_quote_ingestion(responses, stock, staging, _replay_settings(spark)).awaitTermination()
-    added = staging.table(QUOTES).read().where(F.col(LOAD).startswith(loads.STREAMED))
+    added = staging.with_loads(QUOTES).where(F.col(LOAD).startswith(loads.STREAMED))
     return added.select("response_id", "position", "symbol", "regularMarketTime", "regularMarketPrice")
 
 
@@ -57,7 +57,9 @@ def stream_gold_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published list of stocks, kept current without rereading the history."""
     quotes = replay_input(spark, data_dir, "stock_quotes", ["symbol", "regularMarketTime", *PROFILE_COLUMNS])
     lake = scratch_lakehouse(spark)
-    loads.start_gold_stock(quotes, read_input(spark, data_dir, "stock"), lake, _replay_settings(spark)).awaitTermination()
+    loads.start_gold_stock(
+        quotes, read_input(spark, data_dir, "stock"), lake, _replay_settings(spark)
+    ).awaitTermination()
     return lake.read("gold.stock")
 
 

@@ -20,7 +20,16 @@ LISTED = [HOT, "AAAA3", "BBBB4", "CÇCC3", "DDDD3", "FLAT3", "ABCDEFGH", "AB", "
 UNLISTED = ["aaaa3", "ÁAAA3", "AAAA3 ", "CCCC3", "ZZZZ3"]
 
 _NAMES = [None, "", "Alfa", " alfa ", "Beta, S\\A", 'Gama "G"', "Delta\nLtda", "Épsilon\r\nS.A.", "'quoted"]
-_BAD_TIMES = [None, None, "", "N/A", "2023-02-30T10:00:00Z", " 2023-03-01T10:00:00Z", "2023-03-01T10:00:00Z\n", "2023-03-01T24:00:00Z"]
+_BAD_TIMES = [
+    None,
+    None,
+    "",
+    "N/A",
+    "2023-02-30T10:00:00Z",
+    " 2023-03-01T10:00:00Z",
+    "2023-03-01T10:00:00Z\n",
+    "2023-03-01T24:00:00Z",
+]
 _ONE_INSTANT = ["2023-03-02T01:30:00.000Z", "2023-03-01T22:30:00-03:00", "2023-03-01 22:30:00"]
 _FETCH_ERRORS = ["timed out", "", f"no route to https://feed.example/x?token={TOKEN}&page=1"]
 _BAD_BODIES = [
@@ -60,9 +69,15 @@ _ODD_ITEMS = [
     '{"symbol": "ABCDEFGHIJK"}',
     '{"symbol": "AAAA3", "currency": true}',
     '{"symbol": "AAAA3", "id": 1}',
-    *[f'{{"symbol": "AAAA3", "error": {error}}}' for error in ("null", "false", "0", "0.0", '""', "[ ]", "{}", '"false"', "[0]")],
+    *[
+        f'{{"symbol": "AAAA3", "error": {error}}}'
+        for error in ("null", "false", "0", "0.0", '""', "[ ]", "{}", '"false"', "[0]")
+    ],
     f'{{"symbol": "ZZZZ3", "error": true, "message": "see /?token={TOKEN}"}}',
-    *[f'{{"symbol": "AAAA3", "marketCap": {value}}}' for value in ('"+1.5e3"', '"1."', '" 1"', '"NaN"', '"1e999"', '""', "true", "[1]", "1E2")],
+    *[
+        f'{{"symbol": "AAAA3", "marketCap": {value}}}'
+        for value in ('"+1.5e3"', '"1."', '" 1"', '"NaN"', '"1e999"', '""', "true", "[1]", "1E2")
+    ],
 ]
 
 
@@ -121,7 +136,11 @@ def _quotes(random: Random) -> list[dict]:
             rows.append(odd_quote(symbol, f"{day}T20:00:00Z", price))
     prices = [None, 0.0, -1.0, 0.9, 100.0, *[10.0, 10.5, 11.0] * 5]
     rows += [odd_quote(HOT, random.choice(_ONE_INSTANT), random.choice(prices)) for _ in range(600)]
-    rows += [odd_quote(symbol, time, 10.0) for symbol in ["AAAA3", "AB", *UNLISTED] for time in random.sample(_BAD_TIMES + _ONE_INSTANT, 6)]
+    rows += [
+        odd_quote(symbol, time, 10.0)
+        for symbol in ["AAAA3", "AB", *UNLISTED]
+        for time in random.sample(_BAD_TIMES + _ONE_INSTANT, 6)
+    ]
     return rows
 
 
@@ -129,7 +148,9 @@ def _indicators(random: Random) -> list[dict]:
     return [
         stored(
             ticker,
-            website=random.choice([None, "", "alfa", f"{ticker}.example", f"{ticker}.example", " Parent.example", "parent.example"]),
+            website=random.choice(
+                [None, "", "alfa", f"{ticker}.example", f"{ticker}.example", " Parent.example", "parent.example"]
+            ),
             sector=random.choice([None, "Unknown", "All", "Finance", "Finance", "Finance"]),
             industry="Banks" if ticker.startswith(("PEER", "FLAT")) else random.choice([None, "All", "Mining"]),
             dy=random.choice([None, 0.0, 0.02, 0.02, 0.05, 0.07]),
@@ -146,7 +167,10 @@ def _dividends(random: Random) -> list[dict]:
     days += [f"2023-0{month}-{day}" for month in (1, 2, 3) for day in ("03", "20")]
     tickers = [f"{HOT}.SA"] * 4 + ["AAAA3.SA", "BBBB4.SA", "CCCC3.SA", "AAAA3.sa", "DDDD3", "AB"]
     amounts = [None, 0.0, 0.1, 0.25, 0.25, 50.0]
-    return [stored(random.choice(tickers), paymentDate=random.choice(days), amount=random.choice(amounts)) for _ in range(150)]
+    return [
+        stored(random.choice(tickers), paymentDate=random.choice(days), amount=random.choice(amounts))
+        for _ in range(150)
+    ]
 
 
 def _responses(random: Random, bodies: list[str], list_key: str, runs: list[int], **keys: list[str]) -> list[dict]:
@@ -154,20 +178,51 @@ def _responses(random: Random, bodies: list[str], list_key: str, runs: list[int]
     malformed = [body and body.replace("KEY", list_key) for body in _BAD_BODIES]
     outcomes = [(body, None) for body in bodies + malformed * 2] + [(bodies[0], error) for error in _FETCH_ERRORS * 3]
     return [
-        response(body, random.randrange(40), random.choice(runs), fetch_error=error, **{key: random.choice(of) for key, of in keys.items()})
+        response(
+            body,
+            random.randrange(40),
+            random.choice(runs),
+            fetch_error=error,
+            **{key: random.choice(of) for key, of in keys.items()},
+        )
         for body, error in outcomes
     ]
 
 
 def _listings(random: Random) -> list[dict]:
-    elements = [*LISTED[:7], *UNLISTED, "NEWW3", "neww3", "AAAA3F", "aaaa3f", "ABCDEFGHIJK", "ABCDEFGHIJF", "12", 12, None, ["AAAA3"], {"a": "F"}]
-    bodies = [json.dumps({"stocks": random.choices(elements, k=random.randrange(9)), "error": None}, indent=1) for _ in range(25)]
+    elements = [
+        *LISTED[:7],
+        *UNLISTED,
+        "NEWW3",
+        "neww3",
+        "AAAA3F",
+        "aaaa3f",
+        "ABCDEFGHIJK",
+        "ABCDEFGHIJF",
+        "12",
+        12,
+        None,
+        ["AAAA3"],
+        {"a": "F"},
+    ]
+    bodies = [
+        json.dumps({"stocks": random.choices(elements, k=random.randrange(9)), "error": None}, indent=1)
+        for _ in range(25)
+    ]
     return _responses(random, bodies, "stocks", [1, 2, 3])
 
 
 def _quote_responses(random: Random) -> list[dict]:
     def item() -> str:
-        times = [None, "N/A", "n/a ", *_ONE_INSTANT, "2023-03-02t01:30:00.000z", "2024-04-01T15:00:00Z", "2024-05-01T15:00:00Z"]
+        times = [
+            None,
+            "N/A",
+            "n/a ",
+            *_ONE_INSTANT,
+            "2023-03-02t01:30:00.000z",
+            "2024-04-01T15:00:00Z",
+            "2024-05-01T15:00:00Z",
+        ]
         fields = {
             random.choice(["symbol", "Symbol"]): random.choice([HOT, HOT, "AAAA3", "NEWW3", *UNLISTED]),
             "regularMarketTime": random.choice(times),
@@ -195,11 +250,20 @@ def _lookups(random: Random) -> list[dict]:
         *[{"fullTimeEmployees": count} for count in (12.0, "1e2", 12.5, 3_000_000_000, -(2**31), True)],
     ]
     tickers = [f"{symbol}.SA" for symbol in [*LISTED[:8], *UNLISTED[:2], "NEWW3"]]
-    return _responses(random, [json.dumps(document) for document in documents * 4], "results", [1, 2, 3, 4], ticker=tickers)
+    return _responses(
+        random, [json.dumps(document) for document in documents * 4], "results", [1, 2, 3, 4], ticker=tickers
+    )
 
 
 def _series(random: Random) -> list[dict]:
-    days = [None, "NaT", "2023-02-30T00:00:00-03:00", "2023-01-03T22:30:00-03:00", "2023-01-20", "2024-04-02T00:00:00-03:00"]
+    days = [
+        None,
+        "NaT",
+        "2023-02-30T00:00:00-03:00",
+        "2023-01-03T22:30:00-03:00",
+        "2023-01-20",
+        "2024-04-02T00:00:00-03:00",
+    ]
     amounts = [None, math.nan, math.inf, 0.1, 0.25, 0.5]
 
     def some(values: list) -> list | None:
@@ -207,7 +271,15 @@ def _series(random: Random) -> list[dict]:
 
     tickers = [f"{symbol}.SA" for symbol in [HOT, *LISTED[:8], *UNLISTED[:2], "NEWW3"]]
     return [
-        response(None, random.randrange(9), random.choice([2, 3]), ticker=random.choice(tickers), dates=some(days), amounts=some(amounts), fetch_error=error)
+        response(
+            None,
+            random.randrange(9),
+            random.choice([2, 3]),
+            ticker=random.choice(tickers),
+            dates=some(days),
+            amounts=some(amounts),
+            fetch_error=error,
+        )
         for error in [None] * 80 + _FETCH_ERRORS
     ]
 
@@ -215,12 +287,18 @@ def _series(random: Random) -> list[dict]:
 def _exports(random: Random, tables: dict[str, list[dict]]) -> list[dict]:
     def cell(row: dict, name: str):
         unreadable = ["", " 1", "1.", "12,50", "NaN", "99999999999999999999", "+7", "2023-02-30"]
-        value = random.choice(unreadable) if random.random() < 0.01 else row.get(name, "TRUE" if name == "active" else None)
+        value = random.choice(unreadable) if random.random() < 0.01 else row.get(
+            name, "TRUE" if name == "active" else None
+        )
         return value.replace("\r", "").replace("\n", " ") if isinstance(value, str) else value
 
     def text(columns: list[str], rows: list[dict]) -> str:
         buffer = io.StringIO()
-        writer = csv.writer(buffer, lineterminator=random.choice(["\n", "\r\n"]), quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+        writer = csv.writer(
+            buffer,
+            lineterminator=random.choice(["\n", "\r\n"]),
+            quoting=random.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+        )
         writer.writerow([random.choice([name, name.upper()]) for name in columns])
         for row in rows:
             cells = [cell(row, name) for name in columns]

@@ -41,13 +41,25 @@ def daily_quotes(symbol: str, prices: Iterable[float], first: date = date(2023,
 def response(body=None, minute: float = 0, run_id: int = 1, **columns) -> dict:
     """A response whose body is given as text, or as a value to encode."""
     text = body if body is None or isinstance(body, str) else json.dumps(body)
-    return {"response_id": next(_ids), "run_id": run_id, "fetched_at": START + timedelta(minutes=minute), "body": text, **columns}
+    return {
+        "response_id": next(_ids),
+        "run_id": run_id,
+        "fetched_at": START + timedelta(minutes=minute),
+        "body": text,
+        **columns,
+    }
 
 
 def export_file(table: str, text: str, minute: int = 0) -> dict:
     file_id = next(_ids)
     written_at = START + timedelta(minutes=minute)
-    return {"file_id": file_id, "folder": f"stocks/{table}", "file_name": f"{file_id}.csv", "written_at": written_at, "csv_text": text}
+    return {
+        "file_id": file_id,
+        "folder": f"stocks/{table}",
+        "file_name": f"{file_id}.csv",
+        "written_at": written_at,
+        "csv_text": text,
+    }
 
 
 def arrow_table(name: str, rows: list[dict]) -> pa.Table:

@@ -52,7 +52,9 @@ def test_the_rate_of_return_agrees_with_bisection(spark, data_dir):
 
 @pytest.mark.parametrize(("sold", "dividend"), [(1e-9, 1e-9), (1e9, 0.1), (1e-6, 9.9)])
 def test_the_rate_of_return_survives_extreme_prices(spark, sold, dividend):
-    quotes = frame(spark, "stock_quotes", [quote("A", "2023-01-01T15:00:00Z", 10.0), quote("A", "2024-01-01T15:00:00Z", sold)])
+    quotes = frame(
+        spark, "stock_quotes", [quote("A", "2023-01-01T15:00:00Z", 10.0), quote("A", "2024-01-01T15:00:00Z", sold)]
+    )
     dividends = frame(spark, "stock_dividends", [stored("A.SA", paymentDate="2023-01-02", amount=dividend)])
     factor = holding_returns(dividends, quotes).first().annual_factor
     assert factor == pytest.approx(by_bisection(10.0, [(1, dividend), (365, sold)]), rel=1e-9, abs=0)

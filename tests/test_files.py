@@ -24,7 +24,9 @@ def test_csv_round_trip_changes_nothing_but_empty_text(spark, tmp_path, rows):
     schema = "first string, n int, number double, last string"
     write_files(local_frame(spark, rows, schema), str(tmp_path / "csv"), "csv")
     expected = [(first or None, n, number, last or None) for first, n, number, last in rows]
-    assert sorted(map(repr, rows_of(read_files(spark, str(tmp_path / "csv"), "csv", schema)))) == sorted(map(repr, expected))
+    assert sorted(
+        map(repr, rows_of(read_files(spark, str(tmp_path / "csv"), "csv", schema)))
+    ) == sorted(map(repr, expected))
 
 
 def test_records_land_as_gzip_with_a_header_in_the_given_mode(spark, tmp_path):
@@ -58,7 +60,10 @@ def raw_root(spark, odd_dir, tmp_path_factory):
     for file in read_input(spark, odd_dir, "export_files").collect():
         (root / file.folder).mkdir(parents=True, exist_ok=True)
         content = file.csv_text.encode()
-        name, content = (f"{file.file_name}.gz", gzip.compress(content)) if file.file_id % 2 else (file.file_name, content)
+        name, content = (
+            f"{file.file_name}.gz",
+            gzip.compress(content),
+        ) if file.file_id % 2 else (file.file_name, content)
         (root / file.folder / name).write_bytes(content)
     return str(root)
 

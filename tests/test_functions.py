@@ -11,7 +11,15 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import median_of
 from quotemill.functions.csv_lines import split_cells, split_lines
-from quotemill.functions.json_values import is_json, is_json_object, is_truthy, json_text, json_type, parse_object, read_json_as
+from quotemill.functions.json_values import (
+    is_json,
+    is_json_object,
+    is_truthy,
+    json_text,
+    json_type,
+    parse_object,
+    read_json_as,
+)
 from quotemill.functions.symbols import add_suffix, fold_key, is_fractional, strip_suffix
 from quotemill.functions.times import market_clock, market_day, read_date, read_time, written_date
 from quotemill.functions.urls import hide_tokens
@@ -69,7 +77,12 @@ def test_keys_ignore_case_accents_and_trailing_spaces_only(check):
 
 
 def test_every_spelling_of_an_instant_reads_alike(check):
-    spellings = ["2023-08-02T01:30:00.000Z", "2023-08-01T22:30:00-03:00", "2023-08-01 22:30:00", "2023-08-02 07:00:00+05:30"]
+    spellings = [
+        "2023-08-02T01:30:00.000Z",
+        "2023-08-01T22:30:00-03:00",
+        "2023-08-01 22:30:00",
+        "2023-08-02 07:00:00+05:30",
+    ]
     check(read_time, dict.fromkeys(spellings, datetime(2023, 8, 2, 1, 30)))
 
 
@@ -91,17 +104,32 @@ def test_exchange_clock_ignores_the_sessions_daylight_saving(check):
         "2023-04-01T14:30:00Z": "2023-04-01 11:30:00",
     }
     check(lambda text: market_clock(read_time(text)), clock)
-    check(lambda text: market_day(read_time(text)), {text: date.fromisoformat(shown[:10]) for text, shown in clock.items()})
+    check(
+        lambda text: market_day(read_time(text)),
+        {text: date.fromisoformat(shown[:10]) for text, shown in clock.items()},
+    )
 
 
 def test_dates_must_be_exact_and_real(check):
-    check(read_date, {"2024-02-29": date(2024, 2, 29), "2023-02-29": None, "2023-1-5": None, "0000-01-01": None, "2023-01-05 ": None})
+    check(
+        read_date,
+        {
+            "2024-02-29": date(2024, 2, 29),
+            "2023-02-29": None,
+            "2023-1-5": None,
+            "0000-01-01": None,
+            "2023-01-05 ": None,
+        },
+    )
     check(written_date, {"2023-08-01T22:30:00-03:00": "2023-08-01", "NaT": None, None: None})
 
 
 def test_numbers_are_read_strictly(check):
     unreadable = dict.fromkeys(["", " 1", "1\n", "1.", ".5", "12,50", "NaN", "Infinity", "1e999", "1d", "0x1"])
-    check(lambda text: read_as(text, "double"), {"+1.5e3": 1500.0, "-07": -7.0, "1.7e308": 1.7e308, "5e-324": 5e-324, **unreadable})
+    check(
+        lambda text: read_as(text, "double"),
+        {"+1.5e3": 1500.0, "-07": -7.0, "1.7e308": 1.7e308, "5e-324": 5e-324, **unreadable},
+    )
     check(lambda text: read_as(text, "int"), {"+12": 12, "12.0": None, "2147483648": None, **unreadable})
 
 
@@ -111,7 +139,21 @@ def test_minus_zero_keeps_its_sign(apply):
 
 def test_only_one_whole_document_is_json(check):
     # Deliberately corrupted documents, made up for the test.
-    malformed = [None, "", " ", '{"a": 1', '{"a": 1} x', "{}{}", "{},{}", "{}]}", "{'a': 1}", '{"a": NaN}', "[1,]", '"\t"', '"\\"']
+    malformed = [
+        None,
+        "",
+        " ",
+        '{"a": 1',
+        '{"a": 1} x',
+        "{}{}",
+        "{},{}",
+        "{}]}",
+        "{'a': 1}",
+        '{"a": NaN}',
+        "[1,]",
+        '"\t"',
+        '"\\"',
+    ]
     well_formed = ["null", "1", '""', " [ ] ", '{"a": 1, "a": 2}', '"\\\\"', '"\\""']
     check(is_json, dict.fromkeys(malformed, False) | dict.fromkeys(well_formed, True))
     check(is_json_object, dict.fromkeys([*malformed, "null", "[{}]", '""'], False) | {"{}": True, '{"a": [{}]}': True})
@@ -119,21 +161,36 @@ def test_only_one_whole_document_is_json(check):
 
 @given(st.lists(JSON_VALUES, min_size=40), st.booleans())
 def test_json_values_agree_with_the_standard_decoder(apply, values, escaped):
-    kinds = {type(None): "null", bool: "boolean", int: "number", float: "number", str: "string", list: "array", dict: "object"}
+    kinds = {
+        type(None): "null",
+        bool: "boolean",
+        int: "number",
+        float: "number",
+        str: "string",
+        list: "array",
+        dict: "object",
+    }
 
     def facts(text):
         value = value_of(text)
-        return F.struct(json_type(value).alias("type"), is_truthy(value).alias("truthy"), json_text(value).alias("text"))
+        return F.struct(
+            json_type(value).alias("type"), is_truthy(value).alias("truthy"), json_text(value).alias("text")
+        )
 
     found = apply(facts, [json.dumps(value, ensure_ascii=escaped, indent=1) for value in values])
-    assert [(f["type"], f["truthy"], json.loads(f["text"])) for f in found] == [(kinds[type(v)], bool(v), v) for v in values]
+    assert [(f["type"], f["truthy"], json.loads(f["text"])) for f in found] == [
+        (kinds[type(v)], bool(v), v) for v in values
+    ]
 
 
 @pytest.mark.parametrize(
     ("data_type", "cases"),
     [
         ("string", {'" a\\"b"': ' a"b', '""': "", '"false"': "false", "false": None, "1": None, "[]": None}),
-        ("double", {"1.5": 1.5, '"1.5"': 1.5, "1e999": None, "9" * 400: None, '"NaN"': None, '" 1"': None, "true": None}),
+        (
+            "double",
+            {"1.5": 1.5, '"1.5"': 1.5, "1e999": None, "9" * 400: None, '"NaN"': None, '" 1"': None, "true": None},
+        ),
         ("int", {"12.0": 12, '"1e2"': 100, "12.5": None, "-2147483648": -(2**31), "2147483648": None}),
     ],
 )
@@ -141,7 +198,10 @@ def test_json_values_fit_only_their_own_type(check, data_type, cases):
     check(lambda text: read_json_as(value_of(text), data_type), cases)
 
 
-@given(st.lists(st.lists(AWKWARD_TEXT, min_size=1, max_size=5), min_size=30), st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]))
+@given(
+    st.lists(st.lists(AWKWARD_TEXT, min_size=1, max_size=5), min_size=30),
+    st.sampled_from([csv.QUOTE_MINIMAL, csv.QUOTE_ALL]),
+)
 def test_cells_split_as_the_csv_module_joined_them(apply, records, quoting):
     buffer = io.StringIO()
     csv.writer(buffer, quoting=quoting).writerows(records)
@@ -155,7 +215,11 @@ def test_lines_end_with_lf_or_crlf(check):
 def test_tokens_are_hidden_wherever_a_url_has_one(apply):
     # The token is made up for the test.
     texts = ["GET /?token=s3cret failed", "/?a=1&TOKEN=s3cret&b=2", '{"url": "/?token\\u003ds3cret"}']
-    assert apply(hide_tokens, texts) == ["GET /?[token hidden] failed", "/?a=1&[token hidden]&b=2", '{"url": "/?[token hidden]"}']
+    assert apply(hide_tokens, texts) == [
+        "GET /?[token hidden] failed",
+        "/?a=1&[token hidden]&b=2",
+        '{"url": "/?[token hidden]"}',
+    ]
 
 
 def test_median_of_an_array(apply):

@@ -77,7 +77,11 @@ def test_every_reject_says_why_and_none_holds_the_token(spark, odd_dir):
     rejects = collect_rejects(spark, odd_dir).collect()
     assert all(reject.reason and reject.payload is not None for reject in rejects)
     assert TOKEN not in str(rejects)
-    assert {reject.stage for reject in rejects if "token hidden" in reject.payload} == {"transport", "response", "item_error"}
+    assert {reject.stage for reject in rejects if "token hidden" in reject.payload} == {
+        "transport",
+        "response",
+        "item_error",
+    }
 
 
 @pytest.fixture
@@ -115,7 +119,12 @@ def test_a_run_that_stops_between_writing_and_recording_adds_no_row_twice(spark,
     assert staging.read(QUOTES).count() == 4
 
     runs = extract_by_run(two_runs, staging, Journal(spark, journal))
-    assert {run: [outcome.rows for outcome in outcomes] for run, outcomes in runs.items()} == {1: [1, 2, 1, 0], 2: [2, 4, 1, 0]}
-    assert [outcome.step for outcomes in runs.values() for outcome in outcomes if outcome.attempt == 2] == ["run2.stock_quotes"]
+    assert {run: [outcome.rows for outcome in outcomes] for run, outcomes in runs.items()} == {
+        1: [1, 2, 1, 0],
+        2: [2, 4, 1, 0],
+    }
+    assert [
+        outcome.step for outcomes in runs.values() for outcome in outcomes if outcome.attempt == 2
+    ] == ["run2.stock_quotes"]
     prices = [row.regularMarketPrice for row in staging.read(QUOTES).orderBy("id").collect()]
     assert (sorted(prices[:2]), sorted(prices[2:])) == ([1.0, 2.0], [5.0, 6.0])

@@ -10,7 +10,9 @@ from tests.comparison import assert_rows
 
 @pytest.fixture
 def table(spark, tmp_path):
-    return open_table(spark, str(tmp_path / "table")).overwrite(local_frame(spark, [(1, "first")], "id int, old string"))
+    return open_table(spark, str(tmp_path / "table")).overwrite(
+        local_frame(spark, [(1, "first")], "id int, old string")
+    )
 
 
 def test_overwrite_keeps_old_columns_and_adds_new_ones(spark, table):

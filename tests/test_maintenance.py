@@ -18,9 +18,15 @@ def test_a_merge_sets_only_the_columns_of_its_header_and_quarantines_the_rest(sp
     files = frame(spark, "export_files", [export_file("stock_quotes", text)])
     for _ in range(2):
         merged = merge_export(bronze, QUOTES, files, quarantine)
-        assert_rows(merged.select("id", "currency", "regularMarketPrice", "marketCap"), [(1, None, 11.0, 5.0), (2, "BRL", 2.0, None)])
+        assert_rows(
+            merged.select("id", "currency", "regularMarketPrice", "marketCap"),
+            [(1, None, 11.0, 5.0), (2, "BRL", 2.0, None)],
+        )
     assert bronze.read().columns == QUOTES.columns
-    assert_rows(quarantine.read().select("line_no", "fault", "line"), [(6, "cell_count", "3,CCCC3"), (7, "required", ",DDDD3,BRL,4")])
+    assert_rows(
+        quarantine.read().select("line_no", "fault", "line"),
+        [(6, "cell_count", "3,CCCC3"), (7, "required", ",DDDD3,BRL,4")],
+    )
 
 
 def test_applying_revisions_again_changes_no_amount(spark, odd_dir, tmp_path):
@@ -28,7 +34,9 @@ def test_applying_revisions_again_changes_no_amount(spark, odd_dir, tmp_path):
     table = open_table(spark, str(tmp_path)).overwrite(one_per_date(dividends))
     once = apply_dividend_revisions(table, responses, stock)
     twice = apply_dividend_revisions(table, responses, stock)
-    assert_rows(twice.select("symbol", "paymentDate", "amount"), rows_of(once.select("symbol", "paymentDate", "amount")))
+    assert_rows(
+        twice.select("symbol", "paymentDate", "amount"), rows_of(once.select("symbol", "paymentDate", "amount"))
+    )
 
 
 def test_compacting_again_removes_nothing(spark, odd_dir, tmp_path):
@@ -43,7 +51,9 @@ def test_compacting_again_removes_nothing(spark, odd_dir, tmp_path):
 
 def test_a_repeated_refresh_adds_late_quotes_once_and_rewrites_no_stored_file(spark, tmp_path):
     history = DailyQuoteHistory(spark, str(tmp_path))
-    history.rebuild(frame(spark, "stock_quotes", [quote("A", "2023-01-02T15:00:00Z"), quote("A", "2023-01-03T15:00:00Z")]))
+    history.rebuild(
+        frame(spark, "stock_quotes", [quote("A", "2023-01-02T15:00:00Z"), quote("A", "2023-01-03T15:00:00Z")])
+    )
     stored_files = set(history.table.read().inputFiles())
     for _ in range(2):
         history.add(frame(spark, "stock_quotes", [quote("B", "2023-01-03T01:00:00Z"), quote("B", None)]), "late")

@@ -72,7 +72,11 @@ def test_a_missing_source_stops_the_refresh_unless_told_to_go_on(spark, lake, tm
     assert not lake.table("gold.stock").exists()
 
     unfinished = {o.step: o.status for o in lake.refresh(source, "nightly", keep_going=True) if o.status != "built"}
-    assert unfinished == {"bronze.stock_dividends": "failed", "silver.stock_dividends": "skipped", "gold.stock_dividends": "skipped"}
+    assert unfinished == {
+        "bronze.stock_dividends": "failed",
+        "silver.stock_dividends": "skipped",
+        "gold.stock_dividends": "skipped",
+    }
 
     write_raw(tmp_path, stock_dividends=RAW_FILES["stock_dividends"])
     location = lake.table("gold.stock").location

@@ -76,7 +76,9 @@ def test_clusters_are_settled_and_tight(spark, data_dir):
     assert_rows(stocks.drop("cluster"), rows_of(run_sql(data_dir, figures)))
     points = stocks.toPandas().set_index("cluster")[["mean_return", "volatility"]]
     points /= points.std()
-    distances = pd.DataFrame({name: ((points - own.mean()) ** 2).sum(axis=1) for name, own in points.groupby("cluster")})
+    distances = pd.DataFrame(
+        {name: ((points - own.mean()) ** 2).sum(axis=1) for name, own in points.groupby("cluster")}
+    )
     assert set(points.index) == set(range(5))
     assert (distances.idxmin(axis=1) == points.index).mean() >= 0.99
     assert distances.min(axis=1).sum() <= 0.5 * ((points - points.mean()) ** 2).to_numpy().sum()
@@ -97,7 +99,9 @@ def test_ratings_are_learned_without_the_held_out_labels(spark, sample):
 
 @pytest.mark.parametrize("ratings", [[None], ["buy", "buy"], ["buy", "sell", None]])
 def test_stocks_without_attributes_or_examples_are_scored_too(spark, ratings):
-    indicators = frame(spark, "stock_indicators", [stored(f"A{n}.SA", recomendation=rating) for n, rating in enumerate(ratings)])
+    indicators = frame(
+        spark, "stock_indicators", [stored(f"A{n}.SA", recomendation=rating) for n, rating in enumerate(ratings)]
+    )
     assert buy_probabilities(indicators).where("buy_probability BETWEEN 0.1 AND 0.9").count() == len(ratings)
 
 
@@ -113,9 +117,15 @@ def test_sectors_are_guessed_without_the_held_out_ones(spark, sample):
 
 
 def test_a_stock_with_no_evidence_gets_the_commonest_sector_if_there_is_one(spark):
-    quotes = frame(spark, "stock_quotes", daily_quotes("AAAA3", [10.0, 11.0] * 31) + daily_quotes("DDDD3", [5.0] * 62, date(2020, 1, 1)))
+    quotes = frame(
+        spark,
+        "stock_quotes",
+        daily_quotes("AAAA3", [10.0, 11.0] * 31) + daily_quotes("DDDD3", [5.0] * 62, date(2020, 1, 1)),
+    )
     for sectors, guess in [({"AAAA3.SA": "Finance", "DDDD3.SA": "Mining"}, "Finance"), ({"DDDD3.SA": "Mining"}, None)]:
-        indicators = frame(spark, "stock_indicators", [stored(ticker, sector=sector) for ticker, sector in sectors.items()])
+        indicators = frame(
+            spark, "stock_indicators", [stored(ticker, sector=sector) for ticker, sector in sectors.items()]
+        )
         assert_rows(guess_sectors(indicators, quotes).select("predicted_sector"), [(guess,)] * 2)
 
 
@@ -134,7 +144,10 @@ def test_volume_forecasts_beat_repeating_the_last_volume(spark, sample):
 def test_a_volume_forecast_knows_nothing_of_its_own_day(spark):
     def first_forecast(later_volume: float) -> float:
         rows = daily_quotes("A", [10.0] * 400)
-        volumes = [1000.0 + 37 * (day % 11) if row["regularMarketTime"] < "2024" else later_volume for day, row in enumerate(rows)]
+        volumes = [
+            1000.0 + 37 * (day % 11) if row["regularMarketTime"] < "2024" else later_volume
+            for day, row in enumerate(rows)
+        ]
         quotes = [row | {"regularMarketVolume": volume} for row, volume in zip(rows, volumes, strict=True)]
         return volume_forecasts(frame(spark, "stock_quotes", quotes)).orderBy("market_day").first().predicted_volume
 
@@ -159,7 +172,10 @@ def test_planted_anomalies_rank_first_under_the_right_signal(spark):
         "volume": ordinary("SMALL", 1e7),
         "range": ordinary("BIG", 1e7, regularMarketDayHigh=5.0),
     }
-    rows = [ordinary(symbol, size) for symbol, size in [("BIG", 1e7), ("SMALL", 1e3)] * 100] + [*planted.values(), quote("BARE", None)]
+    rows = [ordinary(symbol, size) for symbol, size in [("BIG", 1e7), ("SMALL", 1e3)] * 100] + [
+        *planted.values(),
+        quote("BARE", None),
+    ]
     ranked = anomaly_scores(frame(spark, "stock_quotes", rows * 2)).orderBy("review_rank").collect()
     assert [row.review_rank for row in ranked] == list(range(1, len(rows) + 1))
     assert {row.signal: row.id for row in ranked[:3]} == {signal: row["id"] for signal, row in planted.items()}

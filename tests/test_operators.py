@@ -10,7 +10,16 @@ from quotemill.operators.components import connected_components
 from quotemill.operators.joins import latest_before, upsert
 from quotemill.operators.keys import assign_ids, insertable
 from quotemill.operators.latest import latest_and_undated
-from quotemill.operators.ordered import exact_median, in_slices, over_earlier, over_later, running_min, running_sum, value_ranks, with_position
+from quotemill.operators.ordered import (
+    exact_median,
+    in_slices,
+    over_earlier,
+    over_later,
+    running_min,
+    running_sum,
+    value_ranks,
+    with_position,
+)
 from quotemill.operators.selection import select_rows
 from quotemill.runtime import local_frame
 from tests.comparison import assert_rows, rows_of
@@ -27,7 +36,9 @@ def test_loading_in_two_parts_equals_inserting_one_by_one(spark, keys, cut):
     first_of_key = {(FOLDED[symbol], time.lower()): arrival for symbol, time, arrival in reversed(rows) if time}
 
     def load(incoming, stored):
-        incoming, stored = (local_frame(spark, part, "symbol string, time string, arrival int") for part in (incoming, stored))
+        incoming, stored = (
+            local_frame(spark, part, "symbol string, time string, arrival int") for part in (incoming, stored)
+        )
         return rows_of(insertable(incoming, stored, KEY, ["arrival"]))
 
     stored = load(rows[:cut], [])
@@ -56,7 +67,10 @@ def test_latest_rows_include_ties_and_undated_ones(spark):
 def skewed():
     """Rows of group, place and value, most of them in one group and many with one value."""
     random = Random(1)
-    return [(random.choice("AHHHHHHZ"), place, random.choice([None, 3.0, 3.0, float(random.randrange(60))])) for place in range(400)]
+    return [
+        (random.choice("AHHHHHHZ"), place, random.choice([None, 3.0, 3.0, float(random.randrange(60))]))
+        for place in range(400)
+    ]
 
 
 @pytest.fixture(scope="module")
@@ -83,7 +97,9 @@ def test_a_hot_group_is_cut_into_slices_and_still_aggregates_in_order(skewed, sk
 
 def test_positions_follow_a_total_order_across_partitions(skewed, skewed_rows):
     in_order = sorted(skewed, key=lambda row: (row[0], -row[1]))
-    assert_rows(with_position(skewed_rows, ["name", F.desc("place")]), [(at, *row) for at, row in enumerate(in_order, 1)])
+    assert_rows(
+        with_position(skewed_rows, ["name", F.desc("place")]), [(at, *row) for at, row in enumerate(in_order, 1)]
+    )
 
 
 def test_ranks_and_medians_are_exact(skewed, skewed_rows):
@@ -94,7 +110,9 @@ def test_ranks_and_medians_are_exact(skewed, skewed_rows):
         for value in set(values)
     ]
     assert_rows(value_ranks(skewed_rows, ["name"], "value"), ranks)
-    assert_rows(exact_median(skewed_rows, ["name"], "value"), [(name, statistics.median(of)) for name, of in groups.items()])
+    assert_rows(
+        exact_median(skewed_rows, ["name"], "value"), [(name, statistics.median(of)) for name, of in groups.items()]
+    )
 
 
 def test_as_of_lookup_is_strictly_earlier(spark):
@@ -118,7 +136,13 @@ def test_selection_filters_sorts_and_renames(spark):
 
 def test_components_of_a_long_chain_a_star_and_a_pair(spark):
     groups = [range(300), range(1000, 3000), range(5000, 5002)]
-    links = [*[(n, n + 1) for n in groups[0][:-1]], *[(n, 2000) for n in groups[1]], (5000, 5001), (5001, 5000), (7000, 7000)]
+    links = [
+        *[(n, n + 1) for n in groups[0][:-1]],
+        *[(n, 2000) for n in groups[1]],
+        (5000, 5001),
+        (5001, 5000),
+        (7000, 7000),
+    ]
     found = {}
     for node, component in rows_of(connected_components(local_frame(spark, links, "a int, b int"))):
         found.setdefault(component, []).append(node)

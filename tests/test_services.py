@@ -11,7 +11,13 @@ from quotemill.ingest.polling import Services, poll_feeds, poll_summary
 from quotemill.ingest.staging import Staging
 from quotemill.runtime import local_frame
 from quotemill.sources.inputs import read_input
-from quotemill.sources.services import Service, call_each, fetch_attribute_documents, fetch_dividend_series, fetch_documents
+from quotemill.sources.services import (
+    Service,
+    call_each,
+    fetch_attribute_documents,
+    fetch_dividend_series,
+    fetch_documents,
+)
 from quotemill.sources.transports import http_series, http_text
 from quotemill.tables import DIVIDENDS, QUOTES, STOCK
 from tests.comparison import assert_rows, rows_of
@@ -43,7 +49,12 @@ def transport(tmp_path):
 def test_each_symbol_is_requested_once_and_failures_become_values(stock, transport, tmp_path):
     service = Service(transport, "https://feed.example/", TOKEN)
     fetched = fetch_documents(stock, service, str(tmp_path / "landing"))
-    expected = [("GOOD3", "ok", '{"error": true}'), ("LIST3", "ok", "[]"), ("HTML3", "decode", "<html>"), ("DOWN3", "transport", None)]
+    expected = [
+        ("GOOD3", "ok", '{"error": true}'),
+        ("LIST3", "ok", "[]"),
+        ("HTML3", "decode", "<html>"),
+        ("DOWN3", "transport", None),
+    ]
     assert_rows(fetched.select("symbol", "status", "body"), expected)
     assert all(bool(row.error) == (row.status != "ok") for row in fetched.collect())
     assert TOKEN not in f"{fetched.collect()} {service}"
@@ -59,7 +70,11 @@ def test_only_an_object_is_an_attribute_document_and_no_token_adds_nothing(stock
 
 
 def test_series_keep_their_dates_and_odd_amounts(stock, tmp_path):
-    answers = {"GOOD3.SA": (["2023-08-01T22:30:00-03:00", "NaT"], [math.nan, None, 1.0]), "LIST3.SA": (None, None), "HTML3.SA": ([1], ["x"])}
+    answers = {
+        "GOOD3.SA": (["2023-08-01T22:30:00-03:00", "NaT"], [math.nan, None, 1.0]),
+        "LIST3.SA": (None, None),
+        "HTML3.SA": ([1], ["x"]),
+    }
     fetched = fetch_dividend_series(stock, Service(lambda ticker: answers[ticker]), str(tmp_path))
     expected = [
         ("GOOD3.SA", True, ["2023-08-01", None], [math.nan, None, 1.0]),

@@ -1,4 +1,4 @@
-"""Each stream is stopped, loses the record of its last batch as if it had crashed, and then gets late and repeated rows."""
+"""Each stream stops, forgets its last batch as if it had crashed, and then gets late and repeated rows."""
 
 from collections.abc import Callable
 from datetime import date, datetime
@@ -11,10 +11,10 @@ from quotemill.medallion.lakehouse import Lakehouse
 from quotemill.runtime import new_label
 from quotemill.sources.lake import open_table
 from quotemill.streaming import loads, monitors
-from quotemill.streaming.batches import StreamSettings, replay_input, start_batches
+from quotemill.streaming.batches import StreamSettings, replay_input, start_aggregate
 from quotemill.tables import INPUT_SCHEMAS, QUOTES
 from tests.comparison import assert_rows
-from tests.rows import arrow_table, export_file, frame, quote, response, stored
+from tests.rows import arrow_table, export_file, frame, quote, response, stored, write_inputs
 
 EARLY, LATE = "2024-04-01T15:00:00Z", "2024-04-01T15:59:59Z"
 
@@ -27,7 +27,9 @@ def run_twice(spark, tmp_path) -> Callable:
 
         def deliver(file_name: str, rows: list[dict]) -> None:
             pq.write_table(arrow_table(name, rows), inbox / file_name)
-            start(spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(str(inbox)), StreamSettings(str(progress))).awaitTermination()
+            start(
+                spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(str(inbox)), StreamSettings(str(progress))
+            ).awaitTermination()
 
         deliver("first.parquet", first)
         for record in (progress / "commits").iterdir():
@@ -54,7 +56,9 @@ def stock(spark):
 
 def test_an_earlier_response_delivered_later_takes_over_its_key(spark, run_twice, stock, tmp_path):
     def answer(minute: int, *priced_times: tuple) -> dict:
-        items = [{"symbol": "A", "regularMarketTime": time, "regularMarketPrice": price} for price, time in priced_times]
+        items = [
+            {"symbol": "A", "regularMarketTime": time, "regularMarketPrice": price} for price, time in priced_times
+        ]
         return response({"results": items}, minute, symbol="A")
 
     staging = Staging(spark, str(tmp_path / "staging"))
@@ -73,13 +77,24 @@ def test_an_earlier_response_delivered_later_takes_over_its_key(spark, run_twice
 
 def test_each_file_is_loaded_once(spark, run_twice, tmp_path):
     bronze = loads.StreamedBronze(spark, str(tmp_path / "bronze"))
-    first, later = [export_file("stock", "id,symbol\n1,A\n1,A\n")], [export_file("stock", "symbol,batch\nB,x\n"), export_file("stock_quotes", "")]
+    first, later = [export_file("stock", "id,symbol\n1,A\n1,A\n")], [
+        export_file("stock", "symbol,batch\nB,x\n"),
+        export_file("stock_quotes", ""),
+    ]
     run_twice("export_files", bronze.start, first, later)
-    assert_rows(bronze.contents().drop("file_id"), [("stock", 2, 1, 1), ("stock", 1, 1, None), ("stock_quotes", 0, 0, None)])
+    assert_rows(
+        bronze.contents().drop("file_id"), [("stock", 2, 1, 1), ("stock", 1, 1, None), ("stock_quotes", 0, 0, None)]
+    )
 
 
 def test_silver_holds_each_id_once(final_table, stock):
-    table = final_table("stock_quotes", loads.start_silver_quotes, [quote("A", LATE, 1.0)], [quote("A", None, 2.0), quote("Z", LATE)], stock)
+    table = final_table(
+        "stock_quotes",
+        loads.start_silver_quotes,
+        [quote("A", LATE, 1.0)],
+        [quote("A", None, 2.0), quote("Z", LATE)],
+        stock,
+    )
     assert_rows(table.select("price"), [(1.0,), (2.0,)])
 
 
@@ -88,10 +103,17 @@ def test_gold_remembers_the_latest_and_the_undated_profiles(spark, run_twice, st
     run_twice(
         "stock_quotes",
         lambda stream, settings: loads.start_gold_stock(stream, stock, lake, settings),
-        [quote("A", LATE, shortName="new"), quote("A", None, shortName="undated"), quote("B", EARLY, shortName="displaced")],
+        [
+            quote("A", LATE, shortName="new"),
+            quote("A", None, shortName="undated"),
+            quote("B", EARLY, shortName="displaced"),
+        ],
         [quote("A", EARLY, shortName="old"), quote("B", LATE, shortName="newer")],
     )
-    assert_rows(spark.table(f"{lake.database}.stock").select("symbol", "shortName"), [("A", "new"), ("A", "undated"), ("B", "newer")])
+    assert_rows(
+        spark.table(f"{lake.database}.stock").select("symbol", "shortName"),
+        [("A", "new"), ("A", "undated"), ("B", "newer")],
+    )
 
 
 def test_a_late_quote_corrects_its_bar(final_table):
@@ -113,9 +135,21 @@ def test_each_response_counts_once_in_three_periods(final_table):
     assert_rows(health.drop("period_start"), [(1, 0, 0, False), (2, 1, 1, True), (2, 1, 1, True), (1, 1, 1, True)])
 
 
-def test_a_replay_comes_in_several_batches_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
-    sizes, settings_before = [], spark.conf.getAll
-    stream = replay_input(spark, odd_dir, "stock")
-    start_batches(stream, lambda batch, _: sizes.append(batch.count()), StreamSettings(str(tmp_path))).awaitTermination()
-    assert sizes == [7, 7, 7]
+def test_a_stream_with_a_new_checkpoint_neither_loses_nor_repeats_stored_rows(spark, stock, tmp_path):
+    first, second, third = (quote("A", LATE, price) for price in (1.0, 2.0, 3.0))
+    for name, rows in {"old": [first, second], "new": [second, third]}.items():
+        stream = replay_input(spark, write_inputs(tmp_path / name, stock_quotes=rows), "stock_quotes", batches=2)
+        settings = StreamSettings(str(tmp_path / f"{name}-progress"))
+        loads.start_silver_quotes(stream, stock, str(tmp_path / "table"), settings).awaitTermination()
+    assert_rows(open_table(spark, str(tmp_path / "table")).read().select("price"), [(1.0,), (2.0,), (3.0,)])
+
+
+def test_a_replayed_aggregate_runs_in_batches_on_rocksdb_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
+    totals, settings_before = [], spark.conf.getAll
+    counted = replay_input(spark, odd_dir, "stock").groupBy().count()
+    settings = StreamSettings(str(tmp_path))
+    stream = start_aggregate(counted, lambda batch, _: totals.append(batch.first()[0]), settings, "complete")
+    stream.awaitTermination()
+    assert totals == [7, 14, 21]
+    assert "rocksdb" in stream.lastProgress.json
     assert spark.conf.getAll == settings_before
