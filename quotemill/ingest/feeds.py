@@ -96,7 +96,7 @@ def check_quotes(responses: DataFrame, ignore_unknown_keys: bool = False) -> Dat
 
 
 def check_indicators(responses: DataFrame) -> DataFrame:
-    """One row per lookup. A ``blank`` one succeeded but holds none of the attributes, and is neither kept nor rejected."""
+    """One row per lookup. A ``blank`` one succeeded but holds no attribute, and is neither kept nor rejected."""
     keys = dict.fromkeys(PROVIDER_KEYS.values(), "string")
     document = F.col("document")
     failure = transport_reject().when(document.isNull(), response_reject(F.lit("the body is no JSON object")))

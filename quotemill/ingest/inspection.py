@@ -78,7 +78,7 @@ def item_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def conformed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every quote item bound to the table's columns, with the keys that are no column and the values that don't convert."""
+    """Every quote item bound to the table's columns, with its unknown keys and the values that don't convert."""
     fields = QUOTES.record_fields
     items = quote_items(_responses(spark, data_dir, QUOTE_FEED)).where("position > 0")
     findings = {"unknown_keys": unknown_names(fields), "misfits": F.col("misfits")}
@@ -127,7 +127,7 @@ def numbered_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ensured_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which tables a staging area with only stocks and quotes still has to create, and the rows of all four afterwards."""
+    """Which tables a staging area with only stocks and quotes has to create, and the rows of all four then."""
     staging = Staging(spark, scratch_folder(spark, "staging"))
     staging.start_from({spec: read_input(spark, data_dir, spec.name) for spec in (STOCK, QUOTES)})
     created = staging.ensure_tables()

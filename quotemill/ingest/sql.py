@@ -147,7 +147,8 @@ def loads(listed: str) -> str:
         SELECT run_id, symbol, {_ATTRIBUTES} FROM taken_lookup WHERE NOT blank AND NOT invalid
         QUALIFY row_number() OVER (PARTITION BY run_id, {folded("symbol")} ORDER BY fetched_at, response_id) = 1
     ),
-    answered_run AS (SELECT DISTINCT run_id FROM taken_lookup WHERE run_id = (SELECT max(run_id) FROM indicator_responses)),
+    answered_run AS (SELECT DISTINCT run_id FROM taken_lookup
+        WHERE run_id = (SELECT max(run_id) FROM indicator_responses)),
     new_snapshot AS (
         SELECT symbol, {_ATTRIBUTES} FROM snapshot SEMI JOIN answered_run USING (run_id)
         UNION ALL
@@ -221,7 +222,8 @@ REPLICATE_TABLE_SQL = f"SELECT * REPLACE ({_EMPTY_AS_NULL}) FROM stock_quotes"
 
 DECODED_RESPONSES_SQL = """
 SELECT response_id, document IS NOT NULL AS is_json,
-    CASE WHEN json_type(document, '$.results') = 'ARRAY' THEN json_array_length(document, '$.results')::int END AS results
+    CASE WHEN json_type(document, '$.results') = 'ARRAY'
+        THEN json_array_length(document, '$.results')::int END AS results
 FROM (SELECT DISTINCT response_id, CASE WHEN json_valid(body) THEN body END AS document FROM quote_responses)
 """
 
@@ -245,7 +247,9 @@ WITH {LISTINGS} SELECT response_id, position, {type_name("json_type(element)")}
 
 WHOLE_LOT_SYMBOLS_SQL = f"WITH {LISTINGS} SELECT response_id, position, symbol FROM listing WHERE symbol NOT LIKE '%F'"
 
-ITEM_VERDICTS_SQL = f"WITH {QUOTE_ITEMS} SELECT response_id, position, marked AS failed, last_symbol AS symbol, message FROM quote_item"
+ITEM_VERDICTS_SQL = f"""
+WITH {QUOTE_ITEMS} SELECT response_id, position, marked AS failed, last_symbol AS symbol, message FROM quote_item
+"""
 
 CONFORMED_QUOTES_SQL = f"""
 WITH {QUOTE_ITEMS}
@@ -266,7 +270,8 @@ PAIRED_DIVIDENDS_SQL = f"WITH {PAIRS} SELECT {_DIVIDEND} FROM pair"
 DIVIDEND_VIOLATIONS_SQL = f"""
 WITH {PAIRS}
 SELECT {_DIVIDEND}, nullif(concat_ws(
-    '; ', if(length(symbol) > 10, 'symbol is over 10 long', NULL), if(NOT isfinite(amount), 'amount is not finite', NULL)
+    '; ', if(length(symbol) > 10, 'symbol is over 10 long', NULL),
+        if(NOT isfinite(amount), 'amount is not finite', NULL)
 ), '') AS violations
 FROM pair
 """

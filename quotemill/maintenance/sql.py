@@ -44,7 +44,8 @@ FROM stored FULL JOIN revised USING (symbol, day)
 REFRESH_GOLD_QUOTES_SQL = f"""
 WITH {SINGLE_LOADS}
 SELECT coalesce({exchange_clock(instant("regularMarketTime"))}::date::varchar, 'undated') AS day,
-    count(id) AS rows_before, count(*) AS rows_after, count(DISTINCT symbol) AS symbols_after, bool_or(id IS NULL) AS touched
+    count(id) AS rows_before, count(*) AS rows_after, count(DISTINCT symbol) AS symbols_after,
+        bool_or(id IS NULL) AS touched
 FROM (FROM stock_quotes UNION ALL BY NAME FROM new_quote)
 GROUP BY day
 """
@@ -67,9 +68,11 @@ filled AS (
     FROM dated WINDOW past AS (PARTITION BY symbol ORDER BY quote_time, id)
 ),
 marked AS (
-    SELECT *, profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY symbol ORDER BY quote_time, id) AS starts FROM filled
+    SELECT *, profile IS DISTINCT FROM lag(profile) OVER (PARTITION BY symbol ORDER BY quote_time, id) AS starts
+    FROM filled
 ),
-versioned AS (SELECT *, (sum(starts::int) OVER (PARTITION BY symbol ORDER BY quote_time, id))::int AS version FROM marked)
+versioned AS (SELECT *, (sum(starts::int) OVER (PARTITION BY symbol ORDER BY quote_time, id))::int AS version
+    FROM marked)
 SELECT symbol, version, profile[1] AS shortName, profile[2] AS longName, profile[3] AS logourl,
     min(quote_time) AS valid_from, lead(min(quote_time)) OVER (PARTITION BY symbol ORDER BY version) AS valid_to,
     count(*) AS quotes
@@ -81,7 +84,8 @@ _ATTRIBUTES = ", ".join(INDICATORS.attribute_columns)
 
 INDICATOR_HISTORY_SQL = f"""
 WITH {SINGLE_LOADS},
-run AS (SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS run_before FROM (SELECT DISTINCT run_id FROM taken_lookup)),
+run AS (SELECT run_id, lag(run_id) OVER (ORDER BY run_id) AS run_before
+    FROM (SELECT DISTINCT run_id FROM taken_lookup)),
 marked AS (
     SELECT *, (run_before, {_ATTRIBUTES}) IS DISTINCT FROM lag((run_id, {_ATTRIBUTES})) OVER own AS starts
     FROM snapshot JOIN run USING (run_id)
@@ -109,7 +113,8 @@ WHERE changed_columns IS DISTINCT FROM ''
 
 LISTING_LIFECYCLE_SQL = f"""
 WITH {LISTINGS}
-SELECT symbol, count(id) > 0 AS stored, min(run_id) AS first_run, max(run_id) AS last_run, count(DISTINCT run_id) AS runs,
+SELECT symbol, count(id) > 0 AS stored, min(run_id) AS first_run, max(run_id) AS last_run,
+    count(DISTINCT run_id) AS runs,
     CASE WHEN max(run_id) = (SELECT max(run_id) FROM listing_response WHERE sound) THEN 'listed'
         WHEN count(run_id) > 0 THEN 'dropped' ELSE 'absent' END AS status
 FROM (FROM stock UNION ALL BY NAME FROM valid_symbol)

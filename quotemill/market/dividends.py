@@ -61,11 +61,12 @@ def adjusted_prices(dividends: DataFrame, quotes: DataFrame) -> DataFrame:
     """Closes scaled down by all later dividends, so that a chart of them shows total return."""
     daily = materialize(closes(quotes))
     amount, close = F.col("amount"), F.col("close")
+    alike = paid_dividends(dividends).groupBy("symbol", "ticker", "paymentDate", "amount").count()
     drops = (
-        _with_prior_close(paid_dividends(dividends), daily)
+        _with_prior_close(alike, daily)
         .where(amount < close)
         .groupBy("symbol", F.col("price_day").alias("market_day"))
-        .agg(F.product((close - amount) / close).alias("multiplier"))
+        .agg(F.product(F.pow((close - amount) / close, "count")).alias("multiplier"))
     )
     backwards = Window.partitionBy("symbol").orderBy(F.desc("market_day"))
     # What follows the last close is not in any price yet.
@@ -79,7 +80,7 @@ def adjusted_prices(dividends: DataFrame, quotes: DataFrame) -> DataFrame:
 
 
 def holding_returns(dividends: DataFrame, quotes: DataFrame, min_days: int = 90) -> DataFrame:
-    """The yearly internal rate of return of buying at the first close, cashing the dividends and selling at the last."""
+    """The yearly internal rate of return of buying at the first close, cashing dividends and selling at the last."""
     holdings = (
         closes(quotes)
         .groupBy("symbol")

@@ -94,7 +94,7 @@ def sector_indexes(indicators: DataFrame, quotes: DataFrame, base: float = 100.0
 
 
 def change_quantiles(indicators: DataFrame, quotes: DataFrame, accuracy: int = 10_000) -> DataFrame:
-    """The spread of quoted price changes per sector and month, from mergeable summaries off by 1/``accuracy`` in rank."""
+    """The spread of price changes per sector and month, from mergeable summaries off by 1/``accuracy`` in rank."""
     change = "regularMarketChangePercent"
     shares = {"p05": 0.05, "p50": 0.5, "p95": 0.95}
     return (

@@ -35,11 +35,13 @@ def _last(quotes: str) -> str:
 DAILY_BARS_SQL = f"""
 WITH {SERIES},
 tick AS (
-    SELECT *, list_filter([price, regularMarketDayHigh, regularMarketDayLow], lambda level: level > 0) AS levels FROM priced
+    SELECT *, list_filter([price, regularMarketDayHigh, regularMarketDayLow], lambda level: level > 0) AS levels
+    FROM priced
 )
 SELECT symbol, market_day,
     coalesce(
-        first(regularMarketOpen ORDER BY quote_time, id) FILTER (regularMarketOpen > 0), first(price ORDER BY quote_time, id)
+        first(regularMarketOpen ORDER BY quote_time, id) FILTER (regularMarketOpen > 0),
+            first(price ORDER BY quote_time, id)
     ) AS open,
     max(list_max(levels)) AS high, min(list_min(levels)) AS low, last(price ORDER BY quote_time, id) AS close,
     max(regularMarketVolume) AS volume, count(*) AS quotes
@@ -61,14 +63,16 @@ FROM grid g ASOF JOIN closing c ON g.symbol = c.symbol AND g.day >= c.market_day
 MONTHLY_PERFORMANCE_SQL = f"""
 WITH {SERIES},
 monthly AS (
-    SELECT symbol, date_trunc('month', market_day)::date AS month, count(*) AS closes, arg_max(close, market_day) AS last_close
+    SELECT symbol, date_trunc('month', market_day)::date AS month, count(*) AS closes,
+        arg_max(close, market_day) AS last_close
     FROM closing GROUP BY ALL
 ),
 compared AS (
     SELECT m.*, m.last_close / p.last_close - 1 AS month_return
     FROM monthly m LEFT JOIN monthly p ON m.symbol = p.symbol AND p.month + INTERVAL 1 MONTH = m.month
 )
-SELECT *, if(month_return IS NULL, NULL, rank() OVER (PARTITION BY month ORDER BY month_return DESC NULLS LAST)) AS month_rank
+SELECT *, if(month_return IS NULL, NULL, rank()
+    OVER (PARTITION BY month ORDER BY month_return DESC NULLS LAST)) AS month_rank
 FROM compared
 """
 
@@ -100,7 +104,8 @@ history AS (
     FROM stepped
     WINDOW past AS (PARTITION BY symbol ORDER BY market_day)
 )
-SELECT symbol, market_day, close, {_smoothed("closes", "(2 / 13)")} AS ema_12, {_smoothed("closes", "(2 / 27)")} AS ema_26,
+SELECT symbol, market_day, close, {_smoothed("closes", "(2 / 13)")} AS ema_12,
+    {_smoothed("closes", "(2 / 27)")} AS ema_26,
     100 * {_smoothed("gains", "(1 / 14)")}
         / nullif({_smoothed("gains", "(1 / 14)")} + {_smoothed("losses", "(1 / 14)")}, 0) AS rsi_14
 FROM history
@@ -122,7 +127,8 @@ GROUP BY symbol, market_day, close
 
 ANNUAL_DIVIDENDS_SQL = f"""
 WITH {SERIES},
-yearly AS (SELECT ticker, year(paid_on)::int AS year, count(*) AS payments, sum(amount) AS total FROM paid GROUP BY ALL),
+yearly AS (SELECT ticker, year(paid_on)::int AS year, count(*) AS payments, sum(amount) AS total
+    FROM paid GROUP BY ALL),
 streaked AS (SELECT *, year - row_number() OVER (PARTITION BY ticker ORDER BY year) AS streak FROM yearly)
 SELECT y.ticker, y.year, y.payments, y.total, y.total / p.total AS growth_factor,
     (row_number() OVER (PARTITION BY y.ticker, y.streak ORDER BY y.year))::int AS streak_years
@@ -171,7 +177,8 @@ member AS (
     WHERE industry IS NOT NULL
     GROUP BY ALL
 ),
-leader AS (FROM member WHERE worth > 0 QUALIFY row_number() OVER (PARTITION BY industry ORDER BY worth DESC, symbol) <= 10)
+leader AS (FROM member WHERE worth > 0
+    QUALIFY row_number() OVER (PARTITION BY industry ORDER BY worth DESC, symbol) <= 10)
 SELECT m.symbol, l.symbol AS leader, m.industry, count(*) AS days,
     if(count(DISTINCT a.gain) > 1 AND count(DISTINCT b.gain) > 1, corr(a.gain, b.gain), NULL) AS correlation
 FROM member m
@@ -226,7 +233,8 @@ FROM (
 STOCK_OVERVIEW_SQL = f"""
 WITH {SERIES}
 SELECT s.symbol, longName AS name, price, marketCap, quote_time, sector, dy, recomendation,
-    count(p.id) AS dividends, max(paid_on) AS last_dividend_date, last(amount ORDER BY paid_on, p.id) AS last_dividend_amount
+    count(p.id) AS dividends, max(paid_on) AS last_dividend_date,
+        last(amount ORDER BY paid_on, p.id) AS last_dividend_amount
 FROM stock s
 LEFT JOIN {_last("priced")} q ON q.symbol = s.symbol
 LEFT JOIN stock_indicators f ON f.symbol = s.symbol || '.SA'

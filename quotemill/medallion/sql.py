@@ -8,7 +8,8 @@ from quotemill.tables import QUOTES, STORED_TABLES, TableSpec
 CSV_LINES = r"""
     raw_line AS (
         SELECT *, generate_subscripts(lines, 1)::int AS line_no, unnest(lines) AS line
-        FROM (SELECT DISTINCT file_id, folder, written_at, regexp_split_to_array(csv_text, '\r?\n') AS lines FROM export_files)
+        FROM (SELECT DISTINCT file_id, folder, written_at, regexp_split_to_array(csv_text, '\r?\n') AS lines
+            FROM export_files)
     ),
     split_line AS (
         SELECT file_id, folder, written_at, line_no, line, list_transform(
@@ -18,7 +19,8 @@ CSV_LINES = r"""
         FROM raw_line
     ),
     header AS (
-        SELECT file_id, folder, list_transform(cells, lambda name: lower(name)) AS names FROM split_line WHERE line_no = 1
+        SELECT file_id, folder, list_transform(cells, lambda name: lower(name)) AS names FROM split_line
+        WHERE line_no = 1
     ),
     record AS (FROM split_line JOIN header USING (file_id, folder) WHERE line_no > 1 AND line <> '')"""
 
@@ -73,8 +75,8 @@ _ROWS_OF = {
 }
 
 RUN_MEDALLION_SQL = f"WITH {BRONZE} " + " UNION ALL ".join(
-    f"SELECT '{layer}' AS layer, '{table}' AS table_name, count(*) AS row_count, count(DISTINCT symbol) AS symbol_count "
-    f"FROM {rows}"
+    f"SELECT '{layer}' AS layer, '{table}' AS table_name, count(*) AS row_count, "
+    f"count(DISTINCT symbol) AS symbol_count FROM {rows}"
     for (layer, table), rows in _ROWS_OF.items()
 )
 

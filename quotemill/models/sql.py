@@ -6,9 +6,11 @@ known AS (SELECT symbol FROM stock UNION SELECT symbol FROM stock_quotes),
 clue AS (
     SELECT symbol, 'name' AS kind, lower(trim(longName, ' ')) AS text FROM stock_quotes
     UNION
-    SELECT k.symbol, 'site', lower(trim(website, ' ')) FROM known k JOIN stock_indicators i ON i.symbol = k.symbol || '.SA'
+    SELECT k.symbol, 'site', lower(trim(website, ' '))
+    FROM known k JOIN stock_indicators i ON i.symbol = k.symbol || '.SA'
 ),
-link AS (SELECT DISTINCT a.symbol AS here, b.symbol AS there FROM clue a JOIN clue b USING (kind, text) WHERE text <> ''),
+link AS (SELECT DISTINCT a.symbol AS here, b.symbol AS there FROM clue a JOIN clue b USING (kind, text)
+    WHERE text <> ''),
 reach (symbol, other) AS (
     SELECT symbol, symbol FROM known
     UNION

@@ -98,7 +98,7 @@ def with_position(rows: DataFrame, order: Sequence[str | Column], name: str = "p
 
 
 def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
-    """For each distinct non-null value of a group, how many rows lie ``below`` it, are ``tied`` at it and lie ``above``.
+    """For each distinct non-null value of a group, how many rows are ``below`` it, ``tied`` at it and ``above`` it.
 
     Exact ranks, percentiles and medians follow from these three counts.
     """

@@ -2,7 +2,9 @@
 
 from quotemill.functions.sql import instant
 
-_TIMED = f"WITH timed AS (SELECT symbol, id AS quote_id, {instant('regularMarketTime')} AS quote_time FROM stock_quotes)"
+_TIMED = f"""
+WITH timed AS (SELECT symbol, id AS quote_id, {instant('regularMarketTime')} AS quote_time FROM stock_quotes)
+"""
 
 QUOTE_PRICES_SQL = "SELECT id, symbol, longName AS name, regularMarketPrice AS price FROM stock_quotes"
 

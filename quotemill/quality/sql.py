@@ -40,7 +40,8 @@ declared (folder, name, type) AS (VALUES {_DECLARED}),
 empty AS (SELECT DISTINCT file_id, folder FROM export_files WHERE csv_text = ''),
 headed AS (FROM header ANTI JOIN empty USING (file_id)),
 checked AS (
-    SELECT *, cells[list_position(names, name)] AS cell FROM record JOIN declared USING (folder) WHERE len(cells) = len(names)
+    SELECT *, cells[list_position(names, name)] AS cell FROM record JOIN declared USING (folder)
+    WHERE len(cells) = len(names)
 ),
 found (file_id, line_no, fault, column_name, folder) AS (
     SELECT file_id, 0, 'empty_file', '', folder FROM empty
@@ -50,8 +51,10 @@ found (file_id, line_no, fault, column_name, folder) AS (
     UNION ALL
     SELECT file_id, 1, 'missing_column', name, folder FROM headed JOIN declared USING (folder) WHERE name NOT IN names
     UNION ALL SELECT file_id, line_no, 'cell_count', '', folder FROM record WHERE len(cells) <> len(names)
-    UNION ALL SELECT file_id, line_no, 'required', name, folder FROM checked WHERE cell = '' AND name IN ('id', 'symbol')
-    UNION ALL SELECT file_id, line_no, 'bad_value', name, folder FROM checked WHERE cell <> '' AND CASE type {_UNREADABLE} END
+    UNION ALL SELECT file_id, line_no, 'required', name, folder FROM checked
+    WHERE cell = '' AND name IN ('id', 'symbol')
+    UNION ALL SELECT file_id, line_no, 'bad_value', name, folder FROM checked
+    WHERE cell <> '' AND CASE type {_UNREADABLE} END
 )
 FROM found SEMI JOIN declared USING (folder)
 """
@@ -64,7 +67,8 @@ def _statuses(spec: TableSpec) -> str:
             CASE WHEN count(e.whole) = 0 THEN 'stored_only' WHEN count(s.whole) = 0 THEN 'export_only'
                 WHEN bool_and(s.whole IS NOT DISTINCT FROM e.whole) THEN 'same' ELSE 'different' END AS status
         FROM (SELECT id, ({stored}) AS whole FROM {spec.name}) s
-        FULL JOIN (SELECT id, ({", ".join(spec.columns)}) AS whole FROM bronze_{spec.name} WHERE id IS NOT NULL) e USING (id)
+        FULL JOIN (SELECT id, ({", ".join(spec.columns)}) AS whole FROM bronze_{spec.name} WHERE id IS NOT NULL) e
+            USING (id)
         GROUP BY id"""
 
 
@@ -92,7 +96,8 @@ SELECT response_id, position, symbol, regularMarketTime, first(regularMarketPric
 FROM (FROM stock_quotes UNION ALL BY NAME FROM valid_quote)
 WHERE regularMarketTime IS NOT NULL
 WINDOW holders AS (
-    PARTITION BY {folded("symbol")}, {folded("regularMarketTime")} ORDER BY id NULLS LAST, fetched_at, response_id, position
+    PARTITION BY {folded("symbol")}, {folded("regularMarketTime")} ORDER BY id NULLS LAST, fetched_at, response_id,
+        position
 )
 QUALIFY id IS NULL AND kept_price IS DISTINCT FROM offered_price
 """
@@ -123,14 +128,16 @@ FROM quote
 QUOTE_CONSISTENCY_AUDIT_SQL = f"""
 WITH {SERIES},
 parts AS (
-    SELECT *, regularMarketDayLow AS low, regularMarketDayHigh AS high, string_split(regularMarketDayRange, ' - ') AS ends
+    SELECT *, regularMarketDayLow AS low, regularMarketDayHigh AS high,
+        string_split(regularMarketDayRange, ' - ') AS ends
     FROM quote
 )
 SELECT id, 'no_price' AS rule, symbol FROM parts WHERE price IS NULL OR price <= 0
 UNION ALL SELECT id, 'no_time', symbol FROM parts WHERE quote_time IS NULL
 UNION ALL SELECT id, 'low_above_high', symbol FROM parts WHERE low > high
 UNION ALL SELECT id, 'outside_range', symbol FROM parts WHERE low <= high AND (price < low OR price > high)
-UNION ALL SELECT id, 'change', symbol FROM parts WHERE abs(price - regularMarketPreviousClose - regularMarketChange) > 0.015
+UNION ALL SELECT id, 'change', symbol FROM parts
+WHERE abs(price - regularMarketPreviousClose - regularMarketChange) > 0.015
 UNION ALL
 SELECT id, 'range_text', symbol FROM parts
 WHERE ends IS NOT NULL AND low IS NOT NULL AND high IS NOT NULL
@@ -140,7 +147,8 @@ WHERE ends IS NOT NULL AND low IS NOT NULL AND high IS NOT NULL
 PRICE_SPIKES_SQL = f"""
 WITH {SERIES}
 SELECT id, symbol, quote_time, price,
-    median(price) OVER (PARTITION BY symbol ORDER BY quote_time, id ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS reference_price
+    median(price)
+        OVER (PARTITION BY symbol ORDER BY quote_time, id ROWS BETWEEN 3 PRECEDING AND 3 FOLLOWING) AS reference_price
 FROM priced
 QUALIFY count(*) OVER (PARTITION BY symbol) >= 3 AND (price > 4 * reference_price OR price < reference_price / 4)
 """
@@ -151,7 +159,8 @@ def _profile(field: Field) -> str:
     as_text = field.name if field.staged.type == "string" else "NULL::varchar"
     return f"""
         SELECT '{field.name}' AS column_name, count(*) AS row_count, count(*) - count({field.name}) AS null_count,
-            count(DISTINCT {field.name}) AS distinct_count, min({as_number}) AS min_value, max({as_number}) AS max_value,
+            count(DISTINCT {field.name}) AS distinct_count, min({as_number}) AS min_value,
+                max({as_number}) AS max_value,
             max(length({as_text}))::int AS max_length
         FROM stock_quotes"""
 
@@ -162,7 +171,8 @@ SYMBOL_COVERAGE_SQL = f"""
 WITH {SERIES},
 indicator AS (SELECT {bare("symbol")} AS symbol FROM stock_indicators),
 dividend AS (SELECT DISTINCT id, {bare("symbol")} AS symbol FROM stock_dividends),
-known AS (SELECT symbol FROM stock UNION SELECT symbol FROM quote UNION FROM indicator UNION SELECT symbol FROM dividend)
+known AS (SELECT symbol FROM stock UNION SELECT symbol FROM quote UNION FROM indicator UNION SELECT symbol
+    FROM dividend)
 SELECT symbol, symbol IN (SELECT symbol FROM stock) AS listed,
     (SELECT count(*) FROM quote q WHERE q.symbol = k.symbol) AS quotes,
     (SELECT count(*) FROM quote q WHERE q.symbol = k.symbol AND quote_time IS NULL) AS undated_quotes,

@@ -11,7 +11,8 @@ WITH {SINGLE_LOADS} SELECT response_id, position, symbol, regularMarketTime, reg
 
 STREAM_BRONZE_FILES_SQL = f"WITH {BRONZE} " + " UNION ALL ".join(
     f"""
-    SELECT file_id, '{spec.name}' AS table_name, count(line_no) AS records, count(DISTINCT symbol) AS symbols, max(id) AS max_id
+    SELECT file_id, '{spec.name}' AS table_name, count(line_no) AS records, count(DISTINCT symbol) AS symbols,
+        max(id) AS max_id
     FROM (SELECT DISTINCT file_id FROM export_files WHERE folder = 'stocks/{spec.name}')
     LEFT JOIN bronze_{spec.name} USING (file_id)
     GROUP BY file_id"""

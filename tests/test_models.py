@@ -72,7 +72,9 @@ def test_factors_are_orthonormal_and_as_strong_as_possible(spark, data_dir, widt
 
 def test_clusters_are_settled_and_tight(spark, data_dir):
     stocks = queries.cluster_stocks(spark, data_dir)
-    figures = f"WITH {SERIES} SELECT symbol, avg(gain), stddev_samp(gain) FROM move GROUP BY symbol HAVING count(*) >= 30"
+    figures = f"""
+        WITH {SERIES}
+        SELECT symbol, avg(gain), stddev_samp(gain) FROM move GROUP BY symbol HAVING count(*) >= 30"""
     assert_rows(stocks.drop("cluster"), rows_of(run_sql(data_dir, figures)))
     points = stocks.toPandas().set_index("cluster")[["mean_return", "volatility"]]
     points /= points.std()
