@@ -6,12 +6,13 @@ import os
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
+from quotemill.ingest.database_staging import DatabaseStaging
 from quotemill.ingest.extract import extract, extract_by_run
 from quotemill.ingest.polling import Services, poll_feeds, poll_summary
 from quotemill.ingest.replication import export_table
-from quotemill.ingest.staging import Staging
+from quotemill.ingest.staging import Staging, StagingArea
 from quotemill.medallion.bronze import Source, clean, export_log_source, folder_source
 from quotemill.medallion.end_to_end import run_chain
 from quotemill.medallion.lakehouse import Lakehouse
@@ -23,13 +24,25 @@ from quotemill.runtime import new_label
 from quotemill.sources import transports
 from quotemill.sources.files import read_files, write_files
 from quotemill.sources.jdbc import Database
+from quotemill.sources.lake import open_table
 from quotemill.sources.services import Service
+from quotemill.streaming import loads, monitors
+from quotemill.streaming.batches import StreamSettings
 from quotemill.tables import INPUT_SCHEMAS, STOCK, STORED_TABLES
 
 log = logging.getLogger("quotemill")
 
 TOKEN_VARIABLE = "QUOTEMILL_FEED_TOKEN"
 SPECS = {spec.name: spec for spec in STORED_TABLES}
+STREAM_INPUTS = {
+    "quotes": "quote_responses",
+    "bronze": "export_files",
+    "silver-quotes": "stock_quotes",
+    "gold-stock": "stock_quotes",
+    "bars": "stock_quotes",
+    "alerts": "stock_quotes",
+    "feed-health": "quote_responses",
+}
 
 _LOCATIONS = {
     "logs": "folder of the four response logs",
@@ -38,6 +51,8 @@ _LOCATIONS = {
     "lake": "root of the lakehouse",
     "data": "folder of input tables",
     "definitions": "folder of SQL files",
+    "inbox": "folder in which the files arrive",
+    "checkpoint": "folder for the stream's progress",
     "to": "where to write",
 }
 
@@ -59,27 +74,24 @@ def poll(spark: SparkSession, arguments: Arguments) -> None:
         indicators=service(arguments.indicator_url, transports.http_text, transports.yfinance_attributes),
         dividends=service(arguments.dividend_url, transports.http_series, transports.yfinance_dividends),
     )
-    staging = Staging(spark, arguments.staging)
+    staging = _staging(spark, arguments)
     staging.ensure_tables()
     poll_summary(spark, arguments.logs, poll_feeds(staging.read(STOCK), services, arguments.logs)).show(truncate=False)
 
 
 def ingest(spark: SparkSession, arguments: Arguments) -> list[Outcome]:
     """Load the response logs into staging: each new run in turn, or with --label everything as one load."""
-    staging = Staging(spark, arguments.staging)
+    staging = _staging(spark, arguments)
     if arguments.label:
         return extract(arguments.logs, staging, arguments.label)
     return [outcome for of_run in extract_by_run(arguments.logs, staging).values() for outcome in of_run]
 
 
 def export(spark: SparkSession, arguments: Arguments) -> None:
-    """Export the four staging tables, from a staging area or a relational database, as gzip CSV."""
+    """Export the four staging tables as gzip CSV."""
+    staging = _staging(spark, arguments)
     for spec in STORED_TABLES:
-        if arguments.staging:
-            rows = Staging(spark, arguments.staging).read(spec)
-        else:
-            rows = Database(spark, Path(arguments.jdbc_url_file).read_text().strip()).scan(spec.name)
-        export_table(rows, spec, arguments.raw)
+        export_table(staging.read(spec), spec, arguments.raw)
 
 
 def refresh(spark: SparkSession, arguments: Arguments) -> list[Outcome]:
@@ -91,7 +103,7 @@ def refresh(spark: SparkSession, arguments: Arguments) -> list[Outcome]:
 def chain(spark: SparkSession, arguments: Arguments) -> list[Outcome]:
     """Run ingestion, export and refresh in one go."""
     lake = Lakehouse(spark, arguments.lake, arguments.database)
-    return run_chain(arguments.logs, Staging(spark, arguments.staging), arguments.raw, lake, _label(arguments))
+    return run_chain(arguments.logs, _staging(spark, arguments), arguments.raw, lake, _label(arguments))
 
 
 def cut(spark: SparkSession, arguments: Arguments) -> None:
@@ -114,6 +126,35 @@ def query(spark: SparkSession, arguments: Arguments) -> None:
         result.show(truncate=False)
 
 
+def stream(spark: SparkSession, arguments: Arguments) -> None:
+    """Keep a table current from the Parquet files that arrive in a folder."""
+    reader = spark.readStream.schema(INPUT_SCHEMAS[STREAM_INPUTS[arguments.job]])
+    rows, target = reader.option("maxBytesPerTrigger", arguments.batch_bytes).parquet(arguments.inbox), arguments.to
+    settings = StreamSettings(arguments.checkpoint, arguments.interval, arguments.grain)
+
+    def stock() -> DataFrame:
+        if not arguments.stock:
+            raise SystemExit(f"The {arguments.job} stream needs --stock")
+        return open_table(spark, arguments.stock).read()
+
+    starts = {
+        "quotes": lambda: loads.start_quote_ingestion(rows, stock(), Staging(spark, target), settings),
+        "bronze": lambda: loads.StreamedBronze(spark, target).start(rows, settings),
+        "silver-quotes": lambda: loads.start_silver_quotes(rows, stock(), target, settings),
+        "gold-stock": lambda: loads.start_gold_stock(rows, stock(), Lakehouse(spark, target), settings),
+        "bars": lambda: monitors.start_hourly_bars(rows, target, settings),
+        "alerts": lambda: monitors.start_price_alerts(rows, target, settings),
+        "feed-health": lambda: monitors.start_feed_health(rows, target, settings),
+    }
+    starts[arguments.job]().awaitTermination()
+
+
+def _staging(spark: SparkSession, arguments: Arguments) -> StagingArea:
+    if arguments.jdbc_url_file:
+        return DatabaseStaging(Database(spark, Path(arguments.jdbc_url_file).read_text().strip()), arguments.staging)
+    return Staging(spark, arguments.staging)
+
+
 def _raw_source(spark: SparkSession, arguments: Arguments) -> Source:
     if arguments.export_log:
         return export_log_source(read_files(spark, arguments.export_log, "parquet", INPUT_SCHEMAS["export_files"]))
@@ -137,6 +178,8 @@ def build_parser() -> argparse.ArgumentParser:
         options.set_defaults(run=run)
         for name in locations:
             options.add_argument(f"--{name}", required=True, help=_LOCATIONS[name])
+        if "staging" in locations:
+            options.add_argument("--jdbc-url-file", help="file with the URL of a database that holds the four tables")
         return options
 
     def add_raw_source(options: argparse.ArgumentParser) -> None:
@@ -160,9 +203,7 @@ def build_parser() -> argparse.ArgumentParser:
 
     command(ingest, "logs", "staging").add_argument("--label", help="name of the load; repeating it adds nothing")
 
-    origin = command(export, "raw").add_mutually_exclusive_group(required=True)
-    origin.add_argument("--staging", help=_LOCATIONS["staging"])
-    origin.add_argument("--jdbc-url-file", help="local file that holds the JDBC URL with its credentials")
+    command(export, "staging", "raw")
 
     options = command(refresh, "lake")
     add_raw_source(options)
@@ -181,6 +222,13 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--view", action="append", default=[], metavar="NAME=PATH", help="a table that the SQL reads")
     options.add_argument("--database", help="catalog database to publish the table in")
 
+    options = command(stream, "inbox", "to", "checkpoint")
+    options.add_argument("job", choices=STREAM_INPUTS)
+    options.add_argument("--stock", help="path of the stock table, for the jobs that keep only listed stocks")
+    options.add_argument("--interval", help='run on, with a batch every "1 minute", say (default: catch up and end)')
+    options.add_argument("--grain", default="day", help="span of a partition: day, week or month")
+    options.add_argument("--batch-bytes", type=int, default=16 << 30, help="most input per batch")
+
     queries = catalogue()
     listing = "\n".join(f"  {name:28}{function.__doc__.splitlines()[0]}" for name, function in queries.items())
     options = command(

@@ -26,11 +26,6 @@ def zip_shortest(left: str, right: str) -> Column:
     return F.slice(F.arrays_zip(left, right), 1, F.least(F.array_size(left), F.array_size(right)))
 
 
-def labels_where(conditions: dict[str, Column]) -> Column:
-    """The array of those labels whose condition is true, in the order given."""
-    return F.array_compact(F.array(*[F.when(condition, label) for label, condition in conditions.items()]))
-
-
 def median_of(numbers: Column) -> Column:
     """The median of a short, non-empty array; for an even count the mean of the middle two."""
 

@@ -7,28 +7,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.ingest.feeds import FEEDS, PER_STOCK_FEEDS, SYMBOL_FEED, Feed
-from quotemill.ingest.staging import Staging
+from quotemill.ingest.staging import StagingArea
 from quotemill.plans.journal import Journal, Outcome
 from quotemill.plans.steps import Step, run_stages
 from quotemill.runtime import new_label, union_all
 from quotemill.sources.inputs import read_input
 
 
-def extract(log_dir: str, staging: Staging, load: str | None = None) -> list[Outcome]:
+def extract(log_dir: str, staging: StagingArea, load: str | None = None) -> list[Outcome]:
     """Load all responses in ``log_dir`` as one load. Passing the label of a stopped load completes it."""
     load = load or new_label()
     journal = Journal(staging.spark, f"{staging.root}/journal/{load}")
     return run_stages(staging.spark, extract_stages(log_dir, staging, load), journal)
 
 
-def extract_stages(log_dir: str, staging: Staging, load: str) -> list[list[Step]]:
+def extract_stages(log_dir: str, staging: StagingArea, load: str) -> list[list[Step]]:
     """The steps of :func:`extract`, for jobs that carry on after them. Missing staging tables are created."""
     staging.ensure_tables()
     logs = {feed: read_input(staging.spark, log_dir, feed.log) for feed in FEEDS}
     return _load_stages(staging, logs, load, prefix="staging")
 
 
-def extract_by_run(log_dir: str, staging: Staging, journal: Journal | None = None) -> dict[int, list[Outcome]]:
+def extract_by_run(log_dir: str, staging: StagingArea, journal: Journal | None = None) -> dict[int, list[Outcome]]:
     """Load the extraction runs in ``log_dir`` one after the other, each as a load of its own.
 
     Runs that the journal has as complete are left out, so this both resumes after a stop and picks up new runs.
@@ -51,11 +51,11 @@ def extract_by_run(log_dir: str, staging: Staging, journal: Journal | None = Non
     return outcomes
 
 
-def _load_stages(staging: Staging, responses: Mapping[Feed, DataFrame], load: str, prefix: str) -> list[list[Step]]:
+def _load_stages(staging: StagingArea, responses: Mapping[Feed, DataFrame], load: str, prefix: str) -> list[list[Step]]:
     def load_feed(feed: Feed) -> int:
         if feed in responses:
             staging.load(feed, responses[feed], load)
-        return staging.table(feed.target).read().count()
+        return staging.read(feed.target).count()
 
     def step(feed: Feed, *needs: str) -> Step:
         return Step(f"{prefix}.{feed.target.name}", partial(load_feed, feed), needs)

@@ -12,20 +12,21 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import value_named, zip_shortest
 from quotemill.functions.json_values import content, is_truthy, json_text, members, parse_object, read_json_as
+from quotemill.functions.sql_text import text_array
 from quotemill.functions.symbols import add_suffix, is_fractional
 from quotemill.functions.times import written_date
 from quotemill.ingest.responses import (
     RESPONSE_COLUMNS,
     constraint_reject,
     list_elements,
-    misfit_messages,
     numbered_elements,
     reject,
     response_reject,
     transport_reject,
+    wrong_types,
 )
 from quotemill.operators.keys import without_copies
-from quotemill.operators.records import conform, repeats_a_name, text_array, unknown_names, violations
+from quotemill.operators.records import conform, repeats_a_name, unknown_names, violations
 from quotemill.runtime import materialize
 from quotemill.tables import DIVIDENDS, INDICATORS, QUOTES, STOCK, TableSpec
 
@@ -48,12 +49,11 @@ PROVIDER_KEYS = {
 def check_listings(responses: DataFrame) -> DataFrame:
     """The symbols on the pages of the symbol list. Fractional lots are left out without a reject."""
     element, symbol = F.col("element"), F.col("symbol")
-    problems = F.when(symbol.isNull(), text_array(["the element is no string"])).otherwise(
-        violations(STOCK.record_fields)
-    )
+    no_string = F.when(symbol.isNull(), "the element is no string")
     listed = list_elements(responses, "stocks").withColumn("symbol", read_json_as(element, "string"))
     whole_lots = listed.where(symbol.isNull() | ~is_fractional(symbol))
-    return _checked(whole_lots, STOCK, constraint_reject(problems, json_text(element)))
+    verdict = constraint_reject(json_text(element), no_string, violations(STOCK.record_fields))
+    return _checked(whole_lots, STOCK, verdict)
 
 
 def quote_items(responses: DataFrame) -> DataFrame:
@@ -89,7 +89,7 @@ def check_quotes(responses: DataFrame, ignore_unknown_keys: bool = False) -> Dat
             reject("unknown_key", F.concat(F.lit("unknown keys: "), F.concat_ws(", ", unknown)), payload),
         )
         .when(repeats_a_name(fields), reject("constraint", F.lit("the item names a column twice"), payload))
-        .otherwise(constraint_reject(F.concat(misfit_messages(), violations(fields)), payload))
+        .otherwise(constraint_reject(payload, wrong_types(), violations(fields)))
     )
     typed = conform(quote_items(responses), fields, read_json_as).withColumn("unknown", unknown_names(fields))
     return _checked(typed, QUOTES, verdict)
@@ -111,8 +111,8 @@ def check_indicators(responses: DataFrame) -> DataFrame:
     typed = conform(records, INDICATORS.attributes, read_json_as).withColumns(
         {"position": F.col("reject").isNull().cast("int"), "blank": F.forall("values", F.isnull)}
     )
-    problems = F.concat(misfit_messages(), violations(INDICATORS.record_fields))
-    return _checked(typed, INDICATORS, F.when(~F.col("blank"), constraint_reject(problems, F.col("body"))), "blank")
+    verdict = constraint_reject(F.col("body"), wrong_types(), violations(INDICATORS.record_fields))
+    return _checked(typed, INDICATORS, F.when(~F.col("blank"), verdict), "blank")
 
 
 def dividend_pairs(responses: DataFrame) -> DataFrame:
@@ -127,9 +127,8 @@ def dividend_pairs(responses: DataFrame) -> DataFrame:
 def check_dividends(responses: DataFrame) -> DataFrame:
     """The dividends in the series. An unreadable date becomes null; an amount that is not finite is rejected."""
     payload = F.to_json(F.struct("symbol", F.col("element.dates").alias("date"), "amount"))
-    return _checked(
-        dividend_pairs(responses), DIVIDENDS, constraint_reject(violations(DIVIDENDS.record_fields), payload)
-    )
+    verdict = constraint_reject(payload, violations(DIVIDENDS.record_fields))
+    return _checked(dividend_pairs(responses), DIVIDENDS, verdict)
 
 
 def _checked(rows: DataFrame, spec: TableSpec, record_reject: Column, *keep: str) -> DataFrame:

@@ -81,9 +81,8 @@ def conformed_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every quote item bound to the table's columns, with its unknown keys and the values that don't convert."""
     fields = QUOTES.record_fields
     items = quote_items(_responses(spark, data_dir, QUOTE_FEED)).where("position > 0")
-    findings = {"unknown_keys": unknown_names(fields), "misfits": F.col("misfits")}
-    listed = [F.concat_ws(",", F.sort_array(names)).alias(finding) for finding, names in findings.items()]
-    return conform(items, fields, read_json_as).select(*_ORIGIN, *QUOTES.columns[1:], *listed)
+    unknown_keys = F.concat_ws(",", F.sort_array(unknown_names(fields))).alias("unknown_keys")
+    return conform(items, fields, read_json_as).select(*_ORIGIN, *QUOTES.columns[1:], unknown_keys, "misfits")
 
 
 def projected_indicators(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -104,8 +103,7 @@ def paired_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dividend_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those rows with the column rules that each breaks, if any."""
-    broken = F.concat_ws("; ", violations(DIVIDENDS.record_fields))
-    return paired_dividends(spark, data_dir).withColumn("violations", F.nullif(broken, F.lit("")))
+    return paired_dividends(spark, data_dir).withColumn("violations", violations(DIVIDENDS.record_fields))
 
 
 def first_dividends(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,16 +18,15 @@ def reject(stage: str, reason: Column, payload: Column) -> Column:
     return F.struct(F.lit(stage).alias("stage"), reason.alias("reason"), payload.alias("payload"))
 
 
-def constraint_reject(problems: Column, payload: Column) -> Column:
-    """A reject that lists an array of broken rules; null if there are none."""
-    return let(
-        problems, lambda found: F.when(F.size(found) > 0, reject("constraint", F.concat_ws("; ", found), payload))
-    )
+def constraint_reject(payload: Column, *problems: Column) -> Column:
+    """A reject for the first of some problems that is not null; null if all are."""
+    problem = F.coalesce(*problems)
+    return F.when(problem.isNotNull(), reject("constraint", problem, payload))
 
 
-def misfit_messages() -> Column:
-    """One message for each field whose value could not be converted."""
-    return F.transform("misfits", lambda name: F.concat(name, F.lit(" has a value of the wrong type")))
+def wrong_types() -> Column:
+    """The problem of a conformed record whose values could not all be converted, else null."""
+    return F.when(F.col("misfits") != "", F.concat(F.lit("values of the wrong type: "), "misfits"))
 
 
 def transport_reject() -> Column:

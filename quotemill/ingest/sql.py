@@ -255,7 +255,7 @@ CONFORMED_QUOTES_SQL = f"""
 WITH {QUOTE_ITEMS}
 SELECT response_id, position, {_QUOTE_COLUMNS},
     coalesce(array_to_string(list_sort(unknown_keys), ','), '') AS unknown_keys,
-    coalesce(array_to_string(list_sort(misfits), ','), '') AS misfits
+    coalesce(array_to_string(misfits, ','), '') AS misfits
 FROM quote_item
 """
 

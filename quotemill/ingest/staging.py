@@ -1,5 +1,6 @@
 """The staging area: the four stored tables and the table of rejects."""
 
+from abc import ABC, abstractmethod
 from collections.abc import Mapping
 from functools import partial
 
@@ -21,8 +22,60 @@ REJECTS_SCHEMA = (
 )
 
 
-class Staging:
-    """Tables below one root.
+class StagingArea(ABC):
+    """How responses are loaded, wherever the four tables lie. Rejects are a lake table below ``root``."""
+
+    def __init__(self, spark: SparkSession, root: str) -> None:
+        self.spark = spark
+        self.root = root
+        self.rejects = open_table(spark, f"{root}/rejects", ["target", LOAD])
+
+    @abstractmethod
+    def read(self, spec: TableSpec) -> DataFrame:
+        """The rows of a table."""
+
+    @abstractmethod
+    def _create(self, spec: TableSpec) -> bool:
+        """Create a table unless it exists, and say whether it was created."""
+
+    @abstractmethod
+    def _append_new(self, spec: TableSpec, records: DataFrame, load: str) -> None:
+        """Add the first record of each key that the table lacks, under ids above the stored ones."""
+
+    @abstractmethod
+    def _replace(self, spec: TableSpec, rows: DataFrame) -> None:
+        """Replace all rows of a table."""
+
+    def ensure_tables(self) -> list[str]:
+        """Create the tables that are missing, leave the others alone, and name the stored tables created."""
+        self.rejects.create(f"{REJECTS_SCHEMA}, {LOAD} string")
+        return [spec.name for spec in STORED_TABLES if self._create(spec)]
+
+    def load(self, feed: Feed, responses: DataFrame, load: str) -> None:
+        """Check the responses about listed stocks, store their valid records and keep the rest as rejects."""
+        checked = feed.check(responses, self.read(STOCK) if feed.asked_by else None)
+        run_together(self.spark, [partial(keep, feed, checked, load) for keep in (self._keep_valid, self.keep_rejects)])
+
+    def keep_rejects(self, feed: Feed, checked: DataFrame, load: str) -> None:
+        """Write the rejects of one load. They are few, so they are gathered into few files."""
+        rejects = rejects_of(checked, feed.target.name).hint("rebalance")
+        self.rejects.replace_partitions(rejects.withColumn(LOAD, F.lit(load)))
+
+    def read_rejects(self) -> DataFrame:
+        return self.rejects.read().select("target", "response_id", "position", "run_id", "stage", "reason", "payload")
+
+    def _keep_valid(self, feed: Feed, checked: DataFrame, load: str) -> None:
+        """An outage must not empty a snapshot, so the old one stays unless some lookup succeeded."""
+        spec, records = feed.target, feed.valid(checked)
+        if not spec.snapshot:
+            self._append_new(spec, records, load)
+        elif not succeeded_lookups(checked).isEmpty():
+            snapshot = assign_ids(keep_first(records, spec.key, ARRIVAL), ARRIVAL, greatest_id(self.read(spec)))
+            self._replace(spec, snapshot.selectExpr(spec.columns))
+
+
+class Staging(StagingArea):
+    """A staging area of lake tables below one root.
 
     Every load has a label and writes its rows to a partition of that name. It takes no notice of that partition's
     earlier content, so repeating a load under the same label is safe wherever it had stopped.
@@ -32,12 +85,10 @@ class Staging:
     """
 
     def __init__(self, spark: SparkSession, root: str, archives: Mapping[TableSpec, DataFrame] | None = None) -> None:
-        self.spark = spark
-        self.root = root
+        super().__init__(spark, root)
         self.archives = dict(archives or {})
         if any(spec.snapshot for spec in self.archives):
             raise ValueError("A snapshot is replaced as a whole and cannot have an archive")
-        self.rejects = open_table(spark, f"{root}/rejects", ["target", LOAD])
         self._tables = {
             spec: open_table(spark, f"{root}/{spec.name}", [] if spec.snapshot else [LOAD]) for spec in STORED_TABLES
         }
@@ -45,22 +96,9 @@ class Staging:
     def table(self, spec: TableSpec) -> LakeTable:
         return self._tables[spec]
 
-    def ensure_tables(self) -> list[str]:
-        """Create the tables that are missing, leave the others alone, and name the stored tables created."""
-        self.rejects.create(f"{REJECTS_SCHEMA}, {LOAD} string")
-        return [
-            spec.name
-            for spec in STORED_TABLES
-            if self.table(spec).create(spec.staging_schema + ("" if spec.snapshot else f", {LOAD} string"))
-        ]
-
     def start_from(self, tables: Mapping[TableSpec, DataFrame]) -> None:
         """Replace the given tables with rows that already have their ids, such as a copy of another database."""
-
-        def take_over(spec: TableSpec, rows: DataFrame) -> None:
-            self.table(spec).overwrite(rows if spec.snapshot else rows.withColumn(LOAD, F.lit(INITIAL_LOAD)))
-
-        run_together(self.spark, [partial(take_over, spec, rows) for spec, rows in tables.items()])
+        run_together(self.spark, [partial(self._replace, spec, rows) for spec, rows in tables.items()])
 
     def with_loads(self, spec: TableSpec) -> DataFrame:
         """All rows of a table with their bookkeeping columns, such as the ``load`` that appended them."""
@@ -74,33 +112,15 @@ class Staging:
         rows = self.with_loads(spec)
         return (rows if load is None else rows.where(F.col(LOAD) == load)).selectExpr(spec.columns)
 
-    def read_rejects(self) -> DataFrame:
-        return self.rejects.read().select("target", "response_id", "position", "run_id", "stage", "reason", "payload")
+    def _create(self, spec: TableSpec) -> bool:
+        return self.table(spec).create(spec.staging_schema + ("" if spec.snapshot else f", {LOAD} string"))
 
-    def load(self, feed: Feed, responses: DataFrame, load: str) -> None:
-        """Check the responses about listed stocks, store their valid records and keep the rest as rejects."""
+    def _append_new(self, spec: TableSpec, records: DataFrame, load: str) -> None:
         if load == INITIAL_LOAD:
             raise ValueError(f"The label {INITIAL_LOAD} belongs to the rows that the tables started with")
-        checked = feed.check(responses, self.read(STOCK))
-        keep_valid = self._replace_snapshot if feed.target.snapshot else partial(self._append_new, load=load)
-        run_together(self.spark, [partial(keep_valid, feed, checked), partial(self.keep_rejects, feed, checked, load)])
-
-    def keep_rejects(self, feed: Feed, checked: DataFrame, load: str) -> None:
-        """Write the rejects of one load. They are few, so they are gathered into few files."""
-        rejects = rejects_of(checked, feed.target.name).hint("rebalance")
-        self.rejects.replace_partitions(rejects.withColumn(LOAD, F.lit(load)))
-
-    def _append_new(self, feed: Feed, checked: DataFrame, load: str) -> None:
-        spec = feed.target
         stored = self.with_loads(spec).where(F.col(LOAD) != load)
-        new = assign_ids(insertable(feed.valid(checked), stored, spec.key, ARRIVAL), ARRIVAL, greatest_id(stored))
+        new = assign_ids(insertable(records, stored, spec.key, ARRIVAL), ARRIVAL, greatest_id(stored))
         self.table(spec).replace_partitions(new.selectExpr(spec.columns).withColumn(LOAD, F.lit(load)))
 
-    def _replace_snapshot(self, feed: Feed, checked: DataFrame) -> None:
-        """An outage must not empty the table, so the old snapshot stays unless some lookup succeeded."""
-        if succeeded_lookups(checked).isEmpty():
-            return
-        spec = feed.target
-        table = self.table(spec)
-        snapshot = assign_ids(keep_first(feed.valid(checked), spec.key, ARRIVAL), ARRIVAL, greatest_id(table.read()))
-        table.overwrite(snapshot.selectExpr(spec.columns))
+    def _replace(self, spec: TableSpec, rows: DataFrame) -> None:
+        self.table(spec).overwrite(rows if spec.snapshot else rows.withColumn(LOAD, F.lit(INITIAL_LOAD)))

@@ -3,10 +3,9 @@
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import labels_where
 from quotemill.functions.json_values import read_json_as
 from quotemill.functions.symbols import fold_key, is_fractional
 from quotemill.ingest.feeds import INDICATOR_FEED, succeeded_lookups
@@ -86,17 +85,15 @@ def indicator_versions(responses: DataFrame, stock: DataFrame) -> DataFrame:
 def reload_changes(responses: DataFrame, stock: DataFrame, indicators: DataFrame) -> DataFrame:
     """What reloading the fundamentals from the newest run would add, remove and change. Nothing is written."""
     checked = INDICATOR_FEED.check(responses, stock)
-    outage = succeeded_lookups(checked).isEmpty()
-    return snapshot_changes(
-        indicators, indicators if outage else keep_first(INDICATOR_FEED.valid(checked), INDICATORS.key, ARRIVAL)
-    )
+    reloaded = keep_first(INDICATOR_FEED.valid(checked), INDICATORS.key, ARRIVAL)
+    return snapshot_changes(indicators, indicators if succeeded_lookups(checked).isEmpty() else reloaded)
 
 
 def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """The tickers that differ between two fundamentals snapshots."""
     attributes = INDICATORS.attribute_columns
     old, new = F.col("old"), F.col("new")
-    differing = F.array_join(labels_where({name: ~old[name].eqNullSafe(new[name]) for name in attributes}), ",")
+    differing = F.concat_ws(",", *[F.when(~old[name].eqNullSafe(new[name]), name) for name in attributes])
     change = F.when(old.isNull(), "added").when(new.isNull(), "removed").otherwise("changed")
     return (
         before.select("symbol", F.struct(attributes).alias("old"))
@@ -115,7 +112,7 @@ def snapshot_changes(before: DataFrame, after: DataFrame) -> DataFrame:
 def listing_spans(responses: DataFrame, stock: DataFrame) -> DataFrame:
     """When each symbol was first and last on the feed's list, which the stock table cannot tell as it never deletes."""
 
-    def listed_symbol(element):
+    def listed_symbol(element: Column) -> Column:
         symbol = read_json_as(element, "string")
         return F.when((F.length(symbol) <= SYMBOL.max_length) & ~is_fractional(symbol), symbol)
 

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.values import read_as
 from quotemill.ingest.replication import read_export
-from quotemill.operators.records import quoted
+from quotemill.functions.sql_text import quoted
 from quotemill.sources.files import read_files, write_files
 from quotemill.sources.raw_zone import added_columns, file_records, raw_folder, read_csv_folder, typed_records
 from quotemill.tables import TableSpec

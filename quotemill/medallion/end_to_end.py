@@ -4,7 +4,7 @@ from functools import partial
 
 from quotemill.ingest.extract import extract_stages
 from quotemill.ingest.replication import export_table
-from quotemill.ingest.staging import Staging
+from quotemill.ingest.staging import StagingArea
 from quotemill.medallion.bronze import replica_source
 from quotemill.medallion.lakehouse import Lakehouse
 from quotemill.plans.journal import Outcome
@@ -14,7 +14,7 @@ from quotemill.tables import STORED_TABLES, TableSpec
 
 
 def run_chain(
-    log_dir: str, staging: Staging, raw_root: str, lake: Lakehouse, label: str | None = None
+    log_dir: str, staging: StagingArea, raw_root: str, lake: Lakehouse, label: str | None = None
 ) -> list[Outcome]:
     """Run all nineteen steps, stopping at a failed one. Passing the ``label`` of a stopped chain completes it."""
     label = label or new_label()

@@ -5,7 +5,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.operators.records import quoted
+from quotemill.functions.sql_text import quoted
 from quotemill.runtime import materialize, union_all
 
 

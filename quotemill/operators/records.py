@@ -1,7 +1,7 @@
 """Binding loosely shaped records to declared columns, and checking the rules of those columns.
 
 A record is a pair of array columns, ``names`` and ``values``: the keys and values of a JSON object, or the header and
-cells of a CSV line.
+cells of a CSV line. Names are in lower case.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -10,39 +10,35 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import value_named
+from quotemill.functions.sql_text import literal, quoted, text_array
 from quotemill.tables import Field
 
 Reader = Callable[[Column, str], Column]
 
 
 def conform(records: DataFrame, fields: Sequence[Field], read: Reader) -> DataFrame:
-    """Add one typed column per field, and ``misfits``: the fields whose value ``read`` could not convert.
+    """Add one typed column per field, and ``misfits``: a comma-separated list of those that ``read`` cannot convert.
 
-    ``names`` must be in lower case. A field that the record lacks is null. Fields of one type are converted together
-    as an array, which keeps the plan small however wide the table is.
+    A field that the record lacks is null. Fields of one type are converted together as an array, which keeps the plan
+    small however wide the table is.
     """
-    aligned = values_in_order(text_array([field.name.lower() for field in fields]))
-    places: dict[str, list[int]] = {}
-    picks = []
-    for place, field in enumerate(fields):
-        same_type = places.setdefault(field.type, [])
-        picks.append(F.expr(f"_as_{field.type}[{len(same_type)}] AS {quoted(field.name)}"))
-        same_type.append(place)
+    given = {field: f"get(_aligned, {place})" for place, field in enumerate(fields)}
+    by_type: dict[str, list[Field]] = {}
+    for field in fields:
+        by_type.setdefault(field.type, []).append(field)
 
     def converted(data_type: str) -> Column:
-        given = F.expr(f"array({', '.join(f'get(_aligned, {place})' for place in places[data_type])})")
-        return F.transform(given, lambda value: read(value, data_type))
-
-    typed = {f"_as_{data_type}": converted(data_type) for data_type in places}
-    lost = {
-        field.name: f"{quoted(field.name)} IS NULL AND get(_aligned, {place}) IS NOT NULL"
-        for place, field in enumerate(fields)
-    }
+        values = F.expr(f"array({', '.join(given[field] for field in by_type[data_type])})")
+        return F.transform(values, lambda value: read(value, data_type))
+
+    typed = {f"_as_{data_type}": converted(data_type) for data_type in by_type}
+    picks = [f"_as_{field.type}[{by_type[field.type].index(field)}] AS {quoted(field.name)}" for field in fields]
+    lost = {field.name: f"{quoted(field.name)} IS NULL AND {given[field]} IS NOT NULL" for field in fields}
     return (
-        records.withColumn("_aligned", aligned)
+        records.withColumn("_aligned", values_in_order(_names_of(fields)))
         .withColumns(typed)
-        .select("*", *picks)
-        .withColumn("misfits", _texts_where(lost))
+        .selectExpr("*", *picks)
+        .withColumn("misfits", _listed_where(lost, ","))
         .drop("_aligned", *typed)
     )
 
@@ -55,18 +51,19 @@ def values_in_order(wanted: Column) -> Column:
 
 def unknown_names(fields: Sequence[Field]) -> Column:
     """The distinct names of a record that are no field's."""
-    return F.array_except("names", text_array([field.name.lower() for field in fields]))
+    declared = _names_of(fields)
+    return F.when(F.col("names") == declared, F.array()).otherwise(F.array_except("names", declared))
 
 
 def repeats_a_name(fields: Sequence[Field]) -> Column:
     """Whether a record names one of the fields twice."""
-    known = F.filter("names", lambda name: name.isin([field.name.lower() for field in fields]))
-    any_repeat = F.size(F.array_distinct("names")) < F.size("names")
-    return any_repeat & (F.size(F.array_distinct(known)) < F.size(known))
+    declared = _names_of(fields)
+    mentions = F.size(F.filter("names", lambda name: F.array_contains(declared, name)))
+    return (F.col("names") != declared) & (mentions > F.size(F.array_intersect("names", declared)))
 
 
 def violations(fields: Sequence[Field]) -> Column:
-    """A message for each broken rule of a typed row: required values, text lengths and finite numbers."""
+    """The rules that a typed row breaks, as text, or null: required values, text lengths and finite numbers."""
     rules = {}
     for field in fields:
         column = quoted(field.name)
@@ -76,24 +73,14 @@ def violations(fields: Sequence[Field]) -> Column:
             rules[f"{field.name} is over {field.max_length} long"] = f"length({column}) > {field.max_length}"
         if field.type == "double":
             rules[f"{field.name} is not finite"] = f"abs({column}) >= double('inf')"
-    return _texts_where(rules)
-
-
-def quoted(name: str) -> str:
-    """A column name as an identifier, safe even if it holds dots or backticks."""
-    return "`" + name.replace("`", "``") + "`"
-
-
-def text_array(texts: Sequence[str]) -> Column:
-    """A constant array of strings, handed to Spark in a single call."""
-    return F.expr(f"array({', '.join(map(_text, texts))})")
+    return F.nullif(_listed_where(rules, "; "), F.lit(""))
 
 
-def _texts_where(conditions: Mapping[str, str]) -> Column:
-    """The array of those texts whose SQL condition is true."""
-    choices = ", ".join(f"if({condition}, {_text(text)}, NULL)" for text, condition in conditions.items())
-    return F.expr(f"array_compact(CAST(array({choices}) AS array<string>))")
+def _names_of(fields: Sequence[Field]) -> Column:
+    return text_array([field.name.lower() for field in fields])
 
 
-def _text(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+def _listed_where(conditions: Mapping[str, str], separator: str) -> Column:
+    """Those texts whose SQL condition is true, joined."""
+    choices = [f"if({condition}, {literal(text)}, NULL)" for text, condition in conditions.items()]
+    return F.expr(f"concat_ws({', '.join([literal(separator), *choices])})")

@@ -3,12 +3,12 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import labels_where, median_of
+from quotemill.functions.arrays import median_of
 from quotemill.functions.times import market_clock, market_day, read_time
 from quotemill.functions.values import if_positive, read_double
 from quotemill.market.series import priced
 from quotemill.operators.ordered import with_position
-from quotemill.operators.records import quoted
+from quotemill.functions.sql_text import quoted
 from quotemill.runtime import local_frame, union_all
 
 CHANGE_TOLERANCE = 0.015
@@ -35,7 +35,8 @@ def quote_times(quotes: DataFrame) -> DataFrame:
 def broken_rules(quotes: DataFrame) -> DataFrame:
     """One row per quote and rule that its own fields break."""
     price, low, high = F.col("regularMarketPrice"), F.col("regularMarketDayLow"), F.col("regularMarketDayHigh")
-    stated_range = F.transform(F.split("regularMarketDayRange", " - "), read_double)
+    ends = F.col("range_ends")
+    stated_range = F.when(ends.isNotNull(), F.array(read_double(F.get(ends, 0)), read_double(F.get(ends, 1))))
     change_error = F.abs(price - F.col("regularMarketPreviousClose") - F.col("regularMarketChange"))
     rules = {
         "no_price": F.isnull(if_positive(price)),
@@ -45,7 +46,13 @@ def broken_rules(quotes: DataFrame) -> DataFrame:
         "range_text": low.isNotNull() & high.isNotNull() & (stated_range != F.array(low, high)),
         "change": change_error > CHANGE_TOLERANCE,
     }
-    return quotes.select("id", F.explode(labels_where(rules)).alias("rule"), "symbol").distinct()
+    verdicts = F.explode(F.array(*[F.when(is_broken, rule) for rule, is_broken in rules.items()]))
+    return (
+        quotes.withColumn("range_ends", F.split("regularMarketDayRange", " - ", 2))
+        .select("id", verdicts.alias("rule"), "symbol")
+        .where("rule IS NOT NULL")
+        .distinct()
+    )
 
 
 def spikes(quotes: DataFrame, reach: int = 3, factor: float = 4.0, block_size: int = QUOTES_PER_WINDOW) -> DataFrame:

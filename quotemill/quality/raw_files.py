@@ -6,10 +6,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import once
+from quotemill.functions.sql_text import text_array
 from quotemill.functions.values import read_as
 from quotemill.medallion.bronze import with_lake_types
-from quotemill.operators.keys import without_copies
-from quotemill.operators.records import text_array, values_in_order
+from quotemill.operators.records import values_in_order
 from quotemill.runtime import materialize, union_all
 from quotemill.sources.lake import LakeTable
 from quotemill.sources.raw_zone import file_lines, file_records, of_stored_tables, raw_folder, typed_records
@@ -113,22 +113,25 @@ def reconcile(files: DataFrame, tables: Mapping[TableSpec, DataFrame], mismatche
 def export_statuses(files: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     """For each id of a table or of its export: stored_only, export_only, same or different.
 
-    An id's records agree with the stored row if the least and the greatest of them both do, so they are reduced to
-    those two before the join, however often the id repeats.
+    Rows are compared by a 64-bit checksum of their values and nulls, so that only ids and checksums are shuffled, in
+    one aggregate that no repeated id can crowd.
     """
-    row = F.struct(spec.columns[1:])
-    exported = (
-        typed_records(file_records(files, spec), spec)
-        .groupBy("id")
-        .agg(F.min(row).alias("least"), F.max(row).alias("greatest"))
-    )
+    checksum = F.expr(
+        f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in spec.columns[1:])})"
+    ).alias("checksum")
     texts = [field.name for field in spec.fields if field.type == "string"]
-    typed = with_lake_types(without_copies(stored, "id"), spec).replace("", None, texts)
+    sides = {
+        "stored": with_lake_types(stored, spec).replace("", None, texts),
+        "export": typed_records(file_records(files, spec), spec),
+    }
     status = (
-        F.when(F.isnull("least"), "stored_only")
-        .when(F.isnull("stored"), "export_only")
-        .when(F.expr("stored = least AND stored = greatest"), "same")
+        F.when(F.every("is_stored"), "stored_only")
+        .when(~F.some("is_stored"), "export_only")
+        .when(F.min("checksum") == F.max("checksum"), "same")
         .otherwise("different")
     )
-    compared = typed.select("id", row.alias("stored")).join(exported, "id", "full").where("id IS NOT NULL")
-    return compared.select(F.lit(spec.name).alias("table_name"), "id", status.alias("status"))
+    both = union_all(
+        rows.select(once(F.col("id")).alias("id"), checksum, F.lit(side == "stored").alias("is_stored"))
+        for side, rows in sides.items()
+    )
+    return both.where("id IS NOT NULL").groupBy(F.lit(spec.name).alias("table_name"), "id").agg(status.alias("status"))

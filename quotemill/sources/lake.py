@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
-from quotemill.operators.records import quoted
+from quotemill.functions.sql_text import quoted
 from quotemill.runtime import scratch_folder
 from quotemill.sources.folders import Folder
 

@@ -5,6 +5,8 @@ import pytest
 from hypothesis import HealthCheck, Phase, settings
 from pyspark.sql import SparkSession
 
+from quotemill.runtime import new_label
+from quotemill.sources.jdbc import Database
 from tests.odd_tables import odd_tables
 from tests.rows import write_inputs
 
@@ -56,3 +58,10 @@ def data_root() -> Path:
 @pytest.fixture(scope="session")
 def odd_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("odd"), **odd_tables())
+
+
+@pytest.fixture
+def empty_database(spark) -> Database:
+    """An in-memory Derby database inside the test's own process; no server is started."""
+    spark.sparkContext.setSystemProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return Database(spark, f"jdbc:derby:memory:{new_label()};create=true", connections=4)

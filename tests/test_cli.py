@@ -1,10 +1,11 @@
+import pyarrow.parquet as pq
 import pytest
 
 from quotemill.cli import main
 from quotemill.runtime import new_label
 from quotemill.sources.lake import open_table
 from tests.comparison import assert_rows
-from tests.rows import response, write_inputs
+from tests.rows import arrow_table, quote, response, write_inputs
 
 NAME = ' Alfa, "A"\nS\\A '
 
@@ -41,3 +42,12 @@ def test_a_failed_step_fails_the_command(run, option):
 def test_a_query_can_be_written_out(spark, run, odd_dir, tmp_path):
     assert run(f"query stock_tickers --data {odd_dir} --to @result") == 0
     assert spark.read.parquet(str(tmp_path / "result")).count() == 21
+
+
+def test_a_stream_catches_up_with_its_inbox(spark, run, tmp_path):
+    (tmp_path / "inbox").mkdir()
+    pq.write_table(arrow_table("stock_quotes", [quote("A", "2024-04-01T15:00:00Z")]), tmp_path / "inbox/1.parquet")
+    assert run("stream bars --inbox @inbox --to @bars --checkpoint @progress") == 0
+    assert_rows(open_table(spark, str(tmp_path / "bars")).read().select("symbol", "quotes"), [("A", 1)])
+    with pytest.raises(SystemExit, match="needs --stock"):
+        run("stream silver-quotes --inbox @inbox --to @silver --checkpoint @other")

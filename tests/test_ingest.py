@@ -1,5 +1,6 @@
 import pytest
 
+from quotemill.ingest.database_staging import DatabaseStaging
 from quotemill.ingest.extract import extract, extract_by_run
 from quotemill.ingest.feeds import INDICATOR_FEED, QUOTE_FEED, SYMBOL_FEED, check_quotes
 from quotemill.ingest.queries import collect_rejects
@@ -99,8 +100,10 @@ def two_runs(tmp_path) -> str:
     )
 
 
-def test_one_load_sees_all_symbols_before_any_quote(spark, two_runs, tmp_path):
-    staging = Staging(spark, str(tmp_path / "staging"))
+@pytest.mark.parametrize("place", ["lake", "database"])
+def test_one_load_sees_all_symbols_before_any_quote(spark, empty_database, two_runs, tmp_path, place):
+    root = str(tmp_path / "staging")
+    staging = Staging(spark, root) if place == "lake" else DatabaseStaging(empty_database, root)
     assert [outcome.rows for outcome in extract(two_runs, staging)] == [2, 4, 1, 0]
     assert_rows(staging.read(QUOTES).select("regularMarketPrice"), [(1.0,), (2.0,), (3.0,), (5.0,)])
 
