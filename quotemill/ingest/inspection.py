@@ -21,7 +21,7 @@ from quotemill.ingest.responses import ARRIVAL, list_elements, open_envelopes
 from quotemill.ingest.staging import Staging
 from quotemill.operators.keys import assign_ids, greatest_id, insertable, keep_first
 from quotemill.operators.records import conform, unknown_names, violations
-from quotemill.runtime import scratch_folder, union_all
+from quotemill.runtime import materialize, scratch_folder, union_all
 from quotemill.sources.inputs import read_input
 from quotemill.tables import DIVIDENDS, INDICATORS, QUOTES, STOCK, STORED_TABLES
 
@@ -114,7 +114,7 @@ def first_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
 def unstored_dividends(spark: SparkSession, data_dir: str) -> DataFrame:
     """Those of the first dividends whose key the stored table lacks."""
     stored = read_input(spark, data_dir, DIVIDENDS.name)
-    return insertable(_valid_dividends(spark, data_dir), stored, DIVIDENDS.key, ARRIVAL).select(*_DIVIDEND)
+    return insertable(materialize(_valid_dividends(spark, data_dir)), stored, DIVIDENDS.key, ARRIVAL).select(*_DIVIDEND)
 
 
 def numbered_dividends(spark: SparkSession, data_dir: str) -> DataFrame:

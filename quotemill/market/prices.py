@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quotemill.functions.arrays import let
 from quotemill.functions.values import if_positive
 from quotemill.market.series import by_day, closes, priced
 from quotemill.operators.ordered import ordinals, value_ranks
@@ -100,13 +101,11 @@ def trends(quotes: DataFrame) -> DataFrame:
         part = F.transform("moves", lambda move: F.greatest(move * sign, F.lit(0.0)))
         return F.array_prepend(smoothed(part, 1 / 14, F.size(close)), F.lit(None).cast("double"))
 
-    series = history.select("symbol", "days.market_day", "days.close").withColumn("moves", moves).withColumns(
-        {
-            "ema_12": smoothed(close, 2 / 13, F.size(close)),
-            "ema_26": smoothed(close, 2 / 27, F.size(close)),
-            "gain": smoothed_part(1),
-            "loss": smoothed_part(-1),
-        }
+    series = (
+        history.select("symbol", "days.market_day", "days.close")
+        .withColumn("moves", moves)
+        .withColumns({f"ema_{days}": smoothed(close, 2 / (days + 1), F.size(close)) for days in (12, 26)})
+        .withColumns({"gain": smoothed_part(1), "loss": smoothed_part(-1)})
     )
     daily = series.select("symbol", F.inline(F.arrays_zip("market_day", "close", "ema_12", "ema_26", "gain", "loss")))
     return daily.withColumn("rsi_14", 100 * F.try_divide("gain", F.col("gain") + F.col("loss"))).drop("gain", "loss")
@@ -117,13 +116,13 @@ def smoothed(values: Column, weight: float, longest: Column) -> Column:
 
     The recurrence is solved as a prefix scan: each step doubles how many earlier values every element includes.
     """
-    steps = F.sequence(F.lit(0), F.floor(F.log2(longest)).cast("int"))
+    reaches = F.transform(F.sequence(F.lit(0), F.floor(F.log2(longest))), lambda step: F.pow(2, step).cast("int"))
     own_share = F.transform(values, lambda value, at: F.when(at == 0, value).otherwise(value * weight))
 
-    def reach_back(partial: Column, step: Column) -> Column:
-        reach = F.pow(2, step).cast("int")
-        earlier = F.concat(F.array_repeat(F.lit(0.0), reach), partial)
-        decay = F.pow(1 - weight, reach)
-        return F.zip_with(partial, F.slice(earlier, 1, F.size(partial)), lambda own, other: own + decay * other)
+    def reach_back(sums: Column, reach: Column) -> Column:
+        def add_earlier(decay: Column) -> Column:
+            return F.transform(sums, lambda own, at: own + decay * F.coalesce(F.get(sums, at - reach), F.lit(0.0)))
 
-    return F.aggregate(steps, own_share, reach_back)
+        return let(F.pow(1 - weight, reach), add_earlier)
+
+    return F.aggregate(reaches, own_share, reach_back)

@@ -40,6 +40,11 @@ class Lakehouse:
         written = self.table(name).overwrite(rows)
         return written.publish(f"{self.database}.{table}") if layer == "gold" else written.read()
 
+    def build(self, name: str) -> DataFrame:
+        """Rebuild one silver or gold table from the tables below it."""
+        model = MODELS[name]
+        return self.write(name, model.build(*map(self.read, model.inputs)))
+
     def journal(self, label: str) -> Journal:
         return Journal(self.spark, f"{self.root}/journal/{label}")
 
@@ -63,8 +68,7 @@ class Lakehouse:
             return self.write(name, source(spec)).count()
 
         def derive(name: str) -> int:
-            model = MODELS[name]
-            return self.write(name, model.build(*map(self.read, model.inputs))).count()
+            return self.build(name).count()
 
         steps = [Step(name, partial(load, name, spec)) for name, spec in BRONZE_TABLES.items()]
         steps += [Step(name, partial(derive, name), model.inputs) for name, model in MODELS.items()]

@@ -12,6 +12,7 @@ from quotemill.runtime import materialize
 BUY_RATINGS = ("strong_buy", "buy")
 OTHER_RATINGS = ("hold", "underperform", "sell")
 CATEGORIES = ("country", "sector", "industry")
+NUMBERS = ("employes", "dy", "pegRatio", "ebitda", "debt", "earningsGrowth")
 
 HASHED_FEATURES = 1 << 12
 PRIOR_STRENGTH = 4.0
@@ -33,7 +34,8 @@ def buy_probabilities(indicators: DataFrame) -> DataFrame:
         *[value.alias(name) for name, value in measures.items()],
     )
     teaches = F.col("label").isNotNull() & ~F.col("held_out")
-    quartiles = [F.percentile_approx(name, [0.25, 0.5, 0.75]).alias(name) for name in measures]
+    # On this grid the distinct values are few, and unlike a sketch the result is the same in every partitioning.
+    quartiles = [F.percentile(F.round(name, 3), [0.25, 0.5, 0.75]).alias(name) for name in measures]
     facts = (
         stocks.where(teaches)
         .agg(F.count("*").alias("rated"), F.count_if(F.col("label") == 1).alias("buys"), *quartiles)
@@ -54,14 +56,8 @@ def buy_probabilities(indicators: DataFrame) -> DataFrame:
 
 
 def _measures() -> dict[str, Column]:
-    """Sizes span many orders of magnitude and can be negative, hence the inverse hyperbolic sine."""
-    sizes = {name: F.asinh(name) for name in ("employes", "pegRatio", "ebitda", "debt")}
-    return {
-        **sizes,
-        "dy": F.col("dy"),
-        "earningsGrowth": F.col("earningsGrowth"),
-        "leverage": F.asinh(F.try_divide("debt", "ebitda")),
-    }
+    """Values span many orders of magnitude and can be negative, hence the inverse hyperbolic sine."""
+    return {name: F.asinh(name) for name in NUMBERS} | {"leverage": F.asinh(F.try_divide("debt", "ebitda"))}
 
 
 def _standardized(value: Column, quartiles: list[float] | None) -> Column:

@@ -33,7 +33,7 @@ def volume_forecasts(quotes: DataFrame, first_day: date = FIRST_FORECAST_DAY) ->
         training = past.select(array_to_vector("signals").alias("features"), "label")
         weights = LinearRegression(solver="normal", regParam=1e-3).fit(training).coefficients
         correction = sum(float(weight) * F.col("signals")[at] for at, weight in enumerate(weights))
-        # The median error as intercept minimises absolute rather than squared errors.
+        # The median error as intercept minimises absolute errors. Two decimals keep its distinct values few.
         correction += past.agg(F.median(F.round(F.col("label") - correction, 2))).first()[0]
 
     # Nine decimals hide the order in which tasks happened to add up the regression's sums.

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from quotemill.functions.symbols import fold_key
 
 ID_LANES = 8192
+SIEVE_SLOTS = 1 << 20
 
 
 def folded_key(key: Sequence[str]) -> dict[str, Column]:
@@ -41,21 +42,31 @@ def keep_first(rows: DataFrame, key: Sequence[str], arrival: Sequence[str], *amo
     return first_per_group(rows, [*folded_key(key).values(), on_its_own], [*arrival, *among_copies])
 
 
-def absent_from(rows: DataFrame, stored: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The rows whose key is not stored. Only the key columns of ``stored`` are read.
+def could_collide(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Sieve out, before any shuffle, most stored rows that share no key with ``incoming``.
 
-    Rows with a null key part bypass the join, in which they would all hash to one task per symbol.
+    A load covers few of the times in a long history, so the sieve is the set of hashes of the key's last part.
+    ``SIEVE_SLOTS`` bounds that broadcast; a load that fills all slots merely lets every row through.
     """
-    folded = folded_key(key)
-    taken = stored.where(has_whole_key(key)).withColumns(folded).select(*folded).distinct()
-    keyed = rows.where(has_whole_key(key)).withColumns(folded).join(taken, list(folded), "left_anti")
-    return keyed.select(rows.columns).unionByName(rows.where(~has_whole_key(key)))
+    slot = F.pmod(F.xxhash64(fold_key(F.col(key[-1]))), F.lit(SIEVE_SLOTS))
+    sieve = F.broadcast(incoming.select(slot.alias("_slot")).distinct())
+    return stored.join(sieve, slot == F.col("_slot"), "left_semi")
 
 
 def insertable(incoming: DataFrame, stored: DataFrame, key: Sequence[str], arrival: Sequence[str]) -> DataFrame:
-    """The rows that inserting ``incoming`` one by one, in order of arrival, would add to ``stored``."""
-    firsts = first_per_group(incoming.where(has_whole_key(key)), list(folded_key(key).values()), arrival)
-    return absent_from(firsts, stored, key).unionByName(incoming.where(~has_whole_key(key)))
+    """The rows that inserting ``incoming`` one by one, in order of arrival, would add to ``stored``.
+
+    Only the key columns of ``stored`` are read, and one shuffle of ``incoming`` serves both its de-duplication and the
+    join. Rows with a null key part bypass both, as they would all hash to one task per symbol.
+    """
+    folded = folded_key(key)
+
+    def keyed(rows: DataFrame) -> DataFrame:
+        return rows.where(has_whole_key(key)).withColumns(folded)
+
+    taken = keyed(could_collide(stored, incoming, key)).select(*folded).distinct()
+    new = first_per_group(keyed(incoming), list(folded), arrival).join(taken, list(folded), "left_anti")
+    return new.drop(*folded).unionByName(incoming.where(~has_whole_key(key)))
 
 
 def greatest_id(stored: DataFrame) -> int:

@@ -37,7 +37,7 @@ def run_stages(
     outcomes = journal.built()
 
     def attempt(step: Step) -> Outcome:
-        if any(outcomes[name].status != BUILT for name in step.needs):
+        if any(outcomes[name].status != BUILT for name in step.needs if name in outcomes):
             return _noted(journal, Outcome(step.name, SKIPPED, journal.attempt))
         spark.sparkContext.setJobDescription(step.name)
         started = time.monotonic()

@@ -8,7 +8,7 @@ from quotemill.functions.json_values import content, json_type, members
 from quotemill.ingest.feeds import QUOTE_FEED
 from quotemill.ingest.responses import ARRIVAL, sound_elements
 from quotemill.operators.joins import look_up
-from quotemill.operators.keys import folded_key, has_whole_key
+from quotemill.operators.keys import could_collide, folded_key, has_whole_key
 from quotemill.operators.ordered import in_slices, over_earlier, running_sum
 from quotemill.tables import QUOTES
 
@@ -52,7 +52,8 @@ def ignored_corrections(responses: DataFrame, stock: DataFrame, stored: DataFram
 
     items = keyed(QUOTE_FEED.valid(QUOTE_FEED.check(responses, stock)))
     first_offered = items.groupBy(*key).agg(F.min(F.struct(*ARRIVAL, price))[price].alias("first_price"))
-    first_stored = keyed(stored).groupBy(*key).agg(F.min_by(price, "id").alias("stored_price"), F.min("id").alias("id"))
+    rivals = keyed(could_collide(stored, items, QUOTES.key))
+    first_stored = rivals.groupBy(*key).agg(F.min_by(price, "id").alias("stored_price"), F.min("id").alias("id"))
     was_stored = F.isnotnull("id")
     holders = first_offered.join(first_stored, list(key), "left").select(
         *key,

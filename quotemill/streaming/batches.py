@@ -67,11 +67,11 @@ def start_batches(
     return writer.option("checkpointLocation", settings.checkpoint).start()
 
 
-def start_aggregate(aggregate: DataFrame, handle: Handler, settings: StreamSettings, mode: str) -> StreamingQuery:
-    """:func:`start_batches` for a streaming aggregate, whose state goes to RocksDB rather than the heap.
+def start_aggregate(aggregate: DataFrame, handle: Handler, settings: StreamSettings) -> StreamingQuery:
+    """Call ``handle`` with all rows of a streaming aggregate after each batch. Its state goes to RocksDB.
 
-    Spark turns adaptive execution off inside a stateful stream. Each batch is therefore written to the shared folder
-    and read by the caller's session, where it can be used twice and joins go by actual sizes.
+    Spark turns adaptive execution off inside a stateful stream. The rows are therefore written to the shared folder
+    and read by the caller's session, where joins go by actual sizes.
     """
     spark = aggregate.sparkSession
     current_batch = scratch_folder(spark, "batch")
@@ -81,7 +81,7 @@ def start_aggregate(aggregate: DataFrame, handle: Handler, settings: StreamSetti
         handle(read_files(spark, current_batch, "parquet", batch.schema), label)
 
     with _state_on_disk(spark):
-        return start_batches(aggregate, hand_over, settings, mode)
+        return start_batches(aggregate, hand_over, settings, "complete")
 
 
 @contextmanager
@@ -113,13 +113,6 @@ def append_unseen(table: LakeTable, rows: DataFrame, identity: Sequence[str], la
     table.replace_partitions(unseen.hint("rebalance", PERIOD))
 
 
-def upsert_periods(table: LakeTable, updates: DataFrame, key: Sequence[str]) -> None:
-    """Replace or add rows by key, reading and rewriting only the periods that they belong to."""
-    table.create(updates.schema)
-    unchanged = table.read().where(touched(updates)).join(updates, list(key), "left_anti")
-    table.replace_partitions(updates.unionByName(unchanged).hint("rebalance", PERIOD))
-
-
 def replay_input(
     spark: SparkSession, data_dir: str, name: str, columns: Sequence[str] = ("*",), batches: int = 3
 ) -> DataFrame:

@@ -14,7 +14,7 @@ from quotemill.ingest.staging import LOAD, Staging
 from quotemill.medallion.bronze import with_lake_types
 from quotemill.medallion.lakehouse import Lakehouse
 from quotemill.medallion.models import SILVER_QUOTE_SOURCES, listed_quotes, profile_sightings, stock_directory
-from quotemill.operators.keys import absent_from, assign_ids, greatest_id, keep_first, without_copies
+from quotemill.operators.keys import assign_ids, greatest_id, insertable, keep_first, without_copies
 from quotemill.runtime import materialize, run_together, union_all
 from quotemill.sources.lake import LakeTable, open_table
 from quotemill.sources.raw_zone import added_columns, file_records, of_stored_tables, typed_records
@@ -51,10 +51,9 @@ def start_quote_ingestion(
 
     def merge_quotes(valid: DataFrame) -> None:
         offered = valid.drop("run_id").withColumn(LOAD, F.when(time.isNull(), by_fetch).otherwise(by_key))
-        hit = touched(offered, LOAD)
         quotes = staging.with_loads(QUOTES)
-        settled = quotes.where(~F.col(LOAD).startswith(STREAMED)).withColumn(LOAD, by_key).where(hit)
-        rivals = union_all([quotes.where(hit), absent_from(offered, settled, QUOTES.key)])
+        settled = quotes.where(~F.col(LOAD).startswith(STREAMED))
+        rivals = union_all([quotes.where(touched(offered, LOAD)), insertable(offered, settled, QUOTES.key, ARRIVAL)])
         winners = keep_first(rivals.withColumnRenamed("id", "given_id"), QUOTES.key, ARRIVAL, F.isnull("given_id"))
         numbered = assign_ids(winners, ARRIVAL, greatest_id(quotes)).withColumn("id", F.coalesce("given_id", "id"))
         staging.table(QUOTES).replace_partitions(numbered.drop("given_id").hint("rebalance", LOAD))
@@ -130,4 +129,4 @@ def start_gold_stock(quotes: DataFrame, stock: DataFrame, lake: Lakehouse, setti
     def publish(sightings: DataFrame, _: str) -> None:
         lake.write("gold.stock", stock_directory(stock, sightings))
 
-    return start_aggregate(profile_sightings(with_lake_types(quotes, QUOTES)), publish, settings, "complete")
+    return start_aggregate(profile_sightings(with_lake_types(quotes, QUOTES)), publish, settings)

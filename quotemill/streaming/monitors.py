@@ -11,16 +11,7 @@ from quotemill.ingest.responses import sound_elements
 from quotemill.market.series import dated, priced
 from quotemill.runtime import materialize
 from quotemill.sources.lake import open_table
-from quotemill.streaming.batches import (
-    BATCH,
-    PERIOD,
-    StreamSettings,
-    append_unseen,
-    start_aggregate,
-    start_batches,
-    touched,
-    upsert_periods,
-)
+from quotemill.streaming.batches import BATCH, PERIOD, StreamSettings, append_unseen, start_batches, touched
 
 ALERT_PERCENT = 5.0
 
@@ -67,24 +58,35 @@ def start_price_alerts(
 ) -> StreamingQuery:
     """Maintain one alert per symbol, market day and direction in which the price moved by ``percent`` or more.
 
-    An alert consists of extremes only, which a repeated quote cannot change, so the alerts are all the state needed.
+    An alert consists of extremes only. Merging a quote into it twice changes nothing, so no ids need remembering.
     """
-    change = F.col("regularMarketChangePercent")
-    first = F.min(F.struct("quote_time", "id"))
-    key = ["symbol", "market_day", "direction"]
-    alerts = (
-        dated(quotes.where((change >= percent) | (change <= -percent)))
-        .withColumn("direction", F.when(change > 0, "up").otherwise("down"))
-        .groupBy(key)
-        .agg(
-            first.id.alias("first_id"),
-            first.quote_time.alias("first_time"),
-            F.max_by(change, F.abs(change)).alias("peak_percent"),
+    table = open_table(quotes.sparkSession, path, [PERIOD])
+    first = F.min(F.struct("first_time", "first_id"))
+
+    def merge(triggers: DataFrame, _: str) -> None:
+        table.create(triggers.schema)
+        alerts = (
+            triggers.unionByName(table.read().where(touched(triggers)))
+            .groupBy("symbol", "market_day", "direction", PERIOD)
+            .agg(
+                first.first_id.alias("first_id"),
+                first.first_time.alias("first_time"),
+                F.max_by("peak_percent", F.abs("peak_percent")).alias("peak_percent"),
+            )
         )
-        .withColumn(PERIOD, settings.period_of(F.col("market_day")))
+        table.replace_partitions(alerts.hint("rebalance", PERIOD))
+
+    change = F.col("regularMarketChangePercent")
+    one_alert_each = dated(quotes.where((change >= percent) | (change <= -percent))).select(
+        "symbol",
+        "market_day",
+        F.when(change > 0, "up").otherwise("down").alias("direction"),
+        F.col("id").alias("first_id"),
+        F.col("quote_time").alias("first_time"),
+        change.alias("peak_percent"),
+        settings.period_of(F.col("market_day")).alias(PERIOD),
     )
-    table = open_table(quotes.sparkSession, path, [PERIOD])
-    return start_aggregate(alerts, lambda updates, _: upsert_periods(table, updates, key), settings, "update")
+    return start_batches(one_alert_each, merge, settings)
 
 
 def _start_summary(

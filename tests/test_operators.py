@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.operators.components import connected_components
 from quotemill.operators.joins import latest_before, upsert
-from quotemill.operators.keys import assign_ids, insertable
+from quotemill.operators.keys import assign_ids, could_collide, insertable
 from quotemill.operators.latest import latest_and_undated
 from quotemill.operators.ordered import (
     exact_median,
@@ -47,6 +47,12 @@ def test_loading_in_two_parts_equals_inserting_one_by_one(spark, keys, cut):
     assert {row[2] for row in load(rows, stored)} == {at for _, time, at in rows if not time}
 
 
+def test_the_sieve_keeps_every_rival_and_little_else(spark):
+    stored = spark.range(5000).selectExpr("'A' AS symbol", "concat('t', id) AS time")
+    incoming = local_frame(spark, [("a", "T7 "), ("B", "t8"), ("A", None)], "symbol string, time string")
+    assert_rows(could_collide(stored, incoming, KEY), [("A", "t7"), ("A", "t8")])
+
+
 def test_ids_are_unique_above_the_given_one_and_independent_of_partitioning(spark, split_spark):
     def ids(session):
         return rows_of(assign_ids(session.range(30_000).toDF("n"), ["n"], above=5_000_000_000))

@@ -12,7 +12,7 @@ from quotemill.market.series import closes
 from quotemill.medallion.bronze import export_log_source
 from quotemill.medallion.models import listed_quotes, stock_profiles
 from quotemill.operators.joins import look_up
-from quotemill.operators.keys import absent_from, without_copies
+from quotemill.operators.keys import insertable, without_copies
 from quotemill.runtime import shared_folder
 from quotemill.sources.inputs import read_input, read_inputs
 from quotemill.tables import QUOTES
@@ -49,7 +49,7 @@ def test_the_stock_directory_scans_the_quotes_once(spark, plan_of, odd_dir):
 
 
 def test_loading_reads_only_the_keys_of_the_history(plan_of, quotes):
-    assert set(QUOTES.key) in columns_read(plan_of(absent_from(quotes, quotes, QUOTES.key)))
+    assert set(QUOTES.key) in columns_read(plan_of(insertable(quotes, quotes, QUOTES.key, ["id"])))
 
 
 def test_copies_and_leader_boards_are_cut_before_the_shuffle(spark, plan_of, quotes, odd_dir):

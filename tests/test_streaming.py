@@ -148,7 +148,7 @@ def test_a_replayed_aggregate_runs_in_batches_on_rocksdb_and_leaves_the_session_
     totals, settings_before = [], spark.conf.getAll
     counted = replay_input(spark, odd_dir, "stock").groupBy().count()
     settings = StreamSettings(str(tmp_path))
-    stream = start_aggregate(counted, lambda batch, _: totals.append(batch.first()[0]), settings, "complete")
+    stream = start_aggregate(counted, lambda batch, _: totals.append(batch.first()[0]), settings)
     stream.awaitTermination()
     assert totals == [7, 14, 21]
     assert "rocksdb" in stream.lastProgress.json
