@@ -63,16 +63,15 @@ def poll(spark: SparkSession, arguments: Arguments) -> None:
     """Poll the four feeds and append their answers to the response logs."""
     token = os.environ.get(TOKEN_VARIABLE, "")
 
-    def service(endpoint: str | None, over_http: Callable, otherwise: Callable | None = None) -> Service:
-        if endpoint:
-            return Service(over_http, endpoint, token, arguments.connections)
-        return Service(otherwise, connections=arguments.connections)
+    def provider(endpoint: str | None, over_http: Callable, otherwise: Callable) -> Service:
+        """Fundamentals and dividends come from another party, which must not see the quote service's token."""
+        return Service(over_http if endpoint else otherwise, endpoint or "", connections=arguments.connections)
 
     services = Services(
-        listing=service(arguments.listing_url, transports.http_text),
-        quotes=service(arguments.quote_url, transports.http_text),
-        indicators=service(arguments.indicator_url, transports.http_text, transports.yfinance_attributes),
-        dividends=service(arguments.dividend_url, transports.http_series, transports.yfinance_dividends),
+        listing=Service(transports.http_text, arguments.listing_url, token, arguments.connections),
+        quotes=Service(transports.http_text, arguments.quote_url, token, arguments.connections),
+        indicators=provider(arguments.indicator_url, transports.http_text, transports.yfinance_attributes),
+        dividends=provider(arguments.dividend_url, transports.http_series, transports.yfinance_dividends),
     )
     staging = _staging(spark, arguments)
     staging.ensure_tables()
@@ -101,9 +100,9 @@ def refresh(spark: SparkSession, arguments: Arguments) -> list[Outcome]:
 
 
 def chain(spark: SparkSession, arguments: Arguments) -> list[Outcome]:
-    """Run ingestion, export and refresh in one go."""
+    """Ingest the new runs, export and refresh in one go."""
     lake = Lakehouse(spark, arguments.lake, arguments.database)
-    return run_chain(arguments.logs, _staging(spark, arguments), arguments.raw, lake, _label(arguments))
+    return run_chain(arguments.logs, _staging(spark, arguments), arguments.raw, lake, _label(arguments), by_run=True)
 
 
 def cut(spark: SparkSession, arguments: Arguments) -> None:
@@ -194,7 +193,7 @@ def build_parser() -> argparse.ArgumentParser:
         options.add_argument("--database", default="gold", help="catalog database of the gold tables")
         options.add_argument("--label", help="the label of a stopped job, to complete it")
 
-    options = command(poll, "staging", "logs", epilog=f"The access token is read from {TOKEN_VARIABLE}.")
+    options = command(poll, "staging", "logs", epilog=f"The quote service's token is read from {TOKEN_VARIABLE}.")
     options.add_argument("--listing-url", required=True, help="address of the symbol list")
     options.add_argument("--quote-url", required=True, help="address to which a symbol is appended")
     options.add_argument("--indicator-url", help="address to which a ticker is appended (default: yfinance)")

@@ -15,23 +15,22 @@ from quotemill.sources.inputs import read_input
 
 
 def extract(log_dir: str, staging: StagingArea, load: str | None = None) -> list[Outcome]:
-    """Load all responses in ``log_dir`` as one load. Passing the label of a stopped load completes it."""
-    load = load or new_label()
-    journal = Journal(staging.spark, f"{staging.root}/journal/{load}")
-    return run_stages(staging.spark, extract_stages(log_dir, staging, load), journal)
+    """Create missing tables and load all responses in ``log_dir`` as one load.
 
-
-def extract_stages(log_dir: str, staging: StagingArea, load: str) -> list[list[Step]]:
-    """The steps of :func:`extract`, for jobs that carry on after them. Missing staging tables are created."""
+    Passing the label of a stopped load completes it.
+    """
+    spark, load = staging.spark, load or new_label()
     staging.ensure_tables()
-    logs = {feed: read_input(staging.spark, log_dir, feed.log) for feed in FEEDS}
-    return _load_stages(staging, logs, load, prefix="staging")
+    logs = {feed: read_input(spark, log_dir, feed.log) for feed in FEEDS}
+    journal = Journal(spark, f"{staging.root}/journal/loads/{load}")
+    return run_stages(spark, _load_stages(staging, logs, load, prefix="staging"), journal)
 
 
 def extract_by_run(log_dir: str, staging: StagingArea, journal: Journal | None = None) -> dict[int, list[Outcome]]:
     """Load the extraction runs in ``log_dir`` one after the other, each as a load of its own.
 
     Runs that the journal has as complete are left out, so this both resumes after a stop and picks up new runs.
+    A run must therefore have finished landing before it is loaded.
     """
     spark = staging.spark
     journal = journal or Journal(spark, f"{staging.root}/journal/runs")

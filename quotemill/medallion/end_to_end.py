@@ -1,8 +1,9 @@
 """The whole chain in one job: feed responses, staging, raw CSV, bronze, silver and gold."""
 
 from functools import partial
+from itertools import chain
 
-from quotemill.ingest.extract import extract_stages
+from quotemill.ingest.extract import extract, extract_by_run
 from quotemill.ingest.replication import export_table
 from quotemill.ingest.staging import StagingArea
 from quotemill.medallion.bronze import replica_source
@@ -14,9 +15,12 @@ from quotemill.tables import STORED_TABLES, TableSpec
 
 
 def run_chain(
-    log_dir: str, staging: StagingArea, raw_root: str, lake: Lakehouse, label: str | None = None
+    log_dir: str, staging: StagingArea, raw_root: str, lake: Lakehouse, label: str | None = None, by_run: bool = False
 ) -> list[Outcome]:
-    """Run all nineteen steps, stopping at a failed one. Passing the ``label`` of a stopped chain completes it."""
+    """Run every step, stopping at a failed one. Passing the ``label`` of a stopped chain completes it.
+
+    All responses make one load. With ``by_run``, which suits logs that keep growing, only new runs are loaded.
+    """
     label = label or new_label()
 
     def export(spec: TableSpec) -> int:
@@ -24,10 +28,10 @@ def run_chain(
         export_table(rows, spec, raw_root)
         return rows.count()
 
-    stages = [
-        *extract_stages(log_dir, staging, label),
-        [Step(f"raw.{spec.name}", partial(export, spec)) for spec in STORED_TABLES],
-        *lake.refresh_stages(replica_source(lake.spark, raw_root)),
+    loads = extract_by_run(log_dir, staging).values() if by_run else [extract(log_dir, staging, label)]
+    exports = [Step(f"raw.{spec.name}", partial(export, spec)) for spec in STORED_TABLES]
+    return [
+        *chain.from_iterable(loads),
+        *run_stages(lake.spark, [exports], lake.journal(f"{label}-export")),
+        *lake.refresh(replica_source(lake.spark, raw_root), label),
     ]
-    lake.publish_existing()
-    return run_stages(lake.spark, stages, lake.journal(label))

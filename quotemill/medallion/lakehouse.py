@@ -12,7 +12,7 @@ from quotemill.plans.journal import Journal, Outcome
 from quotemill.plans.steps import Step, run_stages
 from quotemill.runtime import local_frame, new_label, union_all
 from quotemill.sources.lake import LakeTable, open_table
-from quotemill.tables import STORED_TABLES, TableSpec
+from quotemill.tables import STORED_TABLES
 
 LAYERS = ("bronze", "silver", "gold")
 BRONZE_TABLES = {f"bronze.{spec.name}": spec for spec in STORED_TABLES}
@@ -56,23 +56,19 @@ class Lakehouse:
         With ``keep_going``, tables that don't depend on a failed one are still built. Passing the ``label`` of an
         unfinished refresh builds only what it left open.
         """
-        stages = [stage for layer, stage in zip(LAYERS, self.refresh_stages(source), strict=True) if layer in layers]
-        if label:
-            self.publish_existing()
-        return run_stages(self.spark, stages, self.journal(label or new_label()), keep_going)
-
-    def refresh_stages(self, source: Source) -> list[list[Step]]:
-        """The steps of each layer."""
 
-        def load(name: str, spec: TableSpec) -> int:
-            return self.write(name, source(spec)).count()
+        def rebuild(name: str) -> int:
+            rows = self.build(name) if name in MODELS else self.write(name, source(BRONZE_TABLES[name]))
+            return rows.count()
 
-        def derive(name: str) -> int:
-            return self.build(name).count()
+        def steps(layer: str) -> list[Step]:
+            names = [name for name in TABLE_NAMES if name.startswith(f"{layer}.")]
+            return [Step(name, partial(rebuild, name), MODELS[name].inputs if name in MODELS else ()) for name in names]
 
-        steps = [Step(name, partial(load, name, spec)) for name, spec in BRONZE_TABLES.items()]
-        steps += [Step(name, partial(derive, name), model.inputs) for name, model in MODELS.items()]
-        return [[step for step in steps if step.name.startswith(f"{layer}.")] for layer in LAYERS]
+        journal = self.journal(label or new_label())
+        if journal.attempt > 1:
+            self.publish_existing()
+        return run_stages(self.spark, [steps(layer) for layer in LAYERS if layer in layers], journal, keep_going)
 
     def publish_existing(self) -> None:
         """Register the gold tables that exist but are unknown to this session's catalog."""

@@ -22,7 +22,7 @@ from quotemill.sources.folders import Folder
 
 FORMAT_SETTING = "spark.quotemill.tableFormat"
 
-_VERSION = re.compile(r"v\d{6}")
+_VERSION = re.compile(r"v\d{6,}")
 _SCHEMA_FILE = "_schema-"
 
 
@@ -147,9 +147,11 @@ class LakeTable:
         return rows.write.format(self.format).partitionBy(*self.partition_by)
 
     def _versions(self) -> list[str]:
-        return [name for name in self._folder.names() if _VERSION.fullmatch(name)]
+        return sorted(filter(_VERSION.fullmatch, self._folder.names()), key=lambda name: int(name[1:]))
 
     def _next_location(self) -> str:
+        if any(not (_VERSION.fullmatch(name) or name.startswith(("_", "."))) for name in self._folder.names()):
+            raise FileExistsError(f"{self.path} holds data that is no lake table; writing a table there would hide it")
         newest = max((int(name[1:]) for name in self._versions()), default=0)
         return f"{self.path}/v{newest + 1:06d}"
 

@@ -16,12 +16,23 @@ def run(spark, tmp_path):
     return lambda line: main([word.replace("@", f"{tmp_path}/") for word in line.split()])
 
 
-def test_feed_responses_reach_gold_step_by_step(spark, run, tmp_path):
+@pytest.fixture
+def logs(tmp_path):
     write_inputs(
         tmp_path / "logs",
         listing_responses=[response({"stocks": ["AAAA3"]})],
         quote_responses=[response({"results": [{"symbol": "AAAA3", "longName": NAME}]}, symbol="AAAA3")],
     )
+
+
+def test_running_the_chain_again_does_not_repeat_an_undated_quote(spark, run, logs):
+    database = new_label()
+    for _ in range(2):
+        assert run(f"chain --logs @logs --staging @staging --raw @raw --lake @lake --database {database}") == 0
+    assert spark.table(f"{database}.stock_quotes").count() == 1
+
+
+def test_feed_responses_reach_gold_step_by_step(spark, run, logs, tmp_path):
     (tmp_path / "names.sql").write_text("SELECT longName FROM stock")
     database = new_label()
     assert run("ingest --logs @logs --staging @staging") == 0

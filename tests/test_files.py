@@ -29,6 +29,12 @@ def test_csv_round_trip_changes_nothing_but_empty_text(spark, tmp_path, rows):
     ) == sorted(map(repr, expected))
 
 
+def test_a_single_column_keeps_blank_values_and_ones_that_look_like_the_header(spark, tmp_path):
+    rows = [(value,) for value in (" ", "\t", "\n", "\r", "value", "#comment", '"', "\\", "\ufeffmarked")]
+    land_records(spark, local_frame(spark, rows, "value string"), str(tmp_path / "landed"))
+    assert_rows(read_files(spark, str(tmp_path / "landed"), "csv", "value string"), rows)
+
+
 def test_records_land_as_gzip_with_a_header_in_the_given_mode(spark, tmp_path):
     folder = tmp_path / "landed"
     land_records(spark, ["gone"], str(folder))

@@ -49,6 +49,14 @@ def test_create_leaves_an_existing_table_alone(spark, table, tmp_path):
     assert missing.read().columns == ["id", "part"]
 
 
+def test_a_plain_data_set_can_be_read_but_is_never_written_over(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "plain"))
+    plain = open_table(spark, str(tmp_path / "plain"))
+    with pytest.raises(FileExistsError):
+        plain.create("id bigint")
+    assert plain.read().count() == 3
+
+
 def test_replacing_partitions_touches_only_those_and_can_be_repeated(spark, tmp_path):
     table = open_table(spark, str(tmp_path), ["part"])
     table.replace_partitions(local_frame(spark, [(1, "01"), (2, "02")], "id int, part string"))
