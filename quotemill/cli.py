@@ -243,7 +243,8 @@ def main(command_line: Sequence[str] | None = None) -> int:
     arguments = build_parser().parse_args(command_line)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     log.setLevel(logging.INFO)
-    spark = SparkSession.builder.appName("quotemill").getOrCreate()
+    builder = SparkSession.builder.appName("quotemill")
+    spark = builder.config("spark.cleaner.referenceTracking.cleanCheckpoints", "true").getOrCreate()
     try:
         outcomes = arguments.run(spark, arguments) or []
     except StepFailed:

@@ -16,6 +16,8 @@ PRIOR_QUOTES = 10
 MIN_SPREAD = 1e-4
 INTERQUARTILE_RANGE_OF_NORMAL = 1.349
 ORDINARY_DEVIATIONS = 4.0
+SLOT_SECONDS = 300
+SLOTS_PER_DAY = 288
 
 
 def anomaly_scores(quotes: DataFrame) -> DataFrame:
@@ -23,36 +25,45 @@ def anomaly_scores(quotes: DataFrame) -> DataFrame:
 
     A stock's normal is the median and interquartile range of its price moves, volumes and day ranges, which the
     anomalies themselves barely shift. The score is the Mahalanobis length of a quote's three deviations, so a mix
-    that rarely occurs, such as a big move in a narrow range, counts for more than its parts. ``signal`` names the
+    that rarely occurs, such as heavy volume in a narrow range, counts for more than its parts. ``signal`` names the
     largest deviation.
     """
-    measured = materialize(_measured(quotes))
-    deviations = materialize(
-        measured.join(_normals(measured), "symbol").select(
-            "id",
-            "symbol",
-            "quote_time",
-            "regularMarketPrice",
-            *[F.expr(f"({name} - {name}_middle) / {name}_spread AS {name}_deviation") for name in SIGNALS],
-        )
-    )
-    known = [F.coalesce(f"{name}_deviation", F.lit(0.0)) for name in SIGNALS]
+    deviations = _deviations(materialize(_measured(quotes)))
+    known = {name: F.coalesce(f"{name}_deviation", F.lit(0.0)) for name in SIGNALS}
     whitened = [
-        sum(float(weight) * value for weight, value in zip(row, known, strict=True))
-        for row in _whitening(deviations, known)
+        sum(float(weight) * value for weight, value in zip(row, known.values(), strict=True))
+        for row in _whitening(deviations, list(known.values()))
     ]
-    largest = F.greatest(
-        *[
-            F.struct(F.abs(value).alias("size"), F.lit(name).alias("signal"))
-            for name, value in zip(SIGNALS, known, strict=True)
-        ]
-    )
-    scored = deviations.withColumns(
-        {"score": F.round(F.sqrt(sum(part**2 for part in whitened)), 6), "signal": largest["signal"]}
-    )
+    sizes = [F.struct(F.abs(value).alias("size"), F.lit(name).alias("signal")) for name, value in known.items()]
+    score = F.round(F.sqrt(sum(part**2 for part in whitened)), 6)
+    scored = deviations.withColumns({"score": score, "signal": F.greatest(*sizes)["signal"]})
     return with_position(scored, [F.desc("score"), "id"], "review_rank")
 
 
+def _deviations(measured: DataFrame) -> DataFrame:
+    """How many spreads each signal is from its stock's middle, beyond what is usual for the time of day.
+
+    Volume and range build up over the session, so every quote from its first minutes would otherwise stand out.
+    """
+    slot = F.pmod(F.floor(F.unix_seconds("quote_time") / SLOT_SECONDS), F.lit(SLOTS_PER_DAY))
+    offsets = {name: F.col(name) - F.col(f"{name}_middle") for name in SIGNALS}
+    centred = materialize(measured.join(_normals(measured), "symbol").withColumns({**offsets, "slot": slot}))
+
+    def usual(name: str) -> Column:
+        trust = F.count(name) / (F.count(name) + PRIOR_QUOTES)
+        return (trust * F.percentile_approx(name, 0.5)).alias(f"{name}_usual")
+
+    # One row per slot of the day.
+    by_time_of_day = F.broadcast(centred.groupBy("slot").agg(*map(usual, SIGNALS)))
+    return centred.join(by_time_of_day, "slot", "left").selectExpr(
+        "id",
+        "symbol",
+        "quote_time",
+        "regularMarketPrice",
+        *[f"({name} - zeroifnull({name}_usual)) / {name}_spread AS {name}_deviation" for name in SIGNALS],
+    )
+
+
 def _measured(quotes: DataFrame) -> DataFrame:
     """The three signals as logarithms; null where a quote lacks what one needs."""
 

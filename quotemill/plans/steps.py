@@ -59,7 +59,10 @@ def run_stages(
 
 def _noted(journal: Journal, outcome: Outcome) -> Outcome:
     journal.record(outcome)
-    log.log(logging.INFO if outcome.status == BUILT else logging.WARNING, "%s", outcome)
+    if outcome.status == BUILT:
+        log.info("%s built in %.1f s and holds %d rows", outcome.step, outcome.seconds, outcome.rows)
+    else:
+        log.warning("%s %s: %s", outcome.step, outcome.status, outcome.error or "a table that it reads was not built")
     return outcome
 
 
