@@ -12,6 +12,16 @@ def split_lines(text: Column) -> Column:
     return F.when(text.contains("\r"), F.split(text, r"\r?\n")).otherwise(F.split(text, "\n"))
 
 
+def split_blocks(text: Column, lines: int) -> Column:
+    """The text in pieces of so many whole lines."""
+    return F.regexp_extract_all(text, F.lit(rf"(?:[^\n]*+(?:\n|\z)){{1,{lines}}}+"), 0)
+
+
+def first_line(text: Column) -> Column:
+    """The first line, found without reading the whole text."""
+    return split_lines(F.substring_index(text, "\n", 2))[0]
+
+
 def split_cells(line: Column) -> Column:
     """The cells of one line. Quoted cells double their inner quotes; backslashes and stray quotes are plain text."""
     cells = F.regexp_extract_all(F.concat(F.lit(","), line), F.lit(_COMMA_AND_CELL))

@@ -88,6 +88,5 @@ def fundamentals_by_symbol(indicators: DataFrame, *columns: str) -> DataFrame:
 
 def latest_quote(quotes: DataFrame, *columns: str) -> DataFrame:
     """``quote_time`` and ``columns`` of the last of each symbol's dated quotes."""
-    return last_per_key(
-        quotes.select("symbol", "quote_time", "id", *columns), ["symbol"], ["quote_time", "id"]
-    ).drop("id")
+    candidates = quotes.select("symbol", "quote_time", "id", *columns)
+    return last_per_key(candidates, ["symbol"], ["quote_time", "id"]).drop("id")

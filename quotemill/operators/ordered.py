@@ -113,10 +113,9 @@ def value_ranks(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame:
     earlier, later = before_and_after("size", Window.partitionBy(*group).orderBy(SLICE))
     below, above = before_and_after("tied", Window.partitionBy(*group, SLICE).orderBy(value))
     sizes = sliced.groupBy(*group, SLICE).agg(F.sum("tied").alias("size"))
+    around = sizes.select(*group, SLICE, earlier.alias("_earlier"), later.alias("_later"))
     # At most two groups reach out of a slice, which bounds the broadcast by the number of slices.
-    outside = sizes.select(
-        *group, SLICE, earlier.alias("_earlier"), later.alias("_later")
-    ).where("_earlier + _later > 0")
+    outside = around.where("_earlier + _later > 0")
     return sliced.join(F.broadcast(outside), [*group, SLICE], "left").select(
         *group,
         value,

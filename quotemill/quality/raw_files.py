@@ -1,11 +1,11 @@
 """Audits of the CSV files in the raw zone."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import once
+from quotemill.functions.arrays import let, once, value_named
 from quotemill.functions.sql_text import text_array
 from quotemill.functions.values import read_as
 from quotemill.medallion.bronze import with_lake_types
@@ -13,12 +13,14 @@ from quotemill.operators.records import values_in_order
 from quotemill.runtime import materialize, union_all
 from quotemill.sources.lake import LakeTable
 from quotemill.sources.raw_zone import file_lines, file_records, of_stored_tables, raw_folder, typed_records
-from quotemill.tables import STORED_TABLES, TableSpec
+from quotemill.tables import STORED_TABLES, Field, TableSpec
 
 # Each number type includes the ones before it; no text fits two of the others.
 NUMBER_TYPES = ("int", "bigint", "double")
 INFERABLE_TYPES = (*NUMBER_TYPES, "date", "timestamp", "boolean", "string")
 
+_CHECKED_TYPES = ("double", "timestamp", "bigint", "int", "date")
+
 
 def inferred_columns(files: DataFrame) -> DataFrame:
     """The columns of each folder, with the narrowest type that all their non-empty cells fit."""
@@ -57,48 +59,50 @@ def _narrowest_type(cell: Column) -> Column:
 
 def faulty_lines(files: DataFrame) -> DataFrame:
     """The lines that the bronze load would turn into nulls, each with its file and its list of ``faults``."""
-    names, values, declared = F.col("names"), F.col("values"), F.col("declared")
-
-    def fault(name: str | Column, column: str | Column = "") -> Column:
-        return F.struct(F.lit(name).alias("fault"), F.lit(column).alias("column_name"))
-
-    def cell_fault(field: Column, cell: Column) -> Column:
-        types = sorted({declared_field.type for spec in STORED_TABLES for declared_field in spec.fields})
-        unreadable = F.coalesce(*[F.when(field["type"] == name, F.isnull(read_as(cell, name))) for name in types])
-        name = F.when(cell == "", F.when(field["required"], "required")).when(
-            cell.isNotNull() & unreadable, "bad_value"
-        )
-        return fault(name, field["column"])
-
+    names, columns = F.col("names"), _per_field(lambda field: field.name.lower())
     header_faults = F.concat(
-        F.transform(F.array_except(names, declared["column"]), lambda name: fault("unknown_column", name)),
-        F.transform(F.array_except(declared["column"], names), lambda name: fault("missing_column", name)),
+        F.transform(F.array_except(names, columns), lambda name: _fault("unknown_column", name)),
+        F.transform(F.array_except(columns, names), lambda name: _fault("missing_column", name)),
     )
-    cell_faults = F.zip_with(declared, values_in_order(declared["column"]), cell_fault)
     faults = (
-        F.when(F.col("is_empty"), F.array(fault("empty_file")))
+        F.when(F.col("is_empty"), F.array(_fault("empty_file")))
         .when(F.col("line_no") == 1, header_faults)
-        .when(F.size(values) != F.size(names), F.array(fault("cell_count")))
-        .otherwise(F.filter(cell_faults, lambda found: found["fault"].isNotNull()))
+        .when(F.size("values") != F.size(names), F.array(_fault("cell_count")))
+        .otherwise(_cell_faults(columns))
     )
     line_no = F.when(F.col("is_empty"), 0).otherwise(F.col("line_no"))
-    lines = file_lines(of_stored_tables(files)).withColumn("declared", _declared_columns())
-    checked = lines.select(
-        "file_id", "folder", "file_name", line_no.alias("line_no"), "line", once(faults).alias("faults")
+    return (
+        file_lines(of_stored_tables(files))
+        .select("file_id", "folder", "file_name", line_no.alias("line_no"), "line", once(faults).alias("faults"))
+        .where(F.size("faults") > 0)
+    )
+
+
+def _cell_faults(columns: Column) -> Column:
+    """A record's required cells that are empty and its filled cells that are unreadable."""
+    required = sorted({field.name for spec in STORED_TABLES for field in spec.fields if field.required})
+
+    def unreadable(data_type: Column, cell: Column) -> Column:
+        checks = [F.when(data_type == name, F.isnull(read_as(cell, name))) for name in _CHECKED_TYPES]
+        return F.when(cell != "", F.coalesce(*checks))
+
+    verdicts = F.zip_with(_per_field(lambda field: field.type), values_in_order(columns), unreadable)
+    bad = let(verdicts, lambda is_bad: F.filter(columns, lambda _, at: is_bad[at]))
+    empty = F.filter(text_array(required), lambda name: value_named(F.col("names"), F.col("values"), name) == "")
+    return F.concat(
+        F.transform(empty, lambda name: _fault("required", name)),
+        F.transform(bad, lambda name: _fault("bad_value", name)),
     )
-    return checked.where(F.size("faults") > 0)
 
 
-def _declared_columns() -> Column:
-    """The name, type and need of each column of the table that a line's folder belongs to."""
+def _fault(name: str, column: str | Column = "") -> Column:
+    return F.struct(F.lit(name).alias("fault"), F.lit(column).alias("column_name"))
 
-    def of(spec: TableSpec) -> Column:
-        fields = [
-            f"struct('{f.name.lower()}' AS column, '{f.type}' AS type, {f.required} AS required)" for f in spec.fields
-        ]
-        return F.when(F.col("folder") == raw_folder(spec), F.expr(f"array({', '.join(fields)})"))
 
-    return F.coalesce(*map(of, STORED_TABLES))
+def _per_field(describe: Callable[[Field], str]) -> Column:
+    """One text for each column of the table that a line's folder belongs to."""
+    arrays = {raw_folder(spec): text_array([describe(field) for field in spec.fields]) for spec in STORED_TABLES}
+    return F.coalesce(*[F.when(F.col("folder") == folder, texts) for folder, texts in arrays.items()])
 
 
 def reconcile(files: DataFrame, tables: Mapping[TableSpec, DataFrame], mismatches: LakeTable) -> DataFrame:
@@ -116,9 +120,8 @@ def export_statuses(files: DataFrame, stored: DataFrame, spec: TableSpec) -> Dat
     Rows are compared by a 64-bit checksum of their values and nulls, so that only ids and checksums are shuffled, in
     one aggregate that no repeated id can crowd.
     """
-    checksum = F.expr(
-        f"xxhash64({', '.join(f'{name}, {name} IS NULL' for name in spec.columns[1:])})"
-    ).alias("checksum")
+    parts = ", ".join(f"{name}, {name} IS NULL" for name in spec.columns[1:])
+    checksum = F.expr(f"xxhash64({parts}) AS checksum")
     texts = [field.name for field in spec.fields if field.type == "string"]
     sides = {
         "stored": with_lake_types(stored, spec).replace("", None, texts),

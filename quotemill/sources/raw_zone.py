@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import value_named
-from quotemill.functions.csv_lines import header_names, split_cells, split_lines
+from quotemill.functions.csv_lines import first_line, header_names, split_blocks, split_cells, split_lines
 from quotemill.functions.values import read_as
 from quotemill.operators.records import conform
 from quotemill.runtime import local_frame, materialize, union_all
@@ -42,17 +42,13 @@ def file_lines(files: DataFrame) -> DataFrame:
     Files are cut into blocks of lines first. The shuffle that drops repeated files then also spreads the parsing of
     a huge one over the cluster.
     """
-    lines = F.col("lines")
-    starts = F.sequence(F.lit(1), F.size(lines), F.lit(LINES_PER_BLOCK))
-    in_blocks = F.transform(starts, lambda start: F.slice(lines, start, LINES_PER_BLOCK))
+    text = F.col("csv_text")
     return (
-        files.withColumn("is_empty", F.col("csv_text") == "")
-        .select(*_FILE_COLUMNS, split_lines(F.col("csv_text")).alias("lines"))
-        .withColumn("header", lines[0])
-        .select(*_FILE_COLUMNS, "header", F.posexplode(in_blocks).alias("block", "lines"))
+        files.withColumns({"is_empty": text == "", "header": first_line(text)})
+        .select(*_FILE_COLUMNS, "header", F.posexplode(split_blocks(text, LINES_PER_BLOCK)).alias("block", "csv_text"))
         .dropDuplicates(["file_id", "block"])
         .withColumn("names", header_names(F.col("header")))
-        .select(*_FILE_COLUMNS, "names", "block", F.posexplode_outer(lines).alias("offset", "line"))
+        .select(*_FILE_COLUMNS, "names", "block", F.posexplode(split_lines(text)).alias("offset", "line"))
         .withColumn("line_no", F.col("block") * LINES_PER_BLOCK + F.col("offset") + 1)
         .where("line_no = 1 OR line <> ''")
         .select(*_FILE_COLUMNS, "line_no", "line", "names", split_cells(F.col("line")).alias("values"))
@@ -66,9 +62,8 @@ def file_records(files: DataFrame, spec: TableSpec) -> DataFrame:
 
 def added_columns(files: DataFrame) -> dict[str, list[str]]:
     """For each stored table, the header names in an export log that are none of its declared columns."""
-    first_line = F.regexp_extract("csv_text", r"^([^\n]*?)(?:\r?\n|\z)", 1)
-    named = of_stored_tables(files).select("folder", F.explode(header_names(first_line)).alias("name"))
-    found = _distinct_names(named)
+    names = F.explode(header_names(first_line(F.col("csv_text"))))
+    found = _distinct_names(of_stored_tables(files).select("folder", names.alias("name")))
     return {
         spec.name: _undeclared([row.name for row in found if row.folder == raw_folder(spec)], spec)
         for spec in STORED_TABLES

@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import median_of
-from quotemill.functions.csv_lines import split_cells, split_lines
+from quotemill.functions.csv_lines import first_line, split_blocks, split_cells, split_lines
 from quotemill.functions.json_values import (
     is_json,
     is_json_object,
@@ -212,6 +212,11 @@ def test_lines_end_with_lf_or_crlf(check):
     check(split_lines, {"a\r\nb\n\nc\rd": ["a", "b", "", "c\rd"], "a\n": ["a", ""], "": [""]})
 
 
+def test_blocks_and_the_first_line_respect_line_ends(check):
+    check(lambda text: split_blocks(text, 2), {"a\r\n\nb\nc\nd\r": ["a\r\n\n", "b\nc\n", "d\r", ""], "": [""]})
+    check(first_line, {"a\r\nb\nc": "a", "a\r": "a\r", "\na": "", "": ""})
+
+
 def test_tokens_are_hidden_wherever_a_url_has_one(apply):
     # The token is made up for the test.
     texts = ["GET /?token=s3cret failed", "/?a=1&TOKEN=s3cret&b=2", '{"url": "/?token\\u003ds3cret"}']
