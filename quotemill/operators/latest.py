@@ -21,7 +21,8 @@ def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> D
 def latest_and_undated(rows: DataFrame, key: str, time: str) -> DataFrame:
     """The rows at their key's greatest time, ties included, and all rows without a time.
 
-    Older rows are dropped before the shuffle, and undated ones are spread by their content.
+    Older rows are dropped before the shuffle, and undated ones are spread by their content. Only the rows that tie
+    at one key's latest time share a task.
     """
     undated_apart = F.when(F.col(time).isNull(), F.xxhash64(*rows.columns))
     recency = F.rank().over(Window.partitionBy(key, undated_apart).orderBy(F.desc(time)))

@@ -8,8 +8,9 @@ from quotemill.functions.json_values import content, json_type, members
 from quotemill.ingest.feeds import QUOTE_FEED
 from quotemill.ingest.responses import ARRIVAL, sound_elements
 from quotemill.operators.joins import look_up
-from quotemill.operators.keys import could_collide, folded_key, has_whole_key
+from quotemill.operators.keys import could_collide, folded_key, has_whole_key, insertable
 from quotemill.operators.ordered import in_slices, over_earlier, running_sum
+from quotemill.runtime import union_all
 from quotemill.tables import QUOTES
 
 
@@ -67,6 +68,25 @@ def ignored_corrections(responses: DataFrame, stock: DataFrame, stored: DataFram
     )
 
 
+def load_funnel(responses: DataFrame, stock: DataFrame, stored: DataFrame) -> DataFrame:
+    """What a load would make of each run's quote responses.
+
+    Every response is unlisted, failed or opened, and every item of an opened one is rejected, a duplicate or appended.
+    """
+    checked = QUOTE_FEED.check(responses, stock)
+    stages = {
+        "responses": responses.select("response_id", "run_id").distinct(),
+        "unlisted": responses.join(stock, "symbol", "left_anti").select("response_id", "run_id").distinct(),
+        "failed": checked.where("position = 0"),
+        "items": checked.where("position > 0"),
+        "rejected": checked.where("position > 0 AND reject IS NOT NULL"),
+        "appended": insertable(QUOTE_FEED.valid(checked), stored, QUOTES.key, ARRIVAL),
+    }
+    marks = union_all(rows.select("run_id", F.lit(stage).alias("stage")) for stage, rows in stages.items())
+    counts = marks.groupBy("run_id").agg(*[F.count_if(F.col("stage") == stage).alias(stage) for stage in stages])
+    return counts.withColumn("duplicates", F.expr("items - rejected - appended"))
+
+
 def failure_streaks(responses: DataFrame, min_failures: int = 2) -> DataFrame:
     """Each run of consecutive failed requests for a symbol. An open one has no later response and needs a retry.
 

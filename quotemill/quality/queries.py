@@ -39,6 +39,11 @@ def ignored_quote_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audits.ignored_corrections(*read_inputs(spark, data_dir, "quote_responses", "stock", "stock_quotes"))
 
 
+def quote_load_funnel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Where each run's quote responses and items end up, so that none goes missing unexplained."""
+    return feed_audits.load_funnel(*read_inputs(spark, data_dir, "quote_responses", "stock", "stock_quotes"))
+
+
 def feed_failure_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The symbols whose quote requests kept failing, and whether they still do."""
     return feed_audits.failure_streaks(read_input(spark, data_dir, "quote_responses"))

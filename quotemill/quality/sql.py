@@ -102,6 +102,18 @@ WINDOW holders AS (
 QUALIFY id IS NULL AND kept_price IS DISTINCT FROM offered_price
 """
 
+QUOTE_LOAD_FUNNEL_SQL = f"""
+WITH {SINGLE_LOADS},
+response AS (SELECT response_id, run_id, sound, symbol IN (SELECT symbol FROM stock) AS taken FROM quote_response)
+SELECT r.run_id, count(DISTINCT r.response_id) AS responses, count(*) FILTER (NOT taken) AS unlisted,
+    count(*) FILTER (taken AND NOT sound) AS failed, count(i.position) AS items, count(stage) AS rejected,
+    count(n.position) AS appended, count(i.position) FILTER (stage IS NULL AND n.position IS NULL) AS duplicates
+FROM response r
+LEFT JOIN quote_item i ON i.response_id = if(taken, r.response_id, NULL)
+LEFT JOIN new_quote n ON n.response_id = i.response_id AND n.position = i.position
+GROUP BY r.run_id
+"""
+
 FEED_FAILURE_STREAKS_SQL = f"""
 WITH {QUOTE_ITEMS},
 placed AS (

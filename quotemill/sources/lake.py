@@ -128,14 +128,26 @@ class LakeTable:
         catalog = self.spark.catalog
         location, schema = self._require()
         if not catalog.databaseExists(database):
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{at}}", at=self.path.rpartition("/")[0])
-        if catalog.tableExists(name):
-            if catalog.getTable(name).tableType != "EXTERNAL":
-                raise ValueError(f"{name} is managed by the catalog; replacing it would delete its data")
+            # Dropping a database deletes its folder, so it gets an empty one of its own.
+            home = f"{self.path.rpartition('/')[0]}/_databases/{database}"
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{at}}", at=home)
+        if not catalog.tableExists(name):
+            self._register(name, location, schema)
+        elif catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} is managed by the catalog; replacing it would delete its data")
+        elif self._can_move(name, schema):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{at}}", at=location)
+            catalog.refreshTable(name)
+        else:
             self.spark.sql(f"DROP TABLE {name}")
-        self._register(name, location, schema)
+            self._register(name, location, schema)
         return self.spark.table(name)
 
+    def _can_move(self, name: str, schema: StructType) -> bool:
+        """Whether the entry only needs a new location, in which case readers never find the name missing."""
+        columns = [(column.name, column.dataType) for column in self.spark.catalog.listColumns(name)]
+        return not self.partition_by and columns == [(field.name, field.dataType.simpleString()) for field in schema]
+
     def _register(self, name: str, location: str, schema: StructType) -> None:
         partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
         columns = schema.toDDL().replace("{", "{{").replace("}", "}}")

@@ -72,6 +72,7 @@ def test_a_published_name_follows_the_table_and_no_view_hides_it(spark, table):
     name = f"{new_label()}.shadowed"
     spark.range(9).createOrReplaceTempView("shadowed")
     table.publish(name)
+    assert_rows(table.overwrite(table.read().withColumn("id", F.lit(7))).publish(name), [(7, "first")])
     table.overwrite(local_frame(spark, [(2, True)], "id int, `odd {name}` boolean")).publish(name)
     assert_rows(spark.table(name), [(2, None, True)])
 
