@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.values import is_positive
-from quotemill.market.series import closes, fundamentals_by_symbol, returns, so_far, with_at_least
-from quotemill.runtime import materialize
+from quotemill.market.series import by_day, closes, daily_return, fundamentals_by_symbol, returns, so_far
+from quotemill.runtime import materialize, materialize_as_table
 
 TRADING_DAYS_PER_YEAR = 252
 
@@ -59,21 +59,24 @@ def leader_correlations(indicators: DataFrame, quotes: DataFrame, leaders: int =
     ``leaders`` partners.
     """
     industries = fundamentals_by_symbol(indicators, "industry").where("industry IS NOT NULL")
-    daily = materialize(closes(quotes, "marketCap").join(industries, "symbol"))
+    daily = materialize(
+        closes(quotes, "marketCap")
+        .join(industries, "symbol")
+        .withColumns({"daily_return": daily_return(), "is_last": F.isnull(F.lead("market_day").over(by_day()))})
+        .withColumn("returns", F.count("daily_return").over(Window.partitionBy("symbol")))
+    )
     by_value = Window.partitionBy("industry").orderBy(F.desc("marketCap"), "symbol")
-    largest = (
-        daily.groupBy("industry", "symbol")
-        .agg(F.max_by("marketCap", "market_day").alias("marketCap"))
-        .where(is_positive(F.col("marketCap")))
-        .withColumn("place", F.row_number().over(by_value))
+    largest = materialize_as_table(
+        daily.where(F.col("is_last") & is_positive(F.col("marketCap")))
+        .select("symbol", F.row_number().over(by_value).alias("place"))
         .where(F.col("place") <= leaders)
     )
-    led = returns(daily.join(largest.select("symbol"), "symbol", "left_semi")).select(
+    moves = daily.where(F.isnotnull("daily_return") & (F.col("returns") >= min_days))
+    led = moves.join(largest, "symbol", "left_semi").select(
         "industry", "market_day", F.col("symbol").alias("leader"), F.col("daily_return").alias("leader_return")
     )
     return (
-        with_at_least(returns(daily), min_days)
-        .join(led, ["industry", "market_day"])
+        moves.join(led, ["industry", "market_day"])
         .where("symbol <> leader")
         .groupBy("symbol", "leader", "industry")
         .agg(F.count("*").alias("days"), _correlation("daily_return", "leader_return"))

@@ -4,7 +4,7 @@ One symbol can hold a large share of all quotes, but never more than one close a
 closes by an aggregate first; after that a window per symbol is bounded by the calendar.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import once
@@ -47,15 +47,20 @@ def closes(quotes: DataFrame, *columns: str) -> DataFrame:
     return last_per_key(candidates, ["symbol", "market_day"], ["quote_time", "id"]).drop("quote_time", "id")
 
 
-def returns(daily_closes: DataFrame) -> DataFrame:
-    """The closes that have a ``daily_return``.
+def daily_return() -> Column:
+    """A close's return over the symbol's previous close, or null.
 
     A return spans at most five calendar days. A price that halves or doubles is a split or an error, not a return.
     """
     factor = F.col("close") / F.lag("close").over(by_day())
     gap = F.datediff("market_day", F.lag("market_day").over(by_day()))
     counts = (gap <= MAX_RETURN_GAP_DAYS) & (factor > 1 / MAX_DAILY_FACTOR) & (factor < MAX_DAILY_FACTOR)
-    return daily_closes.withColumn("daily_return", F.when(counts, factor - 1)).where("daily_return IS NOT NULL")
+    return F.when(counts, factor - 1)
+
+
+def returns(daily_closes: DataFrame) -> DataFrame:
+    """The closes that have a ``daily_return``."""
+    return daily_closes.withColumn("daily_return", daily_return()).where("daily_return IS NOT NULL")
 
 
 def with_at_least(daily_rows: DataFrame, count: int) -> DataFrame:

@@ -134,11 +134,12 @@ def exact_median(rows: DataFrame, group: Sequence[str], value: str) -> DataFrame
 def ordinals(rows: DataFrame, column: str) -> DataFrame:
     """Number the distinct values of a calendar-like column from 0, with the ``last_ordinal`` of all.
 
-    One task sorts the values, so this is for days and runs, whose number does not grow with the rows.
+    One task sorts the values, so this is for days and runs, whose number does not grow with the rows. The result is
+    materialized, so that joining it several times scans ``rows`` once.
     """
     values = rows.agg(F.sort_array(F.collect_set(column)).alias("values"))
     counted = values.withColumn("last_ordinal", F.size("values") - 1)
-    return counted.select(F.posexplode("values").alias("ordinal", column), "last_ordinal")
+    return materialize(counted.select(F.posexplode("values").alias("ordinal", column), "last_ordinal"))
 
 
 def _before(window: WindowSpec) -> WindowSpec:

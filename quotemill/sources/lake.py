@@ -12,11 +12,11 @@ import re
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
-from quotemill.functions.sql_text import quoted
+from quotemill.functions.sql_text import literal, quoted
 from quotemill.runtime import scratch_folder
 from quotemill.sources.folders import Folder
 
@@ -59,10 +59,11 @@ def scratch_table(spark: SparkSession, purpose: str, copy_of: DataFrame | None =
 class _Version(NamedTuple):
     location: str
     schema: StructType
+    partition_by: list[str]
 
 
 class LakeTable:
-    """A table of Parquet or ORC files."""
+    """A table of Parquet or ORC files. Opened without ``partition_by``, it keeps the partitioning that it has."""
 
     def __init__(self, spark: SparkSession, path: str, partition_by: Sequence[str], table_format: str) -> None:
         self.spark = spark
@@ -91,16 +92,13 @@ class LakeTable:
         """Create the table without rows unless it exists, and say whether it was created."""
         if self.exists():
             return False
-        declared = StructType.fromDDL(schema) if isinstance(schema, str) else schema
-        self._commit(_Version(self._next_location(), merge_schemas(StructType(), declared)))
+        self._commit(self._next_version(StructType.fromDDL(schema) if isinstance(schema, str) else schema))
         return True
 
     def overwrite(self, rows: DataFrame) -> "LakeTable":
         """Replace all rows. Stored columns that ``rows`` lacks stay, filled with nulls; new ones are added."""
-        current = self._current()
-        schema = merge_schemas(current.schema if current else StructType(), rows.schema)
-        version = _Version(self._next_location(), schema)
-        self._writer(_aligned(rows, schema)).save(version.location)
+        version = self._next_version(rows.schema)
+        self._writer(rows, version).save(version.location)
         self._commit(version)
         return self
 
@@ -109,15 +107,14 @@ class LakeTable:
 
         Written to a partition of its own, a load can be repeated after any failure without doubling its rows.
         """
-        if not self.partition_by:
-            raise ValueError(f"{self.path} is not partitioned")
         self.create(rows.schema)
-        location, stored = self._require()
-        schema = merge_schemas(stored, rows.schema)
-        writer = self._writer(_aligned(rows, schema))
-        writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").save(location)
-        if len(schema) > len(stored):
-            self._commit(_Version(location, schema))
+        stored = self._require()
+        if not stored.partition_by or self.partition_by not in ([], stored.partition_by):
+            raise ValueError(f"{self.path} is partitioned by {stored.partition_by}, not by {self.partition_by}")
+        version = stored._replace(schema=merge_schemas(stored.schema, rows.schema))
+        self._writer(rows, version).mode("overwrite").option("partitionOverwriteMode", "dynamic").save(version.location)
+        if version != stored:
+            self._commit(version)
         return self
 
     def publish(self, name: str) -> DataFrame:
@@ -125,53 +122,55 @@ class LakeTable:
         database, _, table = name.rpartition(".")
         if not database:
             raise ValueError(f"Publish {table} in a database, or a view of the same name would hide it")
-        catalog = self.spark.catalog
-        location, schema = self._require()
+        catalog, version = self.spark.catalog, self._require()
         if not catalog.databaseExists(database):
             # Dropping a database deletes its folder, so it gets an empty one of its own.
             home = f"{self.path.rpartition('/')[0]}/_databases/{database}"
-            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {{at}}", at=home)
+            self.spark.sql(f"CREATE DATABASE IF NOT EXISTS {database} LOCATION {literal(home)}")
         if not catalog.tableExists(name):
-            self._register(name, location, schema)
+            self._register(name, version)
         elif catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} is managed by the catalog; replacing it would delete its data")
-        elif self._can_move(name, schema):
-            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {{at}}", at=location)
+        elif self._can_move(name, version):
+            self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(version.location)}")
             catalog.refreshTable(name)
         else:
             self.spark.sql(f"DROP TABLE {name}")
-            self._register(name, location, schema)
+            self._register(name, version)
         return self.spark.table(name)
 
-    def _can_move(self, name: str, schema: StructType) -> bool:
+    def _can_move(self, name: str, version: _Version) -> bool:
         """Whether the entry only needs a new location, in which case readers never find the name missing."""
-        columns = [(column.name, column.dataType) for column in self.spark.catalog.listColumns(name)]
-        return not self.partition_by and columns == [(field.name, field.dataType.simpleString()) for field in schema]
-
-    def _register(self, name: str, location: str, schema: StructType) -> None:
-        partitions = f"PARTITIONED BY ({', '.join(self.partition_by)})" if self.partition_by else ""
-        columns = schema.toDDL().replace("{", "{{").replace("}", "}}")
-        self.spark.sql(f"CREATE TABLE {name} ({columns}) USING {self.format} {partitions} LOCATION {{at}}", at=location)
-        if self.partition_by:
+        listed = [(column.name, column.dataType, column.isPartition) for column in self.spark.catalog.listColumns(name)]
+        plain = [(field.name, field.dataType.simpleString(), False) for field in version.schema]
+        return not version.partition_by and listed == plain
+
+    def _register(self, name: str, version: _Version) -> None:
+        partitions = f"PARTITIONED BY ({', '.join(version.partition_by)})" if version.partition_by else ""
+        layout = f"USING {self.format} {partitions} LOCATION {literal(version.location)}"
+        self.spark.sql(f"CREATE TABLE {name} ({version.schema.toDDL()}) {layout}")
+        if version.partition_by:
             self.spark.catalog.recoverPartitions(name)
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format(self.format).partitionBy(*self.partition_by)
+    def _writer(self, rows: DataFrame, version: _Version) -> DataFrameWriter:
+        return _aligned(rows, version.schema).write.format(self.format).partitionBy(*version.partition_by)
 
     def _versions(self) -> list[str]:
         return sorted(filter(_VERSION.fullmatch, self._folder.names()), key=lambda name: int(name[1:]))
 
-    def _next_location(self) -> str:
+    def _next_version(self, incoming: StructType) -> _Version:
         if any(not (_VERSION.fullmatch(name) or name.startswith(("_", "."))) for name in self._folder.names()):
             raise FileExistsError(f"{self.path} holds data that is no lake table; writing a table there would hide it")
-        newest = max((int(name[1:]) for name in self._versions()), default=0)
-        return f"{self.path}/v{newest + 1:06d}"
+        number = 1 + max((int(name[1:]) for name in self._versions()), default=0)
+        stored = self._current() or _Version(self.path, StructType(), [])
+        schema = merge_schemas(stored.schema, incoming)
+        return _Version(f"{self.path}/v{number:06d}", schema, self.partition_by or stored.partition_by)
 
     def _current(self) -> _Version | None:
         for version in reversed(self._versions()):
             if schema_files := [name for name in self._folder.names(version) if name.startswith(_SCHEMA_FILE)]:
-                schema = json.loads(self._folder.read_text(f"{version}/{schema_files[-1]}"))
-                return _Version(f"{self.path}/{version}", StructType.fromJson(schema))
+                layout = json.loads(self._folder.read_text(f"{version}/{schema_files[-1]}"))
+                return _Version(f"{self.path}/{version}", StructType.fromJson(layout["schema"]), layout["partition_by"])
         return None
 
     def _require(self) -> _Version:
@@ -181,13 +180,16 @@ class LakeTable:
 
     def _commit(self, version: _Version) -> None:
         """Schemas only grow, so the file named after the most columns is the one in force."""
-        name = f"{_SCHEMA_FILE}{len(version.schema):05d}.json"
-        Folder(self.spark, version.location).add_text(name, version.schema.json())
+        layout = json.dumps({"schema": version.schema.jsonValue(), "partition_by": version.partition_by})
+        Folder(self.spark, version.location).add_text(f"{_SCHEMA_FILE}{len(version.schema):05d}.json", layout)
 
 
 class DeltaLakeTable(LakeTable):
     """A table that Delta Lake versions itself. The session must have the Delta extension."""
 
+    def read(self) -> DataFrame:
+        return self.spark.read.format(self.format).load(self.path) if self.exists() else super().read()
+
     def create(self, schema: str | StructType) -> bool:
         if self.exists():
             return False
@@ -195,19 +197,19 @@ class DeltaLakeTable(LakeTable):
         return True
 
     def overwrite(self, rows: DataFrame) -> "LakeTable":
-        self._writer(rows).mode("overwrite").save(self.path)
+        rows.write.save(self.path, self.format, "overwrite", self.partition_by or None, mergeSchema=True)
         return self
 
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows).option("mergeSchema", "true")
+    def _writer(self, rows: DataFrame, version: _Version) -> DataFrameWriter:
+        return super()._writer(rows, version).option("mergeSchema", "true")
 
-    def _register(self, name: str, location: str, schema: StructType) -> None:
-        self.spark.catalog.createTable(name, location, self.format)
+    def _register(self, name: str, version: _Version) -> None:
+        self.spark.catalog.createTable(name, version.location, self.format)
 
     def _current(self) -> _Version | None:
         if not self._folder.names("_delta_log"):
             return None
-        return _Version(self.path, self.spark.read.format(self.format).load(self.path).schema)
+        return _Version(self.path, self.spark.read.format(self.format).load(self.path).schema, self.partition_by)
 
     def _commit(self, version: _Version) -> None:
         """Delta's own log has recorded the schema."""
@@ -221,11 +223,9 @@ def _aligned(rows: DataFrame, schema: StructType) -> DataFrame:
     if rows.dtypes == [(field.name, field.dataType.simpleString()) for field in schema]:
         return rows
     present = {name.lower() for name, data_type in rows.dtypes if data_type != "void"}
-    return rows.select(
-        *[
-            (F.col(quoted(field.name)) if field.name.lower() in present else F.lit(None).cast(field.dataType)).alias(
-                field.name
-            )
-            for field in schema
-        ]
-    )
+
+    def column(field: StructField) -> Column:
+        given = field.name.lower() in present
+        return (F.col(quoted(field.name)) if given else F.lit(None).cast(field.dataType)).alias(field.name)
+
+    return rows.select(*map(column, schema))

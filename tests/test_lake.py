@@ -68,6 +68,17 @@ def test_replacing_partitions_touches_only_those_and_can_be_repeated(spark, tmp_
     assert table.publish(f"{new_label()}.parts").count() == 2
 
 
+def test_a_table_remembers_its_partitioning(spark, tmp_path):
+    rows = local_frame(spark, [(1, "a"), (2, "b")], "id int, part string")
+    open_table(spark, str(tmp_path), ["part"]).create(rows.schema)
+    reopened = open_table(spark, str(tmp_path)).overwrite(rows)
+    assert_rows(
+        reopened.replace_partitions(rows.selectExpr("9 AS id", "'a' AS part").limit(1)).read(), [(2, "b"), (9, "a")]
+    )
+    with pytest.raises(ValueError, match="partitioned by"):
+        open_table(spark, str(tmp_path), ["id"]).replace_partitions(rows)
+
+
 def test_a_published_name_follows_the_table_and_no_view_hides_it(spark, table):
     name = f"{new_label()}.shadowed"
     spark.range(9).createOrReplaceTempView("shadowed")
