@@ -35,6 +35,7 @@ def catalogue() -> dict[str, Query]:
 
 
 def _is_query(function: Callable) -> bool:
-    parameters = inspect.signature(function).parameters.values()
-    needed = [parameter.name for parameter in parameters if parameter.default is parameter.empty]
-    return needed == ["spark", "data_dir"] and not function.__name__.startswith("_")
+    signature = inspect.signature(function)
+    needed = [name for name, parameter in signature.parameters.items() if parameter.default is parameter.empty]
+    is_public = not function.__name__.startswith("_")
+    return is_public and needed == ["spark", "data_dir"] and signature.return_annotation is DataFrame
