@@ -8,8 +8,6 @@ import duckdb
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from quotemill.tables import INPUT_SCHEMAS
-
 
 def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
     """All rows in a fixed order, with instants as naive UTC times."""
@@ -21,10 +19,8 @@ def rows_of(table: DataFrame | pa.Table) -> list[tuple]:
 def run_sql(data_dir: str | Path, statement: str) -> pa.Table:
     """The result of a DuckDB statement over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in INPUT_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                connection.sql(f"CREATE VIEW {name} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
+        for path in Path(data_dir).glob("*.parquet"):
+            connection.sql(f"CREATE VIEW {path.stem} AS FROM '{path / '*.parquet' if path.is_dir() else path}'")
         return connection.sql(statement).to_arrow_table()
 
 
