@@ -38,7 +38,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
     return min(float(np.mean(estimates)), 1.0)
 
 
-def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, decay: float = 1e-4) -> np.ndarray:
+def minimise_risk(positives: np.ndarray, unlabelled: np.ndarray, prior: float, decay: float = 1e-3) -> np.ndarray:
     """The weights with the least non-negative risk under the logistic loss."""
 
     def gradient(weights: np.ndarray) -> np.ndarray:

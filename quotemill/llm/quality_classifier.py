@@ -18,7 +18,7 @@ from quotemill.llm.text_features import FEATURES, text_features
 
 PASS_SCORE = 0.7
 # No feature counts as more precise than this, however little it varies in the sample.
-MIN_SPREAD = 0.01
+MIN_SPREAD = 0.2
 
 
 class QualityModel(NamedTuple):

@@ -1,12 +1,13 @@
 """Statistics of a text's form that hold in any language: its kinds of characters, its words and its repetition."""
 
 import string
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quotemill.llm.batches import binary_parts, run_sums, split_words
+from quotemill.llm.batches import GOLDEN, binary_parts, mix, ranges, run_sums, split_words
 
 CHARACTER_CLASSES = {
     "capitals": string.ascii_uppercase,
@@ -19,40 +20,45 @@ CHARACTER_CLASSES = {
 }
 FEATURES = (*CHARACTER_CLASSES, "shouted_words", "letterless_words", "short_words", "stutters", "echoes")
 
-# Shares are taken of this many more words than a text has, so that a tiny text cannot look extreme.
+# Counts are divided by this many more words than a text has, so that a tiny text cannot look extreme.
 PSEUDO_WORDS = 12
+ECHO_WORDS = 4
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of :data:`FEATURES` per text, each a share from 0 to 1 of the whole text's bytes or words."""
+    """One row of :data:`FEATURES` per text, each a count per word of the whole text, and 1 at most."""
     data, byte_offsets = binary_parts(texts)
     words = split_words(texts)
 
     def of_bytes(characters: str) -> np.ndarray:
         found = np.flatnonzero(np.isin(np.arange(256), list(characters.encode()))[data])
-        return np.diff(np.searchsorted(found, byte_offsets)) / (np.diff(byte_offsets) + 6 * PSEUDO_WORDS)
+        return np.diff(np.searchsorted(found, byte_offsets))
 
     def of_words(flags: np.ndarray) -> np.ndarray:
-        return run_sums(flags, words.offsets) / (np.diff(words.offsets) + PSEUDO_WORDS)
+        return run_sums(flags, words.offsets)
 
     kinds = (
         pc.utf8_is_upper(words.vocabulary),
         pc.invert(pc.match_substring_regex(words.vocabulary, r"[\pL\pN]")),
         pc.match_substring_regex(words.vocabulary, r"^\pL{1,3}$"),
     )
-    return np.column_stack(
+    counts = np.column_stack(
         [
             *map(of_bytes, CHARACTER_CLASSES.values()),
             *[of_words(kind.to_numpy(zero_copy_only=False)[words.codes]) for kind in kinds],
-            *map(of_words, _repeats(words.codes, words.offsets, len(words.vocabulary))),
+            *map(of_words, _repeats(words.codes, words.offsets)),
         ]
     )
+    return np.minimum(counts / (np.diff(words.offsets)[:, None] + PSEUDO_WORDS), 1)
 
 
-def _repeats(codes: np.ndarray, offsets: np.ndarray, distinct: int) -> tuple[np.ndarray, np.ndarray]:
-    """Per text, one flag for each word that equals the one before, and one for each word pair seen before."""
-    previous = np.roll(codes, 1).astype(np.int64)
-    previous[offsets[:-1][np.diff(offsets) > 0]] = distinct
-    owners = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))
-    pairs = np.sort((owners * (distinct + 1) + previous) * distinct + codes)
-    return codes == previous, np.diff(pairs, prepend=-1) == 0
+def _repeats(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Per text, one flag for each word that equals the one before, and one for each phrase that it had before."""
+    sizes = np.diff(offsets)
+    places, numbers = ranges(0, sizes), codes.astype(np.uint64) + np.uint64(1)
+    earlier = [np.roll(numbers, step) * (places >= step) for step in range(ECHO_WORDS)]
+    phrases = mix(reduce(lambda phrase, word: phrase * GOLDEN + word, earlier))
+    # With the text's number in the leading bits, one sort brings each text's equal phrases together.
+    owners, owner_bits = np.repeat(np.arange(len(sizes), dtype=np.uint64), sizes), len(sizes).bit_length()
+    ordered = np.sort(owners << (64 - owner_bits) | phrases >> owner_bits)
+    return earlier[0] == earlier[1], (ordered == np.roll(ordered, 1)) & (places > 0)
