@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, LongType, StructField, StructType
 
 from quotemill.llm.batches import group_offsets, whole_groups
-from quotemill.llm.frames import WHITE_SPACE, columns_except, store, text_or_empty
+from quotemill.llm.frames import WHITE_SPACE, broadcast_if_few, columns_except, store, text_or_empty
 from quotemill.runtime import materialize_as_table, union_all
 
 IGNORED_BYTES = b" \t\n\x0b\x0c\r"
@@ -110,7 +110,7 @@ def _settle_ended(rows: DataFrame) -> DataFrame:
     doc_id = F.col("row.doc_id")
     rank = F.struct(-F.length(text_or_empty("row.text")), doc_id.isNull(), doc_id.alias("doc_id"), "serial")
     groups = materialize_as_table(rows.groupBy("parent").agg(F.min(rank).alias("best"), F.count("*").alias("size")))
-    return rows.join(groups, "parent").select(
+    return rows.join(broadcast_if_few(groups), "parent").select(
         "row",
         F.col("best.doc_id").alias("keep_id"),
         F.col("size").alias("group_size"),
