@@ -78,7 +78,9 @@ class TokenStore:
             "parquet.block.size": row_group_bytes,
             "parquet.page.size": page_bytes,
             "parquet.page.row.count.limit": page_rows,
-            "parquet.page.size.row.check.min": 8,
+            # Documents differ so much in size that the writer must look at its buffers often.
+            "parquet.page.size.row.check.min": 1,
+            "parquet.page.size.row.check.max": 16,
         }
         encoded = ranged.sortWithinPartitions(*order).drop("tie").mapInArrow(encode_shard, schema)
         encoded.write.options(**layout).parquet(self._tokens, compression="zstd")
