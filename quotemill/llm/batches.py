@@ -61,10 +61,12 @@ def text_stretches(texts: pa.Array, budget: int = BATCH_BYTES) -> list[slice]:
     return stretches(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_OVERHEAD_BYTES, budget)
 
 
-def small_batches(batches: Iterable[pa.RecordBatch], text: str = "text") -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about :data:`BATCH_BYTES` of text."""
+def small_batches(
+    batches: Iterable[pa.RecordBatch], text: str = "text", budget: int = BATCH_BYTES
+) -> Iterator[pa.RecordBatch]:
+    """The same rows in batches of about ``budget`` bytes of text."""
     for batch in batches:
-        for stretch in text_stretches(batch[text]):
+        for stretch in text_stretches(batch[text], budget):
             yield batch[stretch]
 
 

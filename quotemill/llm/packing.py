@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from quotemill.llm.batches import binary_array, offsets_of, ranges, small_batches
 from quotemill.llm.frames import broadcast_if_few, store, text_or_empty
-from quotemill.llm.tokenization import TOKEN, DocumentEncoder, shared_encoder
+from quotemill.llm.tokenization import ENCODED_BYTES, TOKEN, DocumentEncoder, shared_encoder
 from quotemill.runtime import materialize_as_table
 
 TASK_BIN_BITS = 33
@@ -52,7 +52,7 @@ def pack_documents(
     encoder = shared_encoder(docs.sparkSession, tokenizer_file, end_id)
 
     def pack_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pieces = (_cut(batch, encoder(), capacity) for batch in small_batches(batches))
+        pieces = (_cut(batch, encoder(), capacity) for batch in small_batches(batches, budget=ENCODED_BYTES))
         return _pack_pools(_pools(pieces, pool_tokens), capacity, TaskContext.get().partitionId() << TASK_BIN_BITS)
 
     schema = (

@@ -20,7 +20,7 @@ from pyspark.sql.types import LongType, StructField, StructType
 
 from quotemill.llm.batches import list_array, offsets_of, small_batches
 from quotemill.llm.frames import text_or_empty
-from quotemill.llm.tokenization import TOKEN, shared_encoder
+from quotemill.llm.tokenization import ENCODED_BYTES, TOKEN, shared_encoder
 
 
 class TokenStore:
@@ -51,7 +51,7 @@ class TokenStore:
 
         def encode_shard(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             shard, written = pa.scalar(TaskContext.get().partitionId(), pa.int32()), 0
-            for batch in small_batches(batches):
+            for batch in small_batches(batches, budget=ENCODED_BYTES):
                 ids, offsets = encoder().encode(batch["text"])
                 columns = {
                     "doc_id": batch["doc_id"],

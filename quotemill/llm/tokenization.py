@@ -1,12 +1,16 @@
 """Token ids from a ``tokenizers`` vocabulary file, for batches of texts."""
 
 import os
+import re
+import string
+import struct
 from collections.abc import Callable, Iterator
 from itertools import batched, pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
@@ -14,10 +18,17 @@ from quotemill.llm.batches import WordMemo, binary_parts, split_words
 from quotemill.llm.frames import per_worker
 
 TOKEN = np.dtype("<u4")
+# The more text is encoded at once, the smaller the share of its words that is distinct.
+ENCODED_BYTES = 4 << 20
 WORDS_PER_CALL = 4096
 
 # Words amid every kind of ASCII white space, to find out whether a tokenizer ignores it.
-_SPACING_PROBE = "  It's  1 2,\tof the\n\nNew York ,\r\n! \u0301e\x0b\x0c end \n"
+_SPACING_PROBE = "  It's  1 2,\tof the\n\nNew York ,\r\n! ́e\x0b\x0c end \n"
+
+# A plain word is a run of Latin-1 letters and at most one closing mark.
+_LETTERS = string.ascii_letters + "".join(filter(str.isalpha, map(chr, range(0xC0, 0x100))))
+_CLOSING_MARKS = ".,;:!?"
+_STEM = re.compile(f"[{_LETTERS}]+")
 
 
 def vocabulary_file(name: str, folder: str | None = None) -> Path:
@@ -37,26 +48,69 @@ class DocumentEncoder:
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
         self._end_id = end_id
-        word_by_word = b"".join(self._encode_words(_SPACING_PROBE.split()))
-        self._words = WordMemo(self._encode_words) if word_by_word == self._encode_text(_SPACING_PROBE) else None
+        self._words = _WordEncoder(self._tokenizer)
+        word_by_word = b"".join(self._words.encode(pa.array(_SPACING_PROBE.split())).to_pylist())
+        self._by_word = word_by_word == self._encode_text(_SPACING_PROBE)
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of each text in it. A null text counts as empty."""
-        if self._words is None:
-            encoded = [self._encode_text(text or "") for text in texts.to_pylist()]
-            data, byte_offsets = binary_parts(pa.array(encoded, pa.large_binary()))
-        else:
+        if self._by_word:
             words = split_words(texts)
-            per_word = pa.array(self._words.look_up(words.vocabulary), pa.large_binary())
-            data, word_offsets = binary_parts(per_word.take(words.codes))
+            data, word_offsets = binary_parts(self._words.encode(words.vocabulary).take(words.codes))
             byte_offsets = word_offsets[words.offsets]
+        else:
+            encoded = [self._encode_text(text or "") for text in texts.to_pylist()]
+            data, byte_offsets = binary_parts(pa.array(encoded, pa.binary()))
         offsets = byte_offsets // TOKEN.itemsize
         return np.insert(data.view(TOKEN), offsets[1:], self._end_id), offsets + np.arange(len(offsets))
 
     def _encode_text(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
 
-    def _encode_words(self, words: list[str]) -> Iterator[bytes]:
+
+class _WordEncoder:
+    """The ids of single words, as bytes.
+
+    Most of the library's time goes into normalising and splitting. A plain word skips that: its letters, in lower case,
+    go straight to the model, and its mark is encoded apart. This short cut is taken only if it gives the library's own
+    ids for every letter, closing mark and added token.
+    """
+
+    def __init__(self, tokenizer: Tokenizer) -> None:
+        self._tokenizer = tokenizer
+        self._memo = WordMemo(self._unseen)
+        self._mark_ids = pa.array(self._in_full(list(_CLOSING_MARKS)), pa.binary())
+        self._spellings: dict[int, str] = {}
+        for letter in _LETTERS if tokenizer.normalizer and tokenizer.pre_tokenizer else "":
+            parts = tokenizer.pre_tokenizer.pre_tokenize_str(tokenizer.normalizer.normalize_str(letter))
+            self._spellings[ord(letter)] = "".join(part for part, _ in parts)
+
+        probe = [f"{letter}in{letter}The{letter}{mark}" for letter in _LETTERS for mark in ("", *_CLOSING_MARKS)]
+        probe += [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+        if self.encode(pa.array(probe)).to_pylist() != list(self._in_full(probe)):
+            self._spellings, self._memo = {}, WordMemo(self._in_full)
+
+    def encode(self, words: pa.Array) -> pa.Array:
+        is_plain = pc.match_substring_regex(words, f"^{_STEM.pattern}[{_CLOSING_MARKS}]?$")
+        is_plain = pc.and_(is_plain, bool(self._spellings))
+        stems = pc.if_else(is_plain, pc.utf8_lower(pc.ascii_rtrim(words, _CLOSING_MARKS)), words).dictionary_encode()
+        stem_ids = pa.array(self._memo.look_up(stems.dictionary), pa.binary()).take(stems.indices)
+        marks = pc.index_in(pc.utf8_slice_codeunits(words, -1), pa.array(list(_CLOSING_MARKS), words.type))
+        mark_ids = self._mark_ids.take(pc.if_else(is_plain, marks, None)).fill_null(b"")
+        return pc.binary_join_element_wise(stem_ids, mark_ids, b"")
+
+    def _unseen(self, words: list[str]) -> list[bytes]:
+        tokenize = self._tokenizer.model.tokenize
+
+        def directly(stem: str) -> bytes:
+            ids = [token.id for token in tokenize(stem.translate(self._spellings))]
+            return struct.pack(f"<{len(ids)}I", *ids)
+
+        encoded = [directly(word) if self._spellings and _STEM.fullmatch(word) else None for word in words]
+        others = self._in_full([word for word, ids in zip(words, encoded, strict=True) if ids is None])
+        return [next(others) if ids is None else ids for ids in encoded]
+
+    def _in_full(self, words: list[str]) -> Iterator[bytes]:
         for chunk in batched(words, WORDS_PER_CALL):
             encoding = self._tokenizer.encode(chunk, is_pretokenized=True, add_special_tokens=False)
             data = np.array(encoding.ids, TOKEN).tobytes()

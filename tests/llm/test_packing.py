@@ -38,8 +38,8 @@ def test_the_encoder_gives_the_tokenizers_own_ids(tokenizer):
         ids, offsets = encoder.encode(pa.array(texts, pa.string()))
         assert [part.tolist() for part in np.split(ids, offsets[1:-1])] == [token_ids(t, tokenizer) for t in texts]
 
-    check(ODD_TEXTS)
-    texts = st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\t'sa1.́"))
+    check([*ODD_TEXTS, "Plain, PLAIN. plain?! Größe; Ÿ ÿ: it's. a.b , µm"])
+    texts = st.text(st.characters(codec="utf-8") | st.sampled_from(" \n\t'sa1.,ÉßÿT×\u0301"))
     settings(max_examples=100)(given(st.lists(texts, min_size=1))(check))()
 
 
