@@ -68,6 +68,8 @@ def small_batches(
     for batch in batches:
         for stretch in text_stretches(batch[text], budget):
             yield batch[stretch]
+            # Arrow's allocator would otherwise keep over 100 MB of freed blocks in every worker.
+            pa.default_memory_pool().release_unused()
 
 
 def group_offsets(rows: pa.RecordBatch, key: Sequence[str]) -> np.ndarray:

@@ -1,5 +1,6 @@
 """What the Spark side of the operators shares: adding columns safely, and shipping models to Python workers."""
 
+import gc
 from collections.abc import Callable, Iterator, Sequence
 from typing import TypeVar
 
@@ -63,6 +64,8 @@ def per_worker(spark: SparkSession, build: Callable[..., Model], *arguments) ->
     def model() -> Model:
         slot = shared.value
         if "model" not in slot:
+            # A reused worker may still hold the model of an earlier job.
+            gc.collect()
             slot["model"] = build(*slot["arguments"])
         return slot["model"]
 
