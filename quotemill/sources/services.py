@@ -20,6 +20,7 @@ from quotemill.functions.symbols import add_suffix
 from quotemill.functions.times import format_dates
 from quotemill.functions.urls import hide_tokens, request_url
 from quotemill.sources.lake import open_table
+from quotemill.sources.pacing import Pacing
 
 DOCUMENT = "body string"
 SERIES = "dates array<string>, amounts array<double>"
@@ -34,7 +35,7 @@ class Service:
     ``transport`` gets the address, which is ``endpoint``, the key and any ``token``. It returns the document's text,
     or for a series the pair of dates and amounts, and raises if the request fails. ``connections`` limits how many
     requests run at once. ``hints`` may hold one row per ``key`` whose other columns, such as a cache validator, the
-    transport gets as keyword arguments.
+    transport gets as keyword arguments. ``pacing`` sets the timeout, the retries and any rate limit.
     """
 
     transport: Callable[..., Any]
@@ -42,6 +43,7 @@ class Service:
     token: str = field(default="", repr=False)
     connections: int | None = None
     hints: DataFrame | None = None
+    pacing: Pacing = Pacing()
 
 
 def call_each(keys: DataFrame, service: Service, answer: str = DOCUMENT) -> DataFrame:
@@ -50,17 +52,18 @@ def call_each(keys: DataFrame, service: Service, answer: str = DOCUMENT) -> Data
     if service.hints is not None:
         requests = requests.join(service.hints, "key", "left")
     # Requests wait on the network, so their number of tasks must not follow the few bytes that the keys take.
-    requests = requests.repartition(service.connections or keys.sparkSession.sparkContext.defaultParallelism, "key")
+    connections = service.connections or keys.sparkSession.sparkContext.defaultParallelism
+    requests = requests.repartition(connections, "key")
 
     schema = StructType.fromDDL(f"key string, fetched_at timestamp, {answer}, fetch_error string")
     arrow_schema = to_arrow_schema(schema)
     answer_fields = list(arrow_schema)[2:-1]
-    transport, token = service.transport, service.token
+    transport, token, pacing = service.transport, service.token, service.pacing
 
-    def call(key: str, url: str, **hints: Any) -> dict:
+    def call(send: Callable[..., Any], /, key: str, url: str, **hints: Any) -> dict:
         row = {"key": key, "fetched_at": datetime.now(UTC)}
         try:
-            returned = transport(f"{url}?token={token}" if token else url, **hints)
+            returned = send(f"{url}{'&' if '?' in url else '?'}token={token}" if token else url, **hints)
             values = returned if len(answer_fields) > 1 else [returned]
             # Converting here makes an answer of the wrong type fail its own request rather than the task.
             return row | {f.name: pa.scalar(v, f.type).as_py() for f, v in zip(answer_fields, values, strict=True)}
@@ -68,9 +71,10 @@ def call_each(keys: DataFrame, service: Service, answer: str = DOCUMENT) -> Data
             return row | {"fetch_error": _without(f"{type(error).__name__}: {error}", token)}
 
     def call_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        send = pacing.applied_to(transport, connections)
         for batch in batches:
             for start in range(0, batch.num_rows, _ANSWERS_PER_BATCH):
-                answers = [call(**request) for request in batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()]
+                answers = [call(send, **request) for request in batch.slice(start, _ANSWERS_PER_BATCH).to_pylist()]
                 yield pa.RecordBatch.from_pylist(answers, arrow_schema)
 
     answers = requests.withColumn("url", request_url(service.endpoint, F.col("key"))).mapInArrow(call_all, schema)

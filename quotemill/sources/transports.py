@@ -22,7 +22,12 @@ def http_series(url: str, timeout: float = TIMEOUT_SECONDS) -> tuple[list, list]
 
 def yfinance_attributes(ticker: str) -> str:
     """A ticker's attribute document. Needs the optional ``yfinance`` package on the executors."""
-    return json.dumps(_yfinance_ticker(ticker).info, default=str)
+    return strict_json(_yfinance_ticker(ticker).info)
+
+
+def strict_json(document: object) -> str:
+    """A document as JSON, with null for NaN and the infinities, which JSON lacks."""
+    return json.dumps(json.loads(json.dumps(document, default=str), parse_constant=lambda _: None))
 
 
 def yfinance_dividends(ticker: str) -> tuple[list, list]:

@@ -2,7 +2,10 @@
 
 import json
 import math
+import time
+from itertools import pairwise
 from pathlib import Path
+from urllib.error import HTTPError
 
 import pytest
 
@@ -11,6 +14,7 @@ from quotemill.ingest.polling import Services, poll_feeds, poll_summary
 from quotemill.ingest.staging import Staging
 from quotemill.runtime import local_frame
 from quotemill.sources.inputs import read_input
+from quotemill.sources.pacing import Pacing
 from quotemill.sources.services import (
     Service,
     call_each,
@@ -18,7 +22,7 @@ from quotemill.sources.services import (
     fetch_dividend_series,
     fetch_documents,
 )
-from quotemill.sources.transports import http_series, http_text
+from quotemill.sources.transports import http_series, http_text, strict_json
 from quotemill.tables import DIVIDENDS, QUOTES, STOCK
 from tests.comparison import assert_rows, rows_of
 from tests.rows import frame, stored
@@ -119,3 +123,48 @@ def test_polled_runs_can_be_ingested(spark, tmp_path):
     assert poll_feeds(staging.read(STOCK), services, logs) == 2
     assert ("quote_responses", 2, 2, 1) in rows_of(poll_summary(spark, logs, 2))
     assert read_input(spark, logs, "quote_responses").select("response_id").distinct().count() == 4
+
+
+def test_a_hanging_request_times_out_and_the_token_joins_an_existing_query(stock):
+    def echo(address: str) -> str:
+        time.sleep(60 * ("DOWN3" in address))
+        return address
+
+    service = Service(echo, "https://feed.example/q?symbol=", TOKEN, pacing=Pacing(timeout_seconds=1, attempts=1))
+    answers = {row.key: row for row in call_each(stock.select("symbol"), service).collect()}
+    assert answers["GOOD3"].body == f"https://feed.example/q?symbol=GOOD3&token={TOKEN}"
+    assert answers["DOWN3"].fetch_error == "TimeoutError: no answer within 1 s"
+
+
+@pytest.mark.parametrize("status, calls", [(503, 3), (429, 3), (404, 1)])
+def test_only_a_failure_that_may_pass_is_retried_after_growing_pauses(status, calls):
+    moments = []
+
+    def refuse(address: str) -> str:
+        moments.append(time.monotonic())
+        raise HTTPError(address, status, "refused", {}, None)
+
+    with pytest.raises(HTTPError):
+        Pacing(backoff_seconds=0.05).applied_to(refuse, connections=1)("address")
+    assert len(moments) == calls
+    assert all(after - before >= 0.05 * 2**step for step, (before, after) in enumerate(pairwise(moments)))
+
+
+def test_a_retry_can_succeed_and_connections_share_the_rate_limit():
+    moments = []
+
+    def flaky(address: str) -> str:
+        moments.append(time.monotonic())
+        if len(moments) == 1:
+            raise ConnectionError(address)
+        return address
+
+    send = Pacing(backoff_seconds=0, requests_per_second=40).applied_to(flaky, connections=4)
+    assert [send(address) for address in "abc"] == ["a", "b", "c"]
+    assert moments[-1] - moments[0] > 0.25
+
+
+def test_a_nan_attribute_does_not_spoil_its_document(stock, tmp_path):
+    service = Service(lambda _: strict_json({"sector": "NaN", "unused": [math.nan, -math.inf]}))
+    bodies = fetch_attribute_documents(stock, service, str(tmp_path)).select("body").distinct()
+    assert_rows(bodies, [('{"sector": "NaN", "unused": [null, null]}',)])
