@@ -10,6 +10,7 @@ from quotemill.runtime import materialize, union_all
 
 DAYS_PER_YEAR = 365
 NEWTON_STEPS = 60
+RATE_TOLERANCE = 1e-10
 
 
 def yields_at_payment(dividends: DataFrame, quotes: DataFrame) -> DataFrame:
@@ -130,9 +131,13 @@ def _break_even_rate(receipts: Column) -> Column:
 
         return F.when(state.step > 1e-14, F.aggregate(receipts, F.lit([0.0, 0.0]), add, move)).otherwise(state)
 
+    def if_converged(state: Column) -> Column:
+        failure = F.raise_error(F.lit(f"A rate of return did not converge in {NEWTON_STEPS} steps"))
+        return F.when(F.abs(state.step) <= RATE_TOLERANCE, state.rate).otherwise(failure)
+
     start = F.array_max(F.transform(receipts, lambda receipt: receipt.log_share / receipt.years))
     steps = F.sequence(F.lit(1), F.lit(NEWTON_STEPS))
-    return F.aggregate(steps, F.struct(start.alias("rate"), F.lit(1.0).alias("step")), newton_step).rate
+    return F.aggregate(steps, F.struct(start.alias("rate"), F.lit(1.0).alias("step")), newton_step, if_converged)
 
 
 def _daily_totals(dividends: DataFrame) -> DataFrame:

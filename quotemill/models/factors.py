@@ -1,7 +1,7 @@
 """The common factors of the market's daily returns: the leading right singular vectors of the stocks-by-days matrix.
 
 They are found by subspace iteration. Executors multiply their stocks with a trial basis; only matrices of days by
-basis width leave them, whatever the number of stocks. A calendar no longer than the basis is solved in one pass.
+basis width leave them, whatever the number of stocks.
 """
 
 from collections.abc import Iterator
@@ -16,8 +16,9 @@ from pyspark.sql import functions as F
 from quotemill.models.vectors import as_matrix, return_vectors
 from quotemill.runtime import local_frame, materialize
 
-BASIS_WIDTH = 384
-TOLERANCE = 1e-7
+BASIS_WIDTH = 48
+# The directions are final once they miss being eigenvectors by no more than this share of their strength.
+TOLERANCE = 5e-4
 
 
 def common_factors(quotes: DataFrame, count: int = 3) -> DataFrame:
@@ -42,14 +43,13 @@ def leading_directions(vectors: DataFrame, count: int, width: int = BASIS_WIDTH)
 
 
 def _iterate(vectors: DataFrame, calendar: np.ndarray, count: int, width: int) -> np.ndarray:
-    image = np.random.default_rng(0).standard_normal((len(calendar), min(width, len(calendar))))
-    explained = 0.0
+    image = np.random.default_rng(0).standard_normal((len(calendar), min(max(width, count), len(calendar))))
     while True:
         basis = np.linalg.qr(image).Q
         image = _apply_second_moments(vectors, calendar, basis)
         strengths, rotations = np.linalg.eigh(basis.T @ image)
-        before, explained = explained, strengths[-count:].sum()
-        if len(calendar) <= width or explained - before <= TOLERANCE * explained:
+        residuals = (image @ rotations - basis @ rotations * strengths)[:, -count:]
+        if np.linalg.norm(residuals) <= TOLERANCE * strengths[-count:].sum():
             return (basis @ rotations).T[::-1][:count]
 
 

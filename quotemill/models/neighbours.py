@@ -1,29 +1,35 @@
 """The stocks that move most alike, found without comparing all pairs.
 
 The search is a blocked form of nearest-neighbour descent (Dong, Charikar and Li, WWW 2011). Each pass lines the stocks
-up so that similar ones tend to be close, cuts the line into blocks of equal size and compares the members of a block
-with each other and with all neighbours that any of them has so far. Good neighbours thus spread through the market in
-a few passes. Blocks are cut by position, so no crowd of similar stocks can enlarge one, and a pass is linear in the
-number of stocks. A market that fits one block is searched exactly.
+up so that similar ones tend to be close and cuts the line into blocks of equal size. A block's members are compared, in
+tasks of their own, with nearby blocks and with all neighbours that any of them has so far. Blocks are cut by position,
+so no crowd of similar stocks can enlarge one.
+
+The true neighbours of a few probe stocks measure how far the search still falls short. Until that is little, each pass
+reaches twice as many blocks as the one before, so the search ends however the stocks lie.
 """
 
 import itertools
 import math
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.models.vectors import as_matrix, return_vectors
 from quotemill.operators.ordered import with_position
-from quotemill.runtime import materialize, materialize_as_table
+from quotemill.runtime import local_frame, materialize_as_table
 
-BLOCK_SIZE = 1024
+BLOCK_SIZE = 128
+PROBES = 256
+# The most by which the mean similarity may fall short of the best possible, at three standard errors.
+MAX_SHORTFALL = 0.02
 SIGNATURE_BITS = 40
-MIN_GAIN = 0.003
 
-_FOUND = "symbol string, place int, neighbour string, similarity double"
+_PAIRS = "symbol string, neighbour string, similarity double"
 
 
 def nearest_stocks(quotes: DataFrame, count: int = 5) -> DataFrame:
@@ -32,36 +38,64 @@ def nearest_stocks(quotes: DataFrame, count: int = 5) -> DataFrame:
 
 
 def nearest_vectors(vectors: DataFrame, count: int, block_size: int = BLOCK_SIZE) -> DataFrame:
-    """Search until a pass raises the mean similarity by less than ``MIN_GAIN``. Reported similarities are exact."""
+    """``symbol, place, neighbour, similarity``, within ``MAX_SHORTFALL`` of the best. Similarities are exact."""
     if block_size < 2 * (count + 1):
         raise ValueError(f"Blocks of {block_size} are too small for {count} neighbours")
-    vectors = materialize(vectors)
+    vectors = materialize_as_table(vectors)
     total = max(vectors.count(), 1)
     blocks = math.ceil(total / block_size)
-
-    def search(seats: DataFrame) -> DataFrame:
-        return seats.groupBy("block").applyInArrow(lambda block: _search_block(block, count), _FOUND)
-
-    def members_by(line: DataFrame) -> DataFrame:
-        block = F.expr(f"(position - 1) * {blocks} DIV {total}")
-        return with_position(line, line.columns).select("symbol", block.alias("block"), F.lit(True).alias("member"))
-
-    if blocks == 1:
-        return search(vectors.withColumns({"block": F.lit("all"), "member": F.lit(True)}))
-
-    # Alphabetical order brings a company's share classes together.
-    found = materialize_as_table(search(members_by(vectors.select("symbol")).join(vectors, "symbol")))
-    quality = _mean_similarity(found)
-    for seed in itertools.count():
-        members = members_by(vectors.select(_signature(seed).alias("signature"), "symbol"))
-        guests = members.join(found, "symbol").select("neighbour", "block", F.lit(False))
-        seats = members.union(guests).groupBy("symbol", "block").agg(F.max("member").alias("member"))
-        found = materialize_as_table(search(seats.join(vectors, "symbol")))
-        before, quality = quality, _mean_similarity(found)
-        if quality - before < MIN_GAIN:
+    truth = materialize_as_table(_best(_probe_pairs(vectors, count), count))
+
+    def search(tile: pa.Table) -> pa.Table:
+        return _search_tile(tile, count)
+
+    found = local_frame(vectors.sparkSession, [], _PAIRS)
+    for number in itertools.count():
+        line = with_position(vectors.select(_signature(number).alias("signature"), "symbol"), ["signature", "symbol"])
+        members = line.selectExpr("symbol", f"(position - 1) * {blocks} DIV {total} AS block")
+        seats = _seats(members, found, blocks, reach=min(4 << number, blocks))
+        pairs = seats.join(vectors, "symbol").groupBy("block", "tile").applyInArrow(search, _PAIRS)
+        found = materialize_as_table(_best(pairs.unionByName(found.drop("place")), count))
+        if _shortfall(found, truth) <= MAX_SHORTFALL:
             return found
 
 
+def _seats(members: DataFrame, found: DataFrame, blocks: int, reach: int) -> DataFrame:
+    """Who meets in each tile of each block: its members, and as guests four more blocks or their known neighbours."""
+    tiles = math.ceil(reach / 4)
+    hosts = members.selectExpr("symbol", "block", f"explode(sequence(-1, {tiles - 1})) AS tile", "true AS member")
+    known = members.join(found, "symbol").selectExpr("neighbour", "block", "-1", "false")
+    visits = members.selectExpr("symbol", "block", f"explode(sequence(0, {reach - 1})) AS step")
+    nearby = visits.selectExpr("symbol", f"pmod(block + step - {reach // 2}, {blocks})", "int(step DIV 4)", "false")
+    return hosts.union(known).union(nearby).groupBy("symbol", "block", "tile").agg(F.max("member").alias("member"))
+
+
+def _best(pairs: DataFrame, count: int) -> DataFrame:
+    place = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("similarity"), "neighbour"))
+    distinct = pairs.repartition("symbol").groupBy("symbol", "neighbour").agg(F.max("similarity").alias("similarity"))
+    return distinct.select("symbol", place.alias("place"), "neighbour", "similarity").where(F.col("place") <= count)
+
+
+def _probe_pairs(vectors: DataFrame, count: int) -> DataFrame:
+    """For each of at most ``PROBES`` stocks, its best neighbours within every batch of all stocks."""
+    probes = vectors.orderBy(F.xxhash64("symbol")).limit(PROBES).withColumn("member", F.lit(True)).toArrow()
+
+    def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            others = pa.table(batch.filter(pc.invert(pc.is_in(batch["symbol"], probes["symbol"]))))
+            yield from _search_tile(pa.concat_tables([probes, others.cast(probes.schema)]), count).to_batches()
+
+    return vectors.withColumn("member", F.lit(False)).mapInArrow(search, _PAIRS)
+
+
+def _shortfall(found: DataFrame, truth: DataFrame) -> float:
+    """An upper confidence bound on how far the mean similarity lies below the best possible."""
+    # At most ``PROBES`` times the number of neighbours.
+    best = F.broadcast(truth.selectExpr("symbol", "place", "similarity AS best"))
+    gaps = found.join(best, ["symbol", "place"]).groupBy("symbol").agg(F.expr("avg(best - similarity) AS gap"))
+    return gaps.selectExpr("zeroifnull(avg(gap) + 3 * sqrt(try_divide(var_pop(gap), count(*))))").first()[0]
+
+
 def _signature(seed: int) -> Column:
     """The side of each of some random hyperplanes that a vector lies on (Charikar, STOC 2002)."""
 
@@ -75,19 +109,19 @@ def _signature(seed: int) -> Column:
     return sides("days", "returns")
 
 
-def _search_block(block: pa.Table, count: int) -> pa.Table:
-    """The best rows of a block for each of its members; ties go to the lesser symbol."""
-    block = block.sort_by("symbol")
-    matrix = as_matrix(block)
+def _search_tile(tile: pa.Table, count: int) -> pa.Table:
+    """The best rows of a tile for each of its members; ties go to the lesser symbol."""
+    tile = tile.sort_by("symbol")
+    matrix = as_matrix(tile)
     lengths = np.linalg.norm(matrix, axis=1, keepdims=True)
     directions = matrix / np.where(lengths > 0, lengths, 1)
-    members = np.flatnonzero(block["member"].to_numpy())
+    members = np.flatnonzero(tile["member"].to_numpy())
     # Equal vectors must tie exactly, whichever way the matrix product happens to add them up.
     similarity = np.round(directions[members] @ directions.T, 12)
     each = np.arange(len(members))
     similarity[each, members] = -np.inf
 
-    places = min(count, len(block) - 1)
+    places = min(count, len(tile) - 1)
     neighbours, scores = np.empty((places, len(members)), np.int64), np.empty((places, len(members)))
     for place in range(places):
         neighbours[place] = similarity.argmax(axis=1)
@@ -95,13 +129,8 @@ def _search_block(block: pa.Table, count: int) -> pa.Table:
         similarity[each, neighbours[place]] = -np.inf
     return pa.table(
         {
-            "symbol": block["symbol"].take(np.tile(members, places)),
-            "place": np.repeat(np.arange(1, places + 1, dtype=np.int32), len(members)),
-            "neighbour": block["symbol"].take(neighbours.ravel()),
+            "symbol": tile["symbol"].take(np.tile(members, places)),
+            "neighbour": tile["symbol"].take(neighbours.ravel()),
             "similarity": scores.ravel(),
         }
     )
-
-
-def _mean_similarity(found: DataFrame) -> float:
-    return found.agg(F.avg("similarity")).first()[0]

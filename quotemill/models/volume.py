@@ -2,8 +2,7 @@
 
 from datetime import date
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -14,7 +13,9 @@ from quotemill.runtime import materialize
 
 FIRST_FORECAST_DAY = date(2024, 1, 1)
 MIN_HISTORY = 5
-MIN_TRAINING_ROWS = 100
+SIGNALS = 7
+# The penalty on squared weights. It does not grow with the data, so few examples give weights near zero.
+RIDGE_PENALTY = 10.0
 MAX_LOG_VOLUME = 700.0
 
 
@@ -28,13 +29,9 @@ def volume_forecasts(quotes: DataFrame, first_day: date = FIRST_FORECAST_DAY) ->
     past = examples.where(F.col("market_day") < first_day)
     future = examples.where(F.col("market_day") >= first_day)
 
-    correction = F.lit(0.0)
-    if past.count() >= MIN_TRAINING_ROWS:
-        training = past.select(array_to_vector("signals").alias("features"), "label")
-        weights = LinearRegression(solver="normal", regParam=1e-3).fit(training).coefficients
-        correction = sum(float(weight) * F.col("signals")[at] for at, weight in enumerate(weights))
-        # The median error as intercept minimises absolute errors. Two decimals keep its distinct values few.
-        correction += past.agg(F.median(F.round(F.col("label") - correction, 2))).first()[0]
+    correction = sum(weight * F.col("signals")[at] for at, weight in enumerate(_ridge_weights(past)))
+    # The median error as intercept minimises absolute errors. Two decimals keep its distinct values few.
+    correction += past.agg(F.zeroifnull(F.median(F.round(F.col("label") - correction, 2)))).first()[0]
 
     # Nine decimals hide the order in which tasks happened to add up the regression's sums.
     log_forecast = F.round(F.col("level") + correction, 9)
@@ -42,6 +39,14 @@ def volume_forecasts(quotes: DataFrame, first_day: date = FIRST_FORECAST_DAY) ->
     return future.select("symbol", "market_day", "volume", "previous_volume", F.exp(finite).alias("predicted_volume"))
 
 
+def _ridge_weights(examples: DataFrame) -> list[float]:
+    """The weight of each signal, from the sums of products that one aggregate gives."""
+    terms = ["1", *(f"signals[{at}]" for at in range(SIGNALS))]
+    sums = [f"zeroifnull(sum({left} * {right}))" for left in terms for right in (*terms, "label")]
+    products = np.reshape(examples.selectExpr(sums).first(), (len(terms), -1))
+    return np.linalg.solve(products[:, :-1] + RIDGE_PENALTY * np.eye(len(terms)), products[:, -1])[1:].tolist()
+
+
 def _examples(quotes: DataFrame) -> DataFrame:
     """Each observation with enough history, and the ``signals`` that were known the quoted day before."""
     observed = closes(quotes, "regularMarketVolume").withColumnRenamed("regularMarketVolume", "volume")

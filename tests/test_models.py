@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from quotemill.market.sql import SERIES
 from quotemill.models import queries
 from quotemill.models.anomalies import anomaly_scores
-from quotemill.models.factors import leading_directions
+from quotemill.models.factors import BASIS_WIDTH, leading_directions
 from quotemill.models.neighbours import nearest_vectors
 from quotemill.models.ratings import buy_probabilities
 from quotemill.models.sector_guess import guess_sectors
 from quotemill.models.validation import is_held_out
 from quotemill.models.vectors import return_vectors
 from quotemill.models.volume import volume_forecasts
+from quotemill.runtime import local_frame
 from quotemill.sources.inputs import read_input, read_inputs
 from tests.comparison import assert_rows, rows_of, run_sql
 from tests.rows import daily_quotes, frame, quote, stored
@@ -47,7 +48,7 @@ def true_neighbours(data_dir: str) -> tuple[pd.DataFrame, list[tuple]]:
     return cosines, best
 
 
-def test_neighbours_are_exact_while_the_market_fits_a_block(spark, data_dir):
+def test_neighbours_are_exact_where_one_pass_reaches_every_block(spark, data_dir):
     assert_rows(queries.similar_stocks(spark, data_dir), true_neighbours(data_dir)[1])
 
 
@@ -60,7 +61,19 @@ def test_neighbours_found_across_many_blocks_are_nearly_the_best(spark, sample):
     assert np.mean([row[3] for row in found]) > np.mean([row[3] for row in best]) - 0.02
 
 
-@pytest.mark.parametrize("width", [384, 24], ids=["one pass", "iterated"])
+def test_the_shortfall_stays_small_over_hundreds_of_blocks(spark):
+    random = np.random.default_rng(5)
+    matrix = random.normal(size=(60, 40))[random.integers(60, size=3200)] + random.normal(size=(3200, 40))
+    rows = [(f"S{number}", list(range(40)), vector.tolist()) for number, vector in enumerate(matrix)]
+    vectors = local_frame(spark, rows, "symbol string, days array<int>, returns array<double>")
+    directions = matrix / np.linalg.norm(matrix, axis=1, keepdims=True)
+    best = np.sort(directions @ directions.T)[:, -6:-1].mean()
+    found = nearest_vectors(vectors, 5, block_size=16).agg(F.count("*"), F.avg("similarity")).first()
+    assert found[0] == 5 * len(rows)
+    assert found[1] > best - 0.02
+
+
+@pytest.mark.parametrize("width", [BASIS_WIDTH, 24])
 def test_factors_are_orthonormal_and_as_strong_as_possible(spark, data_dir, width):
     matrix = return_matrix(data_dir)
     found = leading_directions(return_vectors(read_input(spark, data_dir, "stock_quotes")), 3, width).toPandas()
@@ -156,6 +169,15 @@ def test_a_volume_forecast_knows_nothing_of_its_own_day(spark):
     assert first_forecast(1.0) == first_forecast(1e300)
 
 
+@pytest.mark.parametrize("first_day, is_learned", [(date(2023, 10, 20), True), (date(2024, 1, 1), False)])
+def test_volumes_are_learned_from_few_examples_and_forecast_without_any(spark, first_day, is_learned):
+    rows = daily_quotes("A", [10.0] * 90, first_day)
+    quotes = [row | {"regularMarketVolume": 1000.0 * 9 ** (day % 2)} for day, row in enumerate(rows)]
+    forecasts = volume_forecasts(frame(spark, "stock_quotes", quotes))
+    worst = forecasts.selectExpr("max(abs(log(predicted_volume / volume)))").first()[0]
+    assert worst < 0.3 if is_learned else worst < 2.2
+
+
 def test_planted_anomalies_rank_first_under_the_right_signal(spark):
     random = np.random.default_rng(3)
 
