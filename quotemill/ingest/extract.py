@@ -1,63 +1,88 @@
 """The ingestion job: load the response logs into staging, symbols first."""
 
-from collections.abc import Mapping
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.ingest.feeds import FEEDS, PER_STOCK_FEEDS, SYMBOL_FEED, Feed
+from quotemill.ingest.intake import Logs
 from quotemill.ingest.staging import StagingArea
 from quotemill.plans.journal import Journal, Outcome
 from quotemill.plans.steps import Step, run_stages
-from quotemill.runtime import new_label, union_all
+from quotemill.runtime import new_label
 from quotemill.sources.inputs import read_input
 
+Loads = dict[int | None, list[Outcome]]
+
+
+def read_logs(spark: SparkSession, log_dir: str) -> dict[Feed, DataFrame]:
+    return {feed: read_input(spark, log_dir, feed.log) for feed in FEEDS}
+
 
 def extract(log_dir: str, staging: StagingArea, load: str | None = None) -> list[Outcome]:
-    """Create missing tables and load all responses in ``log_dir`` as one load.
+    """Create missing tables and load all responses in ``log_dir`` as one load, whether or not they were loaded before.
 
     Passing the label of a stopped load completes it.
     """
     spark, load = staging.spark, load or new_label()
     staging.ensure_tables()
-    logs = {feed: read_input(spark, log_dir, feed.log) for feed in FEEDS}
-    journal = Journal(spark, f"{staging.root}/journal/loads/{load}")
-    return run_stages(spark, _load_stages(staging, logs, load, prefix="staging"), journal)
+    logs = read_logs(spark, log_dir)
+    stages = _load_stages(staging, lambda feed: staging.load(feed, logs[feed], load), "staging")
+    return run_stages(spark, stages, Journal(spark, f"{staging.root}/journal/loads/{load}"))
+
+
+def extract_by_run(log_dir: str, staging: StagingArea, journal: Journal | None = None) -> Loads:
+    """:func:`catch_up` with the logs in ``log_dir``, one extraction run after the other."""
+    return catch_up(read_logs(staging.spark, log_dir), staging, journal, by_run=True)
 
 
-def extract_by_run(log_dir: str, staging: StagingArea, journal: Journal | None = None) -> dict[int, list[Outcome]]:
-    """Load the extraction runs in ``log_dir`` one after the other, each as a load of its own.
+def catch_up(logs: Logs, staging: StagingArea, journal: Journal | None = None, by_run: bool = False) -> Loads:
+    """Complete a stopped load, then load the responses that no load has taken yet, however old their run.
 
-    Runs that the journal has as complete are left out, so this both resumes after a stop and picks up new runs.
-    A run must therefore have finished landing before it is loaded.
+    They make one load, or with ``by_run`` one for each run in ascending order; keep to one way for a staging area.
+    Late rows never displace stored ones, and the fundamentals are always those of the newest run. Returns the outcomes
+    of the latest loads by run, or under ``None``.
     """
-    spark = staging.spark
-    journal = journal or Journal(spark, f"{staging.root}/journal/runs")
+    journal = journal or Journal(staging.spark, f"{staging.root}/journal/runs")
     staging.ensure_tables()
-    logs = {feed: read_input(spark, log_dir, feed.log) for feed in FEEDS}
-    polled = union_all(responses.select("run_id", F.lit(feed.log).alias("log")) for feed, responses in logs.items())
-    # At most four rows for each turn of the loop below.
-    polls = {tuple(row) for row in polled.distinct().collect()}
+    stopped = staging.intakes.latest()
+    loads = _load_intake(logs, staging, stopped, journal, by_run) if stopped else {}
+    new = staging.intakes.take_new(logs)
+    return loads | _load_intake(logs, staging, new, journal, by_run) if new else loads
 
-    outcomes = {}
+
+def _load_intake(logs: Logs, staging: StagingArea, intake: int, journal: Journal, by_run: bool) -> Loads:
+    of_intake = staging.intakes.taken().where(F.col("intake") == intake)
+    # At most four rows for each run that has new responses.
+    polls = {tuple(row) for row in of_intake.select("run_id" if by_run else F.lit(None), "log").distinct().collect()}
+
+    def load(run_id: int | None, label: str, feed: Feed) -> None:
+        if (run_id, feed.log) not in polls:
+            return
+        taken = staging.intakes.responses(feed, logs[feed], intake, intake)
+        new = taken.where(F.col("run_id") == run_id) if by_run else taken
+        if feed.target.snapshot:
+            earlier = staging.intakes.responses(feed, logs[feed], 1, intake - 1)
+            staging.complete_snapshot(feed, new, earlier.unionByName(new), label)
+        else:
+            staging.load(feed, new, label)
+
+    loads = {}
     for run_id in sorted({run_id for run_id, _ in polls}):
-        of_run = {
-            feed: log.where(F.col("run_id") == run_id) for feed, log in logs.items() if (run_id, feed.log) in polls
-        }
-        load = f"run{run_id}"
-        outcomes[run_id] = run_stages(spark, _load_stages(staging, of_run, load, prefix=load), journal)
-    return outcomes
-
-
-def _load_stages(staging: StagingArea, responses: Mapping[Feed, DataFrame], load: str, prefix: str) -> list[list[Step]]:
-    def load_feed(feed: Feed) -> int:
-        if feed in responses:
-            staging.load(feed, responses[feed], load)
+        label = (f"run{run_id}" if by_run else "runs") + (f"-{intake}" if intake > 1 else "")
+        loads[run_id] = run_stages(staging.spark, _load_stages(staging, partial(load, run_id, label), label), journal)
+    return loads
+
+
+def _load_stages(staging: StagingArea, load: Callable[[Feed], None], prefix: str) -> list[list[Step]]:
+    def load_and_count(feed: Feed) -> int:
+        load(feed)
         return staging.read(feed.target).count()
 
     def step(feed: Feed, *needs: str) -> Step:
-        return Step(f"{prefix}.{feed.target.name}", partial(load_feed, feed), needs)
+        return Step(f"{prefix}.{feed.target.name}", partial(load_and_count, feed), needs)
 
     symbols = step(SYMBOL_FEED)
     return [[symbols], [step(feed, symbols.name) for feed in PER_STOCK_FEEDS]]

@@ -27,7 +27,7 @@ from quotemill.ingest.responses import (
 )
 from quotemill.operators.keys import without_copies
 from quotemill.operators.records import conform, repeats_a_name, unknown_names, violations
-from quotemill.runtime import materialize
+from quotemill.runtime import materialize_as_table
 from quotemill.tables import DIVIDENDS, INDICATORS, QUOTES, STOCK, TableSpec
 
 # The provider's key for each column of the fundamentals table.
@@ -158,8 +158,8 @@ class Feed:
         return without_copies(responses, "response_id")
 
     def check_all(self, responses: DataFrame, stock: DataFrame | None = None) -> DataFrame:
-        """The checked rows of the taken responses, materialized so that each body is parsed once."""
-        return materialize(self.rules(self.taken(responses, stock)))
+        """The checked rows of the taken responses, stored so that each body is parsed once and readers prune."""
+        return materialize_as_table(self.rules(self.taken(responses, stock)))
 
     def check(self, responses: DataFrame, stock: DataFrame | None = None) -> DataFrame:
         """The checked rows that make up one load. A snapshot is made from the newest run alone."""

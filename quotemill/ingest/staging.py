@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.ingest.feeds import Feed, succeeded_lookups
+from quotemill.ingest.intake import Intakes
 from quotemill.ingest.responses import ARRIVAL, rejects_of
 from quotemill.operators.keys import assign_ids, greatest_id, insertable, keep_first
 from quotemill.runtime import run_together, union_all
@@ -23,12 +24,13 @@ REJECTS_SCHEMA = (
 
 
 class StagingArea(ABC):
-    """How responses are loaded, wherever the four tables lie. Rejects are a lake table below ``root``."""
+    """How responses are loaded, wherever the four tables lie. Rejects and intakes lie below ``root``."""
 
     def __init__(self, spark: SparkSession, root: str) -> None:
         self.spark = spark
         self.root = root
         self.rejects = open_table(spark, f"{root}/rejects", ["target", LOAD])
+        self.intakes = Intakes(spark, f"{root}/intakes")
 
     @abstractmethod
     def read(self, spec: TableSpec) -> DataFrame:
@@ -56,6 +58,17 @@ class StagingArea(ABC):
         checked = feed.check(responses, self.read(STOCK) if feed.asked_by else None)
         run_together(self.spark, [partial(keep, feed, checked, load) for keep in (self._keep_valid, self.keep_rejects)])
 
+    def complete_snapshot(self, feed: Feed, new: DataFrame, landed: DataFrame, load: str) -> None:
+        """Keep the rejects of the ``new`` responses, and make the snapshot from all that have ``landed`` so far."""
+        stock = self.read(STOCK)
+        run_together(
+            self.spark,
+            [
+                lambda: self.keep_rejects(feed, feed.rules(feed.taken(new, stock)), load),
+                lambda: self._keep_valid(feed, feed.check(landed, stock), load),
+            ],
+        )
+
     def keep_rejects(self, feed: Feed, checked: DataFrame, load: str) -> None:
         """Write the rejects of one load. They are few, so they are gathered into few files."""
         rejects = rejects_of(checked, feed.target.name).hint("rebalance")
@@ -119,7 +132,7 @@ class Staging(StagingArea):
         if load == INITIAL_LOAD:
             raise ValueError(f"The label {INITIAL_LOAD} belongs to the rows that the tables started with")
         stored = self.with_loads(spec).where(F.col(LOAD) != load)
-        new = assign_ids(insertable(records, stored, spec.key, ARRIVAL), ARRIVAL, greatest_id(stored))
+        new = assign_ids(insertable(records, stored, spec.key, ARRIVAL, spec.recent_loads), ARRIVAL, greatest_id(stored))
         self.table(spec).replace_partitions(new.selectExpr(spec.columns).withColumn(LOAD, F.lit(load)))
 
     def _replace(self, spec: TableSpec, rows: DataFrame) -> None:

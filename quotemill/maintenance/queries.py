@@ -40,7 +40,7 @@ def refresh_gold_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     _, checked = run_together(
         spark, [partial(history.rebuild, stored), partial(checked_feed, spark, data_dir, QUOTE_FEED)]
     )
-    history.add(insertable(QUOTE_FEED.valid(checked), stored, QUOTES.key, ARRIVAL), NEW_LOAD)
+    history.add(insertable(QUOTE_FEED.valid(checked), stored, QUOTES.key, ARRIVAL, sieve=True), NEW_LOAD)
     return history.effect_of(NEW_LOAD)
 
 

@@ -19,7 +19,7 @@ def run_chain(
 ) -> list[Outcome]:
     """Run every step, stopping at a failed one. Passing the ``label`` of a stopped chain completes it.
 
-    All responses make one load. With ``by_run``, which suits logs that keep growing, only new runs are loaded.
+    All responses make one load. With ``by_run``, which suits logs that keep growing, only new ones are loaded.
     """
     label = label or new_label()
 

@@ -6,8 +6,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.symbols import fold_key
+from quotemill.operators.ordered import with_position
 
-ID_LANES = 8192
 SIEVE_SLOTS = 1 << 20
 
 
@@ -53,18 +53,21 @@ def could_collide(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) ->
     return stored.join(sieve, slot == F.col("_slot"), "left_semi")
 
 
-def insertable(incoming: DataFrame, stored: DataFrame, key: Sequence[str], arrival: Sequence[str]) -> DataFrame:
+def insertable(
+    incoming: DataFrame, stored: DataFrame, key: Sequence[str], arrival: Sequence[str], sieve: bool = False
+) -> DataFrame:
     """The rows that inserting ``incoming`` one by one, in order of arrival, would add to ``stored``.
 
     Only the key columns of ``stored`` are read, and one shuffle of ``incoming`` serves both its de-duplication and the
-    join. Rows with a null key part bypass both, as they would all hash to one task per symbol.
+    join. Rows with a null key part bypass both, as they would all hash to one task per symbol. A ``sieve`` (see
+    :func:`could_collide`) pays where a load is recent and the history long.
     """
     folded = folded_key(key)
 
     def keyed(rows: DataFrame) -> DataFrame:
         return rows.where(has_whole_key(key)).withColumns(folded)
 
-    taken = keyed(could_collide(stored, incoming, key)).select(*folded).distinct()
+    taken = keyed(could_collide(stored, incoming, key) if sieve else stored).select(*folded).distinct()
     new = first_per_group(keyed(incoming), list(folded), arrival).join(taken, list(folded), "left_anti")
     return new.drop(*folded).unionByName(incoming.where(~has_whole_key(key)))
 
@@ -74,12 +77,10 @@ def greatest_id(stored: DataFrame) -> int:
     return max(stored.agg(F.max("id")).first()[0] or 0, 0)
 
 
-def assign_ids(rows: DataFrame, identity: Sequence[str], above: int) -> DataFrame:
-    """``rows`` with a leading unique ``id`` greater than ``above``.
+def assign_ids(rows: DataFrame, arrival: Sequence[str], above: int) -> DataFrame:
+    """``rows`` with a leading ``id`` that counts on from ``above`` in order of ``arrival``.
 
-    Rows are hashed by their ``identity`` into lanes that count in interleaved steps. That takes one even shuffle
-    and no coordination, and a retried task hands out the same ids. Ids have gaps where lanes differ in length.
+    A lower id therefore always means an earlier write. The numbering is settled in the shared folder, so a retried
+    task hands out the same ids.
     """
-    step = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity)).cast("bigint") - 1
-    laned = rows.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(ID_LANES)))
-    return laned.select((step * ID_LANES + F.col("_lane") + (above + 1)).alias("id"), *rows.columns)
+    return with_position(rows, arrival, "id").withColumn("id", F.col("id") + above)

@@ -80,7 +80,7 @@ def load_funnel(responses: DataFrame, stock: DataFrame, stored: DataFrame) -> Da
         "failed": checked.where("position = 0"),
         "items": checked.where("position > 0"),
         "rejected": checked.where("position > 0 AND reject IS NOT NULL"),
-        "appended": insertable(QUOTE_FEED.valid(checked), stored, QUOTES.key, ARRIVAL),
+        "appended": insertable(QUOTE_FEED.valid(checked), stored, QUOTES.key, ARRIVAL, sieve=True),
     }
     marks = union_all(rows.select("run_id", F.lit(stage).alias("stage")) for stage, rows in stages.items())
     counts = marks.groupBy("run_id").agg(*[F.count_if(F.col("stage") == stage).alias(stage) for stage in stages])

@@ -1,4 +1,4 @@
-"""Declared shapes of the four stored tables, the four response logs and the log of exported files."""
+"""Declared shapes of the four stored tables, the four response logs, the export log and the quote archive."""
 
 from dataclasses import dataclass
 
@@ -28,13 +28,15 @@ SYMBOL = Field("symbol", "string", 10, required=True)
 class TableSpec:
     """A stored table: an id, a symbol and further attributes.
 
-    A snapshot table is replaced by each load; any other only gains rows whose ``key`` is new.
+    A snapshot table is replaced by each load; any other only gains rows whose ``key`` is new. With ``recent_loads``, a
+    load brings only the latest times of a long history.
     """
 
     name: str
     key: tuple[str, ...]
     attributes: tuple[Field, ...] = ()
     snapshot: bool = False
+    recent_loads: bool = False
 
     @property
     def fields(self) -> list[Field]:
@@ -69,6 +71,7 @@ STOCK = TableSpec("stock", key=("symbol",))
 QUOTES = TableSpec(
     "stock_quotes",
     key=("symbol", "regularMarketTime"),
+    recent_loads=True,
     attributes=(
         Field("shortName", "string", 100),
         Field("longName", "string", 100),
@@ -139,4 +142,7 @@ INPUT_SCHEMAS = {
     "indicator_responses": f"{_RESPONSE}, ticker string, body string, fetch_error string",
     "dividend_responses": f"{_RESPONSE}, ticker string, dates array<string>, amounts array<double>, fetch_error string",
     "export_files": "file_id bigint, folder string, file_name string, written_at timestamp, csv_text string",
+    "quote_archive": (
+        "id bigint, symbol string, regularMarketPrice double, regularMarketTime string, regularMarketVolume double"
+    ),
 }

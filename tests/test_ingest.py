@@ -5,6 +5,7 @@ from quotemill.ingest.extract import extract, extract_by_run
 from quotemill.ingest.feeds import INDICATOR_FEED, QUOTE_FEED, SYMBOL_FEED, check_quotes
 from quotemill.ingest.queries import collect_rejects
 from quotemill.ingest.staging import Staging
+from quotemill.maintenance.quote_history import compact
 from quotemill.plans.journal import Journal
 from quotemill.tables import INDICATORS, QUOTES, STOCK
 from tests.comparison import assert_rows, rows_of
@@ -131,3 +132,32 @@ def test_a_run_that_stops_between_writing_and_recording_adds_no_row_twice(spark,
     ] == ["run2.stock_quotes"]
     prices = [row.regularMarketPrice for row in staging.read(QUOTES).orderBy("id").collect()]
     assert (sorted(prices[:2]), sorted(prices[2:])) == ([1.0, 2.0], [5.0, 6.0])
+
+
+def test_a_response_that_lands_after_its_run_was_loaded_is_stored_once(spark, staging, tmp_path):
+    punctual = {
+        "quote_responses": [quotes(item(1), item(2, time=None)), quotes(fetch_error="timed out", run_id=2)],
+        "indicator_responses": [response({"sector": "New"}, run_id=2, ticker="AAAA3.SA")],
+    }
+    late = {
+        "quote_responses": [quotes(item(3), item(4, time=None), item("bad"), minute=-5)] * 2,
+        "indicator_responses": [
+            response({"sector": "Stale"}, ticker="AAAA3.SA"),
+            response("<html>", ticker="BBBB4.SA"),
+            response({"sector": "Late"}, run_id=2, ticker="BBBB4.SA"),
+        ],
+    }
+    extract_by_run(write_inputs(tmp_path / "before", **punctual), staging)
+    logs = write_inputs(tmp_path / "after", **{log: rows + late[log] for log, rows in punctual.items()})
+    for _ in range(2):
+        extract_by_run(logs, Staging(spark, staging.root))
+        assert_rows(staging.read(QUOTES).select("id", "regularMarketPrice"), [(1, 1.0), (2, 2.0), (3, 4.0)])
+        assert_rows(staging.read(INDICATORS).select("sector"), [("New",), ("Late",)])
+        assert_rows(staging.read_rejects().select("stage"), [("transport",), ("constraint",), ("response",)])
+
+
+def test_ids_follow_arrival_so_that_compacting_keeps_the_first_write(staging):
+    first = [item(1, f"2024-04-01T15:{minute:02d}:00Z") for minute in range(40)]
+    respelt = [item(2, f"2024-04-01 12:{minute:02d}:00") for minute in range(40)]
+    load(staging, QUOTE_FEED, "both", quotes(*respelt, minute=1), quotes(*first))
+    assert_rows(compact(staging.table(QUOTES)).groupBy("regularMarketPrice", "copies").count(), [(1.0, 2, 40)])
