@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quotemill.market import dashboards, dividends, prices, risk, sectors
+from quotemill.market import dashboards, dividends, prices, risk, sectors, studies
 from quotemill.sources.inputs import read_input, read_inputs
 
 
@@ -106,3 +106,19 @@ def top_movers(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_breadth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Advancers, decliners and 52-week extremes per day."""
     return dashboards.breadth(read_input(spark, data_dir, "stock_quotes"))
+
+
+def backtest_momentum(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wealth and turnover of five portfolios, from past losers to past winners, formed anew each month."""
+    return studies.momentum_portfolios(read_input(spark, data_dir, "stock_quotes"))
+
+
+def dividend_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How stocks move against the market in the ten trading days around going ex-dividend."""
+    return studies.dividend_event_returns(*read_inputs(spark, data_dir, "stock_dividends", "stock_quotes"))
+
+
+def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lasting jumps of the price by a whole ratio, over the archive and the current quotes together."""
+    archive, quotes = read_inputs(spark, data_dir, "quote_archive", "stock_quotes")
+    return studies.lasting_jumps(archive.union(quotes.select(archive.columns)))

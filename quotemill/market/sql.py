@@ -273,3 +273,73 @@ FROM (
     GROUP BY market_day
 )
 """
+
+BACKTEST_MOMENTUM_SQL = f"""
+WITH {SERIES},
+candidate AS (
+    SELECT month, symbol, round(product(1 + gain) FILTER (market_day < month), 9) AS momentum,
+        coalesce(product(1 + gain) FILTER (market_day >= month), 1) AS growth
+    FROM (SELECT DISTINCT date_trunc('month', market_day)::date AS month FROM move)
+    JOIN move ON market_day >= month - INTERVAL 3 MONTH AND market_day < month + INTERVAL 1 MONTH
+    GROUP BY month, symbol
+    HAVING count(*) FILTER (market_day < month) >= 30
+),
+member AS (
+    SELECT *, ceil(5 * row_number() OVER (PARTITION BY month ORDER BY momentum, symbol)
+        / count(*) OVER (PARTITION BY month))::int AS portfolio
+    FROM candidate
+)
+SELECT m.month, m.portfolio, count(*) AS members, count(*) - count(was.symbol) AS entered,
+    avg(m.growth) AS month_factor, product(avg(m.growth)) OVER (PARTITION BY m.portfolio ORDER BY m.month) AS wealth
+FROM member m
+LEFT JOIN member was ON (was.symbol, was.portfolio) = (m.symbol, m.portfolio) AND was.month + INTERVAL 1 MONTH = m.month
+GROUP BY m.month, m.portfolio
+"""
+
+DIVIDEND_EVENT_STUDY_SQL = f"""
+WITH {SERIES},
+excess AS (
+    SELECT symbol || '.SA' AS ticker, market_day, dense_rank() OVER (ORDER BY market_day) AS day_no,
+        gain - avg(gain) OVER (PARTITION BY market_day) AS excess
+    FROM move
+),
+event AS (
+    SELECT DISTINCT ticker, day_no AS event_no
+    FROM paid ASOF JOIN (SELECT DISTINCT market_day, day_no FROM excess) ON paid_on <= market_day
+    WHERE paid_on >= (SELECT min(market_day) FROM move)
+)
+SELECT (day_no - event_no)::int AS day_offset, count(*) AS events, avg(excess) AS mean_excess,
+    stddev_samp(excess) AS stddev_excess, sum(mean_excess) OVER (ORDER BY day_offset) AS cumulative_excess
+FROM event JOIN excess USING (ticker)
+WHERE abs(day_no - event_no) <= 10
+GROUP BY day_offset
+"""
+
+_TICKS = f"SELECT id, symbol, regularMarketPrice AS price, {instant('regularMarketTime')} AS quote_time FROM"
+
+SUSPECTED_SPLITS_SQL = f"""
+WITH closing AS (
+    SELECT symbol, {exchange_clock("quote_time")}::date AS market_day,
+        last(price ORDER BY quote_time, id, price) AS close
+    FROM ({_TICKS} quote_archive UNION ALL {_TICKS} stock_quotes)
+    WHERE price > 0 AND quote_time IS NOT NULL
+    GROUP BY ALL
+),
+framed AS (
+    SELECT *, lag(market_day) OVER own AS previous_day, lag(close) OVER own AS previous_close,
+        median(close) OVER (own ROWS BETWEEN 5 PRECEDING AND 1 PRECEDING) AS level_before,
+        median(close) OVER (own ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING) AS level_after
+    FROM closing
+    WINDOW own AS (PARTITION BY symbol ORDER BY market_day)
+    QUALIFY lag(close, 5) OVER own IS NOT NULL AND lead(close, 4) OVER own IS NOT NULL
+),
+measured AS (
+    SELECT *, if(close < previous_close, 'split', 'reverse') AS kind,
+        greatest(close, previous_close) / least(close, previous_close) AS jump, round(jump) AS whole,
+        if(kind = 'split', level_before / level_after, level_after / level_before) AS shift
+    FROM framed
+)
+SELECT symbol, market_day, previous_day, kind, whole::int AS ratio, previous_close, close, level_before, level_after
+FROM measured
+WHERE whole BETWEEN 2 AND 1000 AND jump / whole BETWEEN 0.9 AND 1.1 AND shift / whole BETWEEN 0.8 AND 1.2
+"""
