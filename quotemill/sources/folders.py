@@ -1,4 +1,4 @@
-"""Listings and small marker files on any file system that Spark can reach. Nothing here deletes."""
+"""Listings and small marker files on any file system that Spark can reach."""
 
 import uuid
 from datetime import UTC, datetime
@@ -13,6 +13,7 @@ class Folder:
         context = spark.sparkContext
         self._path = context._jvm.org.apache.hadoop.fs.Path(uri)
         self._files = self._path.getFileSystem(spark._jsparkSession.sessionState().newHadoopConf())
+        self._own_subfolders: list[str] = []
 
     @property
     def uri(self) -> str:
@@ -23,6 +24,13 @@ class Folder:
         """The sorted names of the entries directly inside."""
         return sorted(entry.getPath().getName() for entry in self._entries(subfolder))
 
+    def has(self, name: str) -> bool:
+        return self._files.exists(self._child(name))
+
+    def matching(self, pattern: str) -> list[str]:
+        """The addresses of the entries that match a glob pattern. Folders that cannot match are not opened."""
+        return [entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or []]
+
     def empty_files(self) -> list[tuple[str, datetime]]:
         """The name and modification time of each file of zero bytes, which Spark's readers pass over."""
         return [
@@ -52,6 +60,16 @@ class Folder:
         if not self._files.rename(draft, target):
             raise OSError(f"Could not create {target.toString()}")
 
+    def new_subfolder(self) -> str:
+        """The name for a subfolder that nothing else uses."""
+        self._own_subfolders.append(uuid.uuid4().hex)
+        return self._own_subfolders[-1]
+
+    def remove_own_subfolders(self) -> None:
+        """Delete the subfolders that this very object named. It cannot delete anything else."""
+        while self._own_subfolders:
+            self._files.delete(self._child(self._own_subfolders.pop()), True)
+
     def _entries(self, subfolder: str):
         path = self._child(subfolder)
         return self._files.listStatus(path) if self._files.exists(path) else []

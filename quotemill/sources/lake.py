@@ -10,6 +10,7 @@ With ``spark.quotemill.tableFormat`` set to ``delta``, Delta Lake gives these gu
 import json
 import re
 from collections.abc import Sequence
+from itertools import takewhile
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
@@ -17,13 +18,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NullType, StructField, StructType
 
 from quotemill.functions.sql_text import literal, quoted
-from quotemill.runtime import scratch_folder
+from quotemill.runtime import local_frame, scratch_folder
 from quotemill.sources.folders import Folder
 
 FORMAT_SETTING = "spark.quotemill.tableFormat"
 
 _VERSION = re.compile(r"v\d{6,}")
 _SCHEMA_FILE = "_schema-"
+_NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 class SchemaConflict(ValueError):
@@ -88,6 +90,24 @@ class LakeTable:
             return reader.schema(current.schema).load(current.location)
         return reader.load(self.path) if self.original is None else self.original
 
+    def read_partitions(self, column: str, prefixes: Sequence[str | None]) -> DataFrame:
+        """The rows whose partition ``column``, as text, starts with one of ``prefixes``; ``None`` stands for null.
+
+        Unlike a filter on :meth:`read`, this does not even list the files of other partitions.
+        """
+        version = self._require()
+        above = "".join(f"{name}=*/" for name in version.partition_by[: version.partition_by.index(column)])
+        patterns = ",".join(f"{_NULL_PARTITION if prefix is None else prefix}*" for prefix in prefixes)
+        folders = Folder(self.spark, version.location).matching(f"{above}{column}={{{patterns}}}") if prefixes else []
+        if not folders:
+            return local_frame(self.spark, [], version.schema.toDDL())
+        return self.spark.read.load(folders, self.format, version.schema, basePath=version.location)
+
+    def superseded_versions(self) -> list[str]:
+        """The folders of all versions before the current one. Only these may be deleted, once no reader uses them."""
+        current, folders = self.location, [f"{self.path}/{version}" for version in self._versions()]
+        return list(takewhile(lambda folder: folder != current, folders))
+
     def create(self, schema: str | StructType) -> bool:
         """Create the table without rows unless it exists, and say whether it was created."""
         if self.exists():
@@ -105,7 +125,8 @@ class LakeTable:
     def replace_partitions(self, rows: DataFrame) -> "LakeTable":
         """Replace the partitions that ``rows`` fall into and leave the files of all others alone.
 
-        Written to a partition of its own, a load can be repeated after any failure without doubling its rows.
+        Written to a partition of its own, a load can be repeated after any failure without doubling its rows. The
+        swap is not atomic, so ``rows`` must not be computed from the partitions that they replace.
         """
         self.create(rows.schema)
         stored = self._require()
@@ -190,6 +211,10 @@ class DeltaLakeTable(LakeTable):
     def read(self) -> DataFrame:
         return self.spark.read.format(self.format).load(self.path) if self.exists() else super().read()
 
+    def read_partitions(self, column: str, prefixes: Sequence[str | None]) -> DataFrame:
+        tests = [f"{column} IS NULL" if p is None else f"startswith(string({column}), {literal(p)})" for p in prefixes]
+        return self.read().where(" OR ".join(["false", *tests]))
+
     def create(self, schema: str | StructType) -> bool:
         if self.exists():
             return False

@@ -103,3 +103,10 @@ def test_the_format_is_a_session_setting(spark, tmp_path):
     session.conf.set(FORMAT_SETTING, "xml")
     with pytest.raises(ValueError, match="xml"):
         open_table(session, str(tmp_path))
+
+
+def test_only_versions_before_the_current_one_count_as_superseded(spark, tmp_path):
+    table = open_table(spark, str(tmp_path / "table"))
+    former = [table.overwrite(spark.range(size)).location for size in (1, 2, 3)][:-1]
+    (tmp_path / "table/v000004").mkdir()
+    assert table.superseded_versions() == former
