@@ -13,22 +13,27 @@ from quotemill.ingest.extract import extract, extract_by_run
 from quotemill.ingest.polling import Services, poll_feeds, poll_summary
 from quotemill.ingest.replication import export_table
 from quotemill.ingest.staging import Staging, StagingArea
-from quotemill.medallion.bronze import Source, clean, export_log_source, folder_source
+from quotemill.medallion.bronze import Source, clean, export_log_source, folder_source, store_columns
+from quotemill.medallion.csv_sets import Sets, convert_sets, folder_sets, logged_sets
 from quotemill.medallion.end_to_end import run_chain
 from quotemill.medallion.lakehouse import Lakehouse
+from quotemill.medallion.user_tables import csv_model, sql_models
 from quotemill.plans.journal import BUILT, Outcome
 from quotemill.plans.sql_tables import build_sql_table
 from quotemill.plans.steps import StepFailed
 from quotemill.reports import catalogue
 from quotemill.runtime import new_label
 from quotemill.sources import transports
+from quotemill.sources.csv_types import inferred_records
 from quotemill.sources.files import read_files, write_files
 from quotemill.sources.jdbc import Database
 from quotemill.sources.lake import open_table
+from quotemill.sources.pacing import Pacing
+from quotemill.sources.raw_zone import raw_folder
 from quotemill.sources.services import Service
-from quotemill.streaming import loads, monitors
+from quotemill.streaming import loads, monitors, quote_ingestion
 from quotemill.streaming.batches import StreamSettings
-from quotemill.tables import INPUT_SCHEMAS, STOCK, STORED_TABLES
+from quotemill.tables import INPUT_SCHEMAS, STOCK, STORED_TABLES, TableSpec
 
 log = logging.getLogger("quotemill")
 
@@ -62,14 +67,16 @@ Arguments = argparse.Namespace
 def poll(spark: SparkSession, arguments: Arguments) -> None:
     """Poll the four feeds and append their answers to the response logs."""
     token = os.environ.get(TOKEN_VARIABLE, "")
+    pacing = Pacing(arguments.timeout, arguments.attempts, requests_per_second=arguments.rate)
+    limits = {"connections": arguments.connections, "pacing": pacing}
 
     def provider(endpoint: str | None, over_http: Callable, otherwise: Callable) -> Service:
         """Fundamentals and dividends come from another party, which must not see the quote service's token."""
-        return Service(over_http if endpoint else otherwise, endpoint or "", connections=arguments.connections)
+        return Service(over_http if endpoint else otherwise, endpoint or "", **limits)
 
     services = Services(
-        listing=Service(transports.http_text, arguments.listing_url, token, arguments.connections),
-        quotes=Service(transports.http_text, arguments.quote_url, token, arguments.connections),
+        listing=Service(transports.http_text, arguments.listing_url, token, **limits),
+        quotes=Service(transports.http_text, arguments.quote_url, token, **limits),
         indicators=provider(arguments.indicator_url, transports.http_text, transports.yfinance_attributes),
         dividends=provider(arguments.dividend_url, transports.http_series, transports.yfinance_dividends),
     )
@@ -79,7 +86,7 @@ def poll(spark: SparkSession, arguments: Arguments) -> None:
 
 
 def ingest(spark: SparkSession, arguments: Arguments) -> list[Outcome]:
-    """Load the response logs into staging: each new run in turn, or with --label everything as one load."""
+    """Load the response logs into staging: the new responses run by run, or with --label all as one load."""
     staging = _staging(spark, arguments)
     if arguments.label:
         return extract(arguments.logs, staging, arguments.label)
@@ -95,19 +102,37 @@ def export(spark: SparkSession, arguments: Arguments) -> None:
 
 def refresh(spark: SparkSession, arguments: Arguments) -> list[Outcome]:
     """Rebuild the bronze, silver and gold tables from raw CSV."""
-    lake = Lakehouse(spark, arguments.lake, arguments.database)
+    lake = _lakehouse(spark, arguments)
     return lake.refresh(_raw_source(spark, arguments), _label(arguments), arguments.keep_going)
 
 
 def chain(spark: SparkSession, arguments: Arguments) -> list[Outcome]:
-    """Ingest the new runs, export and refresh in one go."""
-    lake = Lakehouse(spark, arguments.lake, arguments.database)
+    """Ingest the new responses, export and refresh in one go."""
+    lake = _lakehouse(spark, arguments)
     return run_chain(arguments.logs, _staging(spark, arguments), arguments.raw, lake, _label(arguments), by_run=True)
 
 
 def cut(spark: SparkSession, arguments: Arguments) -> None:
     """Store chosen columns of one raw CSV set as Parquet."""
-    clean(_raw_source(spark, arguments), SPECS[arguments.table], arguments.columns, arguments.to)
+    if spec := SPECS.get(arguments.table):
+        clean(_raw_source(spark, arguments, [spec]), spec, arguments.columns, arguments.to)
+    else:
+        lines = _raw_sets(spark, arguments, [arguments.table])[arguments.table]
+        store_columns(inferred_records(lines), arguments.columns, arguments.to)
+
+
+def convert(spark: SparkSession, arguments: Arguments) -> None:
+    """Load any raw CSV folders into typed tables, inferring the types of undeclared columns."""
+    declared = {raw_folder(spec): spec.fields for spec in STORED_TABLES}
+    tables = convert_sets(spark, _raw_sets(spark, arguments, arguments.folders), arguments.to, declared)
+    for folder, table in tables.items():
+        log.info("%s is now the table %s", folder, table.path)
+
+
+def superseded(spark: SparkSession, arguments: Arguments) -> None:
+    """Print the folders of a lake table's old versions, which are the only ones that may be deleted."""
+    for folder in open_table(spark, arguments.table).superseded_versions():
+        print(folder)
 
 
 def sql_table(spark: SparkSession, arguments: Arguments) -> None:
@@ -131,13 +156,13 @@ def stream(spark: SparkSession, arguments: Arguments) -> None:
     rows, target = reader.option("maxBytesPerTrigger", arguments.batch_bytes).parquet(arguments.inbox), arguments.to
     settings = StreamSettings(arguments.checkpoint, arguments.interval, arguments.grain)
 
-    def stock() -> DataFrame:
+    def stock() -> loads.Listing:
         if not arguments.stock:
             raise SystemExit(f"The {arguments.job} stream needs --stock")
-        return open_table(spark, arguments.stock).read()
+        return open_table(spark, arguments.stock).read
 
     starts = {
-        "quotes": lambda: loads.start_quote_ingestion(rows, stock(), Staging(spark, target), settings),
+        "quotes": lambda: quote_ingestion.start_quote_ingestion(rows, stock(), Staging(spark, target), settings),
         "bronze": lambda: loads.StreamedBronze(spark, target).start(rows, settings),
         "silver-quotes": lambda: loads.start_silver_quotes(rows, stock(), target, settings),
         "gold-stock": lambda: loads.start_gold_stock(rows, stock(), Lakehouse(spark, target), settings),
@@ -154,10 +179,31 @@ def _staging(spark: SparkSession, arguments: Arguments) -> StagingArea:
     return Staging(spark, arguments.staging)
 
 
-def _raw_source(spark: SparkSession, arguments: Arguments) -> Source:
+def _lakehouse(spark: SparkSession, arguments: Arguments) -> Lakehouse:
+    folders = dict(pair.split("=", 1) for pair in arguments.csv_set)
+    loaded = {f"bronze.{name}": csv_model(spark, path) for name, path in folders.items()}
+    defined = sql_models(spark, arguments.definitions) if arguments.definitions else {}
+    return Lakehouse(spark, arguments.lake, arguments.database, loaded | defined)
+
+
+def _export_log(spark: SparkSession, arguments: Arguments) -> DataFrame:
+    return read_files(spark, arguments.export_log, "parquet", INPUT_SCHEMAS["export_files"])
+
+
+def _raw_source(spark: SparkSession, arguments: Arguments, specs: Sequence[TableSpec] = STORED_TABLES) -> Source:
     if arguments.export_log:
-        return export_log_source(read_files(spark, arguments.export_log, "parquet", INPUT_SCHEMAS["export_files"]))
-    return folder_source(spark, arguments.raw, multiline=not arguments.single_line)
+        return export_log_source(_export_log(spark, arguments), specs, arguments.infer_added)
+    return folder_source(spark, arguments.raw, arguments.multiline, arguments.infer_added)
+
+
+def _raw_sets(spark: SparkSession, arguments: Arguments, folders: list[str]) -> Sets:
+    if not arguments.export_log:
+        return folder_sets(spark, arguments.raw, folders, arguments.multiline)
+    files = _export_log(spark, arguments)
+    sets = logged_sets(files.where(files.folder.isin(folders)))
+    if missing := set(folders) - sets.keys():
+        raise SystemExit(f"The export log has no folder {', '.join(sorted(missing))}")
+    return sets
 
 
 def _label(arguments: Arguments) -> str:
@@ -185,13 +231,14 @@ def build_parser() -> argparse.ArgumentParser:
         source = options.add_mutually_exclusive_group(required=True)
         source.add_argument("--raw", help=_LOCATIONS["raw"])
         source.add_argument("--export-log", help="Parquet table with one CSV file per row")
-        options.add_argument(
-            "--single-line", action="store_true", help="no cell holds a line break, so files can be split"
-        )
+        options.add_argument("--multiline", action="store_true", help="quoted cells may span lines; files cannot split")
+        options.add_argument("--infer-added", action="store_true", help="make typed columns of undeclared header names")
 
     def add_publishing(options: argparse.ArgumentParser) -> None:
         options.add_argument("--database", default="gold", help="catalog database of the gold tables")
         options.add_argument("--label", help="the label of a stopped job, to complete it")
+        options.add_argument("--definitions", help="folder of <layer>.<table>.sql files to build as well")
+        options.add_argument("--csv-set", action="append", default=[], metavar="NAME=PATH", help="a further CSV folder")
 
     options = command(poll, "staging", "logs", epilog=f"The quote service's token is read from {TOKEN_VARIABLE}.")
     options.add_argument("--listing-url", required=True, help="address of the symbol list")
@@ -199,6 +246,9 @@ def build_parser() -> argparse.ArgumentParser:
     options.add_argument("--indicator-url", help="address to which a ticker is appended (default: yfinance)")
     options.add_argument("--dividend-url", help="address to which a ticker is appended (default: yfinance)")
     options.add_argument("--connections", type=int, help="requests per feed at a time (default: one per core)")
+    options.add_argument("--rate", type=float, help="most requests per second and feed (default: no limit)")
+    options.add_argument("--timeout", type=float, default=Pacing.timeout_seconds, help="seconds to wait for an answer")
+    options.add_argument("--attempts", type=int, default=Pacing.attempts, help="tries of a request that may yet work")
 
     command(ingest, "logs", "staging").add_argument("--label", help="name of the load; repeating it adds nothing")
 
@@ -213,9 +263,15 @@ def build_parser() -> argparse.ArgumentParser:
 
     options = command(cut, "to")
     add_raw_source(options)
-    options.add_argument("table", choices=SPECS)
+    options.add_argument("table", help=f"one of {', '.join(SPECS)}, or any other raw folder")
     options.add_argument("columns", nargs="+")
 
+    options = command(convert, "to")
+    add_raw_source(options)
+    options.add_argument("folders", nargs="+", help="raw folders, such as stocks/stock")
+
+    command(superseded).add_argument("table", help="path of the table")
+
     options = command(sql_table, "definitions", "to")
     options.add_argument("name", help="name of the table and of its .sql file")
     options.add_argument("--view", action="append", default=[], metavar="NAME=PATH", help="a table that the SQL reads")

@@ -3,13 +3,16 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.sources.files import read_files, write_files
-from quotemill.sources.raw_zone import raw_folder
+from quotemill.sources.folders import Folder
+from quotemill.sources.raw_zone import MULTILINE_MARKER, raw_folder
 from quotemill.tables import TableSpec
 
 
 def export_table(rows: DataFrame, spec: TableSpec, raw_root: str) -> None:
     """Replace the table's raw folder. Every value survives exactly, except that empty text becomes null."""
-    write_files(rows.selectExpr(spec.columns), f"{raw_root}/{raw_folder(spec)}", "csv")
+    folder = f"{raw_root}/{raw_folder(spec)}"
+    write_files(rows.selectExpr(spec.columns), folder, "csv")
+    Folder(rows.sparkSession, folder).add_text(MULTILINE_MARKER, "")
 
 
 def read_export(spark: SparkSession, raw_root: str, spec: TableSpec) -> DataFrame:

@@ -1,16 +1,19 @@
 """Where bronze tables come from. A source gives the typed rows of any of the four stored tables."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.functions.sql_text import quoted
 from quotemill.functions.values import read_as
 from quotemill.ingest.replication import read_export
-from quotemill.functions.sql_text import quoted
+from quotemill.sources import raw_zone
+from quotemill.sources.csv_types import inferred_records
 from quotemill.sources.files import read_files, write_files
-from quotemill.sources.raw_zone import added_columns, file_records, raw_folder, read_csv_folder, typed_records
-from quotemill.tables import TableSpec
+from quotemill.sources.raw_zone import ADDED, added_cells, raw_folder, typed_records
+from quotemill.tables import STORED_TABLES, TableSpec
 
 Source = Callable[[TableSpec], DataFrame]
 
@@ -21,20 +24,34 @@ def with_lake_types(staged: DataFrame, spec: TableSpec) -> DataFrame:
     return staged.withColumns({field.name: read_as(F.col(field.name), field.type) for field in converted})
 
 
-def export_log_source(files: DataFrame) -> Source:
-    """CSV files held one per row. Columns that only some headers add are kept as text."""
-    added = added_columns(files)
-    return lambda spec: typed_records(file_records(files, spec), spec, added[spec.name])
+def export_log_source(
+    files: DataFrame, specs: Sequence[TableSpec] = STORED_TABLES, infer_added: bool = False
+) -> Source:
+    """The CSV files of the given tables, held one per row and scanned once.
+
+    Columns that only some headers add are kept as text in the map ``added``. With ``infer_added`` each becomes a
+    column of its inferred type instead, which suits folders in which every file has a header.
+    """
+    return _csv_source(raw_zone.lines_by_folder(raw_zone.of_stored_tables(files, specs)), infer_added)
 
 
-def folder_source(spark: SparkSession, raw_root: str, multiline: bool = False) -> Source:
+def folder_source(spark: SparkSession, raw_root: str, multiline: bool = False, infer_added: bool = False) -> Source:
     """The same files as real folders below ``raw_root``."""
-    return lambda spec: read_csv_folder(spark, f"{raw_root}/{raw_folder(spec)}", spec, multiline)
+    return _csv_source(lambda folder: raw_zone.folder_lines(spark, f"{raw_root}/{folder}", multiline), infer_added)
+
+
+def _csv_source(lines_of: Callable[[str], DataFrame], infer_added: bool) -> Source:
+    def read(spec: TableSpec) -> DataFrame:
+        lines = lines_of(raw_folder(spec))
+        return inferred_records(lines, spec.fields) if infer_added else typed_records(lines, spec, [added_cells(spec)])
+
+    return read
 
 
 def replica_source(spark: SparkSession, raw_root: str) -> Source:
     """Folders that this library exported. Their headers are known, which saves the pass that finds them."""
-    return lambda spec: with_lake_types(read_export(spark, raw_root, spec), spec)
+    exported = {spec.name: spec for spec in STORED_TABLES}
+    return lambda spec: with_lake_types(read_export(spark, raw_root, exported[spec.name]), spec)
 
 
 def staged_source(read: Callable[[TableSpec], DataFrame]) -> Source:
@@ -43,10 +60,21 @@ def staged_source(read: Callable[[TableSpec], DataFrame]) -> Source:
 
 
 def clean(source: Source, spec: TableSpec, columns: Sequence[str], target: str) -> DataFrame:
-    """Store chosen columns of every record as a plain Parquet data set, and read it back.
+    """Store chosen columns of every record as a plain Parquet data set, and read it back. No other is converted.
 
     A column that the table lacks fails before anything is written.
     """
-    chosen = source(spec).select(*map(quoted, columns))
+    wanted = {name.lower() for name in columns}
+    rows = source(replace(spec, attributes=tuple(field for field in spec.attributes if field.name.lower() in wanted)))
+    if (ADDED, "map<string,string>") in rows.dtypes:
+        for name in wanted - set(map(str.lower, rows.columns)):
+            if not rows.where(F.map_contains_key(ADDED, name)).isEmpty():
+                rows = rows.withColumn(name, F.col(ADDED)[name])
+    return store_columns(rows, columns, target)
+
+
+def store_columns(rows: DataFrame, columns: Sequence[str], target: str) -> DataFrame:
+    """Overwrite a plain Parquet data set with chosen columns of any rows, and read it back."""
+    chosen = rows.select(*map(quoted, columns))
     write_files(chosen, target, "parquet")
     return read_files(chosen.sparkSession, target, "parquet", chosen.schema)

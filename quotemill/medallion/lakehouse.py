@@ -1,31 +1,41 @@
-"""The lakehouse and the job that refreshes its eleven tables."""
+"""The lakehouse and the job that refreshes its tables."""
 
-from collections.abc import Sequence
+import re
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.medallion.bronze import Source
-from quotemill.medallion.models import MODELS
+from quotemill.medallion.models import MODELS, Model
 from quotemill.plans.journal import Journal, Outcome
-from quotemill.plans.steps import Step, run_stages
+from quotemill.plans.steps import Step, in_stages, run_stages
 from quotemill.runtime import local_frame, new_label, union_all
 from quotemill.sources.lake import LakeTable, open_table
 from quotemill.tables import STORED_TABLES
 
 LAYERS = ("bronze", "silver", "gold")
 BRONZE_TABLES = {f"bronze.{spec.name}": spec for spec in STORED_TABLES}
-TABLE_NAMES = (*BRONZE_TABLES, *MODELS)
 
 
 class Lakehouse:
-    """Tables named ``layer.table`` below one root. Gold tables are also published in a catalog ``database``."""
+    """Tables named ``layer.table`` below one root. Gold tables are also published in a catalog ``database``.
 
-    def __init__(self, spark: SparkSession, root: str, database: str = "gold") -> None:
+    ``user_tables`` are refreshed, journalled and published like the eleven built-in ones, and may build on any table.
+    """
+
+    def __init__(
+        self, spark: SparkSession, root: str, database: str = "gold", user_tables: Mapping[str, Model] | None = None
+    ) -> None:
+        for name in user_tables or {}:
+            if name in (*BRONZE_TABLES, *MODELS) or not re.fullmatch(rf"({'|'.join(LAYERS)})\.[a-z][a-z0-9_]*", name):
+                raise ValueError(f"{name} is taken, or is not of the form layer.table in lower case")
         self.spark = spark
         self.root = root
         self.database = database
+        self.models = {**MODELS, **(user_tables or {})}
+        self.table_names = (*BRONZE_TABLES, *self.models)
 
     def table(self, name: str) -> LakeTable:
         layer, table = name.split(".")
@@ -41,8 +51,8 @@ class Lakehouse:
         return written.publish(f"{self.database}.{table}") if layer == "gold" else written.read()
 
     def build(self, name: str) -> DataFrame:
-        """Rebuild one silver or gold table from the tables below it."""
-        model = MODELS[name]
+        """Rebuild one table from those that it reads."""
+        model = self.models[name]
         return self.write(name, model.build(*map(self.read, model.inputs)))
 
     def journal(self, label: str) -> Journal:
@@ -51,38 +61,40 @@ class Lakehouse:
     def refresh(
         self, source: Source, label: str | None = None, keep_going: bool = False, layers: Sequence[str] = LAYERS
     ) -> list[Outcome]:
-        """Rebuild the tables layer by layer, stopping at a failed step.
+        """Rebuild the tables of ``layers``, each after those that it reads, stopping at a failed step.
 
         With ``keep_going``, tables that don't depend on a failed one are still built. Passing the ``label`` of an
         unfinished refresh builds only what it left open.
         """
 
         def rebuild(name: str) -> int:
-            rows = self.build(name) if name in MODELS else self.write(name, source(BRONZE_TABLES[name]))
+            rows = self.build(name) if name in self.models else self.write(name, source(BRONZE_TABLES[name]))
             return rows.count()
 
-        def steps(layer: str) -> list[Step]:
-            names = [name for name in TABLE_NAMES if name.startswith(f"{layer}.")]
-            return [Step(name, partial(rebuild, name), MODELS[name].inputs if name in MODELS else ()) for name in names]
+        def step(name: str) -> Step:
+            return Step(name, partial(rebuild, name), self.models[name].inputs if name in self.models else ())
 
+        stages = in_stages([step(name) for name in self.table_names])
+        chosen = [[step for step in stage if step.name.partition(".")[0] in layers] for stage in stages]
         journal = self.journal(label or new_label())
         if journal.attempt > 1:
             self.publish_existing()
-        return run_stages(self.spark, [steps(layer) for layer in LAYERS if layer in layers], journal, keep_going)
+        return run_stages(self.spark, chosen, journal, keep_going)
 
     def publish_existing(self) -> None:
         """Register the gold tables that exist but are unknown to this session's catalog."""
-        for name in MODELS:
+        for name in self.models:
             layer, table = name.split(".")
             published = f"{self.database}.{table}"
             if layer == "gold" and not self.spark.catalog.tableExists(published) and self.table(name).exists():
                 self.table(name).publish(published)
 
     def inventory(self) -> DataFrame:
-        """The rows and distinct symbols of each of the eleven tables."""
-        symbols = union_all(self.read(name).select(F.lit(name).alias("name"), "symbol") for name in TABLE_NAMES)
+        """The rows and distinct symbols of each of the eleven built-in tables."""
+        built_in = (*BRONZE_TABLES, *MODELS)
+        symbols = union_all(self.read(name).select(F.lit(name).alias("name"), "symbol") for name in built_in)
         counts = symbols.groupBy("name").agg(F.count("*").alias("rows"), F.count_distinct("symbol").alias("symbols"))
-        names = [(name, *name.split(".")) for name in TABLE_NAMES]
+        names = [(name, *name.split(".")) for name in built_in]
         return (
             local_frame(self.spark, names, "name string, layer string, table_name string")
             .join(counts, "name", "left")

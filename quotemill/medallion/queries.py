@@ -6,12 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quotemill.ingest.queries import staging_copy
 from quotemill.medallion.bronze import clean, export_log_source, with_lake_types
+from quotemill.medallion.csv_sets import convert_sets, describe_tables, logged_sets
 from quotemill.medallion.end_to_end import run_chain
 from quotemill.medallion.lakehouse import BRONZE_TABLES, Lakehouse
 from quotemill.medallion.models import MODELS, SILVER_QUOTE_SOURCES
 from quotemill.runtime import new_label, run_together, scratch_folder
 from quotemill.sources.inputs import read_input
-from quotemill.tables import QUOTES, STOCK, STORED_TABLES
+from quotemill.sources.raw_zone import raw_folder
+from quotemill.tables import DIVIDENDS, INDICATORS, QUOTES, STOCK, STORED_TABLES
 
 
 def scratch_lakehouse(spark: SparkSession) -> Lakehouse:
@@ -40,13 +42,20 @@ def load_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def clean_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw quotes cut down to the columns that silver needs; the raw stocks are cut down alongside."""
-    source = export_log_source(read_input(spark, data_dir, "export_files"))
-    root = scratch_folder(spark, "processing")
     chosen = {STOCK: ["symbol"], QUOTES: list(SILVER_QUOTE_SOURCES.values())}
+    source = export_log_source(read_input(spark, data_dir, "export_files"), list(chosen))
+    root = scratch_folder(spark, "processing")
     jobs = [partial(clean, source, spec, columns, f"{root}/{spec.name}") for spec, columns in chosen.items()]
     return run_together(spark, jobs)[-1]
 
 
+def convert_csv_sets(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The columns of the bronze table that each raw folder becomes, if only fundamentals and dividends are declared."""
+    declared = {raw_folder(spec): spec.fields for spec in (INDICATORS, DIVIDENDS)}
+    sets = logged_sets(read_input(spark, data_dir, "export_files"))
+    return describe_tables(spark, convert_sets(spark, sets, scratch_folder(spark, "bronze"), declared), declared)
+
+
 def silver_stocks_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver table of quotes of listed stocks."""
     return _built(spark, data_dir, "silver.stocks_quotes")

@@ -3,7 +3,7 @@
 from quotemill.functions.sql import bare, date, instant, typed
 from quotemill.ingest.sql import WHOLE_EXTRACT
 from quotemill.medallion.models import GOLD_QUOTE_COLUMNS, SILVER_QUOTE_SOURCES
-from quotemill.tables import QUOTES, STORED_TABLES, TableSpec
+from quotemill.tables import DIVIDENDS, INDICATORS, QUOTES, STORED_TABLES, TableSpec
 
 CSV_LINES = r"""
     raw_line AS (
@@ -89,3 +89,36 @@ exported AS (
 )
 {_directory("(SELECT nullif(symbol, '') AS symbol FROM listed)", "exported")}
 """
+
+_DECLARED_SETS = ", ".join(
+    f"('stocks/{spec.name}', '{field.name.lower()}', '{field.type}')"
+    for spec in (INDICATORS, DIVIDENDS)
+    for field in spec.fields
+)
+_READINGS = {name: typed("cell", name) for name in ("int", "bigint", "double", "date", "timestamp")} | {
+    "boolean": "if(lower(cell) IN ('true', 'false'), lower(cell), NULL)",
+    "string": "cell",
+}
+_FIRST_THAT_FITS = " ".join(f"WHEN count({value}) = count(cell) THEN '{name}'" for name, value in _READINGS.items())
+
+
+def _count_by_type(how: str) -> str:
+    counts = " ".join(f"WHEN '{name}' THEN count({how} {value})" for name, value in _READINGS.items())
+    return f"CASE data_type {counts} END"
+
+
+CONVERT_CSV_SETS_SQL = f"""
+WITH {CSV_LINES},
+known (folder, column_name, type) AS (VALUES {_DECLARED_SETS}),
+named AS (
+    FROM (SELECT DISTINCT folder, unnest(names) AS column_name FROM header) FULL JOIN known USING (folder, column_name)
+    WHERE column_name <> '' AND folder IN (SELECT folder FROM header)
+)
+SELECT folder, column_name, type IS NOT NULL AS declared,
+    coalesce(type, CASE WHEN count(cell) = 0 THEN 'string' {_FIRST_THAT_FITS} END) AS data_type,
+    count(line_no) AS row_count, {_count_by_type("ALL")} AS filled, {_count_by_type("DISTINCT")} AS distinct_values
+FROM (
+    SELECT *, nullif(cells[list_position(names, column_name)], '') AS cell FROM named LEFT JOIN record USING (folder)
+)
+GROUP BY folder, column_name, type
+"""

@@ -19,28 +19,41 @@ Reader = Callable[[Column, str], Column]
 def conform(records: DataFrame, fields: Sequence[Field], read: Reader) -> DataFrame:
     """Add one typed column per field, and ``misfits``: a comma-separated list of those that ``read`` cannot convert.
 
-    A field that the record lacks is null. Fields of one type are converted together as an array, which keeps the plan
-    small however wide the table is.
+    A field that the record lacks is null.
     """
-    given = {field: f"get(_aligned, {place})" for place, field in enumerate(fields)}
-    by_type: dict[str, list[Field]] = {}
-    for field in fields:
-        by_type.setdefault(field.type, []).append(field)
+    converted, picks = _converted(records, fields, read)
+    lost = {f.name: f"{quoted(f.name)} IS NULL AND {_given(place)} IS NOT NULL" for place, f in enumerate(fields)}
+    helpers = converted.columns[len(records.columns) :]
+    return converted.selectExpr("*", *picks).withColumn("misfits", _listed_where(lost, ",")).drop(*helpers)
+
+
+def typed_columns(records: DataFrame, fields: Sequence[Field], read: Reader) -> DataFrame:
+    """Nothing but the typed columns of :func:`conform`, so the fields may have any names."""
+    converted, picks = _converted(records, fields, read)
+    return converted.selectExpr(picks)
+
+
+def _converted(records: DataFrame, fields: Sequence[Field], read: Reader) -> tuple[DataFrame, list[str]]:
+    """The records with an array of values per type, and the SQL that picks each field from those.
+
+    Converting fields of one type together keeps the plan small however wide the table is.
+    """
+    by_type: dict[str, list[str]] = {}
+    picks = []
+    for place, field in enumerate(fields):
+        alike = by_type.setdefault(field.type, [])
+        picks.append(f"_as_{field.type}[{len(alike)}] AS {quoted(field.name)}")
+        alike.append(_given(place))
 
     def converted(data_type: str) -> Column:
-        values = F.expr(f"array({', '.join(given[field] for field in by_type[data_type])})")
-        return F.transform(values, lambda value: read(value, data_type))
-
-    typed = {f"_as_{data_type}": converted(data_type) for data_type in by_type}
-    picks = [f"_as_{field.type}[{by_type[field.type].index(field)}] AS {quoted(field.name)}" for field in fields]
-    lost = {field.name: f"{quoted(field.name)} IS NULL AND {given[field]} IS NOT NULL" for field in fields}
-    return (
-        records.withColumn("_aligned", values_in_order(_names_of(fields)))
-        .withColumns(typed)
-        .selectExpr("*", *picks)
-        .withColumn("misfits", _listed_where(lost, ","))
-        .drop("_aligned", *typed)
-    )
+        return F.transform(F.expr(f"array({', '.join(by_type[data_type])})"), lambda value: read(value, data_type))
+
+    aligned = records.withColumn("_aligned", values_in_order(_names_of(fields)))
+    return aligned.withColumns({f"_as_{data_type}": converted(data_type) for data_type in by_type}), picks
+
+
+def _given(place: int) -> str:
+    return f"get(_aligned, {place})"
 
 
 def values_in_order(wanted: Column) -> Column:

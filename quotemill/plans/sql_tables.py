@@ -14,21 +14,22 @@ _view_names = threading.RLock()
 
 
 @contextmanager
-def bound_views(spark: SparkSession, views: Mapping[str, str]) -> Iterator[None]:
-    """Expose the tables at the given paths under view names for the length of a block, however it ends.
+def bound_views(spark: SparkSession, views: Mapping[str, str | DataFrame]) -> Iterator[None]:
+    """Expose rows, or the tables at paths, under view names for the length of a block, however it ends.
 
     A view that the session already had under one of the names is back afterwards.
     """
     with _view_names, ExitStack() as cleanup:
-        for name, path in views.items():
+        for name, source in views.items():
             if spark.catalog.tableExists(name) and spark.catalog.getTable(name).isTemporary:
                 cleanup.callback(spark.table(name).createTempView, name)
             cleanup.callback(spark.catalog.dropTempView, name)
-            open_table(spark, path).read().createOrReplaceTempView(name)
+            rows = source if isinstance(source, DataFrame) else open_table(spark, source).read()
+            rows.createOrReplaceTempView(name)
         yield
 
 
-def query_views(spark: SparkSession, views: Mapping[str, str], statement: str) -> DataFrame:
+def query_views(spark: SparkSession, views: Mapping[str, str | DataFrame], statement: str) -> DataFrame:
     """The result of a Spark SQL query over the named tables. It stays readable once the views are gone."""
     with bound_views(spark, views):
         return spark.sql(statement)

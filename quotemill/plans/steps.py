@@ -5,6 +5,7 @@ import time
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
+from graphlib import TopologicalSorter
 
 from pyspark.sql import SparkSession
 
@@ -27,6 +28,19 @@ class StepFailed(RuntimeError):
     """A step raised. The journal holds the outcomes up to there."""
 
 
+def in_stages(steps: Sequence[Step]) -> list[list[Step]]:
+    """Each step in the first stage after all that it needs. An unknown need or a cycle raises a ``ValueError``."""
+    needs = {step.name: step.needs for step in steps}
+    if unknown := {name for names in needs.values() for name in names} - needs.keys():
+        raise ValueError(f"No step builds {', '.join(sorted(unknown))}")
+    order, stages = TopologicalSorter(needs), []
+    order.prepare()
+    while ready := order.get_ready():
+        stages.append([step for step in steps if step.name in ready])
+        order.done(*ready)
+    return stages
+
+
 def run_stages(
     spark: SparkSession, stages: Sequence[Sequence[Step]], journal: Journal, keep_going: bool = False
 ) -> list[Outcome]:

@@ -11,50 +11,17 @@ from quotemill.functions.values import read_as
 from quotemill.medallion.bronze import with_lake_types
 from quotemill.operators.records import values_in_order
 from quotemill.runtime import materialize, union_all
+from quotemill.sources.csv_types import column_types
 from quotemill.sources.lake import LakeTable
-from quotemill.sources.raw_zone import file_lines, file_records, of_stored_tables, raw_folder, typed_records
+from quotemill.sources.raw_zone import file_lines, lines_by_folder, of_stored_tables, raw_folder, typed_records
 from quotemill.tables import STORED_TABLES, Field, TableSpec
 
-# Each number type includes the ones before it; no text fits two of the others.
-NUMBER_TYPES = ("int", "bigint", "double")
-INFERABLE_TYPES = (*NUMBER_TYPES, "date", "timestamp", "boolean", "string")
-
 _CHECKED_TYPES = ("double", "timestamp", "bigint", "int", "date")
 
 
 def inferred_columns(files: DataFrame) -> DataFrame:
     """The columns of each folder, with the narrowest type that all their non-empty cells fit."""
-    is_header = F.col("is_header")
-    narrowest, widest = F.min("rank"), F.max("rank")
-    common_type = F.when((narrowest == widest) | (widest < len(NUMBER_TYPES)), text_array(INFERABLE_TYPES)[widest])
-    return (
-        file_lines(files)
-        .select("folder", (F.col("line_no") == 1).alias("is_header"), _first_mentions().alias("names"), "values")
-        .select("folder", is_header, F.inline(F.arrays_zip("names", "values")).alias("column_name", "cell"))
-        .where("column_name <> '' AND cell <> ''")
-        .withColumn("rank", F.when(~is_header, _narrowest_type(F.col("cell"))))
-        .groupBy("folder", "column_name", "rank", is_header)
-        .count()
-        .groupBy("folder", "column_name")
-        .agg(
-            F.coalesce(common_type, F.lit("string")).alias("inferred_type"),
-            F.sum(F.when(is_header, F.col("count")).otherwise(0)).alias("files"),
-            F.sum(F.when(is_header, 0).otherwise(F.col("count"))).alias("filled"),
-        )
-    )
-
-
-def _first_mentions() -> Column:
-    """The header names, with null in place of a repeated one."""
-    blanked = F.transform("names", lambda name, at: F.when(F.array_position("names", name) == at + 1, name))
-    return F.when(F.size(F.array_distinct("names")) < F.size("names"), blanked).otherwise(F.col("names"))
-
-
-def _narrowest_type(cell: Column) -> Column:
-    """The place in ``INFERABLE_TYPES`` of the first type that a cell fits."""
-    beyond_32_bits = ~F.shiftright(read_as(cell, "bigint"), 31).isin(-1, 0)
-    wider = [F.when(F.isnotnull(read_as(cell, name)), rank) for rank, name in enumerate(INFERABLE_TYPES) if rank > 1]
-    return F.coalesce(beyond_32_bits.cast("int"), *wider)
+    return column_types(file_lines(files), "folder")
 
 
 def faulty_lines(files: DataFrame) -> DataFrame:
@@ -107,34 +74,33 @@ def _per_field(describe: Callable[[Field], str]) -> Column:
 
 def reconcile(files: DataFrame, tables: Mapping[TableSpec, DataFrame], mismatches: LakeTable) -> DataFrame:
     """Compare an export with the stored tables, write every id that is not the same in both, and count all of them."""
-    statuses = materialize(union_all(export_statuses(files, stored, spec) for spec, stored in tables.items()))
+    lines_of = lines_by_folder(of_stored_tables(files, list(tables)))
+    compared = (export_statuses(lines_of(raw_folder(spec)), stored, spec) for spec, stored in tables.items())
+    statuses = materialize(union_all(compared))
     mismatches.overwrite(statuses.where("status <> 'same'"))
     return statuses.groupBy("table_name", "status").agg(
         F.count("*").alias("ids"), F.min("id").alias("min_id"), F.max("id").alias("max_id")
     )
 
 
-def export_statuses(files: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
+def export_statuses(lines: DataFrame, stored: DataFrame, spec: TableSpec) -> DataFrame:
     """For each id of a table or of its export: stored_only, export_only, same or different.
 
-    Rows are compared by a 64-bit checksum of their values and nulls, so that only ids and checksums are shuffled, in
-    one aggregate that no repeated id can crowd.
+    Equal rows of both sides are grouped by all their values, and an id is the same if that leaves it one group. Both
+    steps are aggregates, which no repeated id can crowd.
     """
-    parts = ", ".join(f"{name}, {name} IS NULL" for name in spec.columns[1:])
-    checksum = F.expr(f"xxhash64({parts}) AS checksum")
     texts = [field.name for field in spec.fields if field.type == "string"]
-    sides = {
-        "stored": with_lake_types(stored, spec).replace("", None, texts),
-        "export": typed_records(file_records(files, spec), spec),
-    }
-    status = (
-        F.when(F.every("is_stored"), "stored_only")
-        .when(~F.some("is_stored"), "export_only")
-        .when(F.min("checksum") == F.max("checksum"), "same")
-        .otherwise("different")
-    )
+    sides = {"stored": with_lake_types(stored, spec).replace("", None, texts), "export": typed_records(lines, spec)}
     both = union_all(
-        rows.select(once(F.col("id")).alias("id"), checksum, F.lit(side == "stored").alias("is_stored"))
+        rows.select(once(F.col("id")).alias("id"), *spec.columns[1:], F.lit(side == "stored").alias("is_stored"))
         for side, rows in sides.items()
     )
-    return both.where("id IS NOT NULL").groupBy(F.lit(spec.name).alias("table_name"), "id").agg(status.alias("status"))
+    places = F.some("is_stored").alias("in_store"), (~F.every("is_stored")).alias("in_export")
+    variants = both.where("id IS NOT NULL").groupBy(spec.columns).agg(*places)
+    status = (
+        F.when(~F.some("in_export"), "stored_only")
+        .when(~F.some("in_store"), "export_only")
+        .when(F.count("*") == 1, "same")
+        .otherwise("different")
+    )
+    return variants.groupBy(F.lit(spec.name).alias("table_name"), "id").agg(status.alias("status"))

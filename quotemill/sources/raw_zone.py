@@ -2,26 +2,29 @@
 
 Spark's CSV reader binds all files of a folder by position, so one reordered header swaps columns unnoticed. Here each
 line keeps its file's header ``names`` next to its cell ``values`` and is bound by name. The files come either as real
-folders or as the rows of an export log with one file per row.
+folders or as the rows of an export log with one file per row, and both are parsed by the same expressions.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import value_named
+from quotemill.functions.arrays import let
 from quotemill.functions.csv_lines import first_line, header_names, split_blocks, split_cells, split_lines
+from quotemill.functions.sql_text import quoted, text_array
 from quotemill.functions.values import read_as
 from quotemill.operators.records import conform
-from quotemill.runtime import local_frame, materialize, union_all
+from quotemill.runtime import local_frame, materialize_as_table, scratch_folder, union_all
 from quotemill.sources.files import CSV_DIALECT
 from quotemill.sources.folders import Folder
 from quotemill.tables import STORED_TABLES, TableSpec
 
+ADDED = "added"
 LINES_PER_BLOCK = 512
-MAX_HEADER_NAMES = 10_000
 MAX_BROADCAST_HEADER_BYTES = 32 << 20
+# A folder with a file of this name holds well-formed CSV whose quoted cells may span lines.
+MULTILINE_MARKER = "_multiline"
 
 _FILE_COLUMNS = ("file_id", "folder", "file_name", "written_at", "is_empty")
 
@@ -31,85 +34,86 @@ def raw_folder(spec: TableSpec) -> str:
     return f"stocks/{spec.name}"
 
 
-def of_stored_tables(files: DataFrame) -> DataFrame:
-    """The files in the folders of the four stored tables."""
-    return files.where(F.col("folder").isin([raw_folder(spec) for spec in STORED_TABLES]))
+def of_stored_tables(files: DataFrame, specs: Sequence[TableSpec] = STORED_TABLES) -> DataFrame:
+    """The files in the folders of the stored tables."""
+    return files.where(F.col("folder").isin([raw_folder(spec) for spec in specs]))
 
 
 def file_lines(files: DataFrame) -> DataFrame:
-    """The header (``line_no`` 1) and every non-empty ``line`` of each distinct file of an export log.
-
-    Files are cut into blocks of lines first. The shuffle that drops repeated files then also spreads the parsing of
-    a huge one over the cluster.
-    """
-    text = F.col("csv_text")
-    return (
-        files.withColumns({"is_empty": text == "", "header": first_line(text)})
-        .select(*_FILE_COLUMNS, "header", F.posexplode(split_blocks(text, LINES_PER_BLOCK)).alias("block", "csv_text"))
-        .dropDuplicates(["file_id", "block"])
-        .withColumn("names", header_names(F.col("header")))
-        .select(*_FILE_COLUMNS, "names", "block", F.posexplode(split_lines(text)).alias("offset", "line"))
-        .withColumn("line_no", F.col("block") * LINES_PER_BLOCK + F.col("offset") + 1)
-        .where("line_no = 1 OR line <> ''")
-        .select(*_FILE_COLUMNS, "line_no", "line", "names", split_cells(F.col("line")).alias("values"))
-    )
+    """The header (``line_no`` 1) and every non-empty ``line`` of each distinct file of an export log."""
+    return _lines_of(_blocks(files))
 
 
 def file_records(files: DataFrame, spec: TableSpec) -> DataFrame:
     """The records of one table's files in an export log."""
-    return file_lines(files.where(F.col("folder") == raw_folder(spec))).where("line_no > 1")
+    return file_lines(of_stored_tables(files, [spec])).where("NOT is_header")
 
 
-def added_columns(files: DataFrame) -> dict[str, list[str]]:
-    """For each stored table, the header names in an export log that are none of its declared columns."""
-    names = F.explode(header_names(first_line(F.col("csv_text"))))
-    found = _distinct_names(of_stored_tables(files).select("folder", names.alias("name")))
-    return {
-        spec.name: _undeclared([row.name for row in found if row.folder == raw_folder(spec)], spec)
-        for spec in STORED_TABLES
-    }
+def lines_by_folder(files: DataFrame) -> Callable[[str], DataFrame]:
+    """Scan an export log once and split it by folder. The result gives the :func:`file_lines` of any folder."""
+    spark, blocks = files.sparkSession, _blocks(files).withColumn("slot", F.xxhash64("folder"))
+    location = scratch_folder(spark, "blocks")
+    blocks.write.partitionBy("slot").parquet(location)
+    split = spark.read.schema(blocks.schema).parquet(location)
+    return lambda folder: _lines_of(split.where((split.slot == F.xxhash64(F.lit(folder))) & (split.folder == folder)))
 
 
-def typed_records(
-    records: DataFrame, spec: TableSpec, added: Sequence[str] = (), keep: Sequence[str] = ()
-) -> DataFrame:
-    """The declared columns in their lake types, the ``added`` ones as text, then the ``keep`` columns of ``records``.
+def folder_lines(spark: SparkSession, path: str, multiline: bool = False) -> DataFrame:
+    """``is_header, names, values`` for the lines of a real folder of plain or compressed CSV files.
 
-    Missing, empty and unreadable cells are null. An added column named like a kept one gets the prefix ``csv_``.
+    Every line is a record, whatever quotes it has, and large plain files are split over tasks. With ``multiline``, or
+    in a folder that this library exported, quoted cells may hold line breaks; files are then read by one task each.
     """
+    # Only the order of the rows in a file's first split shows which is the header, so the scan is kept as it came.
+    tick = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("tick")
+    file, text = F.col("_metadata.file_path").alias("file"), F.col("value")
+    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line")
+    lines = spark.read.text(path, lineSep="\n").select(file, line, tick)
+    multiline = multiline or Folder(spark, path).has(MULTILINE_MARKER)
+    lines = lines if multiline else materialize_as_table(lines)
+
+    first = header_names(F.min_by("line", "tick")).alias("names"), F.min("tick").alias("header_tick")
+    headers = materialize_as_table(lines.where("tick IS NOT NULL").groupBy("file").agg(*first))
+    size = F.zeroifnull(F.sum(F.octet_length(F.concat_ws(",", "file", "names"))))
+    width, header_bytes = headers.agg(F.max(F.size("names")), size).first()
+    lookup = F.broadcast(headers) if header_bytes <= MAX_BROADCAST_HEADER_BYTES else headers
+    if not multiline:
+        named = lines.join(lookup, "file").withColumn("is_header", F.expr("tick <=> header_tick"))
+        return named.where("is_header OR line <> ''").select("is_header", "names", _values())
+
+    # One unread column more makes the parser pad and cut uneven lines instead of treating them as malformed.
+    positions = [f"c{at}" for at in range((width or 1) + 1)]
+    cells = spark.read.csv(path, ", ".join(f"{name} string" for name in positions), multiLine=True, **CSV_DIALECT)
+    records = cells.select(file, F.array(*positions[:-1]).alias("values")).join(lookup, "file")
+    header_lines = headers.selectExpr("true AS is_header", "names", "names AS values")
+    return header_lines.union(records.selectExpr("false", "names", "values"))
+
 
-    def added_cell(name: str) -> Column:
-        cell = read_as(value_named(F.col("names"), F.col("values"), F.lit(name)), "string")
-        return cell.alias(f"csv_{name}" if name in keep else name)
+def typed_records(lines: DataFrame, spec: TableSpec, keep: Sequence[str | Column] = ()) -> DataFrame:
+    """Each record's declared columns in their lake types, then the ``keep`` columns of ``lines``.
 
-    return conform(records, spec.fields, read_as).select(*spec.columns, *map(added_cell, added), *keep)
+    Missing, empty and unreadable cells are null.
+    """
+    return conform(lines.where("NOT is_header"), spec.fields, read_as).select(*map(quoted, spec.columns), *keep)
 
 
-def read_csv_folder(spark: SparkSession, path: str, spec: TableSpec, multiline: bool = False) -> DataFrame:
-    """The typed records of a real folder of plain or compressed CSV files. Large plain files are split over tasks.
+def added_cells(spec: TableSpec) -> Column:
+    """A record's cells under the header names that ``spec`` does not declare, as a map.
 
-    With ``multiline``, quoted cells may hold line breaks; files are then read by one task each.
+    No list of the names is needed, so a file that lacks its header cannot flood the table with columns.
     """
-    headers = materialize(_file_headers(spark, path))
-    facts = headers.agg(
-        F.max(F.size("names")).alias("width"),
-        F.min("names").alias("least"),
-        F.max("names").alias("greatest"),
-        F.sum(F.octet_length(F.concat_ws(",", "file", "names"))).alias("bytes"),
-    ).first()
-    width = facts.width or 1
-    # One unread column more makes the parser pad and cut uneven lines instead of treating them as malformed.
-    positions = ", ".join(f"c{at} string" for at in range(width + 1))
-    cells = spark.read.csv(path, positions, multiLine=multiline, **CSV_DIALECT).select(
-        F.col("_metadata.file_path").alias("file"), F.array(*[f"c{at}" for at in range(width)]).alias("values")
-    )
-    if facts.least == facts.greatest:
-        names = facts.least or [""]
-        records = cells.withColumn("names", F.lit(names))
-    else:
-        names = [row.name for row in _distinct_names(headers.select(F.explode("names").alias("name")))]
-        records = cells.join(F.broadcast(headers) if facts.bytes <= MAX_BROADCAST_HEADER_BYTES else headers, "file")
-    return typed_records(records, spec, _undeclared(names, spec))
+
+    def first_mentions(ordered: Column) -> Column:
+        return F.filter(ordered, lambda mention, at: ~mention["name"].eqNullSafe(F.get(ordered, at - 1)["name"]))
+
+    def entry(mention: Column) -> Column:
+        return F.struct(mention["name"], read_as(F.get("values", mention["at"]), "string"))
+
+    declared = [name.lower() for name in spec.columns]
+    mentions = F.transform("names", lambda name, at: F.struct(name.alias("name"), at.alias("at")))
+    undeclared = F.sort_array(F.filter(mentions, lambda mention: ~mention["name"].isin("", *declared)))
+    cells = F.map_from_entries(F.transform(let(undeclared, first_mentions), entry))
+    return F.when(F.col("names") == text_array(declared), F.create_map()).otherwise(cells).alias(ADDED)
 
 
 def folders_as_export_log(spark: SparkSession, root: str) -> DataFrame:
@@ -128,22 +132,26 @@ def folders_as_export_log(spark: SparkSession, root: str) -> DataFrame:
     return union_all(map(files_of, STORED_TABLES))
 
 
-def _file_headers(spark: SparkSession, path: str) -> DataFrame:
-    first_splits = spark.read.text(path).where("_metadata.file_block_start = 0")
-    lines = first_splits.select(
-        F.col("_metadata.file_path").alias("file"), "value", F.monotonically_increasing_id().alias("tick")
+def _blocks(files: DataFrame) -> DataFrame:
+    """Files cut into blocks of lines, so that the shuffle that drops repeated files also spreads a huge one."""
+    text = F.col("csv_text")
+    return (
+        files.withColumns({"is_empty": text == "", "header": first_line(text)})
+        .select(*_FILE_COLUMNS, "header", F.posexplode(split_blocks(text, LINES_PER_BLOCK)).alias("block", "csv_text"))
+        .dropDuplicates(["file_id", "block"])
     )
-    headers = lines.groupBy("file").agg(F.min_by("value", "tick").alias("header"))
-    return headers.select("file", header_names(F.col("header")).alias("names"))
 
 
-def _distinct_names(named: DataFrame) -> list:
-    """Header names become columns, so a flood of them (files without a header) fails the load."""
-    found = named.distinct().limit(MAX_HEADER_NAMES + 1).collect()
-    if len(found) > MAX_HEADER_NAMES:
-        raise ValueError(f"The raw files name more than {MAX_HEADER_NAMES} columns; do they lack their headers?")
-    return found
+def _lines_of(blocks: DataFrame) -> DataFrame:
+    return (
+        blocks.withColumn("names", header_names(F.col("header")))
+        .select(*_FILE_COLUMNS, "names", "block", F.posexplode(split_lines(F.col("csv_text"))).alias("offset", "line"))
+        .withColumn("line_no", F.col("block") * LINES_PER_BLOCK + F.col("offset") + 1)
+        .withColumn("is_header", F.col("line_no") == 1)
+        .where("is_header OR line <> ''")
+        .select(*_FILE_COLUMNS, "line_no", "is_header", "line", "names", _values())
+    )
 
 
-def _undeclared(names: Sequence[str], spec: TableSpec) -> list[str]:
-    return sorted(set(names) - {"", *map(str.lower, spec.columns)})
+def _values() -> Column:
+    return split_cells(F.col("line")).alias("values")

@@ -1,9 +1,7 @@
 """Starting streams whose micro-batches are handled as ordinary DataFrames, and the sinks that they share."""
 
 import math
-import threading
-from collections.abc import Callable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quotemill.operators.keys import without_copies
 from quotemill.runtime import scratch_folder
-from quotemill.sources.files import read_files, write_files
+from quotemill.sources.folders import Folder
 from quotemill.sources.inputs import input_path, read_input
 from quotemill.sources.lake import LakeTable
 
@@ -21,13 +19,6 @@ PERIOD = "period"
 
 Handler = Callable[[DataFrame, str], None]
 
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-_STATE_ON_DISK = {
-    "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
-_starting = threading.Lock()
-
 
 @dataclass(frozen=True)
 class StreamSettings:
@@ -50,9 +41,7 @@ class StreamSettings:
         return day if self.grain == "day" else F.trunc(day, self.grain)
 
 
-def start_batches(
-    stream: DataFrame, handle: Handler, settings: StreamSettings, output_mode: str = "append"
-) -> StreamingQuery:
+def start_batches(stream: DataFrame, handle: Handler, settings: StreamSettings) -> StreamingQuery:
     """Call ``handle`` with each batch and its label; after a failure, with the same ones again.
 
     The label includes the stream's id, so a stream with a new checkpoint never reuses the labels of an old one.
@@ -63,52 +52,43 @@ def start_batches(
         handle(batch, f"{stream_id}-{number:08d}")
 
     trigger = {"processingTime": settings.interval} if settings.interval else {"availableNow": True}
-    writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle_labelled).trigger(**trigger)
+    writer = stream.writeStream.foreachBatch(handle_labelled).trigger(**trigger)
     return writer.option("checkpointLocation", settings.checkpoint).start()
 
 
-def start_aggregate(aggregate: DataFrame, handle: Handler, settings: StreamSettings) -> StreamingQuery:
-    """Call ``handle`` with all rows of a streaming aggregate after each batch. Its state goes to RocksDB.
+class WriteAhead:
+    """Keeps a batch's result beside the checkpoint while it replaces the partitions that it was computed from.
 
-    Spark turns adaptive execution off inside a stateful stream. The rows are therefore written to the shared folder
-    and read by the caller's session, where joins go by actual sizes.
+    A stop in the middle of that swap may destroy a partition. The repeated batch then finds its result here, computes
+    nothing, and completes the swap.
     """
-    spark = aggregate.sparkSession
-    current_batch = scratch_folder(spark, "batch")
-
-    def hand_over(batch: DataFrame, label: str) -> None:
-        write_files(batch, current_batch, "parquet")
-        handle(read_files(spark, current_batch, "parquet", batch.schema), label)
-
-    with _state_on_disk(spark):
-        return start_batches(aggregate, hand_over, settings, "complete")
 
+    def __init__(self, spark: SparkSession, settings: StreamSettings) -> None:
+        self._spark = spark
+        self._folder = Folder(spark, f"{settings.checkpoint}/results")
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Defaults for a stream that is about to copy the session's settings. The caller's own choices stand."""
-    with _starting:
-        unset = {name: value for name, value in _STATE_ON_DISK.items() if spark.conf.get(name, None) is None}
-        for name, value in unset.items():
-            spark.conf.set(name, value)
-        try:
-            yield
-        finally:
-            for name in unset:
-                spark.conf.unset(name)
+    def result_of(self, label: str, compute: Callable[[], DataFrame]) -> DataFrame:
+        if not self._folder.has(label):
+            # A new label means that the batch before it is committed.
+            self._folder.remove_own_subfolders()
+            name = self._folder.new_subfolder()
+            compute().write.parquet(f"{self._folder.uri}/{name}")
+            self._folder.add_text(label, name)
+        return self._spark.read.parquet(f"{self._folder.uri}/{self._folder.read_text(label)}")
 
 
-def touched(rows: DataFrame, partition: str = PERIOD) -> Column:
-    """A filter for the partitions that ``rows`` fall into. Partitions are calendar periods, so they are few."""
-    periods = [period for (period,) in rows.select(partition).distinct().collect()]
-    return F.col(partition).isin(periods) | (F.isnull(partition) & (None in periods))
+def periods_of(rows: DataFrame, column: str = PERIOD) -> list[str | None]:
+    """The periods that ``rows`` fall into, as text. They are calendar periods, so they are few."""
+    return [period for (period,) in rows.select(F.col(column).cast("string")).distinct().collect()]
 
 
-def append_unseen(table: LakeTable, rows: DataFrame, identity: Sequence[str], label: str, periods: Column) -> None:
+def append_unseen(
+    table: LakeTable, rows: DataFrame, identity: Sequence[str], label: str, periods: Sequence[str | None]
+) -> None:
     """Add the rows that the table lacks, once each, as a partition of their batch within each of their ``periods``."""
     rows = rows.withColumn(BATCH, F.lit(label))
     table.create(rows.schema)
-    seen = table.read().where(periods & (F.col(BATCH) != label))
+    seen = table.read_partitions(PERIOD, periods).where(F.col(BATCH) != label)
     unseen = without_copies(rows, *identity).join(seen, list(identity), "left_anti")
     table.replace_partitions(unseen.hint("rebalance", PERIOD))
 

@@ -1,73 +1,32 @@
-"""Keeping staging, bronze, silver and gold current as their inputs arrive."""
+"""Keeping bronze, silver and gold current as their inputs arrive."""
 
+from collections.abc import Callable
 from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quotemill.functions.symbols import fold_key
-from quotemill.functions.times import market_day, written_date
-from quotemill.ingest.feeds import QUOTE_FEED
-from quotemill.ingest.responses import ARRIVAL, rejects_of
-from quotemill.ingest.staging import LOAD, Staging
+from quotemill.functions.times import market_day
 from quotemill.medallion.bronze import with_lake_types
 from quotemill.medallion.lakehouse import Lakehouse
-from quotemill.medallion.models import SILVER_QUOTE_SOURCES, listed_quotes, profile_sightings, stock_directory
-from quotemill.operators.keys import assign_ids, greatest_id, insertable, keep_first, without_copies
+from quotemill.medallion.models import (
+    PROFILE_COLUMNS,
+    SILVER_QUOTE_SOURCES,
+    listed_quotes,
+    profile_sightings,
+    stock_directory,
+)
+from quotemill.operators.keys import without_copies
+from quotemill.operators.latest import latest_and_undated
 from quotemill.runtime import materialize, run_together, union_all
 from quotemill.sources.lake import LakeTable, open_table
-from quotemill.sources.raw_zone import added_columns, file_records, of_stored_tables, typed_records
-from quotemill.streaming.batches import (
-    BATCH,
-    PERIOD,
-    StreamSettings,
-    append_unseen,
-    start_aggregate,
-    start_batches,
-    touched,
-)
+from quotemill.sources.raw_zone import added_cells, file_records, of_stored_tables, typed_records
+from quotemill.streaming.batches import BATCH, PERIOD, StreamSettings, append_unseen, periods_of, start_batches
 from quotemill.tables import QUOTES, STORED_TABLES, TableSpec
 
-STREAMED = "stream_"
-
-
-def start_quote_ingestion(
-    responses: DataFrame, stock: DataFrame, staging: Staging, settings: StreamSettings
-) -> StreamingQuery:
-    """Load quote responses continuously, by the same rules as the batch load.
-
-    Streamed quotes keep the response they came from, because one that was fetched earlier may be delivered later and
-    then takes over its key. They lie in partitions by the date in that key, so a batch rewrites only those it hits.
-    """
-    staging.ensure_tables()
-
-    def partition_of(day: Column) -> Column:
-        return F.concat_ws("", F.lit(STREAMED), settings.period_of(day).cast("string"))
-
-    time = F.col("regularMarketTime")
-    by_fetch = partition_of(market_day(F.col("fetched_at")))
-    by_key = partition_of(written_date(fold_key(time)).cast("date"))
-
-    def merge_quotes(valid: DataFrame) -> None:
-        offered = valid.drop("run_id").withColumn(LOAD, F.when(time.isNull(), by_fetch).otherwise(by_key))
-        quotes = staging.with_loads(QUOTES)
-        settled = quotes.where(~F.col(LOAD).startswith(STREAMED))
-        rivals = union_all([quotes.where(touched(offered, LOAD)), insertable(offered, settled, QUOTES.key, ARRIVAL)])
-        winners = keep_first(rivals.withColumnRenamed("id", "given_id"), QUOTES.key, ARRIVAL, F.isnull("given_id"))
-        numbered = assign_ids(winners, ARRIVAL, greatest_id(quotes)).withColumn("id", F.coalesce("given_id", "id"))
-        staging.table(QUOTES).replace_partitions(numbered.drop("given_id").hint("rebalance", LOAD))
-
-    def merge_rejects(checked: DataFrame) -> None:
-        found = rejects_of(checked, QUOTES.name, by_fetch.alias(LOAD))
-        kept = staging.rejects.read().where((F.col("target") == QUOTES.name) & touched(found, LOAD))
-        staging.rejects.replace_partitions(without_copies(kept.unionByName(found), "response_id", "position"))
-
-    def load(batch: DataFrame, _: str) -> None:
-        checked = QUOTE_FEED.check(batch, stock)
-        run_together(staging.spark, [partial(merge_quotes, QUOTE_FEED.valid(checked)), partial(merge_rejects, checked)])
-
-    return start_batches(responses, load, settings)
+# Reads the stock table. Each batch calls it anew, so that a running stream sees newly listed stocks.
+Listing = Callable[[], DataFrame]
 
 
 class StreamedBronze:
@@ -89,11 +48,10 @@ class StreamedBronze:
     def _append(self, delivered: DataFrame, label: str) -> None:
         loaded = self.loaded_files.read().where(F.col(BATCH) != label)
         files = materialize(without_copies(delivered, "file_id").join(loaded, "file_id", "left_anti"))
-        added = added_columns(files)
 
         def append(spec: TableSpec) -> None:
             records = file_records(files, spec).withColumn(BATCH, F.lit(label))
-            self.table(spec).replace_partitions(typed_records(records, spec, added[spec.name], keep=["file_id", BATCH]))
+            self.table(spec).replace_partitions(typed_records(records, spec, [added_cells(spec), "file_id", BATCH]))
 
         run_together(self.spark, [partial(append, spec) for spec in STORED_TABLES])
         self.loaded_files.replace_partitions(files.drop("csv_text").withColumn(BATCH, F.lit(label)).hint("rebalance"))
@@ -108,25 +66,31 @@ class StreamedBronze:
         return files.join(per_file, "file_id", "left").fillna(0, ["records", "symbols"])
 
 
-def start_silver_quotes(quotes: DataFrame, stock: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
+def start_silver_quotes(quotes: DataFrame, stock: Listing, path: str, settings: StreamSettings) -> StreamingQuery:
     """Append the quotes of listed stocks to the silver table at ``path``, each id once."""
     table = open_table(quotes.sparkSession, path, [PERIOD, BATCH])
 
     def append(batch: DataFrame, label: str) -> None:
-        append_unseen(table, listed_quotes(stock, batch, "id", PERIOD), ["id"], label, touched(batch))
+        append_unseen(table, listed_quotes(stock(), batch, "id", PERIOD), ["id"], label, periods_of(batch))
 
     typed = with_lake_types(quotes.select("id", *SILVER_QUOTE_SOURCES.values()), QUOTES)
     by_period = typed.withColumn(PERIOD, settings.period_of(market_day(F.col("regularMarketTime"))))
     return start_batches(by_period, append, settings)
 
 
-def start_gold_stock(quotes: DataFrame, stock: DataFrame, lake: Lakehouse, settings: StreamSettings) -> StreamingQuery:
+def start_gold_stock(quotes: DataFrame, stock: Listing, lake: Lakehouse, settings: StreamSettings) -> StreamingQuery:
     """Republish the gold stock table after each batch.
 
-    The state is one time per distinct profile, so the work follows the number of stocks and not the history.
+    The state, a table beside the checkpoint, holds only each symbol's current profiles; a symbol may yet be listed.
+    Merging a batch into it twice changes nothing.
     """
+    sighted = with_lake_types(quotes, QUOTES).select("symbol", *PROFILE_COLUMNS, "regularMarketTime")
+    state = open_table(quotes.sparkSession, f"{settings.checkpoint}/profiles")
+    state.create(profile_sightings(sighted).schema)
 
-    def publish(sightings: DataFrame, _: str) -> None:
-        lake.write("gold.stock", stock_directory(stock, sightings))
+    def publish(batch: DataFrame, _: str) -> None:
+        sightings = profile_sightings(batch.union(state.read()))
+        state.overwrite(latest_and_undated(sightings, "symbol", "last_seen"))
+        lake.write("gold.stock", stock_directory(stock(), state.read()))
 
-    return start_aggregate(profile_sightings(with_lake_types(quotes, QUOTES)), publish, settings)
+    return start_batches(sighted, publish, settings)

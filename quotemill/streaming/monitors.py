@@ -1,8 +1,12 @@
-"""Live tables for dashboards: hourly bars, price alerts and feed health. A late row corrects its result."""
+"""Live tables for dashboards: hourly bars, price alerts and feed health. A late row corrects its result.
 
-from collections.abc import Callable, Sequence
+Each event is first shaped like a result row of its own. A batch then merges its events into the stored rows of the same
+key, so earlier events are never summarized again. Columns that start with an underscore serve that merge.
+"""
 
-from pyspark.sql import DataFrame
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -11,46 +15,59 @@ from quotemill.ingest.responses import sound_elements
 from quotemill.market.series import dated, priced
 from quotemill.runtime import materialize
 from quotemill.sources.lake import open_table
-from quotemill.streaming.batches import BATCH, PERIOD, StreamSettings, append_unseen, start_batches, touched
+from quotemill.streaming.batches import (
+    BATCH,
+    PERIOD,
+    StreamSettings,
+    WriteAhead,
+    append_unseen,
+    periods_of,
+    start_batches,
+)
 
 ALERT_PERCENT = 5.0
 
 
 def start_hourly_bars(quotes: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
     """Maintain one price bar per symbol and UTC hour."""
-    order = F.struct("quote_time", "id")
-
-    def bars(ticks: DataFrame) -> DataFrame:
-        return ticks.groupBy("symbol", "hour_start", PERIOD).agg(
-            F.min_by("price", order).alias("open"),
-            F.max("price").alias("high"),
-            F.min("price").alias("low"),
-            F.max_by("price", order).alias("close"),
-            F.count("*").alias("quotes"),
-        )
-
-    hour_start = F.window("quote_time", "1 hour").start.alias("hour_start")
-    ticks = priced(quotes).select("id", "symbol", "quote_time", "price", hour_start)
-    return _start_summary(ticks, ["id"], "hour_start", bars, path, settings)
+    ticks = priced(quotes).select(
+        "id",
+        "symbol",
+        F.window("quote_time", "1 hour").start.alias("hour_start"),
+        *[F.col("price").alias(name) for name in ("open", "high", "low", "close")],
+        F.lit(1).cast("bigint").alias("quotes"),
+        *[F.struct("quote_time", "id").alias(name) for name in ("_opened", "_closed")],
+    )
+    merges = {
+        "open": F.min_by("open", "_opened"),
+        "high": F.max("high"),
+        "low": F.min("low"),
+        "close": F.max_by("close", "_closed"),
+        "quotes": F.sum("quotes"),
+        "_opened": F.min("_opened"),
+        "_closed": F.max("_closed"),
+    }
+    by_period = ticks.withColumn(PERIOD, settings.period_of(market_day(F.col("hour_start"))))
+    return _start_merging(by_period, ["symbol", "hour_start"], merges, path, settings, identity=["id"])
 
 
 def start_feed_health(responses: DataFrame, path: str, settings: StreamSettings) -> StreamingQuery:
     """Maintain the feed's failures over quarter hours that start every five minutes; half or more is an outage."""
-
-    def health(outcomes: DataFrame) -> DataFrame:
-        counts = outcomes.groupBy("period_start", PERIOD).agg(
-            F.count("*").alias("responses"),
-            F.count_if("failed").alias("failed"),
-            F.count_if("unanswered").alias("transport_failed"),
-        )
-        return counts.withColumn("outage", F.col("failed") * 2 >= F.col("responses"))
-
     judged = responses.withColumns(
-        {"failed": F.isnull(sound_elements("results")), "unanswered": F.isnotnull("fetch_error")}
+        {"outage": F.isnull(sound_elements("results")), "unanswered": F.isnotnull("fetch_error")}
+    )
+    outcomes = judged.select(
+        "response_id",
+        F.window("fetched_at", "15 minutes", "5 minutes").start.alias("period_start"),
+        F.lit(1).cast("bigint").alias("responses"),
+        F.col("outage").cast("bigint").alias("failed"),
+        F.col("unanswered").cast("bigint").alias("transport_failed"),
+        "outage",
     )
-    period_start = F.window("fetched_at", "15 minutes", "5 minutes").start.alias("period_start")
-    outcomes = judged.select("response_id", "failed", "unanswered", period_start)
-    return _start_summary(outcomes, ["response_id", "period_start"], "period_start", health, path, settings)
+    merges = {name: F.sum(name) for name in ("responses", "failed", "transport_failed")}
+    merges["outage"] = merges["failed"] * 2 >= merges["responses"]
+    by_period = outcomes.withColumn(PERIOD, settings.period_of(market_day(F.col("period_start"))))
+    return _start_merging(by_period, ["period_start"], merges, path, settings, identity=["response_id", "period_start"])
 
 
 def start_price_alerts(
@@ -60,24 +77,8 @@ def start_price_alerts(
 
     An alert consists of extremes only. Merging a quote into it twice changes nothing, so no ids need remembering.
     """
-    table = open_table(quotes.sparkSession, path, [PERIOD])
-    first = F.min(F.struct("first_time", "first_id"))
-
-    def merge(triggers: DataFrame, _: str) -> None:
-        table.create(triggers.schema)
-        alerts = (
-            triggers.unionByName(table.read().where(touched(triggers)))
-            .groupBy("symbol", "market_day", "direction", PERIOD)
-            .agg(
-                first.first_id.alias("first_id"),
-                first.first_time.alias("first_time"),
-                F.max_by("peak_percent", F.abs("peak_percent")).alias("peak_percent"),
-            )
-        )
-        table.replace_partitions(alerts.hint("rebalance", PERIOD))
-
     change = F.col("regularMarketChangePercent")
-    one_alert_each = dated(quotes.where((change >= percent) | (change <= -percent))).select(
+    triggers = dated(quotes.where((change >= percent) | (change <= -percent))).select(
         "symbol",
         "market_day",
         F.when(change > 0, "up").otherwise("down").alias("direction"),
@@ -86,26 +87,36 @@ def start_price_alerts(
         change.alias("peak_percent"),
         settings.period_of(F.col("market_day")).alias(PERIOD),
     )
-    return start_batches(one_alert_each, merge, settings)
+    first = F.min(F.struct("first_time", "first_id"))
+    peak = F.max_by("peak_percent", F.abs("peak_percent"))
+    merges = {"first_id": first.first_id, "first_time": first.first_time, "peak_percent": peak}
+    return _start_merging(triggers, ["symbol", "market_day", "direction"], merges, path, settings)
 
 
-def _start_summary(
+def _start_merging(
     events: DataFrame,
-    identity: Sequence[str],
-    window_start: str,
-    summarize: Callable[[DataFrame], DataFrame],
+    key: Sequence[str],
+    merges: Mapping[str, Column],
     path: str,
     settings: StreamSettings,
+    identity: Sequence[str] = (),
 ) -> StreamingQuery:
-    """Keep each event once beside the stream's checkpoint, and summarize anew the periods that a batch touches."""
-    ledger = open_table(events.sparkSession, f"{settings.checkpoint}/events", [PERIOD, BATCH])
-    table = open_table(events.sparkSession, path, [PERIOD])
+    """Merge events into the table at ``path``. With an ``identity``, a ledger inside it lets each count only once."""
+    spark, columns = events.sparkSession, [*key, *merges, PERIOD]
+    table, ledger = open_table(spark, path, [PERIOD]), open_table(spark, f"{path}/_events", [PERIOD, BATCH])
+    table.create(events.select(columns).schema)
+    write_ahead = WriteAhead(spark, settings)
+
+    def merged(batch: DataFrame, label: str) -> DataFrame:
+        new = materialize(batch)
+        periods = periods_of(new)
+        if identity:
+            append_unseen(ledger, new, identity, label, periods)
+            new = ledger.read_partitions(PERIOD, periods).where(F.col(BATCH) == label)
+        rows = new.select(columns).unionByName(table.read_partitions(PERIOD, periods))
+        return rows.groupBy(*key, PERIOD).agg(*[merge.alias(name) for name, merge in merges.items()])
 
     def update(batch: DataFrame, label: str) -> None:
-        batch = materialize(batch)
-        periods = touched(batch)
-        append_unseen(ledger, batch, identity, label, periods)
-        table.replace_partitions(summarize(ledger.read().where(periods)).hint("rebalance", PERIOD))
+        table.replace_partitions(write_ahead.result_of(label, lambda: merged(batch, label)).hint("rebalance", PERIOD))
 
-    by_period = events.withColumn(PERIOD, settings.period_of(market_day(F.col(window_start))))
-    return start_batches(by_period, update, settings)
+    return start_batches(events, update, settings)

@@ -13,7 +13,7 @@ from quotemill.medallion.queries import scratch_lakehouse
 from quotemill.runtime import scratch_folder
 from quotemill.sources.inputs import read_input
 from quotemill.sources.lake import open_table
-from quotemill.streaming import loads, monitors
+from quotemill.streaming import loads, monitors, quote_ingestion
 from quotemill.streaming.batches import BATCH, PERIOD, StreamSettings, replay_input
 from quotemill.tables import QUOTES
 
@@ -23,20 +23,25 @@ def _replay_settings(spark: SparkSession) -> StreamSettings:
     return StreamSettings(scratch_folder(spark, "progress"), grain="month")
 
 
-def _final_table(start: Callable[..., StreamingQuery], stream: DataFrame, *static: DataFrame) -> DataFrame:
+def _final_table(start: Callable[..., StreamingQuery], stream: DataFrame, *static: loads.Listing) -> DataFrame:
     spark = stream.sparkSession
     path = scratch_folder(spark, "streamed")
     start(stream, *static, path, _replay_settings(spark)).awaitTermination()
-    return open_table(spark, path).read().drop(BATCH, PERIOD)
+    rows = open_table(spark, path).read()
+    return rows.drop(BATCH, PERIOD, *[name for name in rows.columns if name.startswith("_")])
+
+
+def _listing(spark: SparkSession, data_dir: str) -> loads.Listing:
+    return lambda: read_input(spark, data_dir, "stock")
 
 
 def stream_ingest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The quotes that continuous ingestion adds to the history, with the response each came from."""
     staging = staging_on_top(spark, data_dir)
     responses = replay_input(spark, data_dir, "quote_responses")
-    stock = read_input(spark, data_dir, "stock")
-    loads.start_quote_ingestion(responses, stock, staging, _replay_settings(spark)).awaitTermination()
-    added = staging.with_loads(QUOTES).where(F.col(LOAD).startswith(loads.STREAMED))
+    stock = _listing(spark, data_dir)
+    quote_ingestion.start_quote_ingestion(responses, stock, staging, _replay_settings(spark)).awaitTermination()
+    added = staging.with_loads(QUOTES).where(F.col(LOAD).startswith(quote_ingestion.STREAMED))
     return added.select("response_id", "position", "symbol", "regularMarketTime", "regularMarketPrice")
 
 
@@ -50,16 +55,14 @@ def stream_bronze_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_silver_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The silver quotes, enriched on arrival and free of re-sent rows."""
     quotes = replay_input(spark, data_dir, "stock_quotes", ["id", *SILVER_QUOTE_SOURCES.values()])
-    return _final_table(loads.start_silver_quotes, quotes, read_input(spark, data_dir, "stock"))
+    return _final_table(loads.start_silver_quotes, quotes, _listing(spark, data_dir))
 
 
 def stream_gold_stock(spark: SparkSession, data_dir: str) -> DataFrame:
     """The published list of stocks, kept current without rereading the history."""
     quotes = replay_input(spark, data_dir, "stock_quotes", ["symbol", "regularMarketTime", *PROFILE_COLUMNS])
     lake = scratch_lakehouse(spark)
-    loads.start_gold_stock(
-        quotes, read_input(spark, data_dir, "stock"), lake, _replay_settings(spark)
-    ).awaitTermination()
+    loads.start_gold_stock(quotes, _listing(spark, data_dir), lake, _replay_settings(spark)).awaitTermination()
     return lake.read("gold.stock")
 
 

@@ -62,3 +62,15 @@ def test_a_stream_catches_up_with_its_inbox(spark, run, tmp_path):
     assert_rows(open_table(spark, str(tmp_path / "bars")).read().select("symbol", "quotes"), [("A", 1)])
     with pytest.raises(SystemExit, match="needs --stock"):
         run("stream silver-quotes --inbox @inbox --to @silver --checkpoint @other")
+
+
+def test_any_raw_folder_can_be_converted_or_cut(spark, run, tmp_path, capsys):
+    (tmp_path / "raw/rates").mkdir(parents=True)
+    (tmp_path / "raw/rates/2024.csv").write_text("currency,rate\nUSD,5.01\n")
+    for _ in range(2):
+        assert run("convert rates --raw @raw --to @bronze") == 0
+    assert run("cut rates rate --raw @raw --to @clean") == 0
+    assert run("superseded @bronze/csv-rates") == 0
+    assert capsys.readouterr().out.endswith("csv-rates/v000001\n")
+    assert_rows(open_table(spark, str(tmp_path / "bronze/csv-rates")).read(), [("USD", 5.01)])
+    assert_rows(spark.read.parquet(str(tmp_path / "clean")), [(5.01,)])

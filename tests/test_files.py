@@ -11,9 +11,10 @@ from quotemill.quality.raw_files import faulty_lines
 from quotemill.runtime import local_frame
 from quotemill.sources.files import land_records, read_files, write_files
 from quotemill.sources.inputs import read_input
-from quotemill.sources.raw_zone import folders_as_export_log, read_csv_folder
+from quotemill.sources.raw_zone import folder_lines, folders_as_export_log, typed_records
 from quotemill.tables import DIVIDENDS, STOCK, STORED_TABLES
 from tests.comparison import assert_rows, rows_of
+from tests.rows import export_file, frame
 
 TEXT = st.none() | st.text(st.sampled_from(' ,"\\\n\r\t#\'aé\U0001f4c8'), max_size=6)
 
@@ -80,7 +81,7 @@ def test_real_folders_read_like_the_export_log(spark, odd_dir, raw_root, spec, m
     from_log = export_log_source(read_input(spark, odd_dir, "export_files"))(spec)
     from_folder = folder_source(spark, raw_root, multiline)(spec)
     assert from_folder.dtypes == from_log.dtypes
-    assert {"active", "a.b`c", "values"} < set(from_log.columns)
+    assert {("active",), ("a.b`c",), ("values",)} <= set(rows_of(from_log.selectExpr("explode(map_keys(added))")))
     assert_rows(from_folder, rows_of(from_log))
 
 
@@ -95,12 +96,32 @@ def test_a_large_plain_file_is_split_without_losing_its_header(spark, tmp_path):
     session = spark.newSession()
     session.conf.set("spark.sql.files.maxPartitionBytes", "2000")
     (tmp_path / "big.csv").write_text("SYMBOL,id\n" + "".join(f"S{n},{n}\n" for n in range(1000)))
-    records = read_csv_folder(session, str(tmp_path), STOCK)
+    records = typed_records(folder_lines(session, str(tmp_path)), STOCK)
     assert records.rdd.getNumPartitions() > 3
     assert_rows(records, [(n, f"S{n}") for n in range(1000)])
 
 
 def test_a_folder_without_records_gives_an_empty_table(spark, tmp_path):
     (tmp_path / "empty.csv").touch()
-    records = read_csv_folder(spark, str(tmp_path), DIVIDENDS)
+    records = typed_records(folder_lines(spark, str(tmp_path)), DIVIDENDS)
     assert (records.columns, records.count()) == (DIVIDENDS.columns, 0)
+
+
+# Deliberately damaged files, and the symbols of their records.
+DAMAGED = {
+    "stray quote": ('id,symbol\n1,"A\n2,B\n3,C\n4,D\n', ['"A', "B", "C", "D"]),
+    "header ends in CRLF": ("id,symbol\r\n1,A\n2,B\n3,C\r\n", ["A", "B", "C"]),
+    "records end in CRLF": ("id,symbol\n1,A\r\n2,B\rC\r\n", ["A", "B\rC"]),
+    "blank line, header again": ("id,symbol\n1,A\n   \n\nid,symbol\n2,B\n", ["A", None, "symbol", "B"]),
+    "flood of names": (",".join(f"n{at}" for at in range(10_001)) + ",symbol\n" + "," * 10_001 + "A\n", ["A"]),
+}
+
+
+@pytest.mark.parametrize("text, symbols", DAMAGED.values(), ids=DAMAGED)
+def test_a_damaged_file_loses_no_record_in_a_folder_or_in_the_log(spark, tmp_path, text, symbols):
+    (tmp_path / "stocks/stock").mkdir(parents=True)
+    (tmp_path / "stocks/stock/export.csv").write_bytes(text.encode())
+    from_folder = folder_source(spark, str(tmp_path))(STOCK)
+    from_log = export_log_source(frame(spark, "export_files", [export_file("stock", text)]))(STOCK)
+    assert_rows(from_folder.select("symbol"), [(symbol,) for symbol in symbols])
+    assert rows_of(from_folder) == rows_of(from_log)

@@ -1,11 +1,16 @@
+from datetime import date
+
 import pytest
 from pyspark.errors import AnalysisException
 
 from quotemill.medallion.bronze import clean, export_log_source, folder_source, with_lake_types
+from quotemill.medallion.csv_sets import convert_sets, describe_tables, folder_sets, logged_sets
 from quotemill.medallion.lakehouse import Lakehouse
 from quotemill.medallion.models import stock_profiles
+from quotemill.medallion.user_tables import EXAMPLE_DEFINITIONS, csv_model, sql_model, sql_models
 from quotemill.plans.steps import StepFailed
 from quotemill.runtime import new_label
+from quotemill.sources.lake import SchemaConflict
 from quotemill.tables import QUOTES, STOCK
 from tests.comparison import assert_rows, rows_of
 from tests.rows import export_file, frame, quote, stored
@@ -53,12 +58,12 @@ def write_raw(root, **files):
 
 def test_a_second_refresh_keeps_a_column_that_the_files_dropped(spark, lake, tmp_path):
     write_raw(tmp_path, **RAW_FILES)
-    lake.refresh(folder_source(spark, str(tmp_path)))
-    assert_rows(lake.read("silver.stock_indicators").select("beta"), [("1.2",)])
+    lake.refresh(folder_source(spark, str(tmp_path), infer_added=True))
+    assert_rows(lake.read("silver.stock_indicators").select("beta"), [(1.2,)])
     sizes = rows_of(lake.inventory())
 
     write_raw(tmp_path, stock_indicators="symbol,id\nAAAA3.SA,1\n")
-    lake.refresh(folder_source(spark, str(tmp_path)))
+    lake.refresh(folder_source(spark, str(tmp_path), infer_added=True))
     assert_rows(lake.read("silver.stock_indicators").select("symbol_wihtout_sa", "beta"), [("AAAA3", None)])
     assert_rows(spark.table(f"{lake.database}.stock"), [("AAAA3", "Alfa", None, None)])
     assert rows_of(lake.inventory()) == sizes
@@ -92,3 +97,67 @@ def test_cleaning_a_column_that_the_table_lacks_fails_before_writing(spark, tmp_
     with pytest.raises(AnalysisException, match="isin"):
         clean(source, STOCK, ["symbol", "isin"], str(tmp_path / "clean"))
     assert_rows(cleaned, [("AAAA3",)])
+
+
+def test_cleaning_converts_only_the_chosen_columns_and_finds_added_ones(spark, tmp_path):
+    log = frame(spark, "export_files", [export_file("stock_quotes", "symbol,marketCap,Beta\nA,5,1.2\n")])
+    source, asked = export_log_source(log), []
+    cleaned = clean(lambda spec: asked.append(spec) or source(spec), QUOTES, ["marketCap", "beta"], str(tmp_path))
+    assert_rows(cleaned, [(5.0, "1.2")])
+    assert asked[0].attribute_columns == ["marketCap"]
+
+
+def test_user_tables_follow_their_inputs_and_are_skipped_with_them(spark, tmp_path):
+    write_raw(tmp_path, **RAW_FILES, splits="Symbol,ratio\nAAAA3,2\n")
+    views = {"activity": "gold.activity", "splits": "bronze.splits"}
+    user_tables = {
+        "gold.weighted": sql_model(spark, "SELECT n * ratio AS n FROM activity JOIN splits USING (symbol)", views),
+        "bronze.splits": csv_model(spark, str(tmp_path / "stocks/splits")),
+        **sql_models(spark, EXAMPLE_DEFINITIONS),
+    }
+    lake = Lakehouse(spark, str(tmp_path / "lake"), new_label(), user_tables)
+    lake.refresh(folder_source(spark, str(tmp_path)))
+    assert_rows(spark.table(f"{lake.database}.weighted"), [(4,)])
+
+    write_raw(tmp_path / "later", stock=RAW_FILES["stock"], stock_quotes="symbol\nAAAA3\nAAAA3\n")
+    lake.refresh(folder_source(spark, str(tmp_path / "later")), "outage", keep_going=True)
+    statuses = {outcome.step: outcome.status for outcome in lake.journal("outage").outcomes}
+    assert (statuses["silver.quote_counts"], statuses["gold.weighted"]) == ("built", "skipped")
+    assert_rows(lake.read("silver.quote_counts"), [("AAAA3", 2)])
+    assert_rows(lake.read("gold.weighted"), [(4,)])
+
+
+@pytest.mark.parametrize(
+    "reads, refusal",
+    [
+        ({"gold.a": "gold.b"}, "No step"),
+        ({"gold.a": "gold.b", "gold.b": "gold.a"}, "cycle"),
+        ({"gold.stock": "bronze.stock"}, "taken"),
+    ],
+)
+def test_impossible_user_tables_are_refused_before_anything_is_written(spark, tmp_path, reads, refusal):
+    user_tables = {name: sql_model(spark, "FROM input", {"input": other}) for name, other in reads.items()}
+    with pytest.raises(ValueError, match=refusal):
+        Lakehouse(spark, str(tmp_path / "lake"), new_label(), user_tables).refresh(folder_source(spark, str(tmp_path)))
+    assert not (tmp_path / "lake").exists()
+
+
+def test_any_folder_becomes_a_typed_table_that_a_failed_load_leaves_alone(spark, tmp_path):
+    def convert(text: str):
+        write_raw(tmp_path, events=text)
+        return convert_sets(spark, folder_sets(spark, str(tmp_path), ["stocks/events"]), str(tmp_path / "bronze"), {})
+
+    [table] = convert("Names,values,a.b,misfits\n1,2023-05-02,TRUE,7\n3000000000,,false,0.5\n").values()
+    assert table.read().dtypes == [("a.b", "boolean"), ("misfits", "double"), ("names", "bigint"), ("values", "date")]
+    with pytest.raises(SchemaConflict):
+        convert("names\nmany\n")
+    assert_rows(table.read(), [(True, 7.0, 1, date(2023, 5, 2)), (False, 0.5, 3_000_000_000, None)])
+
+
+def test_folders_of_any_name_or_without_columns_are_converted(spark, tmp_path):
+    texts = {"../up": "n\n0.0\n-0\n", "": "n\n", "a b*{c}%": "n\nx\n\n,\n", "nothing": ""}
+    log = frame(spark, "export_files", [export_file("", text) | {"folder": name} for name, text in texts.items()])
+    described = describe_tables(spark, convert_sets(spark, logged_sets(log), str(tmp_path), {}), {})
+    expected = [("../up", "double", 2, 2, 1), ("", "string", 0, 0, 0), ("a b*{c}%", "string", 2, 1, 1)]
+    assert_rows(described.drop("column_name", "declared"), expected)
+    assert len(list(tmp_path.iterdir())) == len(texts)

@@ -86,3 +86,9 @@ def test_a_cluster_without_a_shared_folder_is_refused():
     cluster = SimpleNamespace(conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None))
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         shared_folder(cluster)
+
+
+def test_bronze_tables_do_not_scan_the_export_log_again(spark, plan_of, odd_dir):
+    plan = plan_of(export_log_source(read_input(spark, odd_dir, "export_files"))(QUOTES))
+    assert "export_files" not in plan
+    assert re.search(r"PartitionFilters: \[isnotnull\(slot", plan)

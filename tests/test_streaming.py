@@ -1,17 +1,21 @@
-"""Each stream stops, forgets its last batch as if it had crashed, and then gets late and repeated rows."""
+"""Each stream stops and forgets its last batch as if it had crashed. It then gets late and repeated rows, and crashes
+again in the middle of writing them."""
 
 from collections.abc import Callable
 from datetime import date, datetime
+from pathlib import Path
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from quotemill.ingest.staging import Staging
 from quotemill.medallion.lakehouse import Lakehouse
 from quotemill.runtime import new_label
-from quotemill.sources.lake import open_table
+from quotemill.sources.lake import LakeTable, open_table
 from quotemill.streaming import loads, monitors
-from quotemill.streaming.batches import StreamSettings, replay_input, start_aggregate
+from quotemill.streaming.batches import StreamSettings, replay_input, start_batches
+from quotemill.streaming.quote_ingestion import start_quote_ingestion
 from quotemill.tables import INPUT_SCHEMAS, QUOTES
 from tests.comparison import assert_rows
 from tests.rows import arrow_table, export_file, frame, quote, response, stored, write_inputs
@@ -19,22 +23,43 @@ from tests.rows import arrow_table, export_file, frame, quote, response, stored,
 EARLY, LATE = "2024-04-01T15:00:00Z", "2024-04-01T15:59:59Z"
 
 
+def dying(write: Callable, progress: Path) -> Callable:
+    """From the second batch on, a table's write that gets as far as deleting what it replaces, and no further."""
+
+    def write_halfway(table: LakeTable, rows) -> LakeTable:
+        folder = Path(table.path.removeprefix("file:"))
+        before = set(folder.rglob("*.*"))
+        write(table, rows)
+        if not (progress / "commits/0").exists() or folder.name.startswith("_"):
+            return table
+        for path in set(folder.rglob("*.*")) - before:
+            path.unlink()
+        raise InterruptedError("stopped in mid-commit")
+
+    return write_halfway
+
+
 @pytest.fixture
-def run_twice(spark, tmp_path) -> Callable:
+def run_twice(spark, tmp_path, monkeypatch) -> Callable:
     def run(name: str, start: Callable, first: list[dict], later: list[dict]) -> None:
         inbox, progress = tmp_path / "inbox", tmp_path / "progress"
         inbox.mkdir()
 
-        def deliver(file_name: str, rows: list[dict]) -> None:
-            pq.write_table(arrow_table(name, rows), inbox / file_name)
+        def catch_up() -> None:
             start(
                 spark.readStream.schema(INPUT_SCHEMAS[name]).parquet(str(inbox)), StreamSettings(str(progress))
             ).awaitTermination()
 
-        deliver("first.parquet", first)
+        pq.write_table(arrow_table(name, first), inbox / "first.parquet")
+        catch_up()
         for record in (progress / "commits").iterdir():
             record.unlink()
-        deliver("later.parquet", later + first)
+        pq.write_table(arrow_table(name, later + first[:1]), inbox / "later.parquet")
+        with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="mid-commit"):
+            for write in (LakeTable.replace_partitions, LakeTable.overwrite):
+                patch.setattr(LakeTable, write.__name__, dying(write, progress))
+            catch_up()
+        catch_up()
 
     return run
 
@@ -44,14 +69,14 @@ def final_table(spark, run_twice, tmp_path) -> Callable:
     def run(name: str, start: Callable, first: list[dict], later: list[dict], *static):
         path = str(tmp_path / "table")
         run_twice(name, lambda stream, settings: start(stream, *static, path, settings), first, later)
-        return open_table(spark, path).read().drop("batch", "period")
+        return open_table(spark, path).read().drop("batch", "period", "_opened", "_closed")
 
     return run
 
 
 @pytest.fixture
-def stock(spark):
-    return frame(spark, "stock", [stored("A"), stored("B")])
+def stock(spark) -> loads.Listing:
+    return lambda: frame(spark, "stock", [stored("A"), stored("B")])
 
 
 def test_an_earlier_response_delivered_later_takes_over_its_key(spark, run_twice, stock, tmp_path):
@@ -65,13 +90,14 @@ def test_an_earlier_response_delivered_later_takes_over_its_key(spark, run_twice
     staging.start_from({QUOTES: frame(spark, "stock_quotes", [quote("a", EARLY, 1.0)])})
     run_twice(
         "quote_responses",
-        lambda stream, settings: loads.start_quote_ingestion(stream, stock, staging, settings),
-        [answer(9, (2, EARLY), (3, LATE), (4, None), ("bad", None))],
-        [answer(1, (5, LATE))],
+        lambda stream, settings: start_quote_ingestion(stream, stock, staging, settings),
+        [answer(9, (2, EARLY), (3, LATE), (4, None), ("bad", None)), answer(9, (6, "2024-04-01 13:00:00"))],
+        [answer(1, (5, LATE), (7, "soon"))],
     )
     quotes = staging.read(QUOTES)
-    assert_rows(quotes.select("regularMarketTime", "regularMarketPrice"), [(EARLY, 1.0), (LATE, 5.0), (None, 4.0)])
-    assert quotes.select("id").distinct().count() == 3
+    expected = [(EARLY, 1.0), (LATE, 5.0), (None, 4.0), ("2024-04-01 13:00:00", 6.0), ("soon", 7.0)]
+    assert_rows(quotes.select("regularMarketTime", "regularMarketPrice"), expected)
+    assert quotes.select("id").distinct().count() == 5
     assert staging.read_rejects().count() == 1
 
 
@@ -114,6 +140,7 @@ def test_gold_remembers_the_latest_and_the_undated_profiles(spark, run_twice, st
         spark.table(f"{lake.database}.stock").select("symbol", "shortName"),
         [("A", "new"), ("A", "undated"), ("B", "newer")],
     )
+    assert open_table(spark, str(tmp_path / "progress/profiles")).read().count() == 3
 
 
 def test_a_late_quote_corrects_its_bar(final_table):
@@ -125,8 +152,10 @@ def test_a_late_quote_corrects_its_bar(final_table):
 
 def test_a_late_quote_updates_its_alert(final_table):
     first, later = quote("A", LATE, regularMarketChangePercent=-9.0), quote("A", EARLY, regularMarketChangePercent=-5.0)
-    alerts = final_table("stock_quotes", monitors.start_price_alerts, [first], [later])
-    assert_rows(alerts, [("A", date(2024, 4, 1), "down", later["id"], datetime(2024, 4, 1, 15), -9.0)])
+    other = quote("B", EARLY, regularMarketChangePercent=5.0)
+    alerts = final_table("stock_quotes", monitors.start_price_alerts, [first, other], [later])
+    day, time = date(2024, 4, 1), datetime(2024, 4, 1, 15)
+    assert_rows(alerts, [("A", day, "down", later["id"], time, -9.0), ("B", day, "up", other["id"], time, 5.0)])
 
 
 def test_each_response_counts_once_in_three_periods(final_table):
@@ -144,12 +173,47 @@ def test_a_stream_with_a_new_checkpoint_neither_loses_nor_repeats_stored_rows(sp
     assert_rows(open_table(spark, str(tmp_path / "table")).read().select("price"), [(1.0,), (2.0,), (3.0,)])
 
 
-def test_a_replayed_aggregate_runs_in_batches_on_rocksdb_and_leaves_the_session_as_it_was(spark, odd_dir, tmp_path):
-    totals, settings_before = [], spark.conf.getAll
-    counted = replay_input(spark, odd_dir, "stock").groupBy().count()
-    settings = StreamSettings(str(tmp_path))
-    stream = start_aggregate(counted, lambda batch, _: totals.append(batch.first()[0]), settings)
-    stream.awaitTermination()
-    assert totals == [7, 14, 21]
-    assert "rocksdb" in stream.lastProgress.json
-    assert spark.conf.getAll == settings_before
+def test_a_replay_comes_in_batches(spark, odd_dir, tmp_path):
+    sizes, stream, settings = [], replay_input(spark, odd_dir, "stock"), StreamSettings(str(tmp_path))
+    start_batches(stream, lambda batch, _: sizes.append(batch.count()), settings).awaitTermination()
+    assert sizes == [7, 7, 7]
+
+
+def test_a_batch_neither_reads_nor_writes_the_periods_that_it_does_not_touch(spark, stock, tmp_path):
+    def deliver(name: str, time: str) -> None:
+        answer = response({"results": [{"symbol": "A", "regularMarketTime": time}]}, symbol="A")
+        inputs = write_inputs(tmp_path / name, stock_quotes=[quote("A", time)], quote_responses=[answer])
+        quotes, responses = (replay_input(spark, inputs, log, batches=2) for log in ("stock_quotes", "quote_responses"))
+        first, second, third = (StreamSettings(f"{inputs}/progress{number}") for number in range(3))
+        for stream in (
+            monitors.start_hourly_bars(quotes, f"{tables}/bars", first),
+            loads.start_silver_quotes(quotes, stock, f"{tables}/silver", second),
+            start_quote_ingestion(responses, stock, Staging(spark, f"{tables}/staging"), third),
+        ):
+            stream.awaitTermination()
+
+    tables = tmp_path / "tables"
+    deliver("first", EARLY)
+    files = list(tables.glob("**/*2024-04-01*/**/*.parquet"))
+    # Deliberately corrupted, so that reading them would fail. Quote ingestion reads its history once, at its start.
+    for path in files:
+        if "staging" not in path.parts:
+            path.write_bytes(b"not Parquet")
+    contents = list(map(Path.read_bytes, files))
+    deliver("later", "2024-05-02T15:00:00Z")
+    assert len(files) == 4
+    assert list(map(Path.read_bytes, files)) == contents
+
+
+def test_a_stock_listed_in_mid_stream_gets_its_quotes(spark, tmp_path):
+    stock, inbox = open_table(spark, str(tmp_path / "stock")), tmp_path / "inbox"
+    inbox.mkdir()
+    arriving = spark.readStream.schema(INPUT_SCHEMAS["stock_quotes"]).parquet(str(inbox))
+    settings = StreamSettings(str(tmp_path / "progress"), interval="0 seconds")
+    stream = loads.start_silver_quotes(arriving, stock.read, str(tmp_path / "silver"), settings)
+    for symbol in ("A", "NEW"):
+        stock.overwrite(frame(spark, "stock", [stored(symbol)]))
+        frame(spark, "stock_quotes", [quote(symbol, LATE)]).write.mode("append").parquet(str(inbox))
+        stream.processAllAvailable()
+    stream.stop()
+    assert_rows(open_table(spark, str(tmp_path / "silver")).read().select("symbol"), [("A",), ("NEW",)])
