@@ -7,6 +7,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 
 BATCH_BYTES = 1 << 20
 ROW_OVERHEAD_BYTES = 256
@@ -117,6 +118,11 @@ class Words(NamedTuple):
     codes: np.ndarray
     offsets: np.ndarray
 
+    def hashes(self) -> np.ndarray:
+        """For each word of each text, the 64-bit hash of its lower case."""
+        spellings = pc.utf8_lower(self.vocabulary).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
+        return np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))[self.codes]
+
 
 def split_words(texts: pa.Array) -> Words:
     """Split at ASCII white space; a null text has no words. Work per word then runs once per distinct word."""

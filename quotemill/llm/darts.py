@@ -12,8 +12,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-import xxhash
 
 from quotemill.llm.batches import GOLDEN, draw, mix, offsets_of, ranges, run_sums, split_words, stretches
 
@@ -46,12 +44,10 @@ def shingle_sets(texts: pa.Array, size: int, saturation: float) -> WeightedSets:
     repeats raise that towards ``1 + saturation`` as in BM25, so that one refrain cannot outweigh the rest of a text.
     """
     words = split_words(texts)
-    spellings = pc.utf8_lower(words.vocabulary).cast(pa.large_binary()).to_numpy(zero_copy_only=False)
-    hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, spellings), np.uint64, len(spellings))
     word_counts = np.diff(words.offsets)
     padded_offsets = offsets_of(np.maximum(word_counts, size))
     padded = np.zeros(padded_offsets[-1] + size, np.uint64)
-    padded[ranges(padded_offsets[:-1], word_counts)] = hashes[words.codes]
+    padded[ranges(padded_offsets[:-1], word_counts)] = words.hashes()
 
     windows = np.zeros(padded_offsets[-1], np.uint64)
     for step in range(size):

@@ -22,7 +22,7 @@ def estimate_prior(positives: np.ndarray, unlabelled: np.ndarray) -> float:
 
     A first model learns to tell the two sets apart, and scores examples that it has not seen. Above a high enough score
     the unlabelled are all positives, so the ratio of the two sets' shares there is the prior. The cut with the lowest
-    upper confidence bound is taken.
+    upper confidence bound is taken. Both sets must be in random order.
     """
     if min(len(positives), len(unlabelled)) < 2:
         return 1.0
@@ -67,7 +67,7 @@ def _slope(examples: np.ndarray, margins: np.ndarray, label: int) -> np.ndarray:
 
 def _descend(gradient: Callable[[np.ndarray], np.ndarray], size: int) -> np.ndarray:
     """Adam with a learning rate that falls to zero."""
-    weights, mean, square = np.zeros((3, size))
+    weights, mean, square = np.zeros((3, size), np.float32)
     for step in range(1, STEPS + 1):
         slope = gradient(weights)
         mean, square = 0.9 * mean + 0.1 * slope, 0.99 * square + 0.01 * slope**2

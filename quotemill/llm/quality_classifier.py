@@ -1,6 +1,6 @@
 """Scoring documents for quality when only good examples are known, by positive-unlabelled learning.
 
-Spark measures a bounded sample of trusted and of ordinary documents; the few weights are fitted on those measurements.
+Spark measures a bounded sample of trusted and of ordinary documents; the weights are fitted on those measurements.
 Scoring is then one pass over all texts, without a shuffle.
 """
 
@@ -32,7 +32,7 @@ class QualityModel(NamedTuple):
         return pa.array(sigmoid((text_features(texts) * self.weights).sum(axis=1) + self.bias))
 
 
-def train_quality_model(docs: DataFrame, trusted_ids: DataFrame, sample_size: int = 20_000) -> QualityModel:
+def train_quality_model(docs: DataFrame, trusted_ids: DataFrame, sample_size: int = 10_000) -> QualityModel:
     """Learn from ``docs``, of which those with a ``doc_id`` in ``trusted_ids`` are known to be good.
 
     The fit uses at most ``sample_size`` trusted documents and as many drawn from all, chosen by a hash of their id.
@@ -40,13 +40,13 @@ def train_quality_model(docs: DataFrame, trusted_ids: DataFrame, sample_size: in
     and the model gives every text the score 1.
     """
     drawn = _draw(trusted_ids, sample_size, True).unionByName(_draw(docs, sample_size, False))
-    measure = text_function(_feature_lists, "array<double>")
+    measure = text_function(_feature_lists, "array<float>")
     # At most twice the sample size.
     sample = docs.select("doc_id", text_or_empty().alias("text")).join(F.broadcast(drawn), "doc_id")
     measured = sample.withColumn("features", measure(F.col("text")))
     examples = measured.groupBy("lot", "trusted").agg(F.min("features").alias("features")).toArrow().sort_by("lot")
 
-    features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, len(FEATURES))
+    features = examples["features"].combine_chunks().flatten().to_numpy().reshape(-1, FEATURES)
     is_trusted = examples["trusted"].to_numpy()
     return fit_quality_model(features[is_trusted], features[~is_trusted])
 
@@ -54,12 +54,12 @@ def train_quality_model(docs: DataFrame, trusted_ids: DataFrame, sample_size: in
 def fit_quality_model(positives: np.ndarray, unlabelled: np.ndarray) -> QualityModel:
     """The model for these rows of :func:`text_features`."""
     if not len(positives):
-        return QualityModel(np.zeros(len(FEATURES)), np.inf, 1.0)
+        return QualityModel(np.zeros(FEATURES), np.inf, 1.0)
     centre, spread = positives.mean(axis=0), np.maximum(unlabelled.std(axis=0), MIN_SPREAD)
     positives, unlabelled = (np.insert((rows - centre) / spread, 0, 1, axis=1) for rows in (positives, unlabelled))
     prior = estimate_prior(positives, unlabelled)
     bias, *slopes = minimise_risk(positives, unlabelled, prior)
-    weights = np.array(slopes) / spread
+    weights = np.array(slopes, np.float64) / spread
     return QualityModel(weights, float(bias - centre @ weights), prior)
 
 
@@ -86,4 +86,4 @@ def _draw(rows: DataFrame, size: int, trusted: bool) -> DataFrame:
 
 
 def _feature_lists(texts: pa.Array) -> pa.Array:
-    return list_array(text_features(texts).ravel(), np.arange(len(texts) + 1) * len(FEATURES))
+    return list_array(text_features(texts).ravel(), np.arange(len(texts) + 1) * FEATURES)

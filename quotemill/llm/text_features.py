@@ -1,4 +1,4 @@
-"""Statistics of a text's form that hold in any language: its kinds of characters, its words and its repetition."""
+"""A text as a vector of fixed length: statistics of its form, which hold in any language, and its hashed words."""
 
 import string
 from functools import reduce
@@ -7,7 +7,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from quotemill.llm.batches import GOLDEN, binary_parts, mix, ranges, run_sums, split_words
+from quotemill.llm.batches import GOLDEN, Words, binary_parts, mix, ranges, run_sums, split_words
 
 CHARACTER_CLASSES = {
     "capitals": string.ascii_uppercase,
@@ -18,7 +18,9 @@ CHARACTER_CLASSES = {
     "symbols": "#$%&*+=@^_~",
     "separators": "|/\\<>[]{}",
 }
-FEATURES = (*CHARACTER_CLASSES, "shouted_words", "letterless_words", "short_words", "stutters", "echoes")
+FORM_FEATURES = (*CHARACTER_CLASSES, "shouted_words", "letterless_words", "short_words", "stutters", "echoes")
+WORD_SLOTS = 256
+FEATURES = len(FORM_FEATURES) + WORD_SLOTS
 
 # Counts are divided by this many more words than a text has, so that a tiny text cannot look extreme.
 PSEUDO_WORDS = 12
@@ -26,9 +28,22 @@ ECHO_WORDS = 4
 
 
 def text_features(texts: pa.Array) -> np.ndarray:
-    """One row of :data:`FEATURES` per text, each a count per word of the whole text, and 1 at most."""
-    data, byte_offsets = binary_parts(texts)
+    """One row of :data:`FEATURES` numbers from 0 to 1 for each whole text."""
     words = split_words(texts)
+    sizes = np.diff(words.offsets)[:, None] + PSEUDO_WORDS
+    return np.minimum(np.hstack([_form_counts(texts, words), _word_counts(words)]) / sizes, 1).astype(np.float32)
+
+
+def _word_counts(words: Words) -> np.ndarray:
+    """How many of each text's words hash to each slot."""
+    sizes = np.diff(words.offsets)
+    slots = np.repeat(np.arange(len(sizes)) * WORD_SLOTS, sizes) + (words.hashes() % WORD_SLOTS).view(np.int64)
+    return np.bincount(slots, minlength=len(sizes) * WORD_SLOTS).reshape(-1, WORD_SLOTS)
+
+
+def _form_counts(texts: pa.Array, words: Words) -> np.ndarray:
+    """How often each text shows each of the :data:`FORM_FEATURES`."""
+    data, byte_offsets = binary_parts(texts)
 
     def of_bytes(characters: str) -> np.ndarray:
         found = np.flatnonzero(np.isin(np.arange(256), list(characters.encode()))[data])
@@ -42,14 +57,13 @@ def text_features(texts: pa.Array) -> np.ndarray:
         pc.invert(pc.match_substring_regex(words.vocabulary, r"[\pL\pN]")),
         pc.match_substring_regex(words.vocabulary, r"^\pL{1,3}$"),
     )
-    counts = np.column_stack(
+    return np.column_stack(
         [
             *map(of_bytes, CHARACTER_CLASSES.values()),
             *[of_words(kind.to_numpy(zero_copy_only=False)[words.codes]) for kind in kinds],
             *map(of_words, _repeats(words.codes, words.offsets)),
         ]
     )
-    return np.minimum(counts / (np.diff(words.offsets)[:, None] + PSEUDO_WORDS), 1)
 
 
 def _repeats(codes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

@@ -59,6 +59,17 @@ def test_unseen_junk_is_dropped_and_the_rest_stays_unchanged(spark, model):
     assert score_quality(docs, model).where("score >= 0.7 AND predicted = 1").count() == 75
 
 
+def test_junk_that_differs_only_in_its_wording_is_learned_too(spark):
+    def text(doc_id: int) -> str:
+        """Every fourth is made-up spam: ordinary prose in which one short word stands for another."""
+        return prose(doc_id, 150) if doc_id % 4 else prose(doc_id, 150).replace(" the ", " bet ")
+
+    docs = documents(spark, [(doc_id, text(doc_id)) for doc_id in range(2000)])
+    model = train_quality_model(docs.where("doc_id < 1600"), docs.where("doc_id < 1600 AND doc_id % 4 = 1"))
+    held_out = score_quality(docs.where("doc_id >= 1600"), model)
+    assert held_out.selectExpr("avg(int(predicted = sign(doc_id % 4)))").first()[0] > 0.95
+
+
 def test_every_text_is_scored_whole(spark, model):
     texts = [*ODD_TEXTS, prose(1, 2000) + web_text(0) * 200]
     scores = dict(rows_of(score_quality(documents(spark, enumerate(texts)), model).select("doc_id", "score")))
