@@ -5,6 +5,7 @@ of the greatest length for which it has any. A text's language is the one with t
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Iterator
 from typing import NamedTuple
 
@@ -24,7 +25,8 @@ UNDETERMINED = "und"
 WHOLE_WORDS = 0
 COUNTED_AT_ONCE = 1_000_000
 
-_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]*")
+# A longer run of letters, as in scripts without blanks, counts as several words.
+_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,63}")
 
 
 class LanguageModel(NamedTuple):
@@ -89,7 +91,7 @@ def _words_of(tokens: pa.Table) -> Iterator[pa.RecordBatch]:
     for batch in summed.to_batches(max_chunksize=50_000):
         found = [_WORD.findall(token.lower()) for token in batch["token"].to_numpy(zero_copy_only=False)]
         words = pa.array(found, pa.list_(pa.string()))
-        owners = batch.take(words.value_parent_indices())
+        owners = batch.drop_columns("token").take(words.value_parent_indices())
         yield pa.record_batch({"lang": owners["lang"], "word": words.flatten(), "n": owners["n_sum"]})
 
 
@@ -137,19 +139,19 @@ class _Scorer:
     def _score_tokens(self, tokens: list[str]) -> Iterator[bytes]:
         """For each token, the sum of its words' scores in each language and then the number of its words."""
         sums = np.zeros((len(tokens), len(self._languages) + 1), np.float32)
-        matches = {size: [] for size in self._tables}
+        matches = defaultdict(list)
         for place, token in enumerate(tokens):
             for word in _WORD.findall(token.lower()):
                 size, rows = self._back_off(word)
                 matches[size] += [(place, row, len(rows)) for row in rows]
+                sums[place, -1] += 1
         for size, (_, scores) in self._tables.items():
             places, rows, shared_by = np.array(matches[size], np.int64).reshape(-1, 3).T
-            parts = np.column_stack([scores[rows], np.ones(len(rows))]) / shared_by[:, None]
-            np.add.at(sums, places, parts.astype(np.float32))
+            np.add.at(sums[:, :-1], places, (scores[rows] / shared_by[:, None]).astype(np.float32))
         return map(np.ndarray.tobytes, sums)
 
     def _back_off(self, word: str) -> tuple[int, list[int]]:
-        """The table and rows that speak for a word. The blank that pads every word is the last resort."""
+        """The table and rows that speak for a word; no rows if not even one of its letters is known."""
         if WHOLE_WORDS in self._tables and word in self._tables[WHOLE_WORDS][0]:
             return WHOLE_WORDS, [self._tables[WHOLE_WORDS][0][word]]
         padded = f" {word} "
@@ -157,7 +159,7 @@ class _Scorer:
             grams = [padded[start : start + size] for start in range(len(padded) - size + 1)]
             if rows := [row for row in map(self._tables[size][0].get, grams) if row is not None]:
                 return size, rows
-        raise ValueError("The language model has no n-grams to fall back on")
+        return WHOLE_WORDS, []
 
 
 def _predictions(languages: pa.Array, scores: np.ndarray) -> pa.Array:

@@ -61,6 +61,7 @@ def test_odd_texts_can_be_learned_from_and_the_model_stays_within_its_bound(spar
     model = train(spark, [(text, f"odd{place % 2}") for place, text in enumerate(ODD_TEXTS)], min_frequency=0.2)
     assert 0 < len(model.features) <= 2 * 5 / 0.2
     assert predictions(spark, model, ["ж"])[0][0].startswith("odd")
+    assert predictions(spark, train(spark, [("x" * 3_000_000, "xx")], min_frequency=0.2), ["ж"]) == [("xx", 1.0)]
 
 
 def test_repeated_rows_clashing_columns_and_no_rows(spark, model):
