@@ -132,7 +132,8 @@ class Staging(StagingArea):
         if load == INITIAL_LOAD:
             raise ValueError(f"The label {INITIAL_LOAD} belongs to the rows that the tables started with")
         stored = self.with_loads(spec).where(F.col(LOAD) != load)
-        new = assign_ids(insertable(records, stored, spec.key, ARRIVAL, spec.recent_loads), ARRIVAL, greatest_id(stored))
+        absent = insertable(records, stored, spec.key, ARRIVAL, spec.recent_loads)
+        new = assign_ids(absent, ARRIVAL, greatest_id(stored))
         self.table(spec).replace_partitions(new.selectExpr(spec.columns).withColumn(LOAD, F.lit(load)))
 
     def _replace(self, spec: TableSpec, rows: DataFrame) -> None:
