@@ -25,6 +25,7 @@ from quotemill.runtime import materialize_as_table, union_all
 IGNORED_BYTES = b" \t\n\x0b\x0c\r"
 FIRST_DIGIT_BYTES = 64
 DIGIT_GROWTH = 8
+BUCKET_BYTES = 32 << 20
 BROADCAST_BYTES = 32 << 20
 VERDICT = ("keep_id", "group_size", "kept")
 
@@ -42,8 +43,8 @@ def mark_copies(docs: DataFrame, bucket_rows: int = 512) -> DataFrame:
 
     Texts are equal if their :func:`compared_text` is, whatever their length; null, empty and blank texts form one
     group. The row with the most code points stays, then that with the smallest id, a null id last. Exactly one row of
-    each group is ``kept``, also among repeated rows. No rows give no rows. At most ``bucket_rows`` texts are compared
-    in one place.
+    each group is ``kept``, also among repeated rows. No rows give no rows. At most ``bucket_rows`` texts, of at most
+    :data:`BUCKET_BYTES` together, are compared in one place.
     """
     rows = docs.select(F.struct("*").alias("row"), F.lit(0).cast("long").alias("parent"))
     small_buckets, verdicts = [], []
@@ -98,7 +99,8 @@ def _digit(depth: int, width: int) -> Column:
 
 def _crowded_buckets(rows: DataFrame, width: int, bucket_rows: int) -> tuple[DataFrame, int, int]:
     """The crowded buckets, each with a number, and how many of them are open and ended."""
-    sizes = rows.groupBy(*_BUCKET).count().where(F.col("count") > bucket_rows)
+    sizes = rows.groupBy(*_BUCKET).agg(F.count("*").alias("texts"), F.sum(F.octet_length("row.text")).alias("bytes"))
+    sizes = sizes.where(f"texts > {bucket_rows} OR texts > 1 AND bytes > {BUCKET_BYTES}")
     ended = (F.length("digit") < width).alias("ended")
     crowded = materialize_as_table(sizes.select(*_BUCKET, F.monotonically_increasing_id().alias("bucket"), ended))
     total, ended_buckets = crowded.agg(F.count("*"), F.count_if("ended")).first()

@@ -10,7 +10,7 @@ from quotemill.runtime import local_frame
 from tests.comparison import rows_of
 from tests.llm.corpus import ODD_TEXTS, records, with_clashes
 
-FRAGMENTS = ["<|im_end|>", "<|im_start|>", "<", "\\", "|im_end|>", "<|im_", "\n", "assistant", "%", "+", "$1", "🙂", "\r"]
+FRAGMENTS = ["<|im_end|>", "<|im_start|>", "|im_end|>", "<|im_", "assistant", "$1", *"<\\\n\r%+🙂"]
 
 
 def turns(spark, rows):

@@ -7,7 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from quotemill.llm import queries, sql
+from quotemill.llm import exact_dedup, queries, sql
 from quotemill.llm.exact_dedup import drop_copies, mark_copies, radix_groups
 from tests.comparison import assert_matches_sql, assert_rows, rows_of
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashes
@@ -50,6 +50,13 @@ def test_buckets_survive_small_arrow_batches(spark):
     assert_rows(mark_copies(documents(session, rows)), plain_verdicts(rows))
 
 
+def test_a_few_long_texts_are_split_further_across_the_cluster(spark, monkeypatch):
+    monkeypatch.setattr(exact_dedup, "BUCKET_BYTES", 500)
+    monkeypatch.setattr(exact_dedup, "radix_groups", None)
+    rows = [(1, "x" * 400), (2, "x" * 400), (3, "x" * 399 + "y")]
+    assert_rows(mark_copies(documents(spark, rows)), plain_verdicts(rows))
+
+
 def test_a_third_of_all_rows_as_copies_never_meet_in_one_task(split_spark):
     rows = [(doc_id, prose(doc_id if doc_id % 3 else 0, 20)) for doc_id in range(1800)]
     marked = mark_copies(documents(split_spark, rows, partitions=6)).withColumn("task", F.spark_partition_id())
