@@ -12,14 +12,14 @@ from quotemill.operators.keys import first_per_group
 from quotemill.operators.latest import last_per_key
 from quotemill.runtime import materialize, run_together
 from quotemill.sources.lake import LakeTable
-from quotemill.sources.raw_zone import file_records, typed_records
+from quotemill.sources.raw_zone import of_stored_tables, typed_records
 from quotemill.tables import TableSpec
 
 DIVIDEND_KEY = ["symbol", "paymentDate"]
 
 
-def merge_export(bronze: LakeTable, spec: TableSpec, files: DataFrame, quarantine: LakeTable) -> DataFrame:
-    """Upsert a partial CSV export into a bronze table that has one row per id.
+def merge_export(bronze: LakeTable, spec: TableSpec, lines: DataFrame, quarantine: LakeTable) -> DataFrame:
+    """Upsert the ``lines`` of a partial CSV export into a bronze table that has one row per id.
 
     The last record of an id wins and sets the columns that its file's header has. Records that cannot be trusted go to
     ``quarantine``. Returns the merged table with the ``action`` taken on each row.
@@ -30,7 +30,7 @@ def merge_export(bronze: LakeTable, spec: TableSpec, files: DataFrame, quarantin
         .when(F.col("id").isNull() | F.col("symbol").isNull(), "required")
     )
     records = materialize(
-        typed_records(file_records(files, spec), spec, keep=[*origin, "line", "names", "values"])
+        typed_records(of_stored_tables(lines, [spec]), spec, keep=[*origin, "line", "names", "values"])
         .withColumns({"fault": fault, "line": F.when(fault.isNotNull(), F.col("line"))})
         .drop("values")
     )

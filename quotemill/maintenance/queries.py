@@ -15,6 +15,7 @@ from quotemill.operators.keys import insertable, without_copies
 from quotemill.runtime import run_together, scratch_folder
 from quotemill.sources.inputs import read_input, read_inputs
 from quotemill.sources.lake import scratch_table
+from quotemill.sources.raw_zone import file_lines
 from quotemill.tables import QUOTES
 
 
@@ -22,7 +23,7 @@ def merge_export_into_bronze(spark: SparkSession, data_dir: str) -> DataFrame:
     """The bronze quotes after the partial CSV export is upserted into them, with what happened to each id."""
     quotes, files = read_inputs(spark, data_dir, "stock_quotes", "export_files")
     bronze = scratch_table(spark, "bronze_quotes", copy_of=with_lake_types(without_copies(quotes, "id"), QUOTES))
-    merged = merge_export(bronze, QUOTES, files, quarantine=scratch_table(spark, "quarantine"))
+    merged = merge_export(bronze, QUOTES, file_lines(files), quarantine=scratch_table(spark, "quarantine"))
     return merged.select("id", "symbol", "regularMarketPrice", "marketCap", "regularMarketTime", "action")
 
 

@@ -40,7 +40,7 @@ def folder_source(spark: SparkSession, raw_root: str, multiline: bool = False, i
     return _csv_source(lambda folder: raw_zone.folder_lines(spark, f"{raw_root}/{folder}", multiline), infer_added)
 
 
-def _csv_source(lines_of: Callable[[str], DataFrame], infer_added: bool) -> Source:
+def _csv_source(lines_of: raw_zone.LinesByFolder, infer_added: bool) -> Source:
     def read(spec: TableSpec) -> DataFrame:
         lines = lines_of(raw_folder(spec))
         return inferred_records(lines, spec.fields) if infer_added else typed_records(lines, spec, [added_cells(spec)])

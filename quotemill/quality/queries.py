@@ -4,29 +4,31 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.quality import coverage, feed_audits, quote_audits, raw_files
+from quotemill.sources.csv_types import column_types
 from quotemill.sources.inputs import read_input, read_inputs
 from quotemill.sources.lake import scratch_table
+from quotemill.sources.raw_zone import file_lines, lines_by_folder, of_stored_tables
 from quotemill.tables import STORED_TABLES
 
 
 def infer_csv_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """The columns and types of each raw CSV set, as its cells suggest them."""
-    return raw_files.inferred_columns(read_input(spark, data_dir, "export_files"))
+    return column_types(file_lines(read_input(spark, data_dir, "export_files")), "folder")
 
 
 def validate_raw_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One row per fault in the raw CSV files. The faulty lines themselves are kept in a quarantine table."""
     quarantine = scratch_table(spark, "quarantine").overwrite(
-        raw_files.faulty_lines(read_input(spark, data_dir, "export_files"))
+        raw_files.faulty_lines(file_lines(read_input(spark, data_dir, "export_files")))
     )
     return quarantine.read().select("file_id", "line_no", F.inline("faults"), "folder")
 
 
 def reconcile_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many ids the raw export lost, added, altered or kept. The ids that need attention are written out."""
-    files = read_input(spark, data_dir, "export_files")
+    lines_of = lines_by_folder(of_stored_tables(read_input(spark, data_dir, "export_files")))
     tables = {spec: read_input(spark, data_dir, spec.name) for spec in STORED_TABLES}
-    return raw_files.reconcile(files, tables, mismatches=scratch_table(spark, "mismatches"))
+    return raw_files.reconcile(lines_of, tables, mismatches=scratch_table(spark, "mismatches"))
 
 
 def quote_field_drift(spark: SparkSession, data_dir: str) -> DataFrame:

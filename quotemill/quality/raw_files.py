@@ -11,20 +11,14 @@ from quotemill.functions.values import read_as
 from quotemill.medallion.bronze import with_lake_types
 from quotemill.operators.records import values_in_order
 from quotemill.runtime import materialize, union_all
-from quotemill.sources.csv_types import column_types
 from quotemill.sources.lake import LakeTable
-from quotemill.sources.raw_zone import file_lines, lines_by_folder, of_stored_tables, raw_folder, typed_records
+from quotemill.sources.raw_zone import LinesByFolder, of_stored_tables, raw_folder, typed_records
 from quotemill.tables import STORED_TABLES, Field, TableSpec
 
 _CHECKED_TYPES = ("double", "timestamp", "bigint", "int", "date")
 
 
-def inferred_columns(files: DataFrame) -> DataFrame:
-    """The columns of each folder, with the narrowest type that all their non-empty cells fit."""
-    return column_types(file_lines(files), "folder")
-
-
-def faulty_lines(files: DataFrame) -> DataFrame:
+def faulty_lines(lines: DataFrame) -> DataFrame:
     """The lines that the bronze load would turn into nulls, each with its file and its list of ``faults``."""
     names, columns = F.col("names"), _per_field(lambda field: field.name.lower())
     header_faults = F.concat(
@@ -39,7 +33,7 @@ def faulty_lines(files: DataFrame) -> DataFrame:
     )
     line_no = F.when(F.col("is_empty"), 0).otherwise(F.col("line_no"))
     return (
-        file_lines(of_stored_tables(files))
+        of_stored_tables(lines)
         .select("file_id", "folder", "file_name", line_no.alias("line_no"), "line", once(faults).alias("faults"))
         .where(F.size("faults") > 0)
     )
@@ -72,9 +66,8 @@ def _per_field(describe: Callable[[Field], str]) -> Column:
     return F.coalesce(*[F.when(F.col("folder") == folder, texts) for folder, texts in arrays.items()])
 
 
-def reconcile(files: DataFrame, tables: Mapping[TableSpec, DataFrame], mismatches: LakeTable) -> DataFrame:
+def reconcile(lines_of: LinesByFolder, tables: Mapping[TableSpec, DataFrame], mismatches: LakeTable) -> DataFrame:
     """Compare an export with the stored tables, write every id that is not the same in both, and count all of them."""
-    lines_of = lines_by_folder(of_stored_tables(files, list(tables)))
     compared = (export_statuses(lines_of(raw_folder(spec)), stored, spec) for spec, stored in tables.items())
     statuses = materialize(union_all(compared))
     mismatches.overwrite(statuses.where("status <> 'same'"))

@@ -31,12 +31,12 @@ class Folder:
         """The addresses of the entries that match a glob pattern. Folders that cannot match are not opened."""
         return [entry.getPath().toString() for entry in self._files.globStatus(self._child(pattern)) or []]
 
-    def empty_files(self) -> list[tuple[str, datetime]]:
-        """The name and modification time of each file of zero bytes, which Spark's readers pass over."""
+    def files(self) -> list[tuple[str, datetime]]:
+        """The name and modification time of each file directly inside, even of those that Spark's readers skip."""
         return [
             (entry.getPath().getName(), datetime.fromtimestamp(entry.getModificationTime() / 1000, UTC))
             for entry in self._entries("")
-            if entry.getLen() == 0 and entry.isFile()
+            if entry.isFile()
         ]
 
     def read_text(self, name: str) -> str:

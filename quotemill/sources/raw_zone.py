@@ -7,7 +7,7 @@ folders or as the rows of an export log with one file per row, and both are pars
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import let
@@ -28,6 +28,8 @@ MULTILINE_MARKER = "_multiline"
 
 _FILE_COLUMNS = ("file_id", "folder", "file_name", "written_at", "is_empty")
 
+LinesByFolder = Callable[[str], DataFrame]
+
 
 def raw_folder(spec: TableSpec) -> str:
     """Where a table's files lie below the root of the raw zone."""
@@ -35,7 +37,7 @@ def raw_folder(spec: TableSpec) -> str:
 
 
 def of_stored_tables(files: DataFrame, specs: Sequence[TableSpec] = STORED_TABLES) -> DataFrame:
-    """The files in the folders of the stored tables."""
+    """The files, or the lines, in the folders of the stored tables."""
     return files.where(F.col("folder").isin([raw_folder(spec) for spec in specs]))
 
 
@@ -49,7 +51,7 @@ def file_records(files: DataFrame, spec: TableSpec) -> DataFrame:
     return file_lines(of_stored_tables(files, [spec])).where("NOT is_header")
 
 
-def lines_by_folder(files: DataFrame) -> Callable[[str], DataFrame]:
+def lines_by_folder(files: DataFrame) -> LinesByFolder:
     """Scan an export log once and split it by folder. The result gives the :func:`file_lines` of any folder."""
     spark, blocks = files.sparkSession, _blocks(files).withColumn("slot", F.xxhash64("folder"))
     location = scratch_folder(spark, "blocks")
@@ -64,29 +66,24 @@ def folder_lines(spark: SparkSession, path: str, multiline: bool = False) -> Dat
     Every line is a record, whatever quotes it has, and large plain files are split over tasks. With ``multiline``, or
     in a folder that this library exported, quoted cells may hold line breaks; files are then read by one task each.
     """
-    # Only the order of the rows in a file's first split shows which is the header, so the scan is kept as it came.
-    tick = F.when(F.col("_metadata.file_block_start") == 0, F.monotonically_increasing_id()).alias("tick")
-    file, text = F.col("_metadata.file_path").alias("file"), F.col("value")
-    line = F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line")
-    lines = spark.read.text(path, lineSep="\n").select(file, line, tick)
-    multiline = multiline or Folder(spark, path).has(MULTILINE_MARKER)
-    lines = lines if multiline else materialize_as_table(lines)
-
-    first = header_names(F.min_by("line", "tick")).alias("names"), F.min("tick").alias("header_tick")
-    headers = materialize_as_table(lines.where("tick IS NOT NULL").groupBy("file").agg(*first))
-    size = F.zeroifnull(F.sum(F.octet_length(F.concat_ws(",", "file", "names"))))
-    width, header_bytes = headers.agg(F.max(F.size("names")), size).first()
-    lookup = F.broadcast(headers) if header_bytes <= MAX_BROADCAST_HEADER_BYTES else headers
-    if not multiline:
-        named = lines.join(lookup, "file").withColumn("is_header", F.expr("tick <=> header_tick"))
-        return named.where("is_header OR line <> ''").select("is_header", "names", _values())
+    if multiline or Folder(spark, path).has(MULTILINE_MARKER):
+        return _multiline_records(spark, path)
+    return _numbered_lines(spark, path).select("is_header", "names", "values")
 
-    # One unread column more makes the parser pad and cut uneven lines instead of treating them as malformed.
-    positions = [f"c{at}" for at in range((width or 1) + 1)]
-    cells = spark.read.csv(path, ", ".join(f"{name} string" for name in positions), multiLine=True, **CSV_DIALECT)
-    records = cells.select(file, F.array(*positions[:-1]).alias("values")).join(lookup, "file")
-    header_lines = headers.selectExpr("true AS is_header", "names", "names AS values")
-    return header_lines.union(records.selectExpr("false", "names", "values"))
+
+def raw_zone_lines(spark: SparkSession, root: str) -> DataFrame:
+    """The four real folders in the shape of :func:`file_lines`, for the jobs that report on files and lines."""
+
+    def lines_of(spec: TableSpec) -> DataFrame:
+        path, folder = f"{root}/{raw_folder(spec)}", F.lit(raw_folder(spec))
+        place = {"file_id": F.xxhash64(folder, "file_name"), "folder": folder}
+        listed = [(name, at, "") for name, at in Folder(spark, path).files() if not name.startswith(("_", "."))]
+        files = local_frame(spark, listed, "file_name string, written_at timestamp, csv_text string")
+        filled = _numbered_lines(spark, path).withColumns({**place, "is_empty": F.lit(False)})
+        empty_files = files.join(filled.where("is_header"), "file_name", "left_anti")
+        return file_lines(empty_files.withColumns(place)).unionByName(filled)
+
+    return union_all(map(lines_of, STORED_TABLES))
 
 
 def typed_records(lines: DataFrame, spec: TableSpec, keep: Sequence[str | Column] = ()) -> DataFrame:
@@ -116,20 +113,46 @@ def added_cells(spec: TableSpec) -> Column:
     return F.when(F.col("names") == text_array(declared), F.create_map()).otherwise(cells).alias(ADDED)
 
 
-def folders_as_export_log(spark: SparkSession, root: str) -> DataFrame:
-    """The files of the four raw folders as an export log, for the jobs that report on files and lines."""
+def _scanned_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Every line with its ``file``, the ``split`` that it was read in and a ``tick`` that counts up within that."""
+    text = F.col("value")
+    return spark.read.text(path, lineSep="\n").select(
+        F.col("_metadata.file_path").alias("file"),
+        "_metadata.file_name",
+        F.col("_metadata.file_modification_time").alias("written_at"),
+        F.col("_metadata.file_block_start").alias("split"),
+        F.monotonically_increasing_id().alias("tick"),
+        F.when(text.endswith("\r"), F.left(text, F.length(text) - 1)).otherwise(text).alias("line"),
+    )
+
+
+def _splits(lines: DataFrame) -> DataFrame:
+    """For each split of each file, the header ``names`` and the ``shift`` that turns its ticks into line numbers."""
+    in_file = Window.partitionBy("file").orderBy("split")
+    bounds = F.count("*").alias("size"), F.max("tick").alias("last_tick"), F.min_by("line", "tick").alias("first")
+    names = header_names(F.first("first").over(in_file)).alias("names")
+    shift = (F.sum("size").over(in_file) - F.col("last_tick")).alias("shift")
+    by_split = lines.withColumn("line", F.when(F.col("split") == 0, F.col("line"))).groupBy("file", "split")
+    splits = materialize_as_table(by_split.agg(*bounds).select("file", "split", names, shift))
+    size = splits.agg(F.zeroifnull(F.sum(F.octet_length(F.concat_ws(",", "file", "names"))))).first()[0]
+    return F.broadcast(splits) if size <= MAX_BROADCAST_HEADER_BYTES else splits
+
+
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The scan is stored, because its ticks must be the same for both of its uses."""
+    lines = materialize_as_table(_scanned_lines(spark, path))
+    numbered = lines.join(_splits(lines), ["file", "split"]).withColumn("line_no", F.col("tick") + F.col("shift"))
+    return _with_cells(numbered, "file_name", "written_at")
 
-    def files_of(spec: TableSpec) -> DataFrame:
-        path = f"{root}/{raw_folder(spec)}"
-        filled = spark.read.text(path, wholetext=True).select(
-            "_metadata.file_name", "_metadata.file_modification_time", "value"
-        )
-        empty = [(name, at, "") for name, at in Folder(spark, path).empty_files() if not name.startswith(("_", "."))]
-        files = local_frame(spark, empty, "file_name string, written_at timestamp, csv_text string").union(filled)
-        folder = F.lit(raw_folder(spec))
-        return files.select(F.xxhash64(folder, "file_name").alias("file_id"), folder.alias("folder"), "*")
 
-    return union_all(map(files_of, STORED_TABLES))
+def _multiline_records(spark: SparkSession, path: str) -> DataFrame:
+    headers = _splits(_scanned_lines(spark, path)).where("split = 0")
+    # One unread column more makes the parser pad and cut uneven lines instead of treating them as malformed.
+    positions = [f"c{at}" for at in range((headers.agg(F.max(F.size("names"))).first()[0] or 1) + 1)]
+    cells = spark.read.csv(path, ", ".join(f"{name} string" for name in positions), multiLine=True, **CSV_DIALECT)
+    records = cells.select(F.col("_metadata.file_path").alias("file"), F.array(*positions[:-1]).alias("values"))
+    header_lines = headers.selectExpr("true AS is_header", "names", "names AS values")
+    return header_lines.union(records.join(headers, "file").selectExpr("false", "names", "values"))
 
 
 def _blocks(files: DataFrame) -> DataFrame:
@@ -138,20 +161,19 @@ def _blocks(files: DataFrame) -> DataFrame:
     return (
         files.withColumns({"is_empty": text == "", "header": first_line(text)})
         .select(*_FILE_COLUMNS, "header", F.posexplode(split_blocks(text, LINES_PER_BLOCK)).alias("block", "csv_text"))
-        .dropDuplicates(["file_id", "block"])
+        .dropDuplicates(["folder", "file_id", "block"])
     )
 
 
 def _lines_of(blocks: DataFrame) -> DataFrame:
-    return (
+    numbered = (
         blocks.withColumn("names", header_names(F.col("header")))
         .select(*_FILE_COLUMNS, "names", "block", F.posexplode(split_lines(F.col("csv_text"))).alias("offset", "line"))
         .withColumn("line_no", F.col("block") * LINES_PER_BLOCK + F.col("offset") + 1)
-        .withColumn("is_header", F.col("line_no") == 1)
-        .where("is_header OR line <> ''")
-        .select(*_FILE_COLUMNS, "line_no", "is_header", "line", "names", _values())
     )
+    return _with_cells(numbered, *_FILE_COLUMNS)
 
 
-def _values() -> Column:
-    return split_cells(F.col("line")).alias("values")
+def _with_cells(numbered: DataFrame, *keep: str) -> DataFrame:
+    lines = numbered.withColumn("is_header", F.col("line_no") == 1).where("is_header OR line <> ''")
+    return lines.select(*keep, "line_no", "is_header", "line", "names", split_cells(F.col("line")).alias("values"))

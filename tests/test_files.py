@@ -11,7 +11,7 @@ from quotemill.quality.raw_files import faulty_lines
 from quotemill.runtime import local_frame
 from quotemill.sources.files import land_records, read_files, write_files
 from quotemill.sources.inputs import read_input
-from quotemill.sources.raw_zone import folder_lines, folders_as_export_log, typed_records
+from quotemill.sources.raw_zone import file_lines, folder_lines, raw_zone_lines, typed_records
 from quotemill.tables import DIVIDENDS, STOCK, STORED_TABLES
 from tests.comparison import assert_rows, rows_of
 from tests.rows import export_file, frame
@@ -86,10 +86,12 @@ def test_real_folders_read_like_the_export_log(spark, odd_dir, raw_root, spec, m
 
 
 def test_real_folders_can_be_audited_like_the_export_log(spark, odd_dir, raw_root):
-    def faults(files):
-        return rows_of(faulty_lines(files).select("folder", "line_no", "faults"))
+    def faults(lines):
+        return rows_of(faulty_lines(lines).select("folder", "line_no", "faults"))
 
-    assert faults(folders_as_export_log(spark, raw_root)) == faults(read_input(spark, odd_dir, "export_files"))
+    session = spark.newSession()
+    session.conf.set("spark.sql.files.maxPartitionBytes", "4000")
+    assert faults(raw_zone_lines(session, raw_root)) == faults(file_lines(read_input(spark, odd_dir, "export_files")))
 
 
 def test_a_large_plain_file_is_split_without_losing_its_header(spark, tmp_path):

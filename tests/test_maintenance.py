@@ -5,6 +5,7 @@ from quotemill.maintenance.quote_history import DailyQuoteHistory, compact
 from quotemill.medallion.bronze import with_lake_types
 from quotemill.sources.inputs import read_input, read_inputs
 from quotemill.sources.lake import open_table
+from quotemill.sources.raw_zone import file_lines
 from quotemill.tables import QUOTES
 from tests.comparison import assert_rows, rows_of
 from tests.rows import export_file, frame, quote
@@ -17,7 +18,7 @@ def test_a_merge_sets_only_the_columns_of_its_header_and_quarantines_the_rest(sp
     text = "id,symbol,currency,regularMarketPrice\n1,AAAA3,USD,1\n1,AAAA3,,11\n2,BBBB4,BRL,2\n\n3,CCCC3\n,DDDD3,BRL,4\n"
     files = frame(spark, "export_files", [export_file("stock_quotes", text)])
     for _ in range(2):
-        merged = merge_export(bronze, QUOTES, files, quarantine)
+        merged = merge_export(bronze, QUOTES, file_lines(files), quarantine)
         assert_rows(
             merged.select("id", "currency", "regularMarketPrice", "marketCap"),
             [(1, None, 11.0, 5.0), (2, "BRL", 2.0, None)],
