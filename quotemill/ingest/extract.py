@@ -54,7 +54,7 @@ def catch_up(logs: Logs, staging: StagingArea, journal: Journal | None = None, b
 
 
 def _load_intake(logs: Logs, staging: StagingArea, intake: int, journal: Journal, by_run: bool) -> Loads:
-    of_intake = staging.intakes.taken().where(F.col("intake") == intake)
+    of_intake = staging.intakes.taken(intake, intake)
     # At most four rows for each run that has new responses.
     polls = {tuple(row) for row in of_intake.select("run_id" if by_run else F.lit(None), "log").distinct().collect()}
 

@@ -6,12 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.ingest.feeds import Feed
-from quotemill.runtime import local_frame, new_label, union_all
+from quotemill.runtime import local_frame, materialize, new_label, union_all
 from quotemill.sources.folders import Folder
 
 Logs = Mapping[Feed, DataFrame]
 
-_SCHEMA = "log string, run_id bigint, response_id bigint, intake int"
+_SCHEMA = "log string, run_id bigint, response_id bigint"
 
 
 class Intakes:
@@ -30,29 +30,28 @@ class Intakes:
         """The number of the last intake, or 0."""
         return len(self._lists())
 
-    def taken(self) -> DataFrame:
-        """``log, run_id, response_id, intake`` for every response that was taken."""
-        folders = [f"{self._root}/{name}" for name in self._lists()]
+    def taken(self, first: int = 1, last: int | None = None) -> DataFrame:
+        """``log, run_id, response_id`` for the responses that the intakes ``first`` to ``last`` took."""
+        folders = [f"{self._root}/{name}" for name in self._lists()[first - 1 : last]]
         return self._spark.read.schema(_SCHEMA).parquet(*folders) if folders else local_frame(self._spark, [], _SCHEMA)
 
     def take_new(self, logs: Logs) -> int | None:
         """Make an intake of the distinct responses that no earlier one has, and give its number; None without any."""
-        number = self.latest() + 1
-        name = f"{number:08d}-{new_label()}"
         landed = union_all(
             responses.select(F.lit(feed.log).alias("log"), "run_id", "response_id") for feed, responses in logs.items()
         )
-        new = landed.join(self.taken(), ["log", "response_id"], "left_anti").distinct()
-        new.withColumn("intake", F.lit(number)).write.parquet(f"{self._root}/{name}")
-        if self._spark.read.schema(_SCHEMA).parquet(f"{self._root}/{name}").isEmpty():
+        new = materialize(landed.join(self.taken(), ["log", "response_id"], "left_anti").distinct())
+        if new.isEmpty():
             return None
+        number = self.latest() + 1
+        name = f"{number:08d}-{new_label()}"
+        new.write.parquet(f"{self._root}/{name}")
         self._complete.add_text(name, "")
         return number
 
     def responses(self, feed: Feed, log: DataFrame, first: int, last: int) -> DataFrame:
         """The rows of a feed's log that the intakes ``first`` to ``last`` took."""
-        taken = self.taken().where((F.col("log") == feed.log) & F.col("intake").between(first, last))
-        return log.join(taken, ["response_id", "run_id"], "left_semi")
+        return log.join(self.taken(first, last).where(F.col("log") == feed.log), ["response_id", "run_id"], "left_semi")
 
     def _lists(self) -> list[str]:
         return [name for name in self._complete.names() if not name.startswith(".")]
