@@ -120,5 +120,14 @@ def dividend_event_study(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suspected_splits(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lasting jumps of the price by a whole ratio, over the archive and the current quotes together."""
+    return studies.lasting_jumps(_whole_history(spark, data_dir))
+
+
+def split_adjusted_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The closes of the whole history in today's shares, so that a split leaves no step in a chart."""
+    return studies.split_adjusted(_whole_history(spark, data_dir))
+
+
+def _whole_history(spark: SparkSession, data_dir: str) -> DataFrame:
     archive, quotes = read_inputs(spark, data_dir, "quote_archive", "stock_quotes")
-    return studies.lasting_jumps(archive.union(quotes.select(archive.columns)))
+    return archive.union(quotes.select(archive.columns))

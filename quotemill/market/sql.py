@@ -317,8 +317,8 @@ GROUP BY day_offset
 
 _TICKS = f"SELECT id, symbol, regularMarketPrice AS price, {instant('regularMarketTime')} AS quote_time FROM"
 
-SUSPECTED_SPLITS_SQL = f"""
-WITH closing AS (
+_SPLITS = f"""
+closing AS (
     SELECT symbol, {exchange_clock("quote_time")}::date AS market_day,
         last(price ORDER BY quote_time, id, price) AS close
     FROM ({_TICKS} quote_archive UNION ALL {_TICKS} stock_quotes)
@@ -338,8 +338,19 @@ measured AS (
         greatest(close, previous_close) / least(close, previous_close) AS jump, round(jump) AS whole,
         if(kind = 'split', level_before / level_after, level_after / level_before) AS shift
     FROM framed
-)
-SELECT symbol, market_day, previous_day, kind, whole::int AS ratio, previous_close, close, level_before, level_after
-FROM measured
-WHERE whole BETWEEN 2 AND 1000 AND jump / whole BETWEEN 0.9 AND 1.1 AND shift / whole BETWEEN 0.8 AND 1.2
+),
+split AS (
+    SELECT symbol, market_day, previous_day, kind, whole::int AS ratio, previous_close, close, level_before, level_after
+    FROM measured
+    WHERE whole BETWEEN 2 AND 1000 AND jump / whole BETWEEN 0.9 AND 1.1 AND shift / whole BETWEEN 0.8 AND 1.2
+)"""
+
+SUSPECTED_SPLITS_SQL = f"WITH {_SPLITS} FROM split"
+
+SPLIT_ADJUSTED_PRICES_SQL = f"""
+WITH {_SPLITS}
+SELECT c.symbol, c.market_day, c.close, coalesce(product(if(kind = 'split', ratio, 1 / ratio)), 1) AS shares,
+    c.close / shares AS adjusted_close
+FROM closing c LEFT JOIN split s ON s.symbol = c.symbol AND s.market_day > c.market_day
+GROUP BY c.symbol, c.market_day, c.close
 """

@@ -99,6 +99,20 @@ def lasting_jumps(quotes: DataFrame) -> DataFrame:
 
     The level on either side is a median of five closes, so a single wrong price shifts neither.
     """
+    return _with_jumps(closes(quotes)).where("ratio IS NOT NULL")
+
+
+def split_adjusted(quotes: DataFrame) -> DataFrame:
+    """Every close in today's shares: divided by the ``shares`` that one share has become through later splits."""
+    shares_per_share = F.when(F.col("kind") == "split", F.col("ratio")).otherwise(1 / F.col("ratio"))
+    later = Window.partitionBy("symbol").orderBy(F.desc("market_day")).rowsBetween(Window.unboundedPreceding, -1)
+    shares = F.coalesce(F.product(shares_per_share).over(later), F.lit(1.0)).alias("shares")
+    daily = _with_jumps(closes(quotes)).select("symbol", "market_day", "close", shares)
+    return daily.withColumn("adjusted_close", F.col("close") / F.col("shares"))
+
+
+def _with_jumps(daily_closes: DataFrame) -> DataFrame:
+    """Each close with its surroundings, and a ``ratio`` if it is a lasting jump."""
 
     def level(first: int) -> Column:
         near = F.collect_list("close").over(by_day().rowsBetween(first, first + LEVEL_CLOSES - 1))
@@ -117,19 +131,15 @@ def lasting_jumps(quotes: DataFrame) -> DataFrame:
         "level_before": level(-LEVEL_CLOSES),
         "level_after": level(0),
     }
-    return (
-        closes(quotes)
-        .withColumns(surroundings)
-        .where((jump / ratio).between(0.9, 1.1) & (shift / ratio).between(0.8, 1.2))
-        .select(
-            "symbol",
-            "market_day",
-            "previous_day",
-            F.when(falls, "split").otherwise("reverse").alias("kind"),
-            ratio.alias("ratio"),
-            "previous_close",
-            "close",
-            "level_before",
-            "level_after",
-        )
+    is_lasting = (jump / ratio).between(0.9, 1.1) & (shift / ratio).between(0.8, 1.2)
+    return daily_closes.withColumns(surroundings).select(
+        "symbol",
+        "market_day",
+        "previous_day",
+        F.when(falls, "split").otherwise("reverse").alias("kind"),
+        F.when(is_lasting, ratio).alias("ratio"),
+        "previous_close",
+        "close",
+        "level_before",
+        "level_after",
     )

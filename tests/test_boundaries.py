@@ -97,6 +97,11 @@ def test_a_split_must_be_nearly_whole_last_and_have_closes_on_both_sides(run):
     assert_rows(found.select("symbol", "market_day", "kind", "ratio"), expected)
 
 
+def test_adjusted_prices_have_no_step_at_a_split(run):
+    found = run(market.split_adjusted_prices, stock_quotes=daily_quotes("A", [40.0] * 5 + [10.0] * 5 + [20.0] * 5))
+    assert_rows(found.select("shares", "adjusted_close").distinct(), [(2.0, 20.0), (0.5, 20.0), (1.0, 20.0)])
+
+
 def test_dividends_on_closed_days_make_one_event_on_the_next_trading_day(run):
     quotes = [on(0, 8), on(1, 10), on(4, 7.5), *(on(number, 10, "B") for number in (0, 1, 4))]
     payments = [paid(2), paid(3), paid(0, ticker="B.SA"), paid(5, ticker="B.SA")]
