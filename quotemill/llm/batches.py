@@ -1,7 +1,7 @@
 """What the Python side of a task needs: batches of bounded size, words as integer codes, and hashing of arrays."""
 
-from collections.abc import Callable, Iterable, Iterator, Sequence
-from itertools import islice, pairwise
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -57,17 +57,12 @@ def stretches(sizes: np.ndarray, budget: int) -> list[slice]:
     return [slice(first, end) for first, end in pairwise([*cuts.tolist(), len(sizes)])]
 
 
-def text_stretches(texts: pa.Array, budget: int = BATCH_BYTES) -> list[slice]:
-    """Stretches of about ``budget`` bytes. They bound a task's working arrays whatever batch size Spark sends."""
-    return stretches(pc.binary_length(texts).fill_null(0).to_numpy() + ROW_OVERHEAD_BYTES, budget)
-
-
 def small_batches(
     batches: Iterable[pa.RecordBatch], text: str = "text", budget: int = BATCH_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about ``budget`` bytes of text."""
+    """The same rows in batches of about ``budget`` bytes of text, which bound a task's working arrays."""
     for batch in batches:
-        for stretch in text_stretches(batch[text], budget):
+        for stretch in stretches(pc.binary_length(batch[text]).fill_null(0).to_numpy() + ROW_OVERHEAD_BYTES, budget):
             yield batch[stretch]
             # Arrow's allocator would otherwise keep over 100 MB of freed blocks in every worker.
             pa.default_memory_pool().release_unused()
@@ -106,6 +101,11 @@ def binary_parts(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     return np.frombuffer(data or b"", np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def character_offsets(data: np.ndarray) -> np.ndarray:
+    """Where each character of UTF-8 bytes begins, followed by where the last one ends."""
+    return np.append(np.flatnonzero(data & 0xC0 != 0x80), len(data))
+
+
 def list_array(values: np.ndarray, offsets: np.ndarray) -> pa.Array:
     """The runs of ``values`` as lists."""
     return pa.ListArray.from_arrays(pa.array(offsets.astype(np.int32)), pa.array(values))
@@ -132,25 +132,3 @@ def split_words(texts: pa.Array) -> Words:
     encoded = parts.dictionary_encode()
     counts = run_sums(is_word, offsets_of(pc.list_value_length(lists).to_numpy()))
     return Words(encoded.dictionary, encoded.indices.to_numpy()[is_word], offsets_of(counts))
-
-
-class WordMemo:
-    """Remembers a byte string per word, for at most ``capacity`` words between calls.
-
-    A full memo forgets the half that came last, since frequent words tend to come early.
-    """
-
-    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], capacity: int = 600_000) -> None:
-        self._compute = compute
-        self._capacity = capacity
-        self._known: dict[str, bytes] = {}
-
-    def look_up(self, vocabulary: pa.Array) -> list[bytes]:
-        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
-        values = list(map(self._known.get, words))
-        missing = [place for place, value in enumerate(values) if value is None]
-        for place, value in zip(missing, self._compute([words[place] for place in missing]), strict=True):
-            values[place] = self._known[words[place]] = value
-        if len(self._known) > self._capacity:
-            self._known = dict(islice(self._known.items(), self._capacity // 2))
-        return values

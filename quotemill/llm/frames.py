@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quotemill.functions.sql_text import quoted
-from quotemill.llm.batches import text_stretches
+from quotemill.llm.batches import small_batches
 from quotemill.runtime import scratch_folder
 
 WHITE_SPACE = r"\x20\x09-\x0D"
@@ -75,12 +75,10 @@ def per_worker(spark: SparkSession, build: Callable[..., Model], *arguments) ->
 def text_function(compute: Callable[..., pa.Array], result_type: str) -> Callable[..., Column]:
     """A column function of a text and further columns. ``compute`` gets them as Arrow arrays of bounded size."""
 
-    def in_stretches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        for batch in batches:
-            columns = batch.flatten()
-            for stretch in text_stretches(columns[0]):
-                yield compute(*[column[stretch] for column in columns])
+    def in_small_batches(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        for batch in small_batches(map(pa.RecordBatch.from_struct_array, batches), text="_0"):
+            yield compute(*batch.columns)
 
     # Marked nondeterministic only so that a filter on the result does not make Spark compute it twice.
-    function = F.arrow_udf(in_stretches, result_type).asNondeterministic()
+    function = F.arrow_udf(in_small_batches, result_type).asNondeterministic()
     return lambda *columns: function(F.struct(*[column.alias(f"_{place}") for place, column in enumerate(columns)]))

@@ -5,28 +5,36 @@ of the greatest length for which it has any. A text's language is the one with t
 """
 
 import math
-from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import regex
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quotemill.functions.arrays import let
-from quotemill.llm.batches import WordMemo, run_sums, small_batches, split_words
+from quotemill.llm.batches import (
+    binary_array,
+    binary_parts,
+    character_offsets,
+    offsets_of,
+    ranges,
+    run_sums,
+    small_batches,
+    split_words,
+)
 from quotemill.llm.frames import per_worker, text_function, text_or_empty, with_fields
 from quotemill.runtime import materialize_as_table
 
 UNDETERMINED = "und"
 WHOLE_WORDS = 0
-COUNTED_AT_ONCE = 1_000_000
+# A longer run of letters, as in scripts without blanks, is only ever judged by its n-grams.
+LONGEST_WORD = 64
+SUMMED_AT_ONCE = 500_000
 
-# A longer run of letters, as in scripts without blanks, counts as several words.
-_WORD = regex.compile(r"\p{L}[\p{L}\p{M}]{0,63}")
+_KEY = ["lang", "size", "feature"]
+_COUNTS = "lang string, size long, feature string, n long"
 
 
 class LanguageModel(NamedTuple):
@@ -43,20 +51,26 @@ def train_language_model(docs: DataFrame, longest_gram: int = 4, min_frequency:
     language, and leaves rarer words to the back-off. It thus has at most ``(longest_gram + 1) / min_frequency`` entries
     per language, however large the corpus. Without any labelled letter it is empty.
     """
-    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_or_empty().alias("text"))
-    partial_counts = labelled.mapInArrow(_count_words, "lang string, word string, n long")
-    words = materialize_as_table(partial_counts.groupBy("lang", "word").agg(F.sum("n").alias("n")))
 
-    whole = words.select("lang", F.lit(WHOLE_WORDS).alias("size"), F.col("word").alias("feature"), "n")
-    grams = words.select("lang", "n", F.inline(_grams(F.col("word"), longest_gram)))
-    counts = whole.unionByName(grams.groupBy("lang", "size", "feature").agg(F.sum("n").alias("n")))
+    def count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        return _summed(_word_counts(batch, lang) for batch in small_batches(batches) for lang in batch["lang"].unique())
+
+    def count_grams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        few_words = small_batches(batches, "feature")
+        return _summed(_gram_counts(words, size) for words in few_words for size in range(1, longest_gram + 1))
+
+    def added_up(partial_counts: DataFrame) -> DataFrame:
+        return materialize_as_table(partial_counts.groupBy(_KEY).agg(F.sum("n").alias("n")))
+
+    labelled = docs.where(F.col("lang").isNotNull()).select(F.col("lang").cast("string"), text_or_empty().alias("text"))
+    words = added_up(labelled.mapInArrow(count_words, _COUNTS))
+    counts = words.union(added_up(words.mapInArrow(count_grams, _COUNTS)))
 
-    sized = words.withColumn("size", F.explode(F.sequence(F.lit(WHOLE_WORDS), F.lit(longest_gram))))
-    per_word = F.when(F.col("size") == WHOLE_WORDS, 1).otherwise(F.expr("greatest(length(word) + 3 - size, 0)"))
-    totals = sized.groupBy("lang", "size").agg(F.sum(F.col("n") * per_word).alias("total"))
     # A few rows per language.
-    frequent = counts.join(F.broadcast(totals), ["lang", "size"]).where(F.col("n") >= F.col("total") * min_frequency)
-    features = frequent.select("lang", "size", "feature", F.log(F.col("n") / F.col("total")).alias("log_frequency"))
+    totals = F.broadcast(counts.groupBy("lang", "size").agg(F.sum("n").alias("total")))
+    frequency, is_short = F.col("n") / F.col("total"), F.length("feature") <= LONGEST_WORD
+    frequent = counts.join(totals, ["lang", "size"]).where((frequency >= min_frequency) & is_short)
+    features = frequent.select(*_KEY, F.log(frequency).alias("log_frequency"))
     return LanguageModel(features.toArrow(), math.log(min_frequency / 10))
 
 
@@ -71,95 +85,101 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
     return with_fields(docs, identify(text_or_empty()))
 
 
-def _count_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Count blank-separated tokens first, so that each distinct one is cut into words only once."""
-    pending = []
-    for batch in small_batches(batches):
-        for language in batch["lang"].unique():
-            tokens = pc.ascii_split_whitespace(batch["text"].filter(pc.equal(batch["lang"], language))).flatten()
-            distinct, counts = tokens.value_counts().flatten()
-            pending.append(pa.table({"lang": pa.repeat(language, len(distinct)), "token": distinct, "n": counts}))
-        if sum(map(len, pending)) >= COUNTED_AT_ONCE:
-            yield from _words_of(pa.concat_tables(pending))
-            pending = []
-    if pending:
-        yield from _words_of(pa.concat_tables(pending))
+def _letter_runs(tokens: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words in blank-separated tokens, and for each the index of its token."""
+    runs = pc.split_pattern_regex(pc.utf8_lower(tokens.cast(pa.string())), r"[^\pL\pM]+")
+    has_letter = pc.match_substring_regex(runs.flatten(), r"\pL")
+    return runs.flatten().filter(has_letter), runs.value_parent_indices().filter(has_letter).to_numpy()
+
 
+def _grams(words: pa.Array, size: int) -> tuple[pa.Array, np.ndarray]:
+    """The n-grams of each word between two blanks, and for each the index of its word."""
+    data, offsets = binary_parts(pc.binary_join_element_wise(" ", words.cast(pa.string()), " ", ""))
+    characters = character_offsets(data)
+    firsts = np.searchsorted(characters, offsets)
+    counts = np.maximum(np.diff(firsts) - size + 1, 0)
+    starts = ranges(firsts[:-1], counts)
+    lengths = characters[starts + size] - characters[starts]
+    grams = binary_array(data[ranges(characters[starts], lengths)], offsets_of(lengths))
+    return grams.view(pa.string()), np.repeat(np.arange(len(words)), counts)
 
-def _words_of(tokens: pa.Table) -> Iterator[pa.RecordBatch]:
-    summed = tokens.group_by(["lang", "token"], use_threads=False).aggregate([("n", "sum")])
-    for batch in summed.to_batches(max_chunksize=50_000):
-        found = [_WORD.findall(token.lower()) for token in batch["token"].to_numpy(zero_copy_only=False)]
-        words = pa.array(found, pa.list_(pa.string()))
-        owners = batch.drop_columns("token").take(words.value_parent_indices())
-        yield pa.record_batch({"lang": owners["lang"], "word": words.flatten(), "n": owners["n_sum"]})
 
+def _word_counts(docs: pa.RecordBatch, language: pa.Scalar) -> pa.Table:
+    texts = docs["text"].filter(pc.equal(docs["lang"], language))
+    tokens, counts = pc.ascii_split_whitespace(texts).flatten().value_counts().flatten()
+    words, owners = _letter_runs(tokens)
+    return _counts(pa.repeat(language, len(words)), WHOLE_WORDS, words, counts.take(owners))
 
-def _grams(word: Column, longest: int) -> Column:
-    """``size`` and ``feature`` of every n-gram of the word between two blanks."""
 
-    def of_size(letters: Column, size: int) -> Column:
-        def gram(_: Column, start: Column) -> Column:
-            feature = F.concat(*[F.get(letters, start + step) for step in range(size)])
-            return F.struct(F.lit(size).alias("size"), feature.alias("feature"))
+def _gram_counts(words: pa.RecordBatch, size: int) -> pa.Table:
+    grams, owners = _grams(words["feature"], size)
+    return _counts(words["lang"].take(owners), size, grams, words["n"].take(owners))
 
-        return F.transform(F.slice(letters, size, F.size(letters)), gram)
 
-    padded = F.split(F.concat(F.lit(" "), word, F.lit(" ")), "")
-    return let(padded, lambda letters: F.concat(*[of_size(letters, size) for size in range(1, longest + 1)]))
+def _counts(languages: pa.Array, size: int, features: pa.Array, counts: pa.Array) -> pa.Table:
+    return pa.table([languages, pa.repeat(size, len(features)), features, counts], [*_KEY, "n"])
+
+
+def _summed(tables: Iterable[pa.Table]) -> Iterator[pa.RecordBatch]:
+    """Add up counts before they leave the worker, a bounded number of rows at a time."""
+
+    def total(parts: list[pa.Table]) -> list[pa.RecordBatch]:
+        sums = pa.concat_tables(parts).group_by(_KEY, use_threads=False).aggregate([("n", "sum")])
+        return sums.select([*_KEY, "n_sum"]).rename_columns([*_KEY, "n"]).to_batches()
+
+    pending = []
+    for table in tables:
+        pending.append(table)
+        if sum(map(len, pending)) >= SUMMED_AT_ONCE:
+            yield from total(pending)
+            pending = []
+    if pending:
+        yield from total(pending)
 
 
 class _Scorer:
     def __init__(self, features: pa.Table, floor: float) -> None:
         self._languages = pc.unique(features["lang"]).sort()
-        self._tables: dict[int, tuple[dict[str, int], np.ndarray]] = {}
-        for size in pc.unique(features["size"]).to_pylist():
+        self._tables: dict[int, tuple[pa.Array, np.ndarray]] = {}
+        for size in sorted(pc.unique(features["size"]).to_pylist(), key=lambda size: (size != WHOLE_WORDS, -size)):
             entries = features.filter(pc.field("size") == size)
             names = entries["feature"].combine_chunks().dictionary_encode()
-            scores = np.full((len(names.dictionary), len(self._languages)), floor, np.float32)
+            scores = np.full((len(self._languages), len(names.dictionary)), floor, np.float32)
             languages = pc.index_in(entries["lang"], self._languages).to_numpy()
-            scores[names.indices.to_numpy(), languages] = entries["log_frequency"].to_numpy()
-            self._tables[size] = {name: row for row, name in enumerate(names.dictionary.to_pylist())}, scores
-        self._gram_sizes = sorted(self._tables.keys() - {WHOLE_WORDS}, reverse=True)
-        self._tokens = WordMemo(self._score_tokens, capacity=10_000_000 // (len(self._languages) + 25))
+            scores[languages, names.indices.to_numpy()] = entries["log_frequency"].to_numpy()
+            self._tables[size] = names.dictionary, scores
 
     def identify(self, texts: pa.Array) -> pa.Array:
         if not self._tables:
             return _predictions(pa.repeat(UNDETERMINED, len(texts)), np.zeros(len(texts)))
         tokens = split_words(texts)
-        packed = b"".join(self._tokens.look_up(tokens.vocabulary))
-        per_token = np.frombuffer(packed, np.float32).reshape(len(tokens.vocabulary), len(self._languages) + 1)
-        *sums, words = [run_sums(column[tokens.codes], tokens.offsets, np.float64) for column in per_token.T]
+        words, owners = _letter_runs(tokens.vocabulary)
+        distinct = words.dictionary_encode()
+
+        def per_text(per_word: np.ndarray) -> np.ndarray:
+            per_token = np.bincount(owners, per_word[distinct.indices.to_numpy()], len(tokens.vocabulary))
+            return run_sums(per_token[tokens.codes], tokens.offsets, np.float64)
+
+        word_counts = per_text(np.ones(len(distinct.dictionary)))
+        sums = np.array([per_text(scores) for scores in self._word_scores(distinct.dictionary)])
         # The words of a text are far from independent, so the evidence grows only with the root of their number.
-        evidence = np.array(sums) / np.sqrt(np.maximum(words, 1))
+        evidence = sums / np.sqrt(np.maximum(word_counts, 1))
         confidence = 1 / np.exp(evidence - evidence.max(axis=0)).sum(axis=0)
         best = self._languages.take(evidence.argmax(axis=0))
-        return _predictions(pc.if_else(words > 0, best, UNDETERMINED), np.where(words > 0, confidence, 0))
-
-    def _score_tokens(self, tokens: list[str]) -> Iterator[bytes]:
-        """For each token, the sum of its words' scores in each language and then the number of its words."""
-        sums = np.zeros((len(tokens), len(self._languages) + 1), np.float32)
-        matches = defaultdict(list)
-        for place, token in enumerate(tokens):
-            for word in _WORD.findall(token.lower()):
-                size, rows = self._back_off(word)
-                matches[size] += [(place, row, len(rows)) for row in rows]
-                sums[place, -1] += 1
-        for size, (_, scores) in self._tables.items():
-            places, rows, shared_by = np.array(matches[size], np.int64).reshape(-1, 3).T
-            np.add.at(sums[:, :-1], places, (scores[rows] / shared_by[:, None]).astype(np.float32))
-        return map(np.ndarray.tobytes, sums)
-
-    def _back_off(self, word: str) -> tuple[int, list[int]]:
-        """The table and rows that speak for a word; no rows if not even one of its letters is known."""
-        if WHOLE_WORDS in self._tables and word in self._tables[WHOLE_WORDS][0]:
-            return WHOLE_WORDS, [self._tables[WHOLE_WORDS][0][word]]
-        padded = f" {word} "
-        for size in self._gram_sizes:
-            grams = [padded[start : start + size] for start in range(len(padded) - size + 1)]
-            if rows := [row for row in map(self._tables[size][0].get, grams) if row is not None]:
-                return size, rows
-        return WHOLE_WORDS, []
+        return _predictions(pc.if_else(word_counts > 0, best, UNDETERMINED), np.where(word_counts > 0, confidence, 0))
+
+    def _word_scores(self, words: pa.Array) -> np.ndarray:
+        """One row per language. A word of which no table knows anything scores 0 in all."""
+        scores, unscored = np.zeros((len(self._languages), len(words))), np.arange(len(words))
+        for size, (known, table) in self._tables.items():
+            features, owners = (words, unscored) if size == WHOLE_WORDS else _grams(words.take(unscored), size)
+            places = pc.index_in(features, known).fill_null(-1).to_numpy()
+            owners, places = owners[places >= 0], places[places >= 0]
+            hits = np.bincount(owners, minlength=len(unscored))
+            for row, frequencies in zip(scores, table, strict=True):
+                row[unscored] = np.bincount(owners, frequencies[places], len(unscored)) / np.maximum(hits, 1)
+            unscored = unscored[hits == 0]
+        return scores
 
 
 def _predictions(languages: pa.Array, scores: np.ndarray) -> pa.Array:

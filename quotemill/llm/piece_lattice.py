@@ -12,7 +12,7 @@ import pandas as pd
 import pyarrow as pa
 from sentencepiece import SentencePieceProcessor
 
-from quotemill.llm.batches import binary_array, binary_parts, draw, offsets_of, ranges, stretches
+from quotemill.llm.batches import binary_array, binary_parts, character_offsets, draw, offsets_of, ranges, stretches
 
 BLANK = ord(" ")
 BLANK_MARK = "▁"
@@ -42,7 +42,8 @@ def read_vocabulary(model: bytes) -> Vocabulary:
     byte_ids = np.array(pieces.piece_to_id([f"<0x{byte:02X}>" for byte in range(256)]), np.int32)
     if not all(pieces.is_byte(byte_ids.tolist())):
         raise ValueError("The SentencePiece model has no byte fallback")
-    is_text = ~np.any([test(ids) for test in (pieces.is_byte, pieces.is_control, pieces.is_unknown)], axis=0)
+    other_kinds = pieces.is_byte, pieces.is_control, pieces.is_unknown, pieces.is_unused
+    is_text = ~np.any([is_of_kind(ids) for is_of_kind in other_kinds], axis=0)
     names = zip(pieces.id_to_piece(ids), is_text, strict=True)
     spellings = [name.replace(BLANK_MARK, " ").encode() if spelt else b"" for name, spelt in names]
     if any(b" " in spelling.lstrip(b" ") for spelling in spellings):
@@ -109,7 +110,7 @@ class PieceSampler:
             places, nodes = places[goes_on] + 1, nodes[goes_on]
         edges = np.array(by_length)
 
-        characters = np.append(np.flatnonzero(_starts_character(data)), len(data))
+        characters = character_offsets(data)
         sizes = np.diff(characters)
         unspelt = np.flatnonzero(np.repeat(edges[sizes - 1, characters[1:]] < 0, sizes))
         edges[0, unspelt + 1] = self._byte_ids[data[unspelt]]
@@ -133,10 +134,6 @@ class PieceSampler:
         return edges, chances
 
 
-def _starts_character(data: np.ndarray) -> np.ndarray:
-    return data & 0xC0 != 0x80
-
-
 def _word_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     """A word is a run of blanks and what follows up to the next blank."""
     is_blank = data == BLANK
@@ -148,7 +145,7 @@ def _word_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
     if not cut_counts.any():
         return borders
     cuts = np.repeat(borders[:-1], cut_counts) + ranges(1, cut_counts) * LONGEST_WORD_BYTES
-    characters = np.append(np.flatnonzero(_starts_character(data)), len(data))
+    characters = character_offsets(data)
     return np.union1d(borders, characters[np.searchsorted(characters, cuts)])
 
 

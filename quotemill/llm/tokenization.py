@@ -4,8 +4,8 @@ import os
 import re
 import string
 import struct
-from collections.abc import Callable, Iterator
-from itertools import batched, pairwise
+from collections.abc import Callable, Iterable, Iterator
+from itertools import batched, islice, pairwise
 from pathlib import Path
 
 import numpy as np
@@ -14,7 +14,7 @@ import pyarrow.compute as pc
 from pyspark.sql import SparkSession
 from tokenizers import Tokenizer
 
-from quotemill.llm.batches import WordMemo, binary_parts, split_words
+from quotemill.llm.batches import binary_parts, split_words
 from quotemill.llm.frames import per_worker
 
 TOKEN = np.dtype("<u4")
@@ -68,6 +68,28 @@ class DocumentEncoder:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, TOKEN).tobytes()
 
 
+class WordMemo:
+    """Remembers a byte string per word, for at most ``capacity`` words between calls.
+
+    A full memo forgets the half that came last, since frequent words tend to come early.
+    """
+
+    def __init__(self, compute: Callable[[list[str]], Iterable[bytes]], capacity: int = 600_000) -> None:
+        self._compute = compute
+        self._capacity = capacity
+        self._known: dict[str, bytes] = {}
+
+    def look_up(self, vocabulary: pa.Array) -> list[bytes]:
+        words = vocabulary.to_numpy(zero_copy_only=False).tolist()
+        values = list(map(self._known.get, words))
+        missing = [place for place, value in enumerate(values) if value is None]
+        for place, value in zip(missing, self._compute([words[place] for place in missing]), strict=True):
+            values[place] = self._known[words[place]] = value
+        if len(self._known) > self._capacity:
+            self._known = dict(islice(self._known.items(), self._capacity // 2))
+        return values
+
+
 class _WordEncoder:
     """The ids of single words, as bytes.
 

@@ -9,10 +9,9 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from quotemill.llm import queries
-from quotemill.llm.batches import WordMemo
 from quotemill.llm.packing import assemble_sequences, best_fit, pack_documents
 from quotemill.llm.queries import END_ID, WORD_TOKENIZER
-from quotemill.llm.tokenization import DocumentEncoder, vocabulary_file
+from quotemill.llm.tokenization import DocumentEncoder, WordMemo, vocabulary_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, records, token_ids, with_clashes
 
 
