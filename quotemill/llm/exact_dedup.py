@@ -43,8 +43,10 @@ def mark_copies(docs: DataFrame, bucket_rows: int = 512) -> DataFrame:
 
     Texts are equal if their :func:`compared_text` is, whatever their length; null, empty and blank texts form one
     group. The row with the most code points stays, then that with the smallest id, a null id last. Exactly one row of
-    each group is ``kept``, also among repeated rows. No rows give no rows. At most ``bucket_rows`` texts, of at most
-    :data:`BUCKET_BYTES` together, are compared in one place.
+    each group is ``kept``, also among repeated rows. No rows give no rows.
+    Other columns pass through, unless they have the name of an added one.
+
+    At most ``bucket_rows`` texts, of at most :data:`BUCKET_BYTES` together, are compared in one place.
     """
     rows = docs.select(F.struct("*").alias("row"), F.lit(0).cast("long").alias("parent"))
     small_buckets, verdicts = [], []

@@ -79,6 +79,7 @@ def identify_language(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
     A text that is null or has no letter is ``und`` with score 0, as is every text under an empty model. A tie goes to
     the language that sorts first. Each row is judged alone, so repeated rows agree and no rows give no rows.
+    Other columns pass through, unless they have the name of an added one.
     """
     scorer = per_worker(docs.sparkSession, _Scorer, *model)
     identify = text_function(lambda texts: scorer().identify(texts), "lang_pred string, score double")

@@ -8,7 +8,7 @@ bucket would give, but pairs are never listed and no bucket has to fit into one
 3. A bucket that still spans several classes sends its members to the *arena* of its largest class. There, the members
    of other classes, the *strays*, are compared with everyone else, in tiles of bounded size.
 4. Many strays in one arena usually just share a passage. Those with too many shingles of their own to resemble any
-   other document are proven unique and excused first.
+   other document are proven unique and excused first. Only a crowd just short of the threshold costs quadratic time.
 """
 
 from collections.abc import Iterator

@@ -23,7 +23,7 @@ def sample_pieces(
     each epoch a seed of its own. The higher ``alpha``, the more the likeliest segmentation is preferred; equally likely
     ones are drawn equally often. The text is not normalised, and characters without a piece, the blank mark itself
     among them, are spelt in bytes. A null or empty text has no ids, a null key is a key like any other, repeated rows
-    get the same ids, and no rows give no rows.
+    get the same ids, and no rows give no rows. Other columns pass through, unless they have the name of an added one.
     """
     spark, model = docs.sparkSession, Path(model_file).read_bytes()
     sampler, spellings = per_worker(spark, PieceSampler, model, alpha), _shared_spellings(spark, model)

@@ -67,6 +67,7 @@ def score_quality(docs: DataFrame, model: QualityModel, pass_score: float = PASS
     """Add a ``score`` from 0 to 1, from the whole ``text`` alone, and ``predicted``: 1 from ``pass_score`` on, else 0.
 
     A null text scores like an empty one. Each row is judged alone, so repeated rows agree and no rows give no rows.
+    Other columns pass through, unless they have the name of an added one.
     """
     scored = docs.withColumn("score", text_function(model.scores, "double")(text_or_empty()))
     return scored.withColumn("predicted", (F.col("score") >= pass_score).cast("int"))

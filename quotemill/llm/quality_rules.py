@@ -66,7 +66,10 @@ def apply_rules(
 
     Whatever the table says, a text fails if it has fewer than ten words or over a fifth of them repeat; null and empty
     texts therefore fail. A ratio over no words or lines breaks no rule. Each row is judged alone, so repeated rows get
-    the same verdict and an empty table stays empty. For other languages, pass their ``stop_words`` in lower case.
+    the same verdict and an empty table stays empty. Texts of any length are counted whole, and a value on a limit
+    passes. Other columns pass through, unless they have the name of an added one.
+
+    For other languages, pass their ``stop_words`` in lower case.
     """
 
     def judged(counts: Column) -> Column:
