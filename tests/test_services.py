@@ -50,7 +50,7 @@ def transport(tmp_path):
     return answer
 
 
-def test_each_symbol_is_requested_once_and_failures_become_values(stock, transport, tmp_path):
+def test_only_an_unreachable_symbol_is_asked_again_and_failures_become_values(stock, transport, tmp_path):
     service = Service(transport, "https://feed.example/", TOKEN)
     fetched = fetch_documents(stock, service, str(tmp_path / "landing"))
     expected = [
@@ -63,7 +63,8 @@ def test_each_symbol_is_requested_once_and_failures_become_values(stock, transpo
     assert all(bool(row.error) == (row.status != "ok") for row in fetched.collect())
     assert TOKEN not in f"{fetched.collect()} {service}"
     calls = sorted((tmp_path / "calls.txt").read_text().split())
-    assert calls == sorted(f"https://feed.example/{symbol}?token={TOKEN}" for symbol, *_ in expected)
+    asked = ["DOWN3"] * service.pacing.attempts + ["GOOD3", "HTML3", "LIST3"]
+    assert calls == [f"https://feed.example/{symbol}?token={TOKEN}" for symbol in asked]
 
 
 def test_only_an_object_is_an_attribute_document_and_no_token_adds_nothing(stock, transport, tmp_path):
