@@ -2,9 +2,12 @@
 
 No piece reaches from one word into the blanks before the next, so a text's lattice is a chain of independent word
 lattices. Forward filtering runs once per distinct word of a batch, and backward sampling for all occurrences at once.
+
+Long runs without blanks, such as Chinese prose or encoded data, are divided further at *seams*: borders between two
+characters that no piece joins. Every segmentation passes through a seam, so dividing there changes no probability.
 """
 
-from itertools import count
+from itertools import count, pairwise
 from typing import NamedTuple
 
 import numpy as np
@@ -16,8 +19,9 @@ from quotemill.llm.batches import binary_array, binary_parts, character_offsets,
 
 BLANK = ord(" ")
 BLANK_MARK = "▁"
-# A run without blanks is cut at the first character border after each such stretch, which bounds a lattice.
-LONGEST_WORD_BYTES = 512
+SEAM_SPACING_BYTES = 256
+# A run without any seam, such as one letter over and over, is cut after each such stretch, which bounds a lattice.
+LONGEST_SEAMLESS_BYTES = 2048
 LATTICE_BYTES = 1 << 19
 # Finite, so that the sums at places without any edge, inside a character, stay numbers.
 NO_EDGE_WEIGHT = -1e30
@@ -78,12 +82,16 @@ class PieceSampler:
         self._steps = pd.Index(list(steps))
         self._piece_at = np.array([ending.get(node, -1) for node in range(len(steps) + 1)], np.int32)
 
+        self._is_joined = np.zeros((256, 256), bool)
+        for neighbours in {pair for spelling in vocabulary.spellings for pair in pairwise(spelling)}:
+            self._is_joined[neighbours] = True
+
     def sample(self, texts: pa.Array, seeds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and the offsets of each. They depend on a text and its seed alone."""
         data, text_offsets = binary_parts(texts)
         filled = np.diff(text_offsets) > 0
         data, text_offsets = np.insert(data, text_offsets[:-1][filled], BLANK), text_offsets + offsets_of(filled)
-        borders = _word_borders(data, text_offsets)
+        borders = _word_borders(data, text_offsets, self._is_joined)
         first_words = np.searchsorted(borders, text_offsets)
         word_counts = np.diff(first_words)
         word_seeds = draw(np.repeat(seeds.view(np.uint64), word_counts), ranges(0, word_counts))
@@ -134,19 +142,29 @@ class PieceSampler:
         return edges, chances
 
 
-def _word_borders(data: np.ndarray, text_offsets: np.ndarray) -> np.ndarray:
-    """A word is a run of blanks and what follows up to the next blank."""
+def _word_borders(data: np.ndarray, text_offsets: np.ndarray, is_joined: np.ndarray) -> np.ndarray:
+    """A word is a run of blanks and what follows up to the next blank, or a part of a long one.
+
+    ``is_joined[a, b]`` says whether byte ``b`` follows byte ``a`` in any piece.
+    """
     is_blank = data == BLANK
     is_border = np.zeros(len(data) + 1, bool)
     is_border[1:-1] = is_blank[1:] & ~is_blank[:-1]
     is_border[text_offsets] = True
     borders = np.flatnonzero(is_border)
-    cut_counts = (np.diff(borders) - 1) // LONGEST_WORD_BYTES
-    if not cut_counts.any():
+    if (np.diff(borders) <= SEAM_SPACING_BYTES).all():
         return borders
-    cuts = np.repeat(borders[:-1], cut_counts) + ranges(1, cut_counts) * LONGEST_WORD_BYTES
-    characters = character_offsets(data)
-    return np.union1d(borders, characters[np.searchsorted(characters, cuts)])
+    starts_character = data & 0xC0 != 0x80
+    is_border[1:-1] |= starts_character[1:] & ~is_joined[data[:-1], data[1:]]
+    at_seams = _divided(borders, np.flatnonzero(is_border), SEAM_SPACING_BYTES)
+    return _divided(at_seams, character_offsets(data), LONGEST_SEAMLESS_BYTES)
+
+
+def _divided(borders: np.ndarray, places: np.ndarray, spacing: int) -> np.ndarray:
+    """The ``borders``, and between them the next of the ascending ``places`` after every ``spacing`` bytes."""
+    cut_counts = (np.diff(borders) - 1) // spacing
+    cuts = np.repeat(borders[:-1], cut_counts) + ranges(1, cut_counts) * spacing
+    return np.union1d(borders, places[np.searchsorted(places, cuts)])
 
 
 def _sample_backward(

@@ -57,6 +57,21 @@ def test_segmentations_are_drawn_with_the_probabilities_that_enumeration_gives(m
         assert drawn[path] / 40_000 == pytest.approx(weight / sum(weights.values()), abs=0.008)
 
 
+def test_no_place_in_a_long_run_without_blanks_is_forced_to_be_a_border(processor, sample):
+    unit, repeats = "1the", 700
+    borders = Counter()
+    for ids in sample([unit * repeats] * 200):
+        borders.update(np.cumsum(list(map(len, processor.id_to_piece(ids)))).tolist())
+    # The digit is a piece of its own, after the blank that opens a text.
+    around_digits = {1 + len(unit) * number + side for number in range(repeats) for side in (0, 1)}
+    assert {place for place, times in borders.items() if times == 200} == around_digits | {1 + len(unit) * repeats}
+
+
+def test_a_sample_does_not_depend_on_long_runs_elsewhere_in_its_batch(sample):
+    for text in ("1the" * 50, "1the" * 500, "the" * 2_000):
+        assert sample([text])[0] == sample([text, "x" * 5_000, "2and" * 900])[0]
+
+
 @settings(max_examples=100)
 @given(st.lists(st.text(st.characters(codec="utf-8") | st.sampled_from("  ▁\nthe")), min_size=1))
 def test_the_sentencepiece_library_decodes_any_sample_to_its_text(processor, sample, texts):
