@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.arrays import let
 from quotemill.functions.values import if_positive
-from quotemill.market.series import by_day, closes, priced
+from quotemill.market.series import by_day, closes, priced, quote_order
 from quotemill.operators.ordered import ordinals, value_ranks
 from quotemill.runtime import materialize
 
@@ -23,10 +23,11 @@ def bars_by_day(quotes: DataFrame) -> DataFrame:
         if_positive(F.col("regularMarketDayLow")).alias("low"),
         F.col("regularMarketVolume").alias("volume"),
     )
-    order = F.struct("quote_time", "id")
+    order = F.col("quote_order")
     first_open = F.min_by("open", F.when(F.col("open").isNotNull(), order))
     return (
         ticks.distinct()
+        .withColumn("quote_order", quote_order())
         .groupBy("symbol", "market_day")
         .agg(
             F.coalesce(first_open, F.min_by("price", order)).alias("open"),

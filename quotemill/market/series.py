@@ -4,6 +4,8 @@ One symbol can hold a large share of all quotes, but never more than one close a
 closes by an aggregate first; after that a window per symbol is bounded by the calendar.
 """
 
+from decimal import Decimal
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -39,12 +41,20 @@ def priced(quotes: DataFrame) -> DataFrame:
     return dated(quotes.where(is_positive(price))).withColumn("price", price)
 
 
+def quote_order() -> Column:
+    """One exact number that orders dated quotes by time, then by id, a null id first.
+
+    A struct of the two would do the same, but Spark aggregates in a hash table only over values of fixed width. Over a
+    struct, it sorts all quotes on both sides of the shuffle.
+    """
+    return F.unix_micros("quote_time") * F.lit(Decimal(2**64)) + F.coalesce("id", F.lit(-(2**63)))
+
+
 def closes(quotes: DataFrame, *columns: str) -> DataFrame:
     """Each symbol's last positive price of each market day as ``close``, with ``columns`` of the same quote."""
-    candidates = priced(quotes).select(
-        "symbol", "market_day", "quote_time", "id", F.col("price").alias("close"), *columns
-    )
-    return last_per_key(candidates, ["symbol", "market_day"], ["quote_time", "id"]).drop("quote_time", "id")
+    candidates = priced(quotes).withColumns({"close": F.col("price"), "quote_order": quote_order()})
+    last_values = [F.max_by(name, "quote_order").alias(name) for name in ("close", *columns)]
+    return candidates.groupBy("symbol", "market_day").agg(*last_values)
 
 
 def daily_return() -> Column:

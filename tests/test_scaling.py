@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from quotemill.ingest.feeds import FEEDS
 from quotemill.market import queries as market
+from quotemill.market.prices import bars_by_day
 from quotemill.market.series import closes
 from quotemill.medallion.bronze import export_log_source
 from quotemill.medallion.models import listed_quotes, stock_profiles
@@ -43,6 +44,11 @@ def test_closes_read_four_columns_push_the_price_filter_and_parse_each_time_once
     assert plan.count("as timestamp)") == 1
 
 
+def test_closes_and_bars_sort_no_quotes(plan_of, quotes):
+    assert "Sort" not in plan_of(closes(quotes, "marketCap"))
+    assert "Sort" not in plan_of(bars_by_day(quotes))
+
+
 def test_the_stock_directory_scans_the_quotes_once(spark, plan_of, odd_dir):
     plan = plan_of(stock_profiles(*read_inputs(spark, odd_dir, "stock", "stock_quotes")))
     assert columns_read(plan) == [{"symbol"}, {"symbol", "shortName", "longName", "logourl", "regularMarketTime"}]
