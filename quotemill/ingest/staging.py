@@ -64,13 +64,17 @@ class StagingArea(ABC):
         run_together(
             self.spark,
             [
-                lambda: self.keep_rejects(feed, feed.rules(feed.taken(new, stock)), load),
+                lambda: self.keep_rejects(feed, feed.check_all(new, stock), load),
                 lambda: self._keep_valid(feed, feed.check(landed, stock), load),
             ],
         )
 
     def keep_rejects(self, feed: Feed, checked: DataFrame, load: str) -> None:
-        """Write the rejects of one load. They are few, so they are gathered into few files."""
+        """Write the rejects of one load. They are few, so they are gathered into few files.
+
+        ``checked`` should be stored, as by :meth:`Feed.check_all`. Spark would otherwise push the filter for rejects
+        below the parsing, and parse a body again for each value that the rules mention.
+        """
         rejects = rejects_of(checked, feed.target.name).hint("rebalance")
         self.rejects.replace_partitions(rejects.withColumn(LOAD, F.lit(load)))
 
