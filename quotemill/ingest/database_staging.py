@@ -1,5 +1,7 @@
 """A staging area whose four tables lie in a relational database."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from quotemill.ingest.responses import ARRIVAL
@@ -28,5 +30,11 @@ class DatabaseStaging(StagingArea):
     def _append_new(self, spec: TableSpec, records: DataFrame, load: str) -> None:
         self.database.append_new(spec, records, ARRIVAL)
 
+    def _append(self, spec: TableSpec, rows: DataFrame, load: str) -> None:
+        self.database.append(spec, rows)
+
+    def _kept_by(self, spec: TableSpec, loads: Sequence[str]) -> DataFrame:
+        return self.read(spec)
+
     def _replace(self, spec: TableSpec, rows: DataFrame) -> None:
         self.database.reload(spec, rows)

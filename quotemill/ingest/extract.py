@@ -6,6 +6,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quotemill.ingest.backlog import Backlog
 from quotemill.ingest.feeds import FEEDS, PER_STOCK_FEEDS, SYMBOL_FEED, Feed
 from quotemill.ingest.intake import Logs
 from quotemill.ingest.staging import StagingArea
@@ -57,23 +58,39 @@ def _load_intake(logs: Logs, staging: StagingArea, intake: int, journal: Journal
     of_intake = staging.intakes.taken(intake, intake)
     # At most four rows for each run that has new responses.
     polls = {tuple(row) for row in of_intake.select("run_id" if by_run else F.lit(None), "log").distinct().collect()}
+    suffix = f"-{intake}" if intake > 1 else ""
+    labels = {run_id: (f"run{run_id}" if by_run else "runs") + suffix for run_id in sorted({run for run, _ in polls})}
+    built = journal.built()
 
-    def load(run_id: int | None, label: str, feed: Feed) -> None:
+    def open_loads(feed: Feed) -> dict[int, str]:
+        polled = {run_id: label for run_id, label in labels.items() if (run_id, feed.log) in polls}
+        return {run_id: label for run_id, label in polled.items() if _step_name(label, feed) not in built}
+
+    backlog = Backlog(staging, logs, intake, {feed: open_loads(feed) for feed in logs}) if by_run else None
+
+    def load(run_id: int | None, feed: Feed) -> None:
         if (run_id, feed.log) not in polls:
             return
+        if by_run and not feed.target.snapshot:
+            backlog.store(feed, run_id)
+            return
         taken = staging.intakes.responses(feed, logs[feed], intake, intake)
         new = taken.where(F.col("run_id") == run_id) if by_run else taken
         if feed.target.snapshot:
-            earlier = staging.intakes.responses(feed, logs[feed], 1, intake - 1)
-            staging.complete_snapshot(feed, new, earlier.unionByName(new), label)
+            checked = backlog.checked(feed, run_id) if by_run else feed.check_all(new, staging.stock_for(feed))
+            earlier = staging.intakes.responses(feed, logs[feed], 1, intake - 1) if intake > 1 else None
+            staging.complete_snapshot(feed, new, checked, earlier, labels[run_id])
         else:
-            staging.load(feed, new, label)
+            staging.load(feed, new, labels[run_id])
+
+    return {
+        run_id: run_stages(staging.spark, _load_stages(staging, partial(load, run_id), label), journal)
+        for run_id, label in labels.items()
+    }
+
 
-    loads = {}
-    for run_id in sorted({run_id for run_id, _ in polls}):
-        label = (f"run{run_id}" if by_run else "runs") + (f"-{intake}" if intake > 1 else "")
-        loads[run_id] = run_stages(staging.spark, _load_stages(staging, partial(load, run_id, label), label), journal)
-    return loads
+def _step_name(prefix: str, feed: Feed) -> str:
+    return f"{prefix}.{feed.target.name}"
 
 
 def _load_stages(staging: StagingArea, load: Callable[[Feed], None], prefix: str) -> list[list[Step]]:
@@ -82,7 +99,7 @@ def _load_stages(staging: StagingArea, load: Callable[[Feed], None], prefix: str
         return staging.read(feed.target).count()
 
     def step(feed: Feed, *needs: str) -> Step:
-        return Step(f"{prefix}.{feed.target.name}", partial(load_and_count, feed), needs)
+        return Step(_step_name(prefix, feed), partial(load_and_count, feed), needs)
 
     symbols = step(SYMBOL_FEED)
     return [[symbols], [step(feed, symbols.name) for feed in PER_STOCK_FEEDS]]

@@ -12,6 +12,14 @@ RESPONSE_COLUMNS = ("response_id", "run_id", "fetched_at")
 # The order in which records reached us. It also identifies a record.
 ARRIVAL = ("fetched_at", "response_id", "position")
 
+# The stock that a response was asked about. Where responses have this column, their checked rows keep it.
+ASKED = "asked"
+
+
+def origin_columns(rows: DataFrame) -> list[str]:
+    """The columns that a record inherits from its response."""
+    return [*RESPONSE_COLUMNS, ASKED] if ASKED in rows.columns else list(RESPONSE_COLUMNS)
+
 
 def reject(stage: str, reason: Column, payload: Column) -> Column:
     """The ``reject`` of a checked row: at which stage it failed, why, and what it held."""
@@ -65,14 +73,15 @@ def sound_elements(list_key: str) -> Column:
     return F.when(F.col("fetch_error").isNull(), let(document, lambda d: F.when(d.error.isNull(), d[list_key])))
 
 
-def list_elements(responses: DataFrame, list_key: str) -> DataFrame:
+def list_elements(responses: DataFrame, list_key: str, *keep: str) -> DataFrame:
     """One row per ``element`` at its ``position`` from 1, and one with a ``reject`` at 0 per failed response."""
-    return numbered_elements(open_envelopes(responses, list_key))
+    return numbered_elements(open_envelopes(responses, list_key), *keep)
 
 
 def numbered_elements(opened: DataFrame, *keep: str) -> DataFrame:
     """Explode ``elements``, keeping a row at position 0 for each response that has a ``reject``."""
-    exploded = opened.select(*RESPONSE_COLUMNS, *keep, "reject", F.posexplode_outer("elements").alias("at", "element"))
+    elements = F.posexplode_outer("elements").alias("at", "element")
+    exploded = opened.select(*origin_columns(opened), *keep, "reject", elements)
     numbered = exploded.withColumn("position", F.zeroifnull(F.col("at") + 1)).drop("at")
     return numbered.where("position > 0 OR reject IS NOT NULL")
 

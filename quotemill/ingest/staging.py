@@ -1,17 +1,17 @@
 """The staging area: the four stored tables and the table of rejects."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quotemill.ingest.feeds import Feed, succeeded_lookups
+from quotemill.ingest.feeds import Feed, of_newest_run, succeeded_lookups
 from quotemill.ingest.intake import Intakes
 from quotemill.ingest.responses import ARRIVAL, rejects_of
 from quotemill.operators.keys import assign_ids, greatest_id, insertable, keep_first
-from quotemill.runtime import run_together, union_all
+from quotemill.runtime import materialize_as_table, run_together, union_all
 from quotemill.sources.lake import LakeTable, open_table
 from quotemill.tables import STOCK, STORED_TABLES, TableSpec
 
@@ -44,6 +44,14 @@ class StagingArea(ABC):
     def _append_new(self, spec: TableSpec, records: DataFrame, load: str) -> None:
         """Add the first record of each key that the table lacks, under ids above the stored ones."""
 
+    @abstractmethod
+    def _append(self, spec: TableSpec, rows: DataFrame, load: str) -> None:
+        """Add rows that are known to be new and already have their ids."""
+
+    @abstractmethod
+    def _kept_by(self, spec: TableSpec, loads: Sequence[str]) -> DataFrame:
+        """The stored rows that stay when these loads are made, or made again."""
+
     @abstractmethod
     def _replace(self, spec: TableSpec, rows: DataFrame) -> None:
         """Replace all rows of a table."""
@@ -55,19 +63,42 @@ class StagingArea(ABC):
 
     def load(self, feed: Feed, responses: DataFrame, load: str) -> None:
         """Check the responses about listed stocks, store their valid records and keep the rest as rejects."""
-        checked = feed.check(responses, self.read(STOCK) if feed.asked_by else None)
+        self.store(feed, feed.check(responses, self.stock_for(feed)), load)
+
+    def stock_for(self, feed: Feed) -> DataFrame | None:
+        """The stocks that a feed may be asked about, unless it is the one that lists them."""
+        return self.read(STOCK) if feed.asked_by else None
+
+    def store(self, feed: Feed, checked: DataFrame, load: str) -> None:
+        """Store the valid records among some checked rows and keep the rest as rejects."""
         run_together(self.spark, [partial(keep, feed, checked, load) for keep in (self._keep_valid, self.keep_rejects)])
 
-    def complete_snapshot(self, feed: Feed, new: DataFrame, landed: DataFrame, load: str) -> None:
-        """Keep the rejects of the ``new`` responses, and make the snapshot from all that have ``landed`` so far."""
-        stock = self.read(STOCK)
-        run_together(
-            self.spark,
-            [
-                lambda: self.keep_rejects(feed, feed.check_all(new, stock), load),
-                lambda: self._keep_valid(feed, feed.check(landed, stock), load),
-            ],
-        )
+    def number_runs(self, spec: TableSpec, records: DataFrame, loads: Sequence[str]) -> DataFrame:
+        """The rows that ``loads``, one for each run of ``records``, would append, with their ids and stored by run."""
+        new = _numbered_new(spec, records, self._kept_by(spec, loads), ["run_id", *ARRIVAL])
+        return materialize_as_table(new.selectExpr(*spec.columns, "run_id"), partition_by="run_id")
+
+    def store_numbered(self, feed: Feed, checked: DataFrame, new: DataFrame, load: str) -> None:
+        """Like :meth:`store` for a run whose ``new`` rows come from :meth:`number_runs`."""
+        append = partial(self._append, feed.target, new.selectExpr(feed.target.columns), load)
+        run_together(self.spark, [append, partial(self.keep_rejects, feed, checked, load)])
+
+    def complete_snapshot(
+        self, feed: Feed, new: DataFrame, checked: DataFrame, earlier: DataFrame | None, load: str
+    ) -> None:
+        """Keep the rejects of the ``new`` responses, and make the snapshot from them and any ``earlier`` ones.
+
+        ``checked`` are the checked rows of ``new``. Of the earlier responses only the newest run's are parsed again.
+        """
+
+        def keep_newest() -> None:
+            newest = of_newest_run(new if earlier is None else earlier.unionByName(new))
+            lookups = checked.where(newest)
+            if earlier is not None:
+                lookups = lookups.unionByName(feed.check_all(earlier.where(newest), self.stock_for(feed)))
+            self._keep_valid(feed, lookups, load)
+
+        run_together(self.spark, [partial(self.keep_rejects, feed, checked, load), keep_newest])
 
     def keep_rejects(self, feed: Feed, checked: DataFrame, load: str) -> None:
         """Write the rejects of one load. They are few, so they are gathered into few files.
@@ -135,10 +166,19 @@ class Staging(StagingArea):
     def _append_new(self, spec: TableSpec, records: DataFrame, load: str) -> None:
         if load == INITIAL_LOAD:
             raise ValueError(f"The label {INITIAL_LOAD} belongs to the rows that the tables started with")
-        stored = self.with_loads(spec).where(F.col(LOAD) != load)
-        absent = insertable(records, stored, spec.key, ARRIVAL, spec.recent_loads)
-        new = assign_ids(absent, ARRIVAL, greatest_id(stored))
-        self.table(spec).replace_partitions(new.selectExpr(spec.columns).withColumn(LOAD, F.lit(load)))
+        new = _numbered_new(spec, records, self._kept_by(spec, [load]), ARRIVAL)
+        self._append(spec, new.selectExpr(spec.columns), load)
+
+    def _append(self, spec: TableSpec, rows: DataFrame, load: str) -> None:
+        self.table(spec).replace_partitions(rows.withColumn(LOAD, F.lit(load)))
+
+    def _kept_by(self, spec: TableSpec, loads: Sequence[str]) -> DataFrame:
+        return self.with_loads(spec).where(~F.col(LOAD).isin(*loads))
 
     def _replace(self, spec: TableSpec, rows: DataFrame) -> None:
         self.table(spec).overwrite(rows if spec.snapshot else rows.withColumn(LOAD, F.lit(INITIAL_LOAD)))
+
+
+def _numbered_new(spec: TableSpec, records: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
+    """The first record of each key that ``stored`` lacks, under ids above the stored ones."""
+    return assign_ids(insertable(records, stored, spec.key, order, spec.recent_loads), order, greatest_id(stored))

@@ -48,14 +48,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize_as_table(rows: DataFrame) -> DataFrame:
+def materialize_as_table(rows: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Like :func:`materialize`, but Spark then plans with the real size. Loops need this.
 
     A checkpoint inherits the size estimate of its plan. Joins multiply estimates, so over repeated passes the number
-    gains digits exponentially until planning stalls.
+    gains digits exponentially until planning stalls. A filter on ``partition_by`` reads only the matching files.
     """
     folder = scratch_folder(rows.sparkSession, "pass")
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, partitionBy=partition_by)
     return rows.sparkSession.read.schema(rows.schema).parquet(folder)
 
 

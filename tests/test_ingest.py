@@ -1,13 +1,19 @@
+import json
+from collections import Counter
+
 import pytest
+from pyspark.sql import functions as F
 
+from quotemill.ingest import feeds
+from quotemill.ingest import staging as staging_module
 from quotemill.ingest.database_staging import DatabaseStaging
-from quotemill.ingest.extract import extract, extract_by_run
-from quotemill.ingest.feeds import INDICATOR_FEED, QUOTE_FEED, SYMBOL_FEED, check_quotes
+from quotemill.ingest.extract import extract, extract_by_run, read_logs
+from quotemill.ingest.feeds import FEEDS, INDICATOR_FEED, QUOTE_FEED, SYMBOL_FEED, check_quotes
 from quotemill.ingest.queries import collect_rejects
 from quotemill.ingest.staging import Staging
 from quotemill.maintenance.quote_history import compact
 from quotemill.plans.journal import Journal
-from quotemill.tables import INDICATORS, QUOTES, STOCK
+from quotemill.tables import INDICATORS, QUOTES, STOCK, STORED_TABLES
 from tests.comparison import assert_rows, rows_of
 from tests.odd_tables import TOKEN
 from tests.rows import frame, response, stored, write_inputs
@@ -161,3 +167,84 @@ def test_ids_follow_arrival_so_that_compacting_keeps_the_first_write(staging):
     respelt = [item(2, f"2024-04-01 12:{minute:02d}:00") for minute in range(40)]
     load(staging, QUOTE_FEED, "both", quotes(*respelt, minute=1), quotes(*first))
     assert_rows(compact(staging.table(QUOTES)).groupBy("regularMarketPrice", "copies").count(), [(1.0, 2, 40)])
+
+
+def count_calls(monkeypatch, calls: Counter, module, name: str) -> None:
+    original = getattr(module, name)
+
+    def counted(*arguments, **options):
+        calls[name] += 1
+        return original(*arguments, **options)
+
+    monkeypatch.setattr(module, name, counted)
+
+
+@pytest.mark.parametrize("place", ["lake", "database"])
+def test_a_backlog_takes_one_pass_per_feed_and_ends_like_single_loads(
+    spark, empty_database, tmp_path, monkeypatch, place
+):
+    runs, symbols = (1, 2, 3), ("AAAA3", "BBBB4")
+    logs = write_inputs(
+        tmp_path / "logs",
+        listing_responses=[response({"stocks": ["AAAA3"]}), response({"stocks": ["aaaa3", "BBBB4"]}, run_id=3)],
+        quote_responses=[
+            quotes(item(run, symbol=symbol), item(run, None), item("bad"), symbol=symbol, run_id=run, minute=-run)
+            for run in runs
+            for symbol in symbols
+        ],
+        indicator_responses=[
+            response({"ebitda": run}, run_id=run, ticker=f"{symbol}.SA") for run in runs[:2] for symbol in symbols
+        ],
+        dividend_responses=[
+            response(run_id=run, ticker=f"{symbol}.SA", dates=["2024-01-02", "NaT"], amounts=[run, run])
+            for run in runs[1:]
+            for symbol in symbols
+        ],
+    )
+    one_by_one = Staging(spark, str(tmp_path / "single"))
+    one_by_one.ensure_tables()
+    for run in runs:
+        for feed, log in read_logs(spark, logs).items():
+            if not (of_run := log.where(F.col("run_id") == run)).isEmpty():
+                one_by_one.load(feed, of_run, f"run{run}")
+
+    calls, root = Counter(), str(tmp_path / "staging")
+    count_calls(monkeypatch, calls, feeds, "materialize_as_table")
+    count_calls(monkeypatch, calls, staging_module, "insertable")
+    staging = Staging(spark, root) if place == "lake" else DatabaseStaging(empty_database, root)
+    extract_by_run(logs, staging)
+    assert calls == {"materialize_as_table": len(FEEDS), "insertable": 3}
+    for spec in STORED_TABLES:
+        assert_rows(staging.read(spec), rows_of(one_by_one.read(spec)))
+    assert_rows(staging.read_rejects(), rows_of(one_by_one.read_rejects()))
+
+
+def test_flawless_quotes_skip_the_examination_and_get_the_same_verdict(spark, monkeypatch):
+    def body(members: str, envelope: str = "") -> str:
+        return f'{{"results":[{{"symbol":"AAAA3"{members}}}]{envelope}}}'
+
+    flawless = [
+        json.dumps({"took": "1ms", "error": None, "results": [item(0.1, longName='Ação "A" \\ /')]}, indent=1),
+        *[body(f',"marketCap":{number}') for number in ("null", "0", "-0.0", "1E-7", "9007199254740993", "-12.50e+3")],
+        *[body(f',"currency":"{text}"') for text in ("", " x ", "😀" * 10, r"\u0000\n")],
+    ]
+    # Made up for the test, and mostly corrupted on purpose.
+    doubtful = [
+        *[body(f',"marketCap":{n}') for n in ("-0", "01", "1.", "1e999", "9" * 400, '"7"', '"NaN"', "NaN", "true")],
+        *[body(f',"currency":{text}') for text in ("1", "{}", '"12345678901"', '"\t"', r'"\x"', r'"\ud83d"')],
+        *[body(more) for more in (",", ',"symbol":"B"', ',"Currency":"x"', ',"error":false', ',"logourl":null' * 2)],
+        *[body("", more) for more in (",", ',"error":false', ',"results":1', r',"error":1', ',"corrupt":{}')],
+        *[body("") + tail for tail in ("x", "{}")],
+        *['{"results":[{"symbol":null}]}', '{"results":[{}]}', '{"results":[]}', body('},{"symbol":"B"'), "", None],
+    ]
+    rows = [response(text, symbol="AAAA3") for text in flawless + doubtful]
+    responses = frame(spark, QUOTE_FEED.log, [*rows, quotes(item(1), fetch_error="timed out")])
+    examine, examined = feeds.examine_quotes, []
+
+    def noting(given, *options):
+        examined.extend(row.body for row in given.where("fetch_error IS NULL").collect())
+        return examine(given, *options)
+
+    monkeypatch.setattr(feeds, "examine_quotes", noting)
+    assert sorted(map(repr, check_quotes(responses).collect())) == sorted(map(repr, examine(responses).collect()))
+    assert set(examined) == set(doubtful)
