@@ -7,8 +7,10 @@ from pyspark.sql import functions as F
 
 from quotemill.functions.symbols import fold_key
 from quotemill.operators.ordered import with_position
+from quotemill.runtime import materialize_as_table
 
 SIEVE_SLOTS = 1 << 20
+BROADCAST_IDS = 1 << 20
 
 
 def folded_key(key: Sequence[str]) -> dict[str, Column]:
@@ -32,6 +34,20 @@ def without_copies(rows: DataFrame, *identity: str) -> DataFrame:
     return first_per_group(rows, identity, identity)
 
 
+def without_rare_copies(table: DataFrame, identity: str) -> DataFrame:
+    """The rows of :func:`without_copies` for a wide stored table, of which only the repeated ones are shuffled.
+
+    Those are found from the ``identity`` column alone. If more than ``BROADCAST_IDS`` repeat, all rows are shuffled.
+    """
+    counts = table.groupBy(F.col(identity).alias("_repeated")).count()
+    repeated = materialize_as_table(counts.where("count > 1 AND _repeated IS NOT NULL").select("_repeated"))
+    if repeated.count() > BROADCAST_IDS:
+        return without_copies(table, identity)
+    marked = table.join(F.broadcast(repeated), F.col(identity) == F.col("_repeated"), "left")
+    single = F.isnotnull(identity) & F.isnull("_repeated")
+    return marked.where(single).unionByName(without_copies(marked.where(~single), identity)).drop("_repeated")
+
+
 def keep_first(rows: DataFrame, key: Sequence[str], arrival: Sequence[str], *among_copies: Column) -> DataFrame:
     """The earliest row of each key, and every row whose key has a null part.
 

@@ -7,16 +7,20 @@ import pytest
 from pyspark.sql import functions as F
 
 from quotemill.ingest.feeds import FEEDS
+from quotemill.ingest.queries import staging_copy
 from quotemill.market import queries as market
 from quotemill.market.prices import bars_by_day
 from quotemill.market.series import closes
 from quotemill.medallion.bronze import export_log_source
 from quotemill.medallion.models import listed_quotes, stock_profiles
+from quotemill.operators import keys
 from quotemill.operators.joins import look_up
 from quotemill.operators.keys import insertable, without_copies
 from quotemill.runtime import shared_folder
 from quotemill.sources.inputs import read_input, read_inputs
 from quotemill.tables import QUOTES
+from tests.comparison import assert_rows
+from tests.rows import daily_quotes, write_inputs
 
 
 @pytest.fixture
@@ -98,3 +102,21 @@ def test_bronze_tables_do_not_scan_the_export_log_again(spark, plan_of, odd_dir)
     plan = plan_of(export_log_source(read_input(spark, odd_dir, "export_files"))(QUOTES))
     assert "export_files" not in plan
     assert re.search(r"PartitionFilters: \[isnotnull\(slot", plan)
+
+
+@pytest.mark.parametrize(("broadcast_ids", "expected"), [(2, 7), (1, 55)], ids=["few copies", "many copies"])
+def test_copying_a_history_shuffles_only_its_repeated_rows(spark, tmp_path, monkeypatch, broadcast_ids, expected):
+    history = daily_quotes("AAAA3", range(50))
+    history.append(history[0] | {"id": None})
+    data_dir = write_inputs(tmp_path / "tables", stock_quotes=[*history, *history[-3:], history[-2]])
+    first_per_group, shuffled = keys.first_per_group, []
+
+    def counting(rows, *grouping):
+        shuffled.append(rows.count())
+        return first_per_group(rows, *grouping)
+
+    monkeypatch.setattr(keys, "first_per_group", counting)
+    monkeypatch.setattr(keys, "BROADCAST_IDS", broadcast_ids)
+    copy = staging_copy(spark, data_dir, QUOTES).read(QUOTES)
+    assert_rows(copy.select("id", "symbol"), [(row["id"], row["symbol"]) for row in history])
+    assert shuffled == [expected]
