@@ -1,6 +1,6 @@
 """The ingestion job: load the response logs into staging, symbols first."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,7 +22,19 @@ def read_logs(spark: SparkSession, log_dir: str) -> dict[Feed, DataFrame]:
     return {feed: read_input(spark, log_dir, feed.log) for feed in FEEDS}
 
 
-def extract(log_dir: str, staging: StagingArea, load: str | None = None) -> list[Outcome]:
+def load_journal(staging: StagingArea, load: str | None = None) -> Journal:
+    """The journal of the :func:`extract` with this label, or without a label that of :func:`catch_up`."""
+    return Journal(staging.spark, f"{staging.root}/journal/" + (f"loads/{load}" if load else "runs"))
+
+
+def table_sizes(outcomes: Iterable[Outcome]) -> dict[str, int]:
+    """The rows of each staging table by its name, as the last of its load steps counted them."""
+    return {outcome.step.rpartition(".")[2]: outcome.rows for outcome in outcomes}
+
+
+def extract(
+    log_dir: str, staging: StagingArea, load: str | None = None, journal: Journal | None = None
+) -> list[Outcome]:
     """Create missing tables and load all responses in ``log_dir`` as one load, whether or not they were loaded before.
 
     Passing the label of a stopped load completes it.
@@ -31,7 +43,7 @@ def extract(log_dir: str, staging: StagingArea, load: str | None = None) -> list
     staging.ensure_tables()
     logs = read_logs(spark, log_dir)
     stages = _load_stages(staging, lambda feed: staging.load(feed, logs[feed], load), "staging")
-    return run_stages(spark, stages, Journal(spark, f"{staging.root}/journal/loads/{load}"))
+    return run_stages(spark, stages, journal or load_journal(staging, load))
 
 
 def extract_by_run(log_dir: str, staging: StagingArea, journal: Journal | None = None) -> Loads:
@@ -46,7 +58,7 @@ def catch_up(logs: Logs, staging: StagingArea, journal: Journal | None = None, b
     Late rows never displace stored ones, and the fundamentals are always those of the newest run. Returns the outcomes
     of the latest loads by run, or under ``None``.
     """
-    journal = journal or Journal(staging.spark, f"{staging.root}/journal/runs")
+    journal = journal or load_journal(staging)
     staging.ensure_tables()
     stopped = staging.intakes.latest()
     loads = _load_intake(logs, staging, stopped, journal, by_run) if stopped else {}

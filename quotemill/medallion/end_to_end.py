@@ -3,7 +3,7 @@
 from functools import partial
 from itertools import chain
 
-from quotemill.ingest.extract import extract, extract_by_run
+from quotemill.ingest.extract import extract, extract_by_run, load_journal, table_sizes
 from quotemill.ingest.replication import export_table
 from quotemill.ingest.staging import StagingArea
 from quotemill.medallion.bronze import replica_source
@@ -22,16 +22,21 @@ def run_chain(
     All responses make one load. With ``by_run``, which suits logs that keep growing, only new ones are loaded.
     """
     label = label or new_label()
+    journal = load_journal(staging, None if by_run else label)
+    if by_run:
+        loaded = chain.from_iterable(extract_by_run(log_dir, staging, journal).values())
+    else:
+        loaded = extract(log_dir, staging, label, journal)
+    sizes = table_sizes(journal.just_built().values())
 
     def export(spec: TableSpec) -> int:
         rows = staging.read(spec)
         export_table(rows, spec, raw_root)
-        return rows.count()
+        return sizes[spec.name] if spec.name in sizes else rows.count()
 
-    loads = extract_by_run(log_dir, staging).values() if by_run else [extract(log_dir, staging, label)]
     exports = [Step(f"raw.{spec.name}", partial(export, spec)) for spec in STORED_TABLES]
     return [
-        *chain.from_iterable(loads),
+        *loaded,
         *run_stages(lake.spark, [exports], lake.journal(f"{label}-export")),
         *lake.refresh(replica_source(lake.spark, raw_root), label),
     ]

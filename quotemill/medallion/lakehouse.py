@@ -68,7 +68,10 @@ class Lakehouse:
         """
 
         def rebuild(name: str) -> int:
-            rows = self.build(name) if name in self.models else self.write(name, source(BRONZE_TABLES[name]))
+            model = self.models.get(name)
+            rows = self.build(name) if model else self.write(name, source(BRONZE_TABLES[name]))
+            if model and model.row_for_row and (counted := journal.just_built().get(model.inputs[0])):
+                return counted.rows
             return rows.count()
 
         def step(name: str) -> Step:

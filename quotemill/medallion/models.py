@@ -89,18 +89,22 @@ def dividend_history(silver_dividends: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class Model:
-    """``build`` takes the tables named in ``inputs``, in that order."""
+    """``build`` takes the tables named in ``inputs``, in that order.
+
+    A ``row_for_row`` model gives exactly one row for each row of its only input, so one count serves both tables.
+    """
 
     build: Callable[..., DataFrame]
     inputs: tuple[str, ...]
+    row_for_row: bool = False
 
 
 MODELS = {
     "silver.stocks_quotes": Model(listed_quotes, ("bronze.stock", "bronze.stock_quotes")),
-    "silver.stock_indicators": Model(with_bare_symbol, ("bronze.stock_indicators",)),
-    "silver.stock_dividends": Model(with_bare_symbol, ("bronze.stock_dividends",)),
+    "silver.stock_indicators": Model(with_bare_symbol, ("bronze.stock_indicators",), row_for_row=True),
+    "silver.stock_dividends": Model(with_bare_symbol, ("bronze.stock_dividends",), row_for_row=True),
     "gold.stock": Model(stock_profiles, ("bronze.stock", "bronze.stock_quotes")),
-    "gold.stock_quotes": Model(quote_history, ("bronze.stock_quotes",)),
-    "gold.stock_indicators": Model(fundamentals, ("silver.stock_indicators",)),
-    "gold.stock_dividends": Model(dividend_history, ("silver.stock_dividends",)),
+    "gold.stock_quotes": Model(quote_history, ("bronze.stock_quotes",), row_for_row=True),
+    "gold.stock_indicators": Model(fundamentals, ("silver.stock_indicators",), row_for_row=True),
+    "gold.stock_dividends": Model(dividend_history, ("silver.stock_dividends",), row_for_row=True),
 }

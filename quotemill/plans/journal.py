@@ -37,6 +37,10 @@ class Journal:
         """The steps that some attempt completed."""
         return {outcome.step: outcome for outcome in self.outcomes if outcome.status == BUILT}
 
+    def just_built(self) -> dict[str, Outcome]:
+        """The steps that this attempt completed, in that order. Tables built earlier may have changed since."""
+        return {step: outcome for step, outcome in self.built().items() if outcome.attempt == self.attempt}
+
     def record(self, outcome: Outcome) -> None:
         name = f"{outcome.attempt:06d}-{quote(outcome.step, safe='')}.json"
         self._folder.add_text(name, json.dumps(outcome._asdict()))
