@@ -11,7 +11,7 @@ from quotemill.ingest.feeds import Feed, of_newest_run, succeeded_lookups
 from quotemill.ingest.intake import Intakes
 from quotemill.ingest.responses import ARRIVAL, rejects_of
 from quotemill.operators.keys import assign_ids, greatest_id, insertable, keep_first
-from quotemill.runtime import materialize_as_table, run_together, union_all
+from quotemill.runtime import materialize, materialize_as_table, run_together, union_all
 from quotemill.sources.lake import LakeTable, open_table
 from quotemill.tables import STOCK, STORED_TABLES, TableSpec
 
@@ -180,5 +180,10 @@ class Staging(StagingArea):
 
 
 def _numbered_new(spec: TableSpec, records: DataFrame, stored: DataFrame, order: Sequence[str]) -> DataFrame:
-    """The first record of each key that ``stored`` lacks, under ids above the stored ones."""
-    return assign_ids(insertable(records, stored, spec.key, order, spec.recent_loads), order, greatest_id(stored))
+    """The first record of each key that ``stored`` lacks, under ids above the stored ones.
+
+    Numbering samples its input before it sorts it. The new rows are materialized, or ``records`` would be
+    de-duplicated and joined once for the sample and again for the sort.
+    """
+    new = materialize(insertable(records, stored, spec.key, order, spec.recent_loads))
+    return assign_ids(new, order, greatest_id(stored))

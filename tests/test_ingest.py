@@ -248,3 +248,20 @@ def test_flawless_quotes_skip_the_examination_and_get_the_same_verdict(spark, mo
     monkeypatch.setattr(feeds, "examine_quotes", noting)
     assert sorted(map(repr, check_quotes(responses).collect())) == sorted(map(repr, examine(responses).collect()))
     assert set(examined) == set(doubtful)
+
+
+def test_new_rows_are_worked_out_before_numbering_reads_them_twice(staging, monkeypatch, capsys):
+    assign_ids = staging_module.assign_ids
+
+    def explaining(rows, *numbering):
+        rows.explain()
+        return assign_ids(rows, *numbering)
+
+    monkeypatch.setattr(staging_module, "assign_ids", explaining)
+    answer = quotes(item(1, time=None), item(2), item(3), item(1, time=None), item(4, symbol=None))
+    load(staging, QUOTE_FEED, "repeated", answer, answer, response(symbol=None))
+    load(staging, QUOTE_FEED, "empty")
+    assert_rows(staging.read(QUOTES).select("id", "regularMarketPrice"), [(1, 1.0), (2, 2.0), (3, 1.0)])
+    plans = capsys.readouterr().out
+    assert plans.count("Physical Plan") == 2
+    assert not any(node in plans for node in ("FileScan", "Window", "Join"))
