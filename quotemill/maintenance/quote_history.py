Shuffle only duplicated quotes in compact_quote_history

Symptom: compact_quote_history wrote and read 234 MB of shuffle for 0.07 GB of quotes, to drop about one row in a hundred.
Evidence: 187 MB came from one exchange that moved all 32 columns of every quote to pick the first of each symbol and instant.
Fix: Duplicates are tallied first from id, symbol and time. Only their rows are shuffled whole and the rest is written straight through. The broadcast that tells them apart holds at most 2^20 hashes; beyond that all rows are shuffled as before.
Effect: at 1 GB of input CPU 531 -> 520 s, shuffle 2.67 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.57 GB, longest task 20 -> 18 s, peak JVM execution memory of a task 436 -> 101 MB; at 6 GB of input CPU 1904 -> 1694 s, shuffle 16.05 -> 4.15 GB, spill 0.00 -> 0.00 GB, read 5.27 -> 9.45 GB, longest task 23 -> 22 s, peak JVM execution memory of a task 671 -> 403 MB; with hot keys, at 1 GB of input CPU 498 -> 512 s, shuffle 2.65 -> 0.42 GB, spill 0.00 -> 0.00 GB, read 0.86 -> 1.56 GB, longest task 19 -> 19 s, peak JVM execution memory of a task 436 -> 101 MB.

@@ -1,6 +1,6 @@
 """Upkeep of the quote history, the one table that is too large to rebuild for every load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quotemill.functions.symbols import fold_key
@@ -8,7 +8,8 @@ from quotemill.functions.times import market_day, read_time
 from quotemill.ingest.staging import INITIAL_LOAD, LOAD
 from quotemill.medallion.bronze import with_lake_types
 from quotemill.medallion.models import quote_history
-from quotemill.operators.keys import first_per_group
+from quotemill.operators.keys import BROADCAST_IDS, first_per_group
+from quotemill.runtime import materialize_as_table
 from quotemill.sources.lake import LakeTable, open_table
 from quotemill.tables import QUOTES
 
@@ -56,10 +57,39 @@ def compact(history: LakeTable) -> DataFrame:
 
     The lowest id survives; undated quotes only lose their copies. Returns the new rows with their ``quote_time`` and
     the number of old rows, ``copies``, that each stands for.
+
+    Duplicates are found from the id, symbol and time alone, and only their rows are shuffled whole. That takes a
+    broadcast of at most ``BROADCAST_IDS`` hashes; if more quotes than that have duplicates, all rows are shuffled.
+    """
+    quote_time = read_time(F.col("regularMarketTime"))
+    same_quote = [fold_key(F.col("symbol")), F.col("quote_time"), F.when(F.isnull("quote_time"), F.col("id"))]
+    timed = history.read().withColumn("quote_time", quote_time)
+    tally = materialize_as_table(_tally_repeats(timed, same_quote))
+    if tally.count() > BROADCAST_IDS:
+        survivors = first_per_group(timed, same_quote, ["id"])
+    else:
+        hashes, matches = F.broadcast(tally.select("_hash")), F.xxhash64(*same_quote) == F.col("_hash")
+        single, repeated = timed.join(hashes, matches, "left_anti"), timed.join(hashes, matches, "left_semi")
+        survivors = single.unionByName(first_per_group(repeated, same_quote, ["id"]))
+    history.overwrite(survivors.drop("quote_time"))
+    return (
+        history.read()
+        .where(F.isnotnull("id"))
+        .join(tally.drop("_hash"), "id", "left")
+        .withColumn("quote_time", F.when(F.isnull("copies"), quote_time).otherwise(F.col("quote_time")))
+        .withColumn("copies", F.coalesce("copies", F.lit(1)))
+    )
+
+
+def _tally_repeats(timed: DataFrame, same_quote: list[Column]) -> DataFrame:
+    """``id, quote_time, copies`` of the groups that have several rows, or whose lowest id is also another group's.
+
+    Those with several rows have the ``_hash`` of their key. It only picks the rows to compare, so it may collide.
     """
-    quotes = history.read()
-    same_quote = [fold_key(F.col("symbol")), "quote_time", F.when(F.isnull("quote_time"), F.col("id"))]
-    timed = quotes.withColumn("quote_time", read_time(F.col("regularMarketTime")))
-    history.overwrite(first_per_group(timed, same_quote, ["id"]).drop("quote_time"))
-    tally = timed.groupBy(same_quote).agg(F.min("id").alias("id"), F.count("*").alias("copies"))
-    return history.read().join(tally.select("id", "quote_time", "copies"), "id")
+    key, repeats = ["symbol", "quote_time", "undated_id"], F.col("copies") > 1
+    groups = timed.groupBy(same_quote).agg(F.min("id"), F.count("*")).toDF(*key, "id", "copies")
+    tally = groups.select("id", "quote_time", "copies", F.when(repeats, F.xxhash64(*key)).alias("_hash"))
+    # Groups without an id are spread by their hash, so that they do not meet in one task.
+    same_id = Window.partitionBy(F.coalesce("id", "_hash"))
+    shared = tally.where(repeats | F.isnotnull("id")).withColumn("_shared", F.count("*").over(same_id) > 1)
+    return shared.where(repeats | F.col("_shared")).drop("_shared")

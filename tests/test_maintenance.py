@@ -1,5 +1,10 @@
 """Repeating a maintenance job changes nothing. What a single run does is compared with SQL elsewhere."""
 
+from datetime import datetime
+
+import pytest
+
+from quotemill.maintenance import quote_history
 from quotemill.maintenance.merges import apply_dividend_revisions, merge_export, one_per_date
 from quotemill.maintenance.quote_history import DailyQuoteHistory, compact
 from quotemill.medallion.bronze import with_lake_types
@@ -8,7 +13,7 @@ from quotemill.sources.lake import open_table
 from quotemill.sources.raw_zone import file_lines
 from quotemill.tables import QUOTES
 from tests.comparison import assert_rows, rows_of
-from tests.rows import export_file, frame, quote
+from tests.rows import daily_quotes, export_file, frame, quote
 
 
 def test_a_merge_sets_only_the_columns_of_its_header_and_quarantines_the_rest(spark, tmp_path):
@@ -50,6 +55,42 @@ def test_compacting_again_removes_nothing(spark, odd_dir, tmp_path):
     assert set(survivors) < set(rows_of(quotes))
 
 
+@pytest.mark.parametrize(("broadcast_ids", "expected"), [(2, 4), (1, 52)], ids=["few duplicates", "many duplicates"])
+def test_compacting_shuffles_only_the_quotes_with_duplicates(spark, tmp_path, monkeypatch, broadcast_ids, expected):
+    quotes = daily_quotes("AAAA3", range(50))
+    duplicates = [quote("áaaa3 ", "2023-01-02 15:00:00"), quotes[1]]
+    history = open_table(spark, str(tmp_path)).overwrite(frame(spark, "stock_quotes", quotes + duplicates))
+    first_per_group, shuffled = quote_history.first_per_group, []
+
+    def counting(rows, *grouping):
+        shuffled.append(rows.count())
+        return first_per_group(rows, *grouping)
+
+    monkeypatch.setattr(quote_history, "first_per_group", counting)
+    monkeypatch.setattr(quote_history, "BROADCAST_IDS", broadcast_ids, raising=False)
+    assert_rows(compact(history).groupBy("copies").count(), [(1, 48), (2, 2)])
+    assert_rows(history.read(), rows_of(frame(spark, "stock_quotes", quotes)))
+    assert shuffled == [expected]
+
+
+def test_compacting_copes_with_null_keys_reused_ids_and_no_rows(spark, tmp_path):
+    text, instant = "2023-01-02T15:00:00Z", datetime(2023, 1, 2, 15)
+    rows = [(1, None, text), (2, None, text), (3, "A", text), (3, "A", None), (4, "", "N/A"), (4, "", None)]
+    rows += [(None, "B", text), (5, "B", text), (None, "C", None), (None, "C", None), (None, "D", text), (6, "E", text)]
+    quotes = frame(spark, "stock_quotes", [quote(symbol, time, id=number) for number, symbol, time in rows])
+    history = open_table(spark, str(tmp_path)).overwrite(quotes)
+    assert_rows(
+        compact(history).select("id", "quote_time", "copies"),
+        [(1, instant, 2), *[(3, instant, 1), (3, None, 1)] * 2, (4, None, 2), (6, instant, 1)],
+    )
+    assert_rows(
+        history.read().select("id", "symbol"),
+        [(1, None), (3, "A"), (3, "A"), (4, ""), (None, "B"), (None, "C"), (None, "D"), (6, "E")],
+    )
+    nothing = compact(history.overwrite(quotes.limit(0)))
+    assert (nothing.columns, nothing.count()) == ([*QUOTES.columns, "quote_time", "copies"], 0)
+
+
 def test_a_repeated_refresh_adds_late_quotes_once_and_rewrites_no_stored_file(spark, tmp_path):
     history = DailyQuoteHistory(spark, str(tmp_path))
     history.rebuild(
