@@ -40,7 +40,10 @@ class Intakes:
         landed = union_all(
             responses.select(F.lit(feed.log).alias("log"), "run_id", "response_id") for feed, responses in logs.items()
         )
-        new = materialize(landed.join(self.taken(), ["log", "response_id"], "left_anti").distinct())
+        # Spark would repeat an anti join for each log, and scan the earlier intakes each time.
+        earlier = self.taken().select("log", "response_id", F.lit(True).alias("_taken"))
+        marked = landed.join(earlier, ["log", "response_id"], "left")
+        new = materialize(marked.where("_taken IS NULL").drop("_taken").distinct())
         if new.isEmpty():
             return None
         number = self.latest() + 1

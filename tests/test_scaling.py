@@ -6,7 +6,8 @@ from types import SimpleNamespace
 import pytest
 from pyspark.sql import functions as F
 
-from quotemill.ingest.feeds import FEEDS
+from quotemill.ingest import intake
+from quotemill.ingest.feeds import FEEDS, PER_STOCK_FEEDS
 from quotemill.ingest.queries import staging_copy
 from quotemill.market import queries as market
 from quotemill.market.prices import bars_by_day
@@ -20,7 +21,7 @@ from quotemill.runtime import shared_folder
 from quotemill.sources.inputs import read_input, read_inputs
 from quotemill.tables import QUOTES
 from tests.comparison import assert_rows
-from tests.rows import daily_quotes, write_inputs
+from tests.rows import daily_quotes, response, write_inputs
 
 
 @pytest.fixture
@@ -120,3 +121,21 @@ def test_copying_a_history_shuffles_only_its_repeated_rows(spark, tmp_path, monk
     copy = staging_copy(spark, data_dir, QUOTES).read(QUOTES)
     assert_rows(copy.select("id", "symbol"), [(row["id"], row["symbol"]) for row in history])
     assert shuffled == [expected]
+
+
+def test_finding_new_responses_scans_the_earlier_intakes_once(split_spark, plan_of, tmp_path, monkeypatch):
+    def logs(folder: str, *ids: tuple[int | None, int | None]) -> intake.Logs:
+        rows = [response(run_id=run_id, response_id=response_id) for run_id, response_id in ids]
+        data_dir = write_inputs(tmp_path / folder, quote_responses=rows, dividend_responses=rows[:1])
+        return {feed: read_input(split_spark, data_dir, feed.log) for feed in PER_STOCK_FEEDS}
+
+    intakes = intake.Intakes(split_spark, str(tmp_path / "intakes"))
+    intakes.take_new(logs("first", (1, 1), (2, 1), (1, 2), (1, None)))
+    materialize, plans = intake.materialize, []
+    monkeypatch.setattr(intake, "materialize", lambda rows: plans.append(plan_of(rows)) or materialize(rows))
+    assert intakes.take_new(logs("second", (1, 2), (3, 1), (1, None), (None, 3), (None, 3))) == 2
+    assert_rows(
+        intakes.taken(2), [("dividend_responses", 1, 2), ("quote_responses", 1, None), ("quote_responses", None, 3)]
+    )
+    assert columns_read(plans[0]).count({"log", "response_id"}) == 1
+    assert intakes.take_new(logs("third", (1, 2))) is None
